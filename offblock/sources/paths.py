@@ -1,0 +1,56 @@
+"""The few file operations that jobs need, on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds `location`: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> bool:
+        """Make a new file appear with its whole text. Returns False if the path is taken."""
+        draft = self._path(f"{path}.{uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return not self.exists(path) and self._fs.rename(draft, self._path(path))
+
+    def make_temporary_folder(self, parent: str) -> "TemporaryFolder":
+        """Make a folder with a new, random name that lasts no longer than the application."""
+        location = f"{parent.rstrip('/')}/offblock-{uuid4().hex}"
+        path = self._path(location)
+        self._fs.mkdirs(path)
+        self._fs.deleteOnExit(path)
+        return TemporaryFolder(location, self._fs, path)
+
+
+class TemporaryFolder:
+    """A folder that this run made for itself. Nothing else is ever removed."""
+
+    def __init__(self, location: str, file_system, path) -> None:
+        self.location = location
+        self._fs, self._path = file_system, path
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

@@ -1,0 +1,68 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from offblock.sources.paths import FileSystem, TemporaryFolder
+
+_scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may lack it."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="offblock-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path that lasts until the enclosing `scratch_scope` or the application ends."""
+    parent = shared_folder(spark)
+    folder = FileSystem(spark, parent).make_temporary_folder(parent)
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return f"{folder.location}/{name}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken inside the block, so that a long-lived job does not fill it."""
+    folders: list[TemporaryFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a scratch table, and continue from that table.
+
+    This cuts lineage, fixes values that a retry could compute differently, and gives the planner
+    a true size. Unlike a checkpoint, the table can be read a few columns at a time.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "pinned")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep repeatable rows on the executors for the block; lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
