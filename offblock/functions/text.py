@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 ASCII_WHITESPACE = " \t\n\v\f\r"
 
-# A comma and the field after it: group 1 is the inside of a quoted field, group 2 a bare field.
-_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))'
+# A comma and the field after it, either quoted or bare.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    is_marked = text.startswith("\N{BYTE ORDER MARK}")
+    return F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text)
 
 
 def trimmed(text: Column | str) -> Column:
@@ -19,16 +24,19 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def _unquote(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def split_fields(line: Column) -> Column:
-    """The fields of one CSV line, unquoted and untrimmed, however many there are.
+    """The fields of one CSV record, unquoted and untrimmed, however many there are.
 
-    `from_csv` needs a fixed width and cannot tell a short row from empty fields. Lines without
-    quotes, nearly all of them, take a plain split. In the others the separating commas become
-    line feeds first, which a line cannot hold.
+    `from_csv` needs a fixed width and cannot tell a short row from empty fields. Records without
+    quotes, nearly all of them, take a plain split.
     """
-    separated = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2")
-    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
 def quote_field(text: Column | str) -> Column:

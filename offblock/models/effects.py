@@ -6,53 +6,68 @@ flights only through how often two levels occur together, so the flights are rea
 update is a weighted sum over the table of those counts.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.dates import two_digits
 from offblock.functions.flights import departure_hour, has_delay
-from offblock.operators.propagation import propagate
+from offblock.operators.propagation import links, propagate
 from offblock.operators.reshape import stacked
 from offblock.operators.totals import flight_totals, roll_up
 from offblock.sources.scratch import pin
 
+# In the order in which a sweep updates them.
+FACTORS = ("origin", "carrier", "month", "hour")
 
-def adjusted_delays(flights: DataFrame, sweeps: int = 10) -> DataFrame:
-    """Each level's flights, plain average delay, and average delay after `sweeps` over the factors."""
-    month = F.month("flight_date").alias("month_num")
-    cells = flight_totals(flights.where(has_delay()), "origin_airport", "carrier_code", month, departure_hour())
-    levels = {
-        "origin": F.col("origin_airport"),
-        "carrier": F.col("carrier_code"),
-        "month": two_digits(F.col("month_num")),
-        "hour": two_digits(F.col("departure_hour")),
-    }
-    nodes = {factor: F.concat(F.lit(f"{factor}="), level) for factor, level in levels.items()}
-    level_pairs = stacked(
-        {"factor": factor, "level": level, "target": nodes[factor], "source": source}
-        for factor, level in levels.items()
-        for source in nodes.values()
+
+def _is_own() -> Column:
+    """The row that pairs a level with itself, and so holds all its flights."""
+    return F.col("other") == F.col("node")
+
+
+def _levels_together(flights: DataFrame) -> DataFrame:
+    """Each level (`node`) with its own figures and the `delay_count` it shares with an `other`."""
+    cells = flight_totals(
+        flights.where(has_delay()),
+        F.col("origin_airport").alias("origin"),
+        F.col("carrier_code").alias("carrier"),
+        F.month("flight_date").alias("month"),
+        departure_hour().alias("hour"),
+    ).withColumns({factor: two_digits(F.col(factor)) for factor in ("month", "hour")})
+    nodes = {factor: F.concat(F.lit(f"{factor}="), factor) for factor in FACTORS}
+    combinations = stacked(
+        {"factor": factor, "level": F.col(factor), "node": node, "other": other}
+        for factor, node in nodes.items()
+        for other in nodes.values()
+    )
+    shared = cells.select("delay_sum", "delay_count", combinations)
+    count, minutes = (
+        F.max(F.when(_is_own(), F.col(total))).over(Window.partitionBy("node"))
+        for total in ("delay_count", "delay_sum")
     )
-    together = roll_up(cells.select("delay_sum", "delay_count", level_pairs), "factor", "level", "target", "source")
-
-    # A level paired with itself holds that level's own totals.
-    is_own, target = F.col("source") == F.col("target"), Window.partitionBy("target")
-    count, minutes = (F.max(F.when(is_own, F.col(total))).over(target) for total in ("delay_count", "delay_sum"))
-    together = pin(together.withColumns({"flights": count, "raw_avg_delay": minutes / count}))
-    own = together.where(is_own).withColumnRenamed("target", "node")
-    mean = own.agg(F.zeroifnull(F.sum("delay_sum") / F.sum("delay_count"))).first()[0]
-
-    def update_of(factor: str) -> DataFrame:
-        """Links that refit one factor from the others, and carry the others over unchanged."""
-        refitted = F.col("factor") == factor
-        return together.where(refitted != is_own).select(
-            "source",
-            "target",
-            F.when(refitted, -F.col("delay_count") / F.col("flights")).otherwise(1.0).alias("weight"),
-            F.when(refitted, F.col("raw_avg_delay") - mean).otherwise(0.0).alias("base"),
-        )
-
-    effects = propagate(own.withColumn("value", F.lit(0.0)), [update_of(factor) for factor in levels] * sweeps)
-    return own.join(effects, "node").select(
-        "factor", "level", "flights", "raw_avg_delay", (F.col("value") + mean).alias("adjusted_avg_delay")
+    together = roll_up(shared, "factor", "level", "node", "other")
+    return together.withColumns({"flights": count, "raw_avg_delay": minutes / count})
+
+
+def _refit(together: DataFrame, factor: str, mean: float) -> DataFrame:
+    """Links that refit one factor from the others, and carry the others over unchanged."""
+    is_refitted, is_own = F.col("factor") == factor, _is_own()
+    overlap = F.col("delay_count") / F.col("flights")
+    return links(
+        together.where(is_refitted | is_own),
+        "other",
+        "node",
+        weight=F.when(~is_refitted, 1.0).when(is_own, 0.0).otherwise(-overlap),
+        constant=F.when(is_refitted & is_own, F.col("raw_avg_delay") - mean).otherwise(0.0),
     )
+
+
+def adjusted_delays(flights: DataFrame, sweeps: int = 10) -> DataFrame:
+    """Each level's flights, its plain average delay, and that average after `sweeps` of fitting."""
+    together = pin(_levels_together(flights))
+    levels = together.where(_is_own())
+    mean = levels.agg(F.zeroifnull(F.sum("delay_sum") / F.sum("delay_count"))).first()[0]
+    sweep = [_refit(together, factor, mean) for factor in FACTORS]
+    effects = propagate(levels.withColumn("value", F.lit(0.0)), sweep * sweeps)
+    adjusted = (F.col("value") + mean).alias("adjusted_avg_delay")
+    return levels.join(effects, "node").select("factor", "level", "flights", "raw_avg_delay", adjusted)

@@ -8,7 +8,7 @@ join it back, so the lines of a file are never gathered in one place.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.text import split_fields
+from offblock.functions.text import split_fields, without_byte_order_mark
 from offblock.operators.joins import join_lookup
 from offblock.schemas import EXPORT_HEADINGS, MISSING_MARKERS
 from offblock.sources.scratch import pin
@@ -17,13 +17,10 @@ from offblock.sources.scratch import pin
 HEADER_PREFIXES = ("Carrier Code", '"Carrier Code')
 HEADER_FRAGMENT = "Carrier Code,Date"
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def _bare_lines(lines: DataFrame) -> DataFrame:
     """The lines without a leading byte order mark or a trailing carriage return."""
-    text = F.col("line_text")
-    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    unmarked = without_byte_order_mark(F.col("line_text"))
     return lines.withColumn("line_text", F.rtrim(unmarked, F.lit("\r")))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.sources.scratch import pin
@@ -10,17 +10,28 @@ from offblock.sources.scratch import pin
 _STEPS_PER_PIN = 10
 
 
+def links(
+    rows: DataFrame,
+    source: str,
+    target: str,
+    weight: Column | float = 0.0,
+    constant: Column | float = 0.0,
+) -> DataFrame:
+    """One link per row, which gives its target `constant` plus `weight` times its source's value."""
+    linked = rows.select(source, target, F.lit(weight), F.lit(constant))
+    return linked.toDF("source", "target", "weight", "constant")
+
+
 def propagate(values: DataFrame, steps: Iterable[DataFrame]) -> DataFrame:
-    """Apply each step in turn to `(node, value)` rows.
+    """Apply each step, a table of `links`, in turn to `(node, value)` rows.
 
-    A step is a table of links `(source, target, weight, base)`, with one base per target. It gives
-    each target its base plus the weighted sum of its sources; nodes that are no target drop out.
-    Values are pinned now and then, which bounds both the plan and the work lost with an executor.
+    A node's new value is the sum of what its links give it; a node without any drops out. Values
+    are pinned now and then, which bounds both the plan and the work lost with an executor.
     """
-    new_value = F.max("base") + F.sum(F.col("weight") * F.col("value"))
+    new_value = F.sum(F.col("constant") + F.col("weight") * F.col("value"))
     values = values.select(F.col("node").alias("source"), "value")
-    for done, links in enumerate(steps, start=1):
-        received = links.join(values, "source").groupBy("target").agg(new_value)
+    for done, step in enumerate(steps, start=1):
+        received = step.join(values, "source").groupBy("target").agg(new_value)
         values = received.toDF("source", "value")
         if done % _STEPS_PER_PIN == 0:
             values = pin(values)

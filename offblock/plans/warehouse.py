@@ -31,7 +31,7 @@ from offblock.plans.loading import FACT, LoadCounts, publish_fact
 from offblock.reports.standard import carrier_comparison
 from offblock.sources.export_files import list_files, read_lines
 from offblock.sources.scratch import pin
-from offblock.sources.store import Store, Update
+from offblock.sources.store import Snapshot, Store, Update
 from offblock.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -67,6 +67,11 @@ def publish_dimensions(
         log.info("%s: %d rows, from %s to %s", name, rows, first, last)
 
 
+def calendar_of(snapshot: Snapshot) -> Calendar:
+    """The calendar that a stored date dimension covers."""
+    return Calendar(*snapshot.read(DIM_DATE).agg(F.min("date_key"), F.max("date_key")).first())
+
+
 def audit_foreign_keys(
     update: Update,
     flights: DataFrame,

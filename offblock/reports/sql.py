@@ -25,8 +25,9 @@ from offblock.schemas import CAUSE_COLUMNS
 
 _OPERATED = "(SELECT * FROM flights WHERE is_cancelled = 0)"
 _CAUSE_MINUTES = " UNION ALL ".join(
-    f"""SELECT *, '{cause}' AS cause, {place} AS place, coalesce({column}, 0) AS cause_minutes
-    FROM {_OPERATED}"""
+    f"""SELECT *, '{cause}' AS cause, {place} AS place,
+        if(is_cancelled = 0, coalesce({column}, 0), 0) AS cause_minutes
+    FROM flights"""
     for place, (cause, column) in enumerate(CAUSE_COLUMNS.items())
 )
 
@@ -95,7 +96,7 @@ SELECT *, 100 * minutes / nullif(sum(minutes) OVER (PARTITION BY season, departu
 FROM (
     SELECT {SEASON} AS season, {HOUR} AS departure_hour, cause,
         sum(cause_minutes)::BIGINT AS minutes, {count_if("cause_minutes > 0")} AS flights_affected
-    FROM ({_CAUSE_MINUTES}) WHERE {IN_CALENDAR} GROUP BY ALL)"""
+    FROM ({_CAUSE_MINUTES}) WHERE is_cancelled = 0 AND {IN_CALENDAR} GROUP BY ALL)"""
 
 AIRPORT_COMPARISON = f"""
 SELECT airport_code, airport_name, city, state, airport_role, {KPIS}

@@ -1,49 +1,73 @@
 """Which airports feed delay into the network, directly and through other airports."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.flights import is_late
-from offblock.operators.propagation import propagate
-from offblock.operators.reshape import stacked
+from offblock.operators.propagation import links, propagate
+from offblock.operators.reshape import stacked, union_all
 from offblock.operators.totals import sums
 from offblock.sources.scratch import pin
 
 
-def delay_spreading_airports(flights: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def _node(airport: str) -> Column:
+    """The prefix keeps any airport code apart from the pool."""
+    return F.concat(F.lit("airport="), airport)
+
+
+def _late_routes(flights: DataFrame) -> DataFrame:
+    origin, destination = F.col("origin_airport"), F.col("destination_airport")
+    late = flights.where(is_late() & (origin != destination))
+    return late.groupBy(origin, destination).agg(F.sum("departure_delay_minutes").alias("minutes"))
+
+
+def _airports(routes: DataFrame) -> DataFrame:
+    minutes = F.col("minutes")
+    ends = stacked(
+        [
+            {"airport_code": F.col("origin_airport"), "outbound": minutes, "inbound": 0},
+            {"airport_code": F.col("destination_airport"), "outbound": 0, "inbound": minutes},
+        ]
+    )
+    return routes.select(ends).groupBy("airport_code").agg(*sums("outbound", "inbound"))
+
+
+def delay_spreading_airports(
+    flights: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """PageRank against the direction of flight, with routes weighted by late minutes.
 
     Every airport passes its score back to the origins of its late inbound flights. One without
     any passes it to all airports alike. A pool node holds the sum of those scores, so that this
     takes one link per airport and not one per pair.
     """
-    origin, destination = F.col("origin_airport"), F.col("destination_airport")
-    late = flights.where(is_late() & (origin != destination))
-    routes = pin(late.groupBy(origin, destination).agg(F.sum("departure_delay_minutes").alias("minutes")))
-    minutes = F.col("minutes")
-    ends = stacked(
+    routes = pin(_late_routes(flights))
+    airports = _airports(routes)
+    equal_share = F.lit(1 / max(airports.count(), 1))
+    pool, airport, minutes = F.lit("pool"), _node("airport_code"), F.col("minutes")
+
+    # Whatever an airport without inbound flights receives, the pool receives as well.
+    is_pooled = (F.col("inbound") == 0).cast("int")
+    receivers = airports.select(
+        "airport_code", stacked([{"node": airport, "counts": 1}, {"node": pool, "counts": is_pooled}])
+    )
+    start = receivers.groupBy("node").agg((F.sum("counts") * equal_share).alias("value"))
+
+    inbound_share = minutes / F.sum(minutes).over(Window.partitionBy("destination_airport"))
+    passed_back = routes.select(_node("destination_airport"), "origin_airport", inbound_share)
+    shared_out = airports.select(pool, "airport_code", equal_share)
+    flows = passed_back.union(shared_out).toDF("giver", "airport_code", "share")
+    received = flows.join(receivers.where(F.col("counts") == 1), "airport_code")
+    step = union_all(
         [
-            {"airport_code": origin, "outbound_delay_minutes": minutes, "inbound": 0},
-            {"airport_code": destination, "outbound_delay_minutes": 0, "inbound": minutes},
+            links(received, "giver", "node", weight=F.col("share") * damping),
+            links(start, "node", "node", constant=F.col("value") * (1 - damping)),
         ]
     )
-    airports = routes.select(ends).groupBy("airport_code").agg(*sums("outbound_delay_minutes", "inbound"))
-    equal_share = 1 / max(airports.count(), 1)
-
-    # Whatever reaches an airport without inbound flights reaches the pool as well.
-    pool, node = F.lit("pool"), F.concat(F.lit("airport:"), "airport_code")
-    held_by = F.explode(F.array_compact(F.array(node, F.when(F.col("inbound") == 0, pool))))
-    holders = airports.select("airport_code", held_by.alias("target"))
-    passed_back = routes.select(
-        F.concat(F.lit("airport:"), destination).alias("source"),
-        origin.alias("airport_code"),
-        (minutes / F.sum(minutes).over(Window.partitionBy(destination))).alias("weight"),
+
+    scores = propagate(start, [pin(step)] * iterations)
+    return airports.join(scores, airport == F.col("node")).select(
+        "airport_code",
+        F.col("outbound").alias("outbound_delay_minutes"),
+        F.col("value").alias("score"),
     )
-    shared_out = airports.select(pool.alias("source"), "airport_code", F.lit(equal_share).alias("weight"))
-    links = passed_back.unionByName(shared_out).join(holders, "airport_code")
-    links = pin(links.withColumn("base", F.lit((1 - damping) * equal_share)))
-
-    start = holders.groupBy(F.col("target").alias("node")).agg((F.count("*") * equal_share).alias("value"))
-    scores = propagate(start, [links] * iterations)
-    ranked = airports.withColumn("node", node).join(scores, "node")
-    return ranked.select("airport_code", "outbound_delay_minutes", F.col("value").alias("score"))

@@ -7,6 +7,7 @@ lines. These readers give `(file_name, line_no, line_text)`, which `operators.ex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offblock.functions.text import without_byte_order_mark
 from offblock.operators.joins import join_lookup
 from offblock.sources.scratch import pin
 from offblock.sources.tables import FILES_PER_BATCH, file_stream_reader
@@ -38,11 +39,12 @@ def read_lines(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_F
     """The numbered lines of all files in a folder.
 
     Small files are numbered as they are read. Larger ones are read by many tasks at once and
-    numbered afterwards, so no file is too large.
+    numbered afterwards, so no file is too large. A file's byte order mark is not part of its text.
     """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     texts = spark.read.text(folder, wholetext=True).where(is_small)
-    pieces = texts.select(_file_name(), F.split("value", "\n").alias("pieces"))
+    text = without_byte_order_mark(F.col("value"))
+    pieces = texts.select(_file_name(), F.split(text, "\n").alias("pieces"))
     after_last_line = (F.element_at("pieces", -1) == "").cast("int")
     lines = F.slice("pieces", 1, F.array_size("pieces") - after_last_line)
     small = pieces.select("file_name", F.posexplode(lines).alias("line_no", "line_text"))
@@ -54,7 +56,9 @@ def read_lines(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_F
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The lines of files as they land, each file within one batch. Give batches to `number_lines`."""
-    return _with_splits(file_stream_reader(spark, files_per_batch).text(folder, lineSep="\n"))
+    reader = file_stream_reader(spark, files_per_batch)
+    # The pattern keeps the reader out of subfolders, such as an archive of processed files.
+    return _with_splits(reader.text(f"{folder}/*.*", lineSep="\n"))
 
 
 def number_lines(split_lines: DataFrame) -> DataFrame:
@@ -65,9 +69,14 @@ def number_lines(split_lines: DataFrame) -> DataFrame:
     """
     split = ["file_name", "split_start"]
     ordered = pin(split_lines.withColumn("read_order", F.monotonically_increasing_id()))
-    splits = ordered.groupBy(*split).agg(F.count("*").alias("lines"), F.min("read_order").alias("first"))
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("lines")
-    shifts = pin(splits.select(*split, (lines_before - F.col("first")).alias("shift")))
+    splits = ordered.groupBy(*split).agg(
+        F.count("*").alias("lines"), F.min("read_order").alias("first"), F.max("read_order").alias("last")
+    )
+    lines, first = F.col("lines"), F.col("first")
+    lines_before = F.sum(lines).over(Window.partitionBy("file_name").orderBy("split_start")) - lines
+    repeated = F.raise_error(F.concat("file_name", F.lit(" was read more than once")))
+    shift = F.when(F.col("last") - first < lines, lines_before - first).otherwise(repeated)
+    shifts = pin(splits.select(*split, shift.alias("shift")))
     return join_lookup(ordered, shifts, split, spread_by=["read_order"]).select(
         "file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
     )

@@ -24,8 +24,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A reader of arriving files. By default Spark would ignore those dated over a week back."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    """A reader that takes every arriving file once."""
+    return spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch,
+        # By default, a file dated a week before the newest one would be ignored.
+        maxFileAge="36500d",
+        # Without this, a name with [ or { in it makes Spark read the rest of its batch twice.
+        recursiveFileLookup=True,
+    )
 
 
 def stream_table(

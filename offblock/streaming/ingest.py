@@ -1,5 +1,7 @@
 """Cleaning exports as they land, and watching the quality of what arrives."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +29,17 @@ QUALITY_ALERTS = "quality_alerts"
 _ALERT_PARTITIONS = 4
 
 
-def export_ingest(manifest: DataFrame, accept_year_first: bool = False) -> StreamJob:
+def export_ingest(read_manifest: Callable[[], DataFrame], accept_year_first: bool = False) -> StreamJob:
     """A job over `export_files.stream_lines` that appends clean flights with their file's name.
 
     Each file's status and counters, and its dropped rows, are published along with its flights.
-    Files must appear whole, for example by being renamed into the landing folder.
+    Files must appear whole, for example by being renamed into the landing folder, and must be
+    listed by then; the manifest is read anew for every batch.
     """
 
     def fold(update: Update, batch: DataFrame) -> None:
         lines = number_lines(batch)
-        landed = file_statuses(lines, manifest).where(F.col("status") != "absent")
+        landed = file_statuses(lines, read_manifest()).where(F.col("status") != "absent")
         converted, files = convert_exports(lines, landed, accept_year_first)
         with cached(converted) as rows:
             update.append_all(

@@ -5,11 +5,18 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from offblock.schemas import TABLE_SCHEMAS
 
 
+def _tuples(table: pa.Table) -> list[tuple]:
+    """Timestamps become microseconds, since Python's own stop at the year 9999."""
+    columns = (c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns)
+    return list(zip(*(column.to_pylist() for column in columns), strict=True))
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -18,8 +25,8 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        connection.execute(sql)
-        return [column[0] for column in connection.description], connection.fetchall()
+        table = connection.sql(sql).to_arrow_table()
+    return table.column_names, _tuples(table)
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -52,4 +59,4 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     columns, expected = run_sql(sql, data_dir)
     assert frame.columns == columns
-    assert_same_rows(frame.collect(), expected)
+    assert_same_rows(_tuples(frame.toArrow()), expected)
