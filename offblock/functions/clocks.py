@@ -9,12 +9,14 @@ from enum import StrEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from offblock.functions.dates import two_digits
 from offblock.functions.parsing import decimal_number
-from offblock.functions.text import matches, trimmed
+from offblock.functions.text import as_column, matches, trimmed
 
 MINUTES_PER_DAY = 1440
 SECONDS_PER_DAY = 86400
 
+_HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _READABLE = r"\s*+\d\d?+:\d\d?+(?::\d\d?+)?+\s*+"
 _TIME_OF_DAY = r"\s*+(?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d)?\s*+"
 
@@ -29,16 +31,14 @@ class ClockPolicy(StrEnum):
 
 def normalize_clock(raw: Column | str, policy: ClockPolicy = ClockPolicy.WRAP) -> Column:
     """`H:M` or `H:M:S` as `HH:MM:SS` under the policy; any other text becomes null."""
-    # The appended field supplies absent seconds and is ignored when they are present.
-    fields = F.concat(trimmed(raw), F.lit(":0"))
-    hour, minute, second = (
-        F.substring_index(F.substring_index(fields, ":", position), ":", -1)
-        for position in (1, 2, 3)
-    )
+    repaired = F.regexp_replace(trimmed(raw), r"\b\d\b", "0$0")
     if policy == ClockPolicy.WRAP:
-        hour = (hour.try_cast("int") % 24).cast("string")
-    clock = F.concat_ws(":", *(F.lpad(part, 2, "0") for part in (hour, minute, second)))
-    return F.when(matches(raw, _TIME_OF_DAY if policy == ClockPolicy.STRICT else _READABLE), clock)
+        hour = F.substring_index(raw, ":", 1).try_cast("int") % 24
+        repaired = F.overlay(repaired, two_digits(hour), 1)
+    # Nearly all clocks need no repair, and recognising them first is three times as fast.
+    is_regular = matches(raw, rf"{_HOUR_AND_MINUTE}(?::[0-5]\d)?")
+    is_repairable = matches(raw, _TIME_OF_DAY if policy == ClockPolicy.STRICT else _READABLE)
+    return F.rpad(F.when(is_regular, as_column(raw)).when(is_repairable, repaired), 8, ":00")
 
 
 def is_readable_clock(raw: Column | str) -> Column:
@@ -48,7 +48,7 @@ def is_readable_clock(raw: Column | str) -> Column:
 
 def is_valid_clock(clock: Column | str) -> Column:
     """Whether the text is exactly `HH:MM:SS`, from 00:00:00 to 23:59:59."""
-    return matches(clock, r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d")
+    return matches(clock, rf"{_HOUR_AND_MINUTE}:[0-5]\d")
 
 
 def raw_hour(raw: Column | str) -> Column:
@@ -58,7 +58,7 @@ def raw_hour(raw: Column | str) -> Column:
 
 def clock_hour(clock: Column | str) -> Column:
     """The hour of a valid clock."""
-    return F.substring(clock, 1, 2).cast("int")
+    return F.substring(clock, 1, 2).try_cast("int")
 
 
 def minute_of_day(clock: Column | str) -> Column:

@@ -4,15 +4,11 @@ Every cast sits behind a pattern, because Spark's casts accept more than an expo
 and `NaN` as numbers, `2024` and `2024-01-05 junk` as dates.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offblock.functions.text import matches, trimmed
 
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-
 _YEAR = r"(?!0000)\d{4}"
 _MONTH_FIRST = rf"\s*(\d\d?)[/-](\d\d?)[/-]({_YEAR})\s*"
 _YEAR_FIRST = rf"\s*({_YEAR})[/-](\d\d?)[/-](\d\d?)\s*"
@@ -58,7 +54,8 @@ def date_shape(text: Column) -> Column:
 def decimal_number(text: Column) -> Column:
     """A finite double written with optional sign, fraction and exponent."""
     number = F.when(matches(text, _DECIMAL), text).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    # Text like 1e999 overflows to infinity, the one value for which this sum is NaN.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def plain_integer(text: Column) -> Column:
@@ -68,5 +65,4 @@ def plain_integer(text: Column) -> Column:
 
 def whole_number(number: Column) -> Column:
     """A double as a 32-bit integer; null for NaN, fractions and values out of range."""
-    fits = number.between(INT_MIN, INT_MAX) & (number == F.rint(number))
-    return F.when(fits, number).cast("int")
+    return F.when(number == F.rint(number), number).try_cast("int")

@@ -7,9 +7,11 @@ Rounding a floating-point or decimal average rounds twice, and gets values next
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from offblock.functions.text import as_column
+
 
 def _wide(total: Column | str) -> Column:
-    return (F.col(total) if isinstance(total, str) else total).cast("decimal(24,0)")
+    return as_column(total).cast("decimal(24,0)")
 
 
 def truncated_ratio(numerator: Column | str, denominator: Column | str) -> Column:

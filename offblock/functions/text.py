@@ -9,6 +9,11 @@ ASCII_WHITESPACE = " \t\n\v\f\r"
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
+def as_column(column: Column | str) -> Column:
+    """The column itself, or the one of that name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
 def without_byte_order_mark(text: Column) -> Column:
     is_marked = text.startswith("\N{BYTE ORDER MARK}")
     return F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text)
@@ -41,8 +46,7 @@ def split_fields(line: Column) -> Column:
 
 def quote_field(text: Column | str) -> Column:
     """The text as a CSV field, quoted only if it holds a comma, a quote or a line break."""
-    text = F.col(text) if isinstance(text, str) else text
-    quote = F.lit('"')
+    text, quote = as_column(text), F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
     return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
 

@@ -1,36 +1,26 @@
 """A row order under which Parquet's min/max statistics stand in for several indexes at once."""
 
-from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType
-
-# Each column is cut into up to 2**RANK_BITS ranges with about as many rows each.
-RANK_BITS = 5
-_PREFIX_BYTES = 6
-
-
-def _as_number(column: str, kind: DataType) -> Column:
-    """A number that never orders two values differently from the way Parquet does."""
-    if isinstance(kind, StringType):
-        leading_bytes = F.rpad(F.hex(column), 2 * _PREFIX_BYTES, "0")
-        return F.conv(leading_bytes, 16, 10).cast("double")
-    return (F.unix_date(column) if isinstance(kind, DateType) else F.col(column)).cast("double")
 
+from offblock.functions.flights import as_flag
 
-def _spread_bits(rank: int, stride: int) -> int:
-    return sum((rank >> bit & 1) << bit * stride for bit in range(RANK_BITS))
+# Each column is cut into 2**RANK_BITS ranges with about as many rows each.
+RANK_BITS = 5
+_RANGES = 2**RANK_BITS
+_SAMPLE_ROWS = 64 * _RANGES
 
 
-def _spread_rank(number: str, quantiles: list[float], stride: int) -> Column:
-    """The number's range among the quantiles, with its bits `stride` apart. Nulls rank lowest."""
-    cases = " ".join(
-        f"WHEN {number} >= {cut!r}D THEN {_spread_bits(bisect_left(quantiles, cut) + 1, stride)}"
-        for cut in sorted(set(quantiles), reverse=True)
-    )
-    return F.expr(f"CASE WHEN {number} IS NULL THEN 0 {cases} ELSE 0 END")
+def _cuts(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """For each column, the sorted array of the values that divide its ranges."""
+    sample = rows.select(*columns).sample(min(1.0, _SAMPLE_ROWS / max(rows.count(), 1)), seed=0)
+    sampled = sample.agg(*(F.sort_array(F.collect_list(column)).alias(column) for column in columns))
+    return {
+        column: F.lit([values[len(values) * step // _RANGES] for step in range(1, _RANGES) if values])
+        for column, values in sampled.first().asDict().items()
+    }
 
 
 def with_z_order(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
@@ -40,13 +30,18 @@ def with_z_order(rows: DataFrame, columns: Sequence[str], name: str) -> DataFram
     interleaves the bits of each column's quantile rank, so every column gets the same share of
     the ordering, whatever its type or skew. Its top `len(columns)` bits halve each column.
     """
-    numbers = {f"_{c}_number": _as_number(c, rows.schema[c].dataType) for c in columns}
-    numbered = rows.withColumns(numbers)
-    ranges = 2**RANK_BITS
-    fractions = [step / ranges for step in range(1, ranges)]
-    quantiles = numbered.approxQuantile(list(numbers), fractions, 0.25 / ranges)
-    key = sum(
-        F.shiftleft(_spread_rank(number, cuts, len(columns)), offset)
-        for offset, (number, cuts) in enumerate(zip(numbers, quantiles, strict=True))
-    )
-    return numbered.withColumn(name, key).drop(*numbers)
+    cuts, ranks = _cuts(rows, columns), {column: f"_{column}_rank" for column in columns}
+
+    def advanced(column: str, step: int) -> Column:
+        rank = F.col(ranks[column])
+        return rank + as_flag(F.col(column) >= F.get(cuts[column], rank + (step - 1))) * step
+
+    # A binary search among the cuts, one bit of every rank at a time. Nulls rank lowest.
+    ranked = rows.withColumns(dict.fromkeys(ranks.values(), F.lit(0)))
+    for bit in reversed(range(RANK_BITS)):
+        ranked = ranked.withColumns({rank: advanced(column, 2**bit) for column, rank in ranks.items()})
+
+    stride = len(columns)
+    spread = F.lit([sum((rank >> bit & 1) << bit * stride for bit in range(RANK_BITS)) for rank in range(_RANGES)])
+    key = sum(F.shiftleft(F.get(spread, rank), offset) for offset, rank in enumerate(ranks.values()))
+    return ranked.withColumn(name, key).drop(*ranks.values())

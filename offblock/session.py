@@ -8,6 +8,8 @@ SETTINGS = {
     # One airport or carrier can hold a third of the flights: split its share of a join even if
     # that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods of more than 8,000 bytes; have Spark generate smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
