@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from offblock.functions.clocks import MINUTES_PER_DAY, minute_of_day
 from offblock.functions.dates import DEFAULT_CALENDAR, Calendar
-from offblock.functions.flights import is_late, is_on_time, is_operated
+from offblock.functions.flights import is_cancelled, is_late, is_on_time, is_operated, looks_cancelled
+from offblock.operators.skew import has_hot_key
 from offblock.schemas import CAUSE_COLUMNS, FLIGHT_COLUMNS, NATURAL_KEY
 
 
 def repeated_flights(flights: DataFrame) -> DataFrame:
     """Flights held more than once. One version means plain copies; more mean conflicting values."""
+    if not has_hot_key(flights, NATURAL_KEY):
+        # With little to combine beforehand, one shuffle serves all steps and single flights go first.
+        is_repeated = F.count("*").over(Window.partitionBy(*NATURAL_KEY)) > 1
+        flights = flights.withColumn("is_repeated", is_repeated).where("is_repeated")
     versions = flights.groupBy(*FLIGHT_COLUMNS).agg(
         F.count("*").alias("copies"),
         F.min("flight_id").alias("first_flight_id"),
@@ -48,6 +53,23 @@ def inconsistencies(flights: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_flags(flights: DataFrame) -> DataFrame:
+    """Per carrier, where the cancellation flag and the flight's other values tell different stories.
+
+    `flagged_but_flew` have an elapsed time. `flagged_with_delay` would shift an average that did
+    not filter on the flag. `unflagged_lookalikes` would turn into cancellations if the flag were
+    derived again from the stored clocks, in which a take-off at 24:00 reads 00:00:00.
+    """
+    cancelled = is_cancelled()
+    return flights.groupBy("carrier_code").agg(
+        F.count("*").alias("flights"),
+        F.count_if(cancelled).alias("flagged"),
+        F.count_if(cancelled & (F.col("actual_elapsed_minutes") != 0)).alias("flagged_but_flew"),
+        F.count_if(cancelled & (F.col("departure_delay_minutes") != 0)).alias("flagged_with_delay"),
+        F.count_if(~cancelled & looks_cancelled()).alias("unflagged_lookalikes"),
+    )
+
+
 def coverage_gaps(flights: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Runs of days without a flight, between days on which the carrier did serve the origin."""
     pair = "carrier_code", "origin_airport"

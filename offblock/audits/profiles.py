@@ -29,10 +29,15 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values of code columns with their rows and rank; equal counts share a rank."""
-    ranking = Window.partitionBy("column_name").orderBy(F.desc("row_count"))
+    """The values of text columns with their rows and rank; equal counts share a rank.
+
+    Only the different counts are ranked, of which n rows can have no more than the root of 2n.
+    """
     counts = _frequencies(rows, columns, "value", "row_count")
-    ranked = counts.withColumn("frequency_rank", F.rank().over(ranking))
+    ties = counts.groupBy("column_name", "row_count").count()
+    reached = F.sum("count").over(Window.partitionBy("column_name").orderBy(F.desc("row_count")))
+    ranks = ties.withColumn("frequency_rank", (reached - F.col("count") + 1).cast("int"))
+    ranked = counts.join(ranks, ["column_name", "row_count"]).select(*counts.columns, "frequency_rank")
     return ranked.orderBy("column_name", "frequency_rank", "value")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock.audits import fact, files, profiles, raw_rows
 from offblock.operators.cleaning import attach_origin, convert_rows
 from offblock.operators.conforming import conform_types
-from offblock.operators.constraints import key_audit, rule_violations
+from offblock.operators.constraints import check_star, key_audit, rejection_summary, rule_violations
 from offblock.operators.dimensions import date_dimension
 from offblock.operators.reshape import union_all
 from offblock.schemas import CLOCK_COLUMNS, NATURAL_KEY
@@ -87,6 +87,12 @@ def preview_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.preview_rows(conformed, columns, 20)
 
 
+def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean flights that the warehouse would refuse, by reason, without loading any."""
+    clean, carriers, airports = read_tables(spark, data_dir, "interim_flights", "carriers", "airports")
+    return rejection_summary(check_star(conform_types(clean), carriers, airports))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every staged column."""
     return profiles.null_profile(read_table(spark, data_dir, "staged_flights"))
@@ -123,6 +129,11 @@ def flight_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.inconsistencies(read_table(spark, data_dir, "flights"))
 
 
+def cancellation_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's flights whose cancellation flag is at odds with their times."""
+    return fact.cancellation_flags(read_table(spark, data_dir, "flights"))
+
+
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days missing from a carrier's service at an origin, a sign of missing exports."""
     return fact.coverage_gaps(read_table(spark, data_dir, "flights"))

@@ -8,13 +8,13 @@ from offblock.functions.dates import month_start
 from offblock.functions.flights import is_cancelled, is_on_time, is_operated
 from offblock.functions.parsing import date_shape, month_first_date, whole_number
 from offblock.functions.ratios import rounded_percent
-from offblock.operators.cleaning import convert_rows, failed_to_convert
+from offblock.operators.cleaning import convert_rows, failed_to_convert, raw_text
 from offblock.operators.reshape import stacked
 from offblock.schemas import CLOCK_COLUMNS, NUMERIC_COLUMNS
 
 
 def _has_dashed_date() -> Column:
-    return F.col("raw.flight_date").contains("-")
+    return raw_text("flight_date").contains("-")
 
 
 def date_formats(raw: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def conversion_failures(raw: DataFrame) -> DataFrame:
     }
     files = convert_rows(raw).groupBy("file_name").agg(
         F.count("*").alias("rows"),
-        *(F.count(f"raw.{column}").alias(f"{column}_present") for column in converts),
+        *(F.count(raw_text(column)).alias(f"{column}_present") for column in converts),
         *(F.count_if(succeeds).alias(column) for column, succeeds in converts.items()),
     )
     columns = stacked(

@@ -173,6 +173,19 @@ COLUMN_RULE_VIOLATIONS = " UNION ALL ".join(
     for column, rule, broken in _RULES
 )
 
+_REJECTIONS = {f"{column}:{rule}": broken for column, rule, broken in _RULES} | {
+    "fk_flights_carrier": "carrier_code NOT IN (SELECT carrier_code FROM carriers)",
+    "fk_flights_origin": "origin_airport NOT IN (SELECT airport_code FROM airports)",
+    "fk_flights_date": f"NOT {IN_CALENDAR}",
+}
+_REASONS = ", ".join(f"if({broken}, '{reason}', NULL)" for reason, broken in _REJECTIONS.items())
+LOAD_DRY_RUN = f"""
+SELECT reason, count(*) AS rejected_rows, {count_if("len(reasons) = 1")} AS sole_reason_rows
+FROM (
+    SELECT reasons, unnest(reasons) AS reason
+    FROM (SELECT list_distinct([{_REASONS}]) AS reasons FROM {conformed("interim_flights", "wrap")}))
+GROUP BY reason"""
+
 _KEYS = {
     "flights": ["flight_id"],
     "carriers": ["carrier_code"],
@@ -219,6 +232,14 @@ FROM (
     FROM flights WHERE is_cancelled = 0)
 GROUP BY ALL"""
 
+CANCELLATION_FLAG_AUDIT = f"""
+SELECT carrier_code, count(*) AS flights, {count_if("is_cancelled = 1")} AS flagged,
+    {count_if("is_cancelled = 1 AND actual_elapsed_minutes <> 0")} AS flagged_but_flew,
+    {count_if(f"is_cancelled = 1 AND {DELAY} <> 0")} AS flagged_with_delay,
+    {count_if("is_cancelled = 0 AND actual_elapsed_minutes = 0 AND wheels_off_time < '00:01:00'")}
+        AS unflagged_lookalikes
+FROM flights GROUP BY ALL"""
+
 COVERAGE_GAPS = f"""
 SELECT carrier_code, origin_airport, flight_date + 1 AS gap_start, next_date - 1 AS gap_end,
     (next_date - flight_date - 1)::INT AS gap_days

@@ -39,6 +39,8 @@ _OPTIONS = {
     "download": {"required": True, "help": "Parquet of staged flights"},
     "late-minutes": {"type": int, "default": LATE_MINUTES, "help": "the least delay that is late"},
     "every": {"help": "keep watching at this interval, such as '5 minutes'"},
+    "version": {"type": int, "help": "an earlier version of the store (default: the latest)"},
+    "statement": {"required": True, "help": "a query that names tables, such as fact_flights"},
     "name": {"required": True, "help": "as shown by the list command"},
     "data": {"required": True, "help": "folder of input tables"},
     "output": {"help": "new folder for the result as Parquet (default: print its first rows)"},
@@ -62,6 +64,13 @@ def _calendar(args: Arguments) -> Calendar:
     return Calendar(args.first_day, args.last_day)
 
 
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(_ROWS_SHOWN, truncate=False)
+
+
 def rebuild(spark: SparkSession, args: Arguments) -> None:
     """Take raw exports to a validated star schema."""
     lookups = _manifest(spark, args), *_dimensions(spark, args)
@@ -129,16 +138,26 @@ def watch(spark: SparkSession, args: Arguments) -> None:
         job.catch_up(stream, store)
 
 
+def tables(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders that hold each table. Any other folder belongs to another version."""
+    snapshot = Store(spark, args.store).snapshot(args.version)
+    print("version", snapshot.version)
+    for name in snapshot.names():
+        print(name, *snapshot.folders(name), sep="\n  ")
+
+
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a Spark SQL statement over the warehouse's tables."""
+    Store(spark, args.store).snapshot(args.version).create_views()
+    _deliver(spark.sql(args.statement), args)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run one named query over a folder of input tables."""
     queries = all_queries()
     if args.name not in queries:
         raise SystemExit(f"there is no query {args.name}; the list command shows them all")
-    result = queries[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(_ROWS_SHOWN, truncate=False)
+    _deliver(queries[args.name](spark, args.data), args)
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
@@ -150,6 +169,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     merge: "revisions store",
     reload: "download store",
     watch: "exports store manifest year-first-dates every",
+    tables: "store version",
+    sql: "store statement version output",
     query: "name data output",
 }
 

@@ -13,6 +13,11 @@ def is_cancelled() -> Column:
     return F.col("is_cancelled") == 1
 
 
+def looks_cancelled() -> Column:
+    """How an export, which has no flag, shows a cancellation: no elapsed time and wheels-off at 00:00."""
+    return (F.col("actual_elapsed_minutes") == 0) & F.col("wheels_off_time").startswith("00:00")
+
+
 def is_operated() -> Column:
     return F.col("is_cancelled") == 0
 
@@ -37,6 +42,12 @@ def is_disrupted() -> Column:
     return is_cancelled() | is_late()
 
 
+def arrival_delay() -> Column:
+    """Minutes behind schedule at the far gate. Null for a diverted flight, whose elapsed time is 0."""
+    planned, flown = F.col("scheduled_elapsed_minutes"), F.nullifzero("actual_elapsed_minutes")
+    return F.col("departure_delay_minutes").cast("long") + flown - planned
+
+
 def as_flag(condition: Column) -> Column:
     """1 where the condition holds; 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.flights import has_delay
 from offblock.operators.sampling import DEFAULT_SEED
-from offblock.operators.totals import flight_totals
+from offblock.operators.totals import flight_totals, late_flights
 from offblock.sources.scratch import pin
 
 ROUTE = ("origin_airport", "destination_airport")
@@ -26,7 +26,7 @@ def route_profiles(flights: DataFrame, min_flights: int = 20) -> DataFrame:
         count.alias("flights"),
         (F.col("delay_sum") / count).alias("avg_delay_min"),
         (F.col("taxi_sum") / count).alias("avg_taxi_min"),
-        ((count - F.col("on_time")) / count).alias("late_share"),
+        (late_flights() / count).alias("late_share"),
     )
 
 

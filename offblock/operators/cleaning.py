@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.flights import as_flag
+from offblock.functions.flights import as_flag, looks_cancelled
 from offblock.functions.parsing import decimal_number, month_first_date, year_first_date
 from offblock.functions.text import list_true
 from offblock.operators.joins import join_lookup
@@ -13,6 +13,7 @@ from offblock.operators.totals import sums
 from offblock.schemas import EXPORT_COLUMNS, FLIGHT_COLUMNS, IDENTIFYING_COLUMNS, NUMERIC_COLUMNS
 from offblock.sources.scratch import pin
 
+CONVERTED_COLUMNS = ("flight_date", *NUMERIC_COLUMNS)
 INGEST_COUNTERS = ("raw_rows", "date_parse_failures", "rows_dropped", "clean_rows", "cancellations")
 
 
@@ -29,28 +30,31 @@ def attach_origin(raw: DataFrame, manifest: DataFrame, how: str = "inner") -> Da
 def convert_rows(raw: DataFrame, accept_year_first: bool = False) -> DataFrame:
     """Type the date and numbers of every row, and add `is_cancelled` and `is_clean`.
 
-    The text as it came stays available in the struct `raw`. Clocks are left as they are: a
-    cancellation shows as no elapsed time and wheels-off at 00:00, and once clocks are wrapped a
-    real take-off at 24:00 would look the same.
+    Their text as it came stays available in the struct `raw`. Clocks are left as they are, because
+    once they are wrapped a real take-off at 24:00 could pass for a cancellation.
     """
     flight_date = month_first_date("flight_date")
     if accept_year_first:
         flight_date = F.coalesce(flight_date, year_first_date("flight_date"))
     typed = raw.withColumns(
         {
-            "raw": F.struct(*EXPORT_COLUMNS),
+            "raw": F.struct(*CONVERTED_COLUMNS),
             "flight_date": flight_date,
             **{column: decimal_number(F.col(column)) for column in NUMERIC_COLUMNS},
         }
     )
-    never_flew = (F.col("actual_elapsed_minutes") == 0) & F.col("wheels_off_time").startswith("00:00")
     identified = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in IDENTIFYING_COLUMNS))
-    return typed.withColumns({"is_cancelled": as_flag(never_flew), "is_clean": identified})
+    return typed.withColumns({"is_cancelled": as_flag(looks_cancelled()), "is_clean": identified})
+
+
+def raw_text(column: str) -> Column:
+    """In converted rows: an export column as it came."""
+    return F.col(f"raw.{column}" if column in CONVERTED_COLUMNS else column)
 
 
 def failed_to_convert(column: str) -> Column:
     """In converted rows: the export held a value, but conversion made it null."""
-    return F.isnotnull(f"raw.{column}") & F.isnull(column)
+    return raw_text(column).isNotNull() & F.isnull(column)
 
 
 def clean_flights(converted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -64,9 +68,9 @@ def drop_reasons() -> Column:
         {
             "unlisted_file": F.isnull("origin_airport"),
             "missing_carrier": F.isnull("carrier_code"),
-            "missing_date": F.isnull("raw.flight_date"),
+            "missing_date": raw_text("flight_date").isNull(),
             "bad_date": failed_to_convert("flight_date"),
-            "missing_flight_number": F.isnull("raw.flight_number"),
+            "missing_flight_number": raw_text("flight_number").isNull(),
             "bad_flight_number": failed_to_convert("flight_number"),
             "missing_destination": F.isnull("destination_airport"),
         }
@@ -76,7 +80,7 @@ def drop_reasons() -> Column:
 def dropped_rows(converted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rows that cleaning leaves out: the `keep` columns, `reasons` and all raw fields."""
     left_out = converted.where(~F.col("is_clean") | F.isnull("origin_airport"))
-    return left_out.select(*keep, drop_reasons().alias("reasons"), "raw.*")
+    return left_out.select(*keep, drop_reasons().alias("reasons"), *map(raw_text, EXPORT_COLUMNS))
 
 
 def ingest_counters(converted: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from offblock.operators.dimensions import as_origins
 from offblock.operators.joins import join_lookup
 from offblock.operators.reshape import stacked
 from offblock.schemas import CLOCK_COLUMNS, MAX_LENGTHS, NATURAL_KEY, REQUIRED_COLUMNS
+from offblock.sources.scratch import pin_split
 
 # Each foreign key and its fact column. Destinations are free: the airports are origins only.
 FOREIGN_KEYS = {
@@ -38,14 +39,14 @@ def check_columns(staged: DataFrame) -> DataFrame:
     return staged.withColumn("reasons", list_true(broken))
 
 
-def check_foreign_keys(
-    checked: DataFrame,
+def check_star(
+    staged: DataFrame,
     carriers: DataFrame,
     airports: DataFrame,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
-    """Extend each row's `reasons` by the foreign keys that it breaks. A null breaks none."""
-    broken = {}
+    """Add `reasons`: the column rules and then the foreign keys that a row breaks. A null breaks no key."""
+    checked, broken = check_columns(staged), {}
     for name, dimension in ("fk_flights_carrier", carriers), ("fk_flights_origin", as_origins(airports)):
         column = FOREIGN_KEYS[name]
         known = dimension.select(column, F.lit(True).alias(name))
@@ -66,6 +67,20 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reasons") != "")
 
 
+def separate(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `accepted` and the `rejected` rows, checked once and pinned apart from each other."""
+    valid, invalid = pin_split(checked, F.col("reasons") == "")
+    return valid.drop("reasons"), invalid
+
+
+def rejection_summary(checked: DataFrame) -> DataFrame:
+    """Each reason with the rows that it rejects, and with those that nothing else is wrong with."""
+    combinations = checked.groupBy(F.split("reasons", ",").alias("reasons")).count()
+    alone = F.when(F.array_size("reasons") == 1, F.col("count")).otherwise(0)
+    reasons = combinations.withColumn("reason", F.explode("reasons")).where(F.col("reason") != "")
+    return reasons.groupBy("reason").agg(F.sum("count").alias("rejected_rows"), F.sum(alone).alias("sole_reason_rows"))
+
+
 def rule_violations(staged: DataFrame) -> DataFrame:
     """The number of rows that break each column rule, counted in one pass."""
     rules = column_rules()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.dates import DEFAULT_CALENDAR, Calendar, day_attributes
 from offblock.functions.flights import as_flag, departure_hour, is_on_time
-from offblock.operators.joins import BROADCAST_ROWS, join_lookup
+from offblock.operators.joins import join_lookup
 from offblock.schemas import FLIGHT_COLUMNS
 
 
@@ -37,18 +37,7 @@ def star_view(
     """Each flight with its carrier, origin and day; flights missing from a dimension drop out."""
     origins = as_origins(airports)
     days = date_dimension(flights.sparkSession, calendar).withColumnRenamed("date_key", "flight_date")
-    attributes = [
-        name for dimension in (carriers, origins, days) for name in dimension.columns
-        if name not in FLIGHT_COLUMNS
-    ]
-    star = flights.where(calendar.contains())
-    star = join_lookup(star, carriers, ["carrier_code"], spread_by=["flight_id"])
-    star = join_lookup(star, origins, ["origin_airport"], spread_by=["flight_id"])
-    star = star.join(F.broadcast(days) if calendar.day_count <= BROADCAST_ROWS else days, "flight_date")
-    return star.select(
-        "flight_id",
-        *FLIGHT_COLUMNS,
-        *attributes,
-        departure_hour(),
-        as_flag(is_on_time()).alias("is_on_time"),
-    )
+    star = flights.where(calendar.contains()).select("flight_id", *FLIGHT_COLUMNS)
+    for key, dimension in {"carrier_code": carriers, "origin_airport": origins, "flight_date": days}.items():
+        star = join_lookup(star, dimension, [key], spread_by=["flight_id"])
+    return star.select("*", departure_hour(), as_flag(is_on_time()).alias("is_on_time"))

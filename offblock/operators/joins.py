@@ -2,17 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-# Lookups have narrow rows, so this many take some tens of megabytes on an executor.
-BROADCAST_ROWS = 500_000
-SALTS = 32
+from offblock.operators.skew import hot_keys
+from offblock.sources.scratch import pin
+
+BROADCAST_BYTES = 128 * 2**20
+ROWS_PER_SALT = 500_000
+_SALTED_KEYS = 20_000
+
+# What a row and each of its fields take in a join's hash table, apart from any text.
+_ROW_BYTES, _FIELD_BYTES = 48, 8
+
+
+def _text_bytes(field: StructField) -> Column | int:
+    if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
+        return F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return 0
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a stored or pinned lookup, and say whether every executor can hold a copy."""
+    row_bytes = F.lit(_ROW_BYTES) + sum(_FIELD_BYTES + _text_bytes(field) for field in lookup.schema)
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a stored or pinned lookup for broadcast if a count of its rows allows that."""
-    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
+    """Mark a stored or pinned lookup for broadcast if its measured size allows that."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def join_lookup(
@@ -25,15 +44,28 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a stored or pinned lookup, on keys of which one may hold most of the rows.
 
-    A lookup counted to be small is broadcast, and the rows are not shuffled. A larger one is
-    repeated once per salt, and each key's rows are spread over the salts by a hash of the
-    `spread_by` columns, which a retried task computes alike. `how` is an inner or left join type.
+    A lookup measured to be small is broadcast, and the rows are not shuffled. Any other takes a
+    `salted_join`. `how` is an inner or left join type.
     """
-    if lookup.count() <= BROADCAST_ROWS:
+    if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), list(on), how)
     else:
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        joined = salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+        joined = salted_join(rows, lookup, list(on), how, spread_by)
     own = rows.columns
     return joined.select(*own, *(column for column in joined.columns if column not in own))
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+    """A shuffle join that gives hot keys salts in proportion to their rows.
+
+    Only the lookup rows of those keys are repeated. A row's salt is a hash of its `spread_by`
+    columns, which a retried task computes alike.
+    """
+    salts = F.ceil(F.col("estimated_rows") / ROWS_PER_SALT).alias("_salts")
+    hot = hot_keys(rows, on).select(*on, salts).where(F.col("_salts") > 1)
+    # Any other key holds under one in _SALTED_KEYS of the rows, and is joined as it is.
+    hottest = F.broadcast(pin(hot.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hottest, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = lookup.join(hottest, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")

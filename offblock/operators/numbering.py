@@ -7,20 +7,22 @@ from offblock.operators.joins import join_lookup
 from offblock.sources.scratch import pin
 
 
-def number_rows(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
-    """Prepend a column that counts up from `first` without gaps, in no particular row order.
+def number_rows(pinned: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """Prepend to a pinned, unfiltered table a column that counts up from `first` without gaps.
 
-    The rows are pinned, and a row's number is its position in its file plus the rows of all
-    earlier files. Positions are facts of the stored files, so a task that is run again hands out
-    the same numbers, and identical rows need no special care. Only one count per file is sorted.
+    A row's number is its position in its file plus the rows of all earlier files. Positions are
+    facts of the stored files, so a task that is run again hands out the same numbers, and
+    identical rows need no special care. Only one count per file is sorted.
     """
-    placed = pin(rows).select(
+    placed = pinned.select(
         "*",
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.row_index").alias("_position"),
     )
-    files = placed.groupBy("_file").count()
-    rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
+    is_whole = F.count("*") == F.max("_position") + 1
+    filtered = F.raise_error("rows must be pinned after they are filtered, not before")
+    files = placed.groupBy("_file").agg(F.when(is_whole, F.count("*")).otherwise(filtered).alias("rows"))
+    rows_before = F.sum("rows").over(Window.orderBy("_file")) - F.col("rows")
     starts = pin(files.select("_file", (rows_before + first).alias("_start")))
     numbered = join_lookup(placed, starts, ["_file"], spread_by=["_position"])
-    return numbered.select((F.col("_start") + F.col("_position")).alias(name), *rows.columns)
+    return numbered.select((F.col("_start") + F.col("_position")).alias(name), *pinned.columns)

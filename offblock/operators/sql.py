@@ -158,3 +158,10 @@ DAYS = f"""(
         (isodow(flight_date) > 5)::INT AS is_weekend, {SEASON} AS season,
         (year(flight_date) = 2026)::INT AS is_partial_year
     FROM (SELECT DATE '2022-01-01' + range::INT AS flight_date FROM range(1520)))"""
+
+REVISED_FLIGHTS = f"""(
+    WITH winners AS (
+        SELECT * FROM flight_revisions WHERE is_deleted = 1 OR ({HAS_REQUIRED})
+        QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY revised_at DESC, revision_id DESC) = 1)
+    SELECT flight_id, {FLIGHT}, revision_id FROM winners WHERE is_deleted <> 1
+    UNION ALL SELECT flight_id, {FLIGHT}, NULL FROM flights ANTI JOIN winners USING (flight_id))"""

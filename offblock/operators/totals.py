@@ -72,6 +72,11 @@ def roll_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
     return totals.groupBy(*keys).agg(*summed_totals(totals))
 
 
+def late_flights() -> Column:
+    """The flights whose recorded delay makes them late."""
+    return F.col("delay_count") - F.col("on_time")
+
+
 def cancel_rate_pct() -> Column:
     """Cancellations as a percentage of all flights."""
     return rounded_percent("cancelled", "total_flights").alias("cancel_rate_pct")

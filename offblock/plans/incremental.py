@@ -1,14 +1,15 @@
 """Changes to stored tables that cost as much as the change, not as much as a reload."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.dates import month_start, year_month
-from offblock.operators.constraints import accepted, check_columns, rejected
-from offblock.operators.joins import broadcast_if_small, join_lookup
+from offblock.operators.constraints import accepted, check_columns, rejected, separate
+from offblock.operators.joins import broadcast_if_small, fits_broadcast, salted_join
 from offblock.operators.numbering import number_rows
 from offblock.operators.reshape import union_all
 from offblock.operators.revisions import check_revisions, is_withdrawal
@@ -16,8 +17,7 @@ from offblock.operators.totals import KPI_TOTALS, flight_totals, roll_up, with_k
 from offblock.plans.loading import APPLIED_REVISIONS, FACT, with_computed_columns
 from offblock.plans.upserts import append_unseen, fold_into, keep_latest
 from offblock.schemas import FLIGHT_COLUMNS
-from offblock.sources.scratch import cached
-from offblock.sources.store import Update, partitions_of
+from offblock.sources.store import Update, gathered, partitions_of
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +51,8 @@ def merge_revisions(update: Update, revisions: DataFrame) -> MergeCounts:
     append_unseen(update, REJECTED_REVISIONS, rejected(checked), "revision_id")
     winners, _ = keep_latest(update, APPLIED_REVISIONS, accepted(checked))
 
-    changes = broadcast_if_small(winners.select("flight_id", is_withdrawal().alias("withdrawn")))
-    leaving = update.read(FACT).join(changes, "flight_id")
+    changes = winners.select("flight_id", is_withdrawal().alias("withdrawn"))
+    leaving = update.read(FACT).join(broadcast_if_small(changes), "flight_id")
     entering = winners.where(~is_withdrawal()).select("flight_id", *FLIGHT_COLUMNS, "revision_id")
     moves = leaving.select("flight_date", "withdrawn").unionByName(
         entering.select("flight_date"), allowMissingColumns=True
@@ -62,9 +62,7 @@ def merge_revisions(update: Update, revisions: DataFrame) -> MergeCounts:
         F.collect_set(year_month()), F.count_if(withdrawn.isNull()), F.count_if(~withdrawn), F.count_if(withdrawn)
     ).first()
 
-    kept = update.read(FACT, months).join(changes, "flight_id", "left_anti")
-    merged = kept.unionByName(with_computed_columns(entering), allowMissingColumns=True)
-    update.replace_partitions(FACT, merged, year_month(), months)
+    _exchange_flights(update, months, changes.select("flight_id"), entering)
     counts = MergeCounts(written - updated, updated, deleted)
     log.info("merged revisions into %d months: %s", len(months), counts)
     return counts
@@ -78,17 +76,29 @@ def reload_slices(update: Update, staged: DataFrame) -> None:
     """
     id_holders = (update.read(t).select("flight_id") for t in (FACT, APPLIED_REVISIONS) if t in update)
     highest_id = union_all(id_holders).agg(F.max("flight_id")).first()[0] or 0
-    with cached(check_columns(staged)) as checked:
-        slices = accepted(checked).select("carrier_code", "origin_airport", month_start()).distinct()
-        update.replace_all({REJECTED_DOWNLOAD: rejected(checked), RELOADED_SLICES: slices})
-        download = number_rows(accepted(checked), "flight_id", first=highest_id + 1)
+    download, invalid = separate(check_columns(staged))
+    covered = download.select("carrier_code", "origin_airport", month_start()).distinct()
+    update.replace_all({REJECTED_DOWNLOAD: invalid, RELOADED_SLICES: covered})
 
     slices = update.read(RELOADED_SLICES)
     months = partitions_of(slices, year_month("month_start"))
-    stored = update.read(FACT, months)
-    kept = join_lookup(stored.select("*", month_start()), slices, SLICE, "left_anti", spread_by=["flight_id"])
-    reloaded = kept.select(*stored.columns).unionByName(with_computed_columns(download), allowMissingColumns=True)
-    update.replace_partitions(FACT, reloaded, year_month(), months)
+    _exchange_flights(update, months, slices, number_rows(download, "flight_id", first=highest_id + 1))
+
+
+def _exchange_flights(update: Update, months: Collection[int], leaving: DataFrame, entering: DataFrame) -> None:
+    """Rewrite months of the fact table without the flights that match a `leaving` key, and with `entering`.
+
+    If the keys can be broadcast, the flights that stay go from file to file without a shuffle.
+    """
+    stored, entering = update.read(FACT, months).select("*", month_start()), with_computed_columns(entering)
+    stay_in_place = fits_broadcast(leaving)
+    if stay_in_place:
+        staying = stored.join(F.broadcast(leaving), leaving.columns, "left_anti")
+        entering = gathered(entering, year_month())
+    else:
+        staying = salted_join(stored, leaving, leaving.columns, "left_anti", spread_by=["flight_id"])
+    flights = staying.select(stored.columns).drop("month_start").unionByName(entering, allowMissingColumns=True)
+    update.replace_partitions(FACT, flights, year_month(), months, gather=not stay_in_place)
 
 
 def slice_changes(before: DataFrame, after: DataFrame, reloaded: DataFrame) -> DataFrame:

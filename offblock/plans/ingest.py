@@ -1,6 +1,7 @@
 """Export files in, clean flights out, with every file and row accounted for."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from offblock.operators.cleaning import (
 )
 from offblock.operators.exports import export_rows, find_headers
 from offblock.sources.export_files import read_lines
-from offblock.sources.scratch import cached, pin
+from offblock.sources.scratch import pin
 from offblock.sources.store import Update
 
 log = logging.getLogger(__name__)
@@ -63,24 +64,26 @@ def convert_listed_exports(
     return convert_exports(lines, listed, accept_year_first)
 
 
+def ingest_outputs(
+    converted: DataFrame, files: DataFrame, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The clean flights, the dropped rows and the ingest report, from one parse of the lines."""
+    rows = pin(converted)
+    return clean_flights(rows, keep), dropped_rows(rows, ["file_name", "line_no"]), ingest_report(rows, files)
+
+
 def clean_exports(
     update: Update, folder: str, manifest: DataFrame, accept_year_first: bool = False
 ) -> dict[str, int]:
     """Replace the clean flights with those in a folder of exports; return the summed counters.
 
     Beside them go the ingest report, with each listed file's status and counters, and the dropped
-    rows with their reasons. The lines are parsed once for all three.
+    rows with their reasons.
     """
     lines = read_lines(update.spark, folder)
     converted, files = convert_listed_exports(lines, manifest, accept_year_first)
-    with cached(converted) as rows:
-        update.replace_all(
-            {
-                CLEAN_FLIGHTS: clean_flights(rows),
-                DROPPED_ROWS: dropped_rows(rows, keep=["file_name", "line_no"]),
-                INGEST_REPORT: ingest_report(rows, files),
-            }
-        )
+    tables = CLEAN_FLIGHTS, DROPPED_ROWS, INGEST_REPORT
+    update.replace_all(dict(zip(tables, ingest_outputs(converted, files), strict=True)))
     warn_of_skipped_files(files)
     totals = ingest_totals(update.read(INGEST_REPORT)).first().asDict()
     log.info("cleaned %s: %s", folder, totals)

@@ -5,13 +5,13 @@ from offblock.operators.sql import (
     DELAY,
     EXPORT_ROWS,
     FLIGHT,
-    HAS_REQUIRED,
     HOUR,
     IN_CALENDAR,
     IN_STAR,
     IS_VALID,
     KPIS,
     MONTH_START,
+    REVISED_FLIGHTS,
     SEASON,
     conformed,
     converted,
@@ -116,12 +116,7 @@ SELECT carrier_code, destination_airport, count(*) AS flights, min(flight_date)
     max(flight_date) AS last_date, min({DELAY}) AS min_delay, max({DELAY}) AS max_delay
 FROM flights GROUP BY ALL"""
 
-MERGE_FLIGHT_REVISIONS = f"""
-WITH winners AS (
-    SELECT * FROM flight_revisions WHERE is_deleted = 1 OR ({HAS_REQUIRED})
-    QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY revised_at DESC, revision_id DESC) = 1)
-SELECT flight_id, {FLIGHT}, revision_id FROM winners WHERE is_deleted <> 1
-UNION ALL SELECT flight_id, {FLIGHT}, NULL FROM flights ANTI JOIN winners USING (flight_id)"""
+MERGE_FLIGHT_REVISIONS = f"SELECT * FROM {REVISED_FLIGHTS}"
 
 REPLACE_RELOADED_MONTHS = f"""
 SELECT carrier_code, origin_airport, {MONTH_START} AS month_start,
@@ -145,4 +140,4 @@ WINDOW versions AS (PARTITION BY flight_id ORDER BY revised_at, revision_id)"""
 
 REFRESH_MONTHLY_SUMMARY = f"""
 SELECT carrier_code, {MONTH_START} AS month_start, {KPIS}
-FROM ({MERGE_FLIGHT_REVISIONS}) GROUP BY ALL"""
+FROM {REVISED_FLIGHTS} GROUP BY ALL"""

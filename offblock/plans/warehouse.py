@@ -10,13 +10,7 @@ from offblock.errors import ValidationError
 from offblock.functions.dates import DEFAULT_CALENDAR, Calendar
 from offblock.operators.cleaning import ingest_totals
 from offblock.operators.conforming import conform_types
-from offblock.operators.constraints import (
-    check_columns,
-    check_foreign_keys,
-    foreign_key_orphans,
-    foreign_key_verdicts,
-    key_audit,
-)
+from offblock.operators.constraints import check_star, foreign_key_orphans, foreign_key_verdicts, key_audit
 from offblock.operators.dimensions import date_dimension
 from offblock.operators.reshape import union_all
 from offblock.operators.totals import flight_totals
@@ -29,6 +23,7 @@ from offblock.plans.ingest import (
 )
 from offblock.plans.loading import FACT, LoadCounts, publish_fact
 from offblock.reports.standard import carrier_comparison
+from offblock.schemas import FLIGHT_COLUMNS
 from offblock.sources.export_files import list_files, read_lines
 from offblock.sources.scratch import pin
 from offblock.sources.store import Snapshot, Store, Update
@@ -87,13 +82,6 @@ def audit_foreign_keys(
     return verdicts
 
 
-def check_star(
-    staged: DataFrame, carriers: DataFrame, airports: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
-) -> DataFrame:
-    """Add `reasons`: every column rule and foreign key that a staged row breaks."""
-    return check_foreign_keys(check_columns(staged), carriers, airports, calendar)
-
-
 def rebuild(
     spark: SparkSession,
     input_dir: str,
@@ -166,7 +154,10 @@ def carrier_kpis_from_exports(
     """
     converted, files = convert_listed_exports(read_lines(spark, input_dir), manifest)
     warn_of_skipped_files(files)
-    checked = check_star(conform_types(converted), carriers, airports, calendar)
+    # Generated code ends at an observation. Parsing and checking in one method would be too large
+    # for the JVM to compile, and take twice as long.
+    parsed = converted.select("is_clean", *FLIGHT_COLUMNS).observe("parsed", F.count("*"))
+    checked = check_star(conform_types(parsed), carriers, airports, calendar)
     outcome = F.when(~F.col("is_clean"), "dropped").when(F.col("reasons") != "", "invalid").otherwise("used")
     totals = pin(flight_totals(checked, outcome.alias("outcome"), "carrier_code"))
     found = dict(totals.groupBy("outcome").sum("total_flights").collect())

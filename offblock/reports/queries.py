@@ -6,7 +6,7 @@ from offblock.functions.dates import DEFAULT_CALENDAR
 from offblock.functions.flights import departure_hour, is_operated
 from offblock.operators.dimensions import star_view
 from offblock.operators.totals import flight_totals
-from offblock.reports import causes, comparisons, dashboard, distribution, standard, trends
+from offblock.reports import causes, comparisons, dashboard, distribution, reliability, standard, trends
 from offblock.sources.tables import read_table, read_tables
 
 
@@ -92,6 +92,21 @@ def carrier_versus_airport_peers(spark: SparkSession, data_dir: str) -> DataFram
     return comparisons.carrier_versus_airport_peers(read_table(spark, data_dir, "flights"))
 
 
+def cancel_or_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which carriers owe their on-time rank to cancelling flights that would run late."""
+    return reliability.cancel_or_delay(*read_tables(spark, data_dir, "flights", "carriers"))
+
+
+def arrival_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its departure delay each carrier makes up before arrival."""
+    return reliability.arrival_punctuality(read_table(spark, data_dir, "flights"))
+
+
+def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carriers' figures that the revision feed would change, as published and as restated."""
+    return reliability.kpi_restatement(*read_tables(spark, data_dir, "flights", "flight_revisions"))
+
+
 def annual_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard figures per year, with incomplete years labelled."""
     return trends.annual_kpis(read_table(spark, data_dir, "flights"))

@@ -15,6 +15,7 @@ from offblock.operators.sql import (
     KPIS,
     MONTH_START,
     ON_TIME_PCT,
+    REVISED_FLIGHTS,
     SEASON,
     count_if,
     rounded,
@@ -142,6 +143,34 @@ FROM (
     FROM used AS own)
 GROUP BY ALL"""
 
+CANCEL_OR_DELAY = f"""
+SELECT carrier_code, count(*) AS total_flights,
+    {rounded_pct(count_if("is_cancelled = 1"), count_if(DISRUPTED))} AS cancelled_share_pct,
+    {ON_TIME_PCT} AS on_time_pct,
+    {rounded_pct(count_if(f"is_cancelled = 0 AND {DELAY} < 15"), "count(*)")} AS dependable_pct,
+    (rank() OVER (ORDER BY on_time_pct DESC NULLS LAST))::INT AS on_time_rank,
+    (rank() OVER (ORDER BY dependable_pct DESC))::INT AS dependable_rank
+FROM flights JOIN carriers USING (carrier_code) GROUP BY carrier_code"""
+
+ARRIVAL_PUNCTUALITY = f"""
+SELECT carrier_code, count(*) AS flights, {ON_TIME_PCT} AS left_on_time_pct,
+    {rounded_pct(count_if(f"{DELAY} - made_up < 15"), "count(*)")} AS arrived_on_time_pct,
+    {count_if(f"{DELAY} >= 15 AND {DELAY} - made_up < 15")} AS recovered,
+    {count_if(f"{DELAY} < 15 AND {DELAY} - made_up >= 15")} AS slipped,
+    {rounded_avg("made_up")} AS avg_made_up_min
+FROM (SELECT *, scheduled_elapsed_minutes::BIGINT - actual_elapsed_minutes AS made_up FROM {_OPERATED})
+WHERE {DELAY} IS NOT NULL AND actual_elapsed_minutes <> 0 GROUP BY ALL"""
+
+_FIGURES = {
+    state: f"""(SELECT carrier_code, {KPIS} FROM {flights} GROUP BY ALL)
+        UNPIVOT INCLUDE NULLS ({state} FOR measure IN (COLUMNS(* EXCLUDE (carrier_code))))"""
+    for state, flights in {"published": "flights", "restated": REVISED_FLIGHTS}.items()
+}
+KPI_RESTATEMENT = f"""
+SELECT carrier_code, measure, published, restated
+FROM (FROM {_FIGURES["published"]}) FULL JOIN (FROM {_FIGURES["restated"]}) USING (carrier_code, measure)
+WHERE published IS DISTINCT FROM restated"""
+
 ANNUAL_KPIS = f"""
 SELECT year_num, is_partial_year, {KPIS}
 FROM flights JOIN {DAYS} ON flight_date = date_key GROUP BY ALL"""

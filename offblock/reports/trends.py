@@ -14,6 +14,7 @@ from offblock.operators.totals import (
     CAUSE_TOTALS,
     avg_delay_min,
     flight_totals,
+    late_flights,
     on_time_pct,
     standard_kpis,
 )
@@ -116,14 +117,13 @@ def disruption_days(
     times_baseline: int = 2,
 ) -> DataFrame:
     """Days on which an origin's share of disrupted flights was far above its recent share."""
-    late = F.col("delay_count") - F.col("on_time")
     most_minutes = F.greatest(F.lit(1), *CAUSE_TOTALS.values())
     leaders = (F.when(F.col(total) == most_minutes, cause) for cause, total in CAUSE_TOTALS.items())
     daily = flight_totals(flights, "origin_airport", "flight_date").select(
         "origin_airport",
         "flight_date",
         F.col("total_flights").alias("flights"),
-        (F.col("cancelled") + late).alias("disrupted"),
+        (F.col("cancelled") + late_flights()).alias("disrupted"),
         F.coalesce(*leaders).alias("main_cause"),
     )
     baseline = _origin_days().rangeBetween(-baseline_days, -1)

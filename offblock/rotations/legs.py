@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offblock.functions.clocks import minute_of_day
-from offblock.functions.flights import as_flag, is_late, is_operated
+from offblock.functions.flights import arrival_delay, as_flag, is_late, is_operated
 from offblock.functions.ratios import percent
+from offblock.operators.skew import has_hot_key
 from offblock.operators.totals import flight_totals
 
 AIRCRAFT_DAY = ("tail_number", "flight_date")
@@ -19,22 +20,23 @@ def in_flying_order() -> WindowSpec:
 def aircraft_legs(flights: DataFrame) -> DataFrame:
     """Operated flights with a known aircraft; of several in one slot, the lowest id counts.
 
-    Copies are merged by an aggregate, before the shuffle. What is left of an aircraft's day is at
-    most one leg per clock value, which bounds every window and list in this package.
+    Flights are shuffled once, by aircraft and day, and every window in this package reuses that.
+    If some aircraft's day is crowded with copies, an aggregate first cuts all days down to one leg
+    per clock value, before they are shuffled.
     """
-    others = [column for column in flights.columns if column not in _SLOT]
-    return (
-        flights.where(is_operated() & F.isnotnull("tail_number"))
-        .groupBy(*_SLOT)
-        .agg(*(F.min_by(column, "flight_id").alias(column) for column in others))
-    )
+    flown = flights.where(is_operated() & F.isnotnull("tail_number"))
+    if has_hot_key(flown, AIRCRAFT_DAY):
+        others = [column for column in flights.columns if column not in _SLOT]
+        return flown.groupBy(*_SLOT).agg(*(F.min_by(column, "flight_id").alias(column) for column in others))
+    clock = F.col("scheduled_departure_time")
+    is_copy = F.lag(clock).over(in_flying_order().orderBy(clock, "flight_id")).eqNullSafe(clock)
+    return flown.withColumn("is_copy", is_copy).where("NOT is_copy").drop("is_copy")
 
 
 def turnarounds(legs: DataFrame) -> DataFrame:
     """Each leg that starts where the one before ended, with its ground time and inbound delay."""
     leaves_at = minute_of_day("scheduled_departure_time").cast("long")
-    planned, flown = F.col("scheduled_elapsed_minutes"), F.nullifzero("actual_elapsed_minutes")
-    arrival_delay = F.col("departure_delay_minutes").cast("long") + flown - planned
+    arrives_at = leaves_at + F.col("scheduled_elapsed_minutes")
 
     def previous(value: Column | str) -> Column:
         return F.lag(value).over(in_flying_order())
@@ -45,8 +47,8 @@ def turnarounds(legs: DataFrame) -> DataFrame:
         "carrier_code",
         "tail_number",
         "origin_airport",
-        (leaves_at - previous(leaves_at + planned)).alias("planned_ground_minutes"),
-        previous(arrival_delay).alias("inbound_delay_minutes"),
+        (leaves_at - previous(arrives_at)).alias("planned_ground_minutes"),
+        previous(arrival_delay()).alias("inbound_delay_minutes"),
         "departure_delay_minutes",
         previous("destination_airport").alias("landed_at"),
     )

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from offblock.sources.paths import FileSystem, TemporaryFolder
 
@@ -52,9 +52,19 @@ def pin(rows: DataFrame) -> DataFrame:
     This cuts lineage, fixes values that a retry could compute differently, and gives the planner
     a true size. Unlike a checkpoint, the table can be read a few columns at a time.
     """
+    return _write_and_read(rows)
+
+
+def pin_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """Pin, in one pass but in separate files, the rows that meet a condition and all the others."""
+    pinned = _write_and_read(rows.withColumn("_meets", condition.eqNullSafe(True)), "_meets")
+    return pinned.where("_meets").drop("_meets"), pinned.where("NOT _meets").drop("_meets")
+
+
+def _write_and_read(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "pinned")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -58,11 +58,17 @@ class Snapshot:
         folders = self.folders(name, partitions)
         return self.spark.read.schema(StructType.fromJson(self._schemas[name])).parquet(*folders)
 
+    def create_views(self) -> None:
+        """Give every Parquet table a temporary view of its name, for `spark.sql`."""
+        for name in self._schemas:
+            self.read(name).createOrReplaceTempView(name)
+
 
 class Update(Snapshot):
     """The next version of a store. It sees its own writes; nobody else does until it ends.
 
-    A `partition` is an integer expression with a bounded number of values, such as the month.
+    A `partition` is an integer expression with a bounded number of values, such as the month. Rows
+    are `gathered` by it first; pass `gather=False` for rows that already lie together.
     """
 
     def replace(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
@@ -75,10 +81,10 @@ class Update(Snapshot):
         self._list(name, self._write_partitions(name, arranged))
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition: Column, partitions: Collection[int]
+        self, name: str, rows: DataFrame, partition: Column, partitions: Collection[int], gather: bool = True
     ) -> None:
         """Make `rows` the content of the given partitions, and leave the others untouched."""
-        written = self._write(name, rows, partition)
+        written = self._write(name, rows, partition, gather)
         if strays := {_partition_of(folder) for folder in written} - set(partitions):
             raise ValueError(f"rows for {name} lie in other partitions: {sorted(strays)}")
         kept = [f for f in self._folders.get(name, []) if _partition_of(f) not in partitions]
@@ -128,11 +134,10 @@ class Update(Snapshot):
     def _new_folder(self, name: str) -> str:
         return f"{name}/v{self.version:06d}-{uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame, partition: Column | None) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, partition: Column | None, gather: bool = True) -> list[str]:
         if partition is not None:
-            # Rebalancing gathers each partition into few files, yet splits one that is very large.
-            keyed = rows.withColumn(_PARTITION, partition)
-            return self._write_partitions(name, keyed.hint("rebalance", F.col(_PARTITION)))
+            rows = gathered(rows, partition) if gather else rows
+            return self._write_partitions(name, rows.withColumn(_PARTITION, partition))
         folder = self._new_folder(name)
         rows.write.parquet(f"{self.root}/{folder}")
         self._schemas[name] = rows.schema.jsonValue()
@@ -197,6 +202,11 @@ def open_store(spark: SparkSession, root: str | None = None) -> Store:
     return Store(spark, root or scratch_path(spark, "store"))
 
 
+def gathered(rows: DataFrame, partition: Column) -> DataFrame:
+    """Shuffle each partition's rows into few tasks, and so few files, yet split a very large one."""
+    return rows.withColumn(_PARTITION, partition).hint("rebalance", F.col(_PARTITION)).drop(_PARTITION)
+
+
 def partitions_of(rows: DataFrame, partition: Column) -> set[int]:
     """The partitions that the rows fall in: one number for each folder they would be written to."""
     return {row[0] for row in rows.select(partition).distinct().collect()}

@@ -38,7 +38,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read an input table as a stream of its present and future files."""
-    reader = file_stream_reader(spark, files_per_batch).schema(TABLE_SCHEMAS[name])
+    # The batch reader fails if the table is absent, where a pattern would just match nothing.
+    reader = file_stream_reader(spark, files_per_batch).schema(read_table(spark, data_dir, name).schema)
     # The file source takes a folder or a pattern, and only a pattern can also name a single file.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 

@@ -6,18 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.flights import as_flag
-from offblock.operators.cleaning import (
-    clean_flights,
-    convert_rows,
-    dropped_rows,
-    ingest_counters,
-    ingest_report,
-)
+from offblock.operators.cleaning import convert_rows, ingest_counters
 from offblock.operators.totals import sums
-from offblock.plans.ingest import convert_exports, file_statuses, warn_of_skipped_files
+from offblock.plans.ingest import convert_exports, file_statuses, ingest_outputs, warn_of_skipped_files
 from offblock.plans.upserts import fold_into
 from offblock.sources.export_files import number_lines
-from offblock.sources.scratch import cached
 from offblock.sources.store import Update
 from offblock.streaming.job import StreamJob
 
@@ -41,14 +34,8 @@ def export_ingest(read_manifest: Callable[[], DataFrame], accept_year_first: boo
         lines = number_lines(batch)
         landed = file_statuses(lines, read_manifest()).where(F.col("status") != "absent")
         converted, files = convert_exports(lines, landed, accept_year_first)
-        with cached(converted) as rows:
-            update.append_all(
-                {
-                    LANDED_FLIGHTS: clean_flights(rows, keep=["file_name"]),
-                    LANDED_DROPPED_ROWS: dropped_rows(rows, keep=["file_name", "line_no"]),
-                    LANDED_FILES: ingest_report(rows, files),
-                }
-            )
+        tables = LANDED_FLIGHTS, LANDED_DROPPED_ROWS, LANDED_FILES
+        update.append_all(dict(zip(tables, ingest_outputs(converted, files, keep=["file_name"]), strict=True)))
         warn_of_skipped_files(files)
 
     return StreamJob(LANDED_FLIGHTS, fold)

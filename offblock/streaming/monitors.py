@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.flights import departure_hour
-from offblock.operators.totals import KPI_TOTALS, flight_totals, roll_up, with_kpis
+from offblock.operators.totals import KPI_TOTALS, flight_totals, late_flights, roll_up, with_kpis
 from offblock.plans.upserts import fold_into
 from offblock.sources.store import Update
 from offblock.streaming.job import StreamJob
@@ -39,7 +39,7 @@ def airport_delay_windows(hours: int = 3) -> StreamJob:
         return roll_up(totals, *key).withColumns(
             {
                 "flights": F.col("total_flights"),
-                "late": F.col("delay_count") - F.col("on_time"),
+                "late": late_flights(),
                 "avg_delay_min": F.try_divide("delay_sum", "delay_count"),
             }
         )

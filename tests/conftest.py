@@ -2,15 +2,16 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from offblock.operators import joins
 from offblock.session import build_session
 from offblock.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.building import write_tables
+from tests.settings import configured, everything_large
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The same queries run on several inputs, so keep their compiled code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -70,23 +73,11 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    previous = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in previous.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
-def nothing_fits_in_memory(configure, monkeypatch) -> None:
-    """Make every lookup count as too large to broadcast."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+def nothing_fits_in_memory(spark) -> Iterator[None]:
+    with everything_large(spark):
+        yield

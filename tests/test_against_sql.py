@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what that SQL returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from offblock.audits import queries as audits
@@ -14,6 +16,7 @@ from offblock.rotations import sql as rotations_sql
 from offblock.streaming import queries as streams
 from offblock.streaming import sql as streams_sql
 from tests.comparing import assert_matches_sql, run_sql
+from tests.settings import configured, everything_large
 
 PACKAGES = [
     (reports, reports_sql),
@@ -22,33 +25,50 @@ PACKAGES = [
     (rotations, rotations_sql),
     (streams, streams_sql),
 ]
-each_query = pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
-        for queries, statements in PACKAGES
-        for name, query in queries_in(queries).items()
-        if hasattr(statements, name.upper())
-    ],
-)
-
-
-@each_query
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
-
-
-@each_query
-def test_result_does_not_depend_on_session_settings(
-    spark, awkward_dir, configure, nothing_fits_in_memory, query, sql
-):
-    configure(
-        {
-            "spark.sql.ansi.enabled": "false",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "5",
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-        }
-    )
+STATED = {
+    name: (query, getattr(statements, name.upper()))
+    for queries, statements in PACKAGES
+    for name, query in queries_in(queries).items()
+    if hasattr(statements, name.upper())
+}
+
+UNUSUAL_SETTINGS = {
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+}
+
+
+def compare_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Compare the queries of the selected tests side by side; one alone leaves most cores idle."""
+
+    def compare(query, sql: str) -> None:
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, *STATED[name]) for name in sorted(selected)}
+
+
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark) -> dict[str, Future]:
+    return compare_selected(request, spark, request.getfixturevalue(request.param))
+
+
+@pytest.fixture(scope="module")
+def unusual_comparisons(request, spark, awkward_dir) -> dict[str, Future]:
+    with configured(spark, UNUSUAL_SETTINGS), everything_large(spark):
+        return compare_selected(request, spark, awkward_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_result_does_not_depend_on_session_settings(unusual_comparisons, awkward_dir, name):
+    _, sql = STATED[name]
     assert run_sql(sql, awkward_dir)[1], "the awkward tables should give this query some rows"
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+    unusual_comparisons[name].result()

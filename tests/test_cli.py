@@ -55,6 +55,16 @@ def test_clean_export_and_load_with_a_manifest(run, exports, store, tmp_path):
     assert rows_of(store.read(FACT), "origin_airport", "is_cancelled") == [("LEX", 0), ("LEX", 1)]
 
 
+def test_sql_sees_the_tables_of_any_version(spark, run, store):
+    for count in 2, 5:
+        with store.update() as update:
+            update.replace("numbers", spark.range(count))
+    total = "SELECT concat('total ', sum(id)) FROM numbers"
+    assert "total 10" in run("sql", "--statement", total)
+    assert "total 1 " in run("sql", "--statement", total, "--version", 1)
+    assert run("tables").split() == ["version", "2", "numbers", *store.snapshot().folders("numbers")]
+
+
 def test_watch_takes_only_new_files(run, exports, store, tmp_path):
     run("watch", "--exports", exports)
     write_files(tmp_path / "exports", {"atl_aa.csv": EXPORT})

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offblock.errors import ValidationError
@@ -13,6 +14,7 @@ from offblock.operators.numbering import number_rows
 from offblock.plans import loading, queries, warehouse
 from offblock.plans.sql import PUBLISHED_FLIGHTS_WITHOUT_IDS
 from offblock.sources.database import DatabaseTable, embedded_database
+from offblock.sources.scratch import pin
 from offblock.sources.tables import read_table
 from tests.building import dimension_frames, flight, flights_frame, frame, write_files
 from tests.comparing import assert_matches_sql, rows_of
@@ -101,8 +103,13 @@ def test_rows_that_go_missing_stop_the_publication(spark, store):
 
 def test_identical_rows_in_many_files_are_numbered_densely(spark, configure, nothing_fits_in_memory):
     configure({"spark.sql.files.maxRecordsPerFile": "70"})
-    numbered = number_rows(spark.range(1000, numPartitions=5).select(F.lit("x").alias("same")), "id", first=11)
-    assert rows_of(numbered) == [(n, "x") for n in range(11, 1011)]
+    copies = pin(spark.range(1000, numPartitions=5).select(F.lit("x").alias("same")))
+    assert rows_of(number_rows(copies, "id", first=11)) == [(n, "x") for n in range(11, 1011)]
+
+
+def test_rows_filtered_after_pinning_cannot_be_numbered(spark):
+    with pytest.raises(PySparkException, match="pinned after they are filtered"):
+        number_rows(pin(spark.range(9, numPartitions=1)).where("id != 4"), "number")
 
 
 def test_each_foreign_key_gets_a_verdict(spark, store):
