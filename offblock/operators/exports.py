@@ -50,7 +50,7 @@ def find_headers(lines: DataFrame) -> DataFrame:
 def heading_positions() -> dict[str, Column]:
     """Where each export column first stands among a file's `headings`: from 1, or 0 if absent."""
     return {
-        column: F.array_position("headings", heading).cast("int")
+        column: F.zeroifnull(F.array_position("headings", heading)).cast("int")
         for column, heading in EXPORT_HEADINGS.items()
     }
 
@@ -76,10 +76,6 @@ def export_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     )
     split = data_lines.withColumn("fields", split_fields(text))
     fields = F.when(F.array_size("fields") <= F.col("width"), F.col("fields"))
-    bound = split.select(
-        *carried, "line_no", *(F.get(fields, column).alias(column) for column in EXPORT_HEADINGS)
-    )
-    markers = [F.lit(marker) for marker in MISSING_MARKERS]
-    return bound.withColumns(
-        {column: F.when(~F.col(column).isin(markers), F.col(column)) for column in EXPORT_HEADINGS}
-    )
+    bound = split.select(*carried, "line_no", *(F.get(fields, column).alias(column) for column in EXPORT_HEADINGS))
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return bound.withColumns({c: F.expr(f"IF({c} IN ({markers}), NULL, {c})") for c in EXPORT_HEADINGS})

@@ -15,33 +15,61 @@ from offblock.sources.scratch import pin
 
 DEFAULT_SEED = 42
 
-# Tickets are counted in 2**_BIN_BITS bins, and only one bin of each group is ranked.
+# Tickets are counted in 2**_BIN_BITS bins, and only the bins that decide a sample are ranked.
 _BIN_BITS = 14
 
 
+def _ticketed(rows: DataFrame, by: str, ticket: Column) -> DataFrame:
+    """The group is wrapped so that a null joins like any other value."""
+    return rows.withColumns({"_group": F.struct(by), "_ticket": ticket, "_bin": F.shiftright(ticket, 64 - _BIN_BITS)})
+
+
+def _bins(ticketed: DataFrame) -> DataFrame:
+    """Each bin's `count`, the rows of its group `_before` it, and the `group_rows` in all."""
+    group = Window.partitionBy("_group")
+    before = F.sum("count").over(group.orderBy("_bin")) - F.col("count")
+    bins = ticketed.groupBy("_group", "_bin").count()
+    return bins.withColumns({"_before": before, "group_rows": F.sum("count").over(group)})
+
+
+def _random_positions(count: Column, size: Column, *seed: Column) -> Column:
+    """`count` different numbers below `size`, every such set as likely, by Floyd's algorithm."""
+
+    def add_one(drawn: Column, highest: Column) -> Column:
+        position = F.pmod(F.xxhash64(*seed, highest), highest + 1)
+        return F.array_append(drawn, F.when(F.array_contains(drawn, position), highest).otherwise(position))
+
+    return F.aggregate(F.sequence(size - count, size - 1), F.array().cast("array<long>"), add_one)
+
+
 def capped_sample(rows: DataFrame, by: str, cap: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """`cap` rows of each group, or all it has, from rows that have no key and may be identical.
 
-    Think of every row as ringing after a random, exponentially distributed time; the first `cap`
-    to ring are drawn. Identical rows cannot be told apart by a hash, so they are counted, and only
-    the first `cap` rings among them are generated: while k copies are silent, the wait for the
-    next is one exponential time divided by k.
+    Ordered by a hash of their values, a group's rows have fixed positions, with copies side by
+    side. Random positions are drawn, a histogram shows which bins they fall in, and only the rows
+    of those bins are shuffled. The draw takes `cap` squared steps, so it suits small samples.
     """
-    columns = rows.columns
-    # A hash skips nulls, so without the mask a value would hash alike in neighbouring columns.
-    fingerprint = F.xxhash64(F.lit(seed), *columns, *(F.isnull(column) for column in columns))
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"), fingerprint.alias("_hash"))
+    if cap < 1:
+        raise ValueError(f"cannot draw {cap} rows")
+    columns, in_bin = rows.columns, ["_group", "_bin"]
+    ticketed = _ticketed(rows, by, F.xxhash64(F.lit(seed), *columns))
+    bins, size = _bins(ticketed), F.col("group_rows")
+    positions = _random_positions(F.least(size, F.lit(cap)), size, F.lit(seed), F.col("_group"))
+    draws = bins.where(F.col("_before") == 0).select("_group", positions.alias("_drawn"))
+    hit_bins = _narrow_draw(bins.join(draws, "_group")).select(*in_bin, "_drawn")
+
+    values = join_lookup(ticketed, pin(hit_bins), in_bin, spread_by=["_ticket"]).groupBy(*in_bin, "_drawn", *columns)
+    before = F.sum("count").over(Window.partitionBy(*in_bin).orderBy(*columns)) - F.col("count")
+    hit_values = _narrow_draw(values.count().withColumn("_before", before))
+    return hit_values.withColumn("_copy", F.explode("_drawn")).select(*columns)
 
-    def wait(nth: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_hash", nth), 12) + 0.5) / 2**52
-        return -F.log(uniform) / (F.col("_copies") - nth + 1)
 
-    contenders = F.sequence(F.lit(1), F.least("_copies", F.lit(cap)).cast("int"))
-    rings_at = F.aggregate(F.sequence(F.lit(1), "_nth"), F.lit(0.0), lambda t, nth: t + wait(nth))
-    timed = distinct.withColumn("_nth", F.explode(contenders)).withColumn("_rings_at", rings_at)
-    # Spark applies a rank limit in each task before it shuffles, so little reaches the last sort.
-    rank = F.row_number().over(Window.partitionBy(by).orderBy("_rings_at", "_hash"))
-    return timed.withColumn("_rank", rank).where(F.col("_rank") <= cap).select(*columns)
+def _narrow_draw(runs: DataFrame) -> DataFrame:
+    """Of runs of `count` rows, those that hold a `_drawn` position, now counted from the run's start."""
+    before = F.col("_before")
+    inside = F.filter("_drawn", lambda position: position.between(before, before + F.col("count") - 1))
+    narrowed = runs.withColumn("_drawn", F.transform(inside, lambda position: position - before))
+    return narrowed.where(F.array_size("_drawn") > 0)
 
 
 def quota_sample(
@@ -57,25 +85,16 @@ def quota_sample(
     tickets shows in which bin a group's quota runs out, and ranking that bin gives the last
     winning ticket. The sample is then a plain filter, however large the quotas are.
     """
-    ticketed = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), key)).withColumns(
-        {"_group": F.struct(by), "_bin": F.shiftright("_ticket", 64 - _BIN_BITS)}
-    )
-    bins = pin(ticketed.groupBy("_group", "_bin").count())
-    group = Window.partitionBy("_group")
-    counted = bins.withColumns(
-        {
-            "group_rows": F.sum("count").over(group),
-            "_before": F.sum("count").over(group.orderBy("_bin")) - F.col("count"),
-        }
-    )
+    ticketed = _ticketed(rows, by, F.xxhash64(F.lit(seed), key))
+    bins = pin(_bins(ticketed))
     group_rows = F.col("group_rows")
     wanted = F.least(quota(group_rows, bins.agg(F.sum("count")).scalar()), group_rows)
-    last_bins = counted.withColumn("_needed", wanted - F.col("_before")).where(
+    last_bins = bins.withColumn("_needed", wanted - F.col("_before")).where(
         F.col("_needed").between(1, F.col("count"))
     )
 
     ticket = F.struct("_ticket", key)
-    rank = F.row_number().over(group.orderBy("_ticket", key))
+    rank = F.row_number().over(Window.partitionBy("_group").orderBy("_ticket", key))
     last_winners = (
         join_lookup(ticketed, pin(last_bins), ["_group", "_bin"], spread_by=[key])
         .withColumn("_rank", rank)

@@ -170,7 +170,10 @@ class Store:
 
     @contextmanager
     def update(self) -> Iterator[Update]:
-        """Publish everything written in the block at its end, or nothing if it raises."""
+        """Publish everything written in the block at its end, or nothing if it raises.
+
+        Whatever was pinned inside the block is freed then, so read results back from the store.
+        """
         version = self._latest_version() + 1
         listing = self._listing(version - 1)
         with scratch_scope():

@@ -38,6 +38,15 @@ def test_probabilities_rank_later_flights_and_are_calibrated(spark, large_dir, s
     assert reported.area_under_roc == pytest.approx(area_under_roc(labels, scores), abs=1e-4)
 
 
+@pytest.mark.parametrize("outcome", [LATE_DEPARTURE, CANCELLATION], ids=lambda o: o.label)
+def test_a_tenth_of_the_history_still_ranks_later_flights(spark, medium_dir, store, outcome):
+    scored = backtest(store, read_table(spark, medium_dir, "flights"), outcome).toArrow().to_pandas()
+    labels, scores = scored[outcome.label], scored[outcome.prediction]
+    assert area_under_roc(labels, scores) >= 0.6
+    # Only about 130 of these flights are cancelled, so their share is itself a rough figure.
+    assert 0.5 <= scores.mean() / labels.mean() <= 2 and abs(scores.mean() - labels.mean()) <= 0.05
+
+
 def test_taxi_out_beats_the_best_constant_guess(spark, large_dir, store):
     scored = queries.predict_taxi_out(spark, large_dir, store.root).toArrow().to_pandas()
     error = math.sqrt(((scored.predicted_minutes - scored.taxi_out_minutes) ** 2).mean())

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from offblock.operators.sql import EXPORT_ROWS, FLIGHT, converted
 from offblock.sources.export_files import stream_lines
@@ -109,6 +109,11 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path, store
     assert_matches_sql(store.read(ingest.QUALITY_ALERTS), sql.STREAM_INGEST_QUALITY_ALERTS, awkward_dir)
 
 
+def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(spark, str(tmp_path), "flights")
+
+
 def test_a_late_flight_joins_two_episodes_across_midnight(spark, store):
     job, today = episodes.delay_stretches(), flight()["flight_date"]
     evening = flight(scheduled_departure_time="22:30:00", departure_delay_minutes=15)
