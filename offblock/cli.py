@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from offblock.plans import incremental, ingest, loading, publishing, warehouse
 from offblock.reports.standard import REPORT_LABELS
 from offblock.schemas import TABLE_SCHEMAS
 from offblock.session import build_session
+from offblock.sources.database import DatabaseTable
 from offblock.sources.export_files import stream_lines
 from offblock.sources.lookups import manifest_from_names, read_lookup, starter_dimension
 from offblock.sources.store import Store
@@ -33,6 +35,8 @@ _OPTIONS = {
     "first-day": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.first_day},
     "last-day": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.last_day},
     "year-first-dates": {"action": "store_true", "help": "also accept dates like 2024-03-01"},
+    "url": {"required": True, "help": "JDBC URL of the database"},
+    "table": {"default": "flights", "help": "table to append to, created if absent"},
     "load-file": {"required": True, "help": "folder of headerless CSV"},
     "multiline": {"action": "store_true", "help": "quoted fields may hold line feeds"},
     "revisions": {"required": True, "help": "Parquet of corrections and withdrawals"},
@@ -43,6 +47,7 @@ _OPTIONS = {
     "statement": {"required": True, "help": "a query that names tables, such as fact_flights"},
     "name": {"required": True, "help": "as shown by the list command"},
     "data": {"required": True, "help": "folder of input tables"},
+    "keep-in": {"help": "store for the tables of a job or stream (default: a temporary one)"},
     "output": {"help": "new folder for the result as Parquet (default: print its first rows)"},
 }
 
@@ -93,6 +98,12 @@ def export(spark: SparkSession, args: Arguments) -> None:
         print("sample:", publishing.publish_sample(update, flights))
 
 
+def append(spark: SparkSession, args: Arguments) -> None:
+    """Append the clean flights to a table in a relational database."""
+    flights = Store(spark, args.store).read(ingest.CLEAN_FLIGHTS)
+    print("rows appended:", loading.append_to_database(flights, DatabaseTable(args.url, args.table)))
+
+
 def load(spark: SparkSession, args: Arguments) -> None:
     """Replace staging, the fact table and the dimensions from a load file."""
     store, dimensions = Store(spark, args.store), _dimensions(spark, args)
@@ -157,13 +168,19 @@ def query(spark: SparkSession, args: Arguments) -> None:
     queries = all_queries()
     if args.name not in queries:
         raise SystemExit(f"there is no query {args.name}; the list command shows them all")
-    _deliver(queries[args.name](spark, args.data), args)
+    run = queries[args.name]
+    if args.keep_in:
+        if "output_dir" not in inspect.signature(run).parameters:
+            raise SystemExit(f"{args.name} stores no tables; use --output to keep its result")
+        run = partial(run, output_dir=args.keep_in)
+    _deliver(run(spark, args.data), args)
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     rebuild: "exports store manifest carriers airports first-day last-day year-first-dates",
     clean: "exports store manifest year-first-dates",
     export: "store",
+    append: "store url table",
     load: "load-file store carriers airports first-day last-day multiline",
     report: "store late-minutes",
     merge: "revisions store",
@@ -171,7 +188,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     watch: "exports store manifest year-first-dates every",
     tables: "store version",
     sql: "store statement version output",
-    query: "name data output",
+    query: "name data keep-in output",
 }
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.estimates import samples, sketches
 from offblock.operators import sampling
+from offblock.reports.distribution import delay_percentiles
 from offblock.sources.store import open_store
 from offblock.sources.tables import read_table
 
@@ -20,8 +21,12 @@ def sampled_on_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of delay for every carrier at every origin."""
-    return sketches.approx_delay_percentiles(read_table(spark, data_dir, "flights"))
+    """The median and tail of delay for every carrier at every origin.
+
+    A histogram of whole minutes is smaller and faster than a quantile sketch, so the error is nil.
+    """
+    flights = read_table(spark, data_dir, "flights")
+    return delay_percentiles(flights, ["carrier_code", "origin_airport"], [50, 90, 99]).drop("max_delay")
 
 
 def approx_heavy_delay_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Quantiles, distinct counts and heavy hitters from fixed-size sketches that merge across tasks."""
+"""Distinct counts and heavy hitters from fixed-size sketches that merge across tasks."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.functions.flights import has_delay, is_late, is_operated
+from offblock.functions.flights import is_late, is_operated
 from offblock.operators.totals import sums
 
 # 2**14 registers give a standard error of 0.8 percent, in at most 16 kB.
@@ -14,16 +14,6 @@ _FREQUENCY_ERROR = 3.5
 _ROUTE_SHARDS = 8
 
 
-def approx_delay_percentiles(flights: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """The median, p90 and p99 of delay per carrier and origin, each within `rank_error` in rank."""
-    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    sketch = F.percentile_approx("departure_delay_minutes", list(quantiles.values()), round(1 / rank_error))
-    return flights.where(has_delay()).groupBy("carrier_code", "origin_airport").agg(
-        F.count("*").alias("flights"),
-        *(F.get(sketch, index).alias(name) for index, name in enumerate(quantiles)),
-    )
-
-
 def aircraft_sketches(flights: DataFrame) -> DataFrame:
     """Per origin and year, the operated flights with a tail number and a sketch of those tails."""
     used = flights.where(is_operated() & F.isnotnull("tail_number"))

@@ -56,6 +56,11 @@ def raw_hour(raw: Column | str) -> Column:
     return decimal_number(F.substring_index(raw, ":", 1))
 
 
+def later(moment: Column, count: Column | str, unit: str) -> Column:
+    """The wall-clock time so many seconds, minutes or hours on. A date stands for its midnight."""
+    return moment.cast("timestamp_ntz") + F.expr(f"INTERVAL 1 {unit}") * as_column(count)
+
+
 def clock_hour(clock: Column | str) -> Column:
     """The hour of a valid clock."""
     return F.substring(clock, 1, 2).try_cast("int")

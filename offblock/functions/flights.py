@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offblock.functions.clocks import clock_hour, second_of_day
+from offblock.functions.clocks import clock_hour, later, second_of_day
 
 # A departure this many minutes or more behind schedule is late.
 LATE_MINUTES = 15
@@ -60,5 +60,4 @@ def departure_hour() -> Column:
 
 def scheduled_at() -> Column:
     """The scheduled departure as a wall-clock timestamp, untouched by the session's time zone."""
-    since_midnight = F.make_dt_interval(secs=second_of_day("scheduled_departure_time"))
-    return F.col("flight_date").cast("timestamp_ntz") + since_midnight
+    return later(F.col("flight_date"), second_of_day("scheduled_departure_time"), "second")

@@ -68,6 +68,6 @@ def adjusted_delays(flights: DataFrame, sweeps: int = 10) -> DataFrame:
     levels = together.where(_is_own())
     mean = levels.agg(F.zeroifnull(F.sum("delay_sum") / F.sum("delay_count"))).first()[0]
     sweep = [_refit(together, factor, mean) for factor in FACTORS]
-    effects = propagate(levels.withColumn("value", F.lit(0.0)), sweep * sweeps)
+    effects = propagate(levels.withColumn("value", F.lit(0.0)), sweep, sweeps)
     adjusted = (F.col("value") + mean).alias("adjusted_avg_delay")
     return levels.join(effects, "node").select("factor", "level", "flights", "raw_avg_delay", adjusted)

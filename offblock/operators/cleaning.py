@@ -18,7 +18,7 @@ INGEST_COUNTERS = ("raw_rows", "date_parse_failures", "rows_dropped", "clean_row
 
 
 def origin_in_name(file_name: Column | str = "file_name") -> Column:
-    """The airport that a name like `mia_aa.csv` starts with, or null."""
+    """The airport that a name like `mia_2024.csv` starts with, or null."""
     return F.upper(F.regexp_substr(file_name, F.lit(r"\A[A-Za-z]{3}(?=_)")))
 
 

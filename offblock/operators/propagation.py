@@ -1,10 +1,12 @@
 """Repeated weighted sums over a graph, the step behind ranking and effect estimation."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.operators.joins import fits_broadcast
+from offblock.operators.reshape import union_all
 from offblock.sources.scratch import pin
 
 _STEPS_PER_PIN = 10
@@ -22,17 +24,19 @@ def links(
     return linked.toDF("source", "target", "weight", "constant")
 
 
-def propagate(values: DataFrame, steps: Iterable[DataFrame]) -> DataFrame:
-    """Apply each step, a table of `links`, in turn to `(node, value)` rows.
+def propagate(values: DataFrame, cycle: Sequence[DataFrame], times: int) -> DataFrame:
+    """Apply a cycle of steps, each a pinned table of `links`, to `(node, value)` rows so many times.
 
-    A node's new value is the sum of what its links give it; a node without any drops out. Values
-    are pinned now and then, which bounds both the plan and the work lost with an executor.
+    A node's new value is the sum of what its links give it; a node without any drops out. Every
+    step is a join and a shuffle, unless the links are measured to be small enough to broadcast.
+    Values are pinned now and then, which bounds both the plan and the work lost with an executor.
     """
+    is_small = fits_broadcast(union_all(cycle))
     new_value = F.sum(F.col("constant") + F.col("weight") * F.col("value"))
     values = values.select(F.col("node").alias("source"), "value")
-    for done, step in enumerate(steps, start=1):
-        received = step.join(values, "source").groupBy("target").agg(new_value)
-        values = received.toDF("source", "value")
+    for done, step in enumerate([*cycle] * times, start=1):
+        linked = values.coalesce(1).join(F.broadcast(step), "source") if is_small else values.join(step, "source")
+        values = linked.groupBy("target").agg(new_value).toDF("source", "value")
         if done % _STEPS_PER_PIN == 0:
             values = pin(values)
     return values.withColumnRenamed("source", "node")

@@ -55,21 +55,22 @@ def capped_sample(rows: DataFrame, by: str, cap: int, seed: int = DEFAULT_SEED)
     ticketed = _ticketed(rows, by, F.xxhash64(F.lit(seed), *columns))
     bins, size = _bins(ticketed), F.col("group_rows")
     positions = _random_positions(F.least(size, F.lit(cap)), size, F.lit(seed), F.col("_group"))
-    draws = bins.where(F.col("_before") == 0).select("_group", positions.alias("_drawn"))
-    hit_bins = _narrow_draw(bins.join(draws, "_group")).select(*in_bin, "_drawn")
+    draws = bins.where(F.col("_before") == 0).select("_group", F.explode(positions).alias("_position"))
+    draws = pin(_locate(draws, bins, ["_group"]).select(*in_bin, "_position"))
 
-    values = join_lookup(ticketed, pin(hit_bins), in_bin, spread_by=["_ticket"]).groupBy(*in_bin, "_drawn", *columns)
+    candidates = join_lookup(ticketed, draws, in_bin, "left_semi", spread_by=["_ticket"])
     before = F.sum("count").over(Window.partitionBy(*in_bin).orderBy(*columns)) - F.col("count")
-    hit_values = _narrow_draw(values.count().withColumn("_before", before))
-    return hit_values.withColumn("_copy", F.explode("_drawn")).select(*columns)
+    values = candidates.groupBy(*in_bin, *columns).count().withColumn("_before", before)
+    return _locate(draws, values, in_bin).select(*columns)
 
 
-def _narrow_draw(runs: DataFrame) -> DataFrame:
-    """Of runs of `count` rows, those that hold a `_drawn` position, now counted from the run's start."""
-    before = F.col("_before")
-    inside = F.filter("_drawn", lambda position: position.between(before, before + F.col("count") - 1))
-    narrowed = runs.withColumn("_drawn", F.transform(inside, lambda position: position - before))
-    return narrowed.where(F.array_size("_drawn") > 0)
+def _locate(draws: DataFrame, runs: DataFrame, within: list[str]) -> DataFrame:
+    """For each drawn `_position`, the run of rows that it falls in and its position within that run."""
+    starts = runs.select(*within, F.col("_before").alias("_position"), F.struct(*runs.columns).alias("_run"))
+    is_draw = F.isnull("_run")
+    last_run = F.last("_run", ignorenulls=True).over(Window.partitionBy(*within).orderBy("_position", is_draw))
+    located = starts.unionByName(draws, allowMissingColumns=True).withColumn("_hit", last_run).where(is_draw)
+    return located.select("_hit.*", (F.col("_position") - F.col("_hit._before")).alias("_position"))
 
 
 def quota_sample(

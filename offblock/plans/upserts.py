@@ -28,15 +28,16 @@ def fold_into(
 ) -> None:
     """Store `combine` of the new rows together with the stored rows of their partitions.
 
-    `combine` returns the columns it is given, and may add some that are derived from them.
+    `combine` returns the columns it is given, and may add some that are derived from them. Its
+    tasks write their rows as they are, so `partition` should have few values, like the year.
     """
     if table not in update:
-        update.replace(table, combine(rows), partition)
+        update.replace(table, combine(rows), partition, gather=False)
         return
     rows = pin(rows)
     touched = partitions_of(rows, partition)
     stored = update.read(table, touched).select(*rows.columns)
-    update.replace_partitions(table, combine(stored.unionByName(rows)), partition, touched)
+    update.replace_partitions(table, combine(stored.unionByName(rows)), partition, touched, gather=False)
 
 
 def append_unseen(update: Update, table: str, rows: DataFrame, key: str) -> DataFrame:

@@ -22,15 +22,17 @@ def _ranked_histogram(flights: DataFrame, keys: Sequence[str], order: Column) ->
     )
 
 
-def delay_percentiles(flights: DataFrame, percentiles: Sequence[int] = (50, 75, 90, 99)) -> DataFrame:
-    """Exact nearest-rank percentiles of departure delay at each origin."""
-    ranked = _ranked_histogram(flights.where(has_delay()), ["origin_airport"], F.asc("delay"))
+def delay_percentiles(
+    flights: DataFrame, by: Sequence[str] = ("origin_airport",), percentiles: Sequence[int] = (50, 75, 90, 99)
+) -> DataFrame:
+    """Exact nearest-rank percentiles of departure delay in each group."""
+    ranked = _ranked_histogram(flights.where(has_delay()), by, F.asc("delay"))
 
     def percentile(p: int) -> Column:
         reached = F.col("last") * 100 >= F.col("total") * p
         return F.min(F.when(reached, F.col("delay"))).alias(f"p{p}")
 
-    return ranked.groupBy("origin_airport").agg(
+    return ranked.groupBy(*by).agg(
         F.sum("count").alias("flights"), *map(percentile, percentiles), F.max("delay").alias("max_delay")
     )
 

@@ -3,28 +3,24 @@
 Stored clocks lose the day, so these times come from the schedule and the recorded minutes.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.functions.clocks import SECONDS_PER_DAY, second_of_day
+from offblock.functions.clocks import SECONDS_PER_DAY, later, second_of_day
 from offblock.functions.flights import has_delay, is_operated, scheduled_at
 from offblock.operators.reshape import stacked
 from offblock.operators.totals import sums
 
 
-def _minutes_later(moment: Column, minutes: str) -> Column:
-    return moment + F.make_dt_interval(mins=minutes)
-
-
 def departure_timestamps(flights: DataFrame) -> DataFrame:
     """Each operated flight's local times, and by how many days its departure missed its date."""
     scheduled = scheduled_at()
-    departed = _minutes_later(scheduled, "departure_delay_minutes")
+    departed = later(scheduled, "departure_delay_minutes", "minute")
     return flights.where(is_operated()).select(
         "flight_id",
         scheduled.alias("scheduled_at"),
         departed.alias("departed_at"),
-        _minutes_later(departed, "taxi_out_minutes").alias("wheels_off_at"),
+        later(departed, "taxi_out_minutes", "minute").alias("wheels_off_at"),
         F.datediff(departed.cast("date"), "flight_date").alias("day_shift"),
     )
 

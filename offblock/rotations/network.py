@@ -65,7 +65,7 @@ def delay_spreading_airports(
         ]
     )
 
-    scores = propagate(start, [pin(step)] * iterations)
+    scores = propagate(start, [pin(step)], iterations)
     return airports.join(scores, airport == F.col("node")).select(
         "airport_code",
         F.col("outbound").alias("outbound_delay_minutes"),

@@ -59,11 +59,13 @@ FROM flights WHERE is_cancelled = 0"""
 
 TAXI_QUEUE_CONGESTION = f"""
 WITH taxiing AS (
-    SELECT * FROM flights JOIN ({DEPARTURE_TIMESTAMPS}) USING (flight_id)
-    WHERE wheels_off_at > departed_at)
-SELECT origin_airport, queue_length, count(*) AS flights, avg(taxi_out_minutes) AS avg_taxi_min
+    SELECT origin_airport, departed_at, wheels_off_at, taxi_out_minutes, count(*) AS aircraft
+    FROM flights JOIN ({DEPARTURE_TIMESTAMPS}) USING (flight_id)
+    WHERE wheels_off_at > departed_at GROUP BY ALL)
+SELECT origin_airport, queue_length, sum(aircraft)::BIGINT AS flights,
+    sum(aircraft * taxi_out_minutes) / sum(aircraft) AS avg_taxi_min
 FROM (
-    SELECT own.flight_id, own.origin_airport, own.taxi_out_minutes, count(*) - 1 AS queue_length
+    SELECT own.*, sum(other.aircraft)::BIGINT - 1 AS queue_length
     FROM taxiing AS own JOIN taxiing AS other ON other.origin_airport = own.origin_airport
         AND other.departed_at <= own.departed_at AND other.wheels_off_at > own.departed_at
     GROUP BY ALL)

@@ -38,6 +38,6 @@ def starter_dimension(spark: SparkSession, name: str) -> DataFrame:
 
 
 def manifest_from_names(spark: SparkSession, folder: str) -> DataFrame:
-    """A manifest of the files in a folder that are named after their origin, like `mia_aa.csv`."""
+    """A manifest of the files in a folder that are named after their origin, like `mia_2024.csv`."""
     files = list_files(spark, folder)
     return files.select("file_name", origin_in_name().alias("origin_airport")).dropna()

@@ -71,9 +71,9 @@ class Update(Snapshot):
     are `gathered` by it first; pass `gather=False` for rows that already lie together.
     """
 
-    def replace(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
+    def replace(self, name: str, rows: DataFrame, partition: Column | None = None, gather: bool = True) -> None:
         """Replace a table."""
-        self._list(name, self._write(name, rows, partition))
+        self._list(name, self._write(name, rows, partition, gather))
 
     def replace_arranged(self, name: str, rows: DataFrame, partition_column: str) -> None:
         """Replace a table with rows that the caller has distributed and sorted, as they are."""

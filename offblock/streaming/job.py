@@ -41,6 +41,9 @@ class StreamJob:
             with store.update() as update:
                 self.fold(update, batch)
                 update.set_note(self._progress, batch_id)
+        elif batch_id < applied:
+            # Spark offers only the last batch again. Skipping an earlier number would lose new rows.
+            raise RuntimeError(f"{self.name} is at batch {applied}, but its checkpoint went back to {batch_id}")
 
     @property
     def _progress(self) -> str:

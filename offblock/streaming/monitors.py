@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.clocks import later
 from offblock.functions.flights import departure_hour
 from offblock.operators.totals import KPI_TOTALS, flight_totals, late_flights, roll_up, with_kpis
 from offblock.plans.upserts import fold_into
@@ -46,11 +47,10 @@ def airport_delay_windows(hours: int = 3) -> StreamJob:
 
     def fold(update: Update, flights: DataFrame) -> None:
         hour = F.col("departure_hour")
-        start = F.col("flight_date").cast("timestamp_ntz") + F.make_dt_interval(hours="start_hour")
         windows = (
             flight_totals(flights, "origin_airport", "flight_date", departure_hour())
             .withColumn("start_hour", F.explode(F.sequence(hour - (hours - 1), hour)))
-            .withColumn("window_start", start)
+            .withColumn("window_start", later(F.col("flight_date"), "start_hour", "hour"))
             .select(*key, "total_flights", "cancelled", "on_time", "delay_sum", "delay_count")
         )
         fold_into(update, DELAY_WINDOWS, windows, combine, F.year("window_start"))

@@ -7,6 +7,7 @@ import pytest
 
 from offblock.cli import main
 from offblock.plans.loading import FACT
+from offblock.sources.database import embedded_database
 from offblock.streaming.ingest import LANDED_FLIGHTS
 from tests.building import HEADER, arrow_table, flight, withdrawal, write_files
 from tests.comparing import rows_of
@@ -31,7 +32,7 @@ def run(spark, store, capsys):
 
 @pytest.fixture
 def exports(tmp_path) -> str:
-    return write_files(tmp_path / "exports", {"mia_aa.csv": EXPORT, "notes.txt": "not an export"})
+    return write_files(tmp_path / "exports", {"mia_2024.csv": EXPORT, "notes.txt": "not an export"})
 
 
 def test_rebuild_report_merge_and_reload(run, exports, store, tmp_path):
@@ -48,11 +49,13 @@ def test_rebuild_report_merge_and_reload(run, exports, store, tmp_path):
 
 
 def test_clean_export_and_load_with_a_manifest(run, exports, store, tmp_path):
-    (tmp_path / "manifest.csv").write_text("file_name,origin_airport\nmia_aa.csv,LEX\n")
+    (tmp_path / "manifest.csv").write_text("file_name,origin_airport\nmia_2024.csv,LEX\n")
     assert "LEX" in run("clean", "--exports", exports, "--manifest", tmp_path / "manifest.csv")
     load_file = re.search("load file: (.*)", run("export"))[1]
     run("load", "--load-file", load_file)
     assert rows_of(store.read(FACT), "origin_airport", "is_cancelled") == [("LEX", 0), ("LEX", 1)]
+    with embedded_database(store.spark) as url:
+        assert "rows appended: 2" in run("append", "--url", url)
 
 
 def test_sql_sees_the_tables_of_any_version(spark, run, store):
@@ -67,7 +70,7 @@ def test_sql_sees_the_tables_of_any_version(spark, run, store):
 
 def test_watch_takes_only_new_files(run, exports, store, tmp_path):
     run("watch", "--exports", exports)
-    write_files(tmp_path / "exports", {"atl_aa.csv": EXPORT})
+    write_files(tmp_path / "exports", {"atl_2024.csv": EXPORT})
     run("watch", "--exports", exports)
     assert rows_of(store.read(LANDED_FLIGHTS), "origin_airport") == [("ATL",)] * 2 + [("MIA",)] * 2
 
@@ -79,3 +82,10 @@ def test_named_queries(spark, small_dir, tmp_path, capsys):
     assert pq.read_table(tmp_path / "out").num_rows == 4
     with pytest.raises(SystemExit, match="no query"):
         main(["query", "--name", "nonsense", "--data", small_dir])
+
+
+def test_only_a_job_can_keep_its_tables(small_dir, store):
+    main(["query", "--name", "build_dimensions", "--data", small_dir, "--keep-in", store.root])
+    assert store.snapshot().names() == ["dim_airport", "dim_carrier", "dim_date"]
+    with pytest.raises(SystemExit, match="stores no tables"):
+        main(["query", "--name", "monthly_trend", "--data", small_dir, "--keep-in", store.root])

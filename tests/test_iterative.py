@@ -75,6 +75,10 @@ def test_airport_scores_match_plain_iteration(spark, data_dir):
     assert_scores_match_plain_iteration(spark, data_dir)
 
 
+def test_a_network_too_large_to_broadcast_gets_the_same_scores(spark, awkward_dir, nothing_fits_in_memory):
+    assert_scores_match_plain_iteration(spark, awkward_dir)
+
+
 def test_several_airports_without_inbound_flights_share_their_scores(spark, tmp_path):
     flights = [
         flight(origin_airport=origin, destination_airport=destination, departure_delay_minutes=15 + n)

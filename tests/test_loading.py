@@ -129,10 +129,21 @@ def test_database_returns_what_was_appended(spark, awkward_dir):
         assert rows_of(table.read(spark)) == rows_of(conformed.union(conformed))
 
 
-def test_rows_appended_twice_are_detected(spark):
-    class RetryingTable(DatabaseTable):
-        def append(self, flights, batch_size=1000):
-            super().append(flights.union(flights), batch_size)
+@pytest.mark.parametrize("rows_before", [0, 2])
+def test_rows_that_a_retried_task_inserts_twice_never_stay(spark, monkeypatch, rows_before):
+    insert, one_flight = DatabaseTable._insert, frame(spark, "interim_flights", [flight()])
+    copies_per_attempt = iter([2, 2, 2, 2, 1])
 
-    with embedded_database(spark) as url, pytest.raises(ValidationError, match="grew by 2"):
-        loading.append_to_database(frame(spark, "interim_flights", [flight()]), RetryingTable(url, "flights"))
+    def insert_with_retries(table, flights, batch_size):
+        for _ in range(next(copies_per_attempt)):
+            insert(table, flights, batch_size)
+
+    with embedded_database(spark) as url:
+        table = DatabaseTable(url, "flights", connections=2)
+        for _ in range(rows_before):
+            loading.append_to_database(one_flight, table)
+        monkeypatch.setattr(DatabaseTable, "_insert", insert_with_retries)
+        with pytest.raises(ValidationError, match="grew by 2"):
+            loading.append_to_database(one_flight, table)
+        assert loading.append_to_database(one_flight, table) == 1
+        assert table.count(spark) == rows_before + 1

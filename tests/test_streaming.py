@@ -109,6 +109,15 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path, store
     assert_matches_sql(store.read(ingest.QUALITY_ALERTS), sql.STREAM_INGEST_QUALITY_ALERTS, awkward_dir)
 
 
+def test_a_checkpoint_that_went_back_is_an_error(spark, store):
+    job, batch = StreamJob("numbers", lambda update, rows: update.append("numbers", rows)), spark.range(1)
+    for batch_id in 0, 1, 1:
+        job.apply(store, batch, batch_id)
+    with pytest.raises(RuntimeError, match="went back to 0"):
+        job.apply(store, batch, 0)
+    assert store.read("numbers").count() == 2
+
+
 def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_table(spark, str(tmp_path), "flights")
