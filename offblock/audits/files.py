@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.flights import as_flag
-from offblock.functions.text import list_true
+from offblock.functions.columns import as_flag, list_true
 from offblock.operators.cleaning import origin_in_name
 from offblock.operators.exports import find_headers, heading_positions
 from offblock.operators.joins import join_lookup
 from offblock.schemas import EXPORT_HEADINGS
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 
 
 def header_locations(lines: DataFrame) -> DataFrame:

@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock.catalog import all_queries
 from offblock.functions.dates import DEFAULT_CALENDAR, Calendar
 from offblock.functions.flights import LATE_MINUTES
+from offblock.operators.conforming import conform_types
 from offblock.plans import incremental, ingest, loading, publishing, warehouse
 from offblock.reports.standard import REPORT_LABELS
-from offblock.schemas import TABLE_SCHEMAS
+from offblock.schemas import CLEAN_FLIGHTS, DIM_CARRIER, FACT
 from offblock.session import build_session
 from offblock.sources.database import DatabaseTable
 from offblock.sources.export_files import stream_lines
 from offblock.sources.lookups import manifest_from_names, read_lookup, starter_dimension
 from offblock.sources.store import Store
+from offblock.sources.tables import read_parquet
 from offblock.streaming.ingest import export_ingest
 
 Arguments = argparse.Namespace
@@ -40,13 +42,13 @@ _OPTIONS = {
     "load-file": {"required": True, "help": "folder of headerless CSV"},
     "multiline": {"action": "store_true", "help": "quoted fields may hold line feeds"},
     "revisions": {"required": True, "help": "Parquet of corrections and withdrawals"},
-    "download": {"required": True, "help": "Parquet of staged flights"},
+    "download": {"help": "Parquet of staged flights (default: the flights of the last clean command)"},
     "late-minutes": {"type": int, "default": LATE_MINUTES, "help": "the least delay that is late"},
     "every": {"help": "keep watching at this interval, such as '5 minutes'"},
     "version": {"type": int, "help": "an earlier version of the store (default: the latest)"},
     "statement": {"required": True, "help": "a query that names tables, such as fact_flights"},
     "name": {"required": True, "help": "as shown by the list command"},
-    "data": {"required": True, "help": "folder of input tables"},
+    "data": {"required": True, "help": "a warehouse, or a folder of input tables"},
     "keep-in": {"help": "store for the tables of a job or stream (default: a temporary one)"},
     "output": {"help": "new folder for the result as Parquet (default: print its first rows)"},
 }
@@ -93,14 +95,14 @@ def clean(spark: SparkSession, args: Arguments) -> None:
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the clean flights as a load file, and a sample of them as CSV."""
     with Store(spark, args.store).update() as update:
-        flights = update.read(ingest.CLEAN_FLIGHTS)
+        flights = update.read(CLEAN_FLIGHTS)
         print("load file:", loading.write_load_file(update, flights).folder)
         print("sample:", publishing.publish_sample(update, flights))
 
 
 def append(spark: SparkSession, args: Arguments) -> None:
     """Append the clean flights to a table in a relational database."""
-    flights = Store(spark, args.store).read(ingest.CLEAN_FLIGHTS)
+    flights = Store(spark, args.store).read(CLEAN_FLIGHTS)
     print("rows appended:", loading.append_to_database(flights, DatabaseTable(args.url, args.table)))
 
 
@@ -117,7 +119,7 @@ def report(spark: SparkSession, args: Arguments) -> None:
     """Publish and print the six standard reports."""
     store = Store(spark, args.store)
     with store.update() as update:
-        flights, carriers = update.read(loading.FACT), update.read(warehouse.DIM_CARRIER)
+        flights, carriers = update.read(FACT), update.read(DIM_CARRIER)
         publishing.publish_reports(update, flights, carriers, warehouse.calendar_of(update), args.late_minutes)
     for name in REPORT_LABELS:
         print(name)
@@ -126,15 +128,18 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Apply corrections, new flights and withdrawals to the fact table."""
-    revisions = spark.read.schema(TABLE_SCHEMAS["flight_revisions"]).parquet(args.revisions)
+    revisions = read_parquet(spark, args.revisions, "flight_revisions")
     with Store(spark, args.store).update() as update:
         print(incremental.merge_revisions(update, revisions))
 
 
 def reload(spark: SparkSession, args: Arguments) -> None:
     """Replace the carrier, origin and month slices that a new download covers."""
-    download = spark.read.schema(TABLE_SCHEMAS["staged_flights"]).parquet(args.download)
     with Store(spark, args.store).update() as update:
+        if args.download:
+            download = read_parquet(spark, args.download, "staged_flights")
+        else:
+            download = conform_types(update.read(CLEAN_FLIGHTS))
         incremental.reload_slices(update, download)
         print("slices reloaded:", update.read(incremental.RELOADED_SLICES).count())
 
@@ -164,7 +169,7 @@ def sql(spark: SparkSession, args: Arguments) -> None:
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
-    """Run one named query over a folder of input tables."""
+    """Run one named query over a warehouse or a folder of input tables."""
     queries = all_queries()
     if args.name not in queries:
         raise SystemExit(f"there is no query {args.name}; the list command shows them all")

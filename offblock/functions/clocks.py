@@ -9,9 +9,9 @@ from enum import StrEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offblock.functions.dates import two_digits
+from offblock.functions.columns import as_column
 from offblock.functions.parsing import decimal_number
-from offblock.functions.text import as_column, matches, trimmed
+from offblock.functions.text import matches, trimmed, two_digits
 
 MINUTES_PER_DAY = 1440
 SECONDS_PER_DAY = 86400

@@ -88,11 +88,6 @@ def year_month(day: Column | str = "flight_date") -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def two_digits(number: Column) -> Column:
-    """An hour or month as text that sorts like the number."""
-    return F.lpad(number.cast("string"), 2, "0")
-
-
 def day_attributes(day: Column, calendar: Calendar) -> dict[str, Column]:
     """The columns by which the date dimension describes a day. Weeks start on Monday."""
     month, weekday = F.month(day), F.weekday(day) + 1

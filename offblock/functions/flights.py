@@ -48,11 +48,6 @@ def arrival_delay() -> Column:
     return F.col("departure_delay_minutes").cast("long") + flown - planned
 
 
-def as_flag(condition: Column) -> Column:
-    """1 where the condition holds; 0 where it is false or null."""
-    return F.when(condition, 1).otherwise(0)
-
-
 def departure_hour() -> Column:
     """The hour of the scheduled, not the actual, departure."""
     return clock_hour("scheduled_departure_time").alias("departure_hour")

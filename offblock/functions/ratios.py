@@ -7,7 +7,7 @@ Rounding a floating-point or decimal average rounds twice, and gets values next
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offblock.functions.text import as_column
+from offblock.functions.columns import as_column
 
 
 def _wide(total: Column | str) -> Column:

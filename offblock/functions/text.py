@@ -1,19 +1,16 @@
-"""Trimming, and splitting and quoting of comma-separated lines."""
+"""Trimming, matching and padding, and splitting and quoting of comma-separated lines."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from offblock.functions.columns import as_column
+
 ASCII_WHITESPACE = " \t\n\v\f\r"
 
 # A comma and the field after it, either quoted or bare.
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
-def as_column(column: Column | str) -> Column:
-    """The column itself, or the one of that name."""
-    return F.col(column) if isinstance(column, str) else column
-
-
 def without_byte_order_mark(text: Column) -> Column:
     is_marked = text.startswith("\N{BYTE ORDER MARK}")
     return F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text)
@@ -29,6 +26,11 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def two_digits(number: Column) -> Column:
+    """An hour or month as text that sorts like the number."""
+    return F.lpad(number.cast("string"), 2, "0")
+
+
 def _unquote(field: Column) -> Column:
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -49,8 +51,3 @@ def quote_field(text: Column | str) -> Column:
     text, quote = as_column(text), F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
     return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
-
-
-def list_true(conditions: dict[str, Column], separator: str = ",") -> Column:
-    """The names of the conditions that hold, in the given order; empty text if none does."""
-    return F.concat_ws(separator, *(F.when(holds, name) for name, holds in conditions.items()))

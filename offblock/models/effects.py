@@ -9,12 +9,12 @@ update is a weighted sum over the table of those counts.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.functions.dates import two_digits
 from offblock.functions.flights import departure_hour, has_delay
+from offblock.functions.text import two_digits
 from offblock.operators.propagation import links, propagate
 from offblock.operators.reshape import stacked
 from offblock.operators.totals import flight_totals, roll_up
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 
 # In the order in which a sweep updates them.
 FACTORS = ("origin", "carrier", "month", "hour")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offblock.functions.dates import month_start
 from offblock.functions.flights import has_delay
 from offblock.operators.totals import flight_totals, roll_up
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 
 DEFAULT_FIRST_MONTH = date(2025, 3, 1)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offblock.functions.flights import has_delay
 from offblock.operators.sampling import DEFAULT_SEED
 from offblock.operators.totals import flight_totals, late_flights
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 
 ROUTE = ("origin_airport", "destination_airport")
 PROFILE = ("avg_delay_min", "avg_taxi_min", "late_share")

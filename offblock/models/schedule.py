@@ -13,8 +13,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.flights import as_flag, departure_hour, has_delay, is_late, is_operated
-from offblock.sources.scratch import cached, pin
+from offblock.functions.columns import as_flag
+from offblock.functions.flights import departure_hour, has_delay, is_late, is_operated
+from offblock.scratch import cached, pin
 from offblock.sources.tables import literal_table
 
 INTERCEPT = "intercept"

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.flights import as_flag, looks_cancelled
+from offblock.functions.columns import as_flag, list_true
+from offblock.functions.flights import looks_cancelled
 from offblock.functions.parsing import decimal_number, month_first_date, year_first_date
-from offblock.functions.text import list_true
 from offblock.operators.joins import join_lookup
 from offblock.operators.totals import sums
 from offblock.schemas import EXPORT_COLUMNS, FLIGHT_COLUMNS, IDENTIFYING_COLUMNS, NUMERIC_COLUMNS
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 
 CONVERTED_COLUMNS = ("flight_date", *NUMERIC_COLUMNS)
 INGEST_COUNTERS = ("raw_rows", "date_parse_failures", "rows_dropped", "clean_rows", "cancellations")

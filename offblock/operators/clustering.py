@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.flights import as_flag
+from offblock.functions.columns import as_flag
 
 # Each column is cut into 2**RANK_BITS ranges with about as many rows each.
 RANK_BITS = 5

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.clocks import is_valid_clock
+from offblock.functions.columns import as_flag, list_true
 from offblock.functions.dates import DEFAULT_CALENDAR, Calendar
-from offblock.functions.flights import as_flag
-from offblock.functions.text import list_true
 from offblock.operators.dimensions import as_origins
 from offblock.operators.joins import join_lookup
 from offblock.operators.reshape import stacked
 from offblock.schemas import CLOCK_COLUMNS, MAX_LENGTHS, NATURAL_KEY, REQUIRED_COLUMNS
-from offblock.sources.scratch import pin_split
+from offblock.scratch import pin_split
 
 # Each foreign key and its fact column. Destinations are free: the airports are origins only.
 FOREIGN_KEYS = {

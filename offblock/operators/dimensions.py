@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.functions.columns import as_flag
 from offblock.functions.dates import DEFAULT_CALENDAR, Calendar, day_attributes
-from offblock.functions.flights import as_flag, departure_hour, is_on_time
+from offblock.functions.flights import departure_hour, is_on_time
 from offblock.operators.joins import join_lookup
 from offblock.schemas import FLIGHT_COLUMNS
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offblock.functions.text import split_fields, without_byte_order_mark
 from offblock.operators.joins import join_lookup
 from offblock.schemas import EXPORT_HEADINGS, MISSING_MARKERS
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 
 # A header line starts with one of the prefixes, or holds the fragment anywhere.
 HEADER_PREFIXES = ("Carrier Code", '"Carrier Code')

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.operators.joins import join_lookup
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 
 
 def number_rows(pinned: DataFrame, name: str, first: int = 1) -> DataFrame:

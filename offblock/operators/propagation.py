@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators.joins import fits_broadcast
 from offblock.operators.reshape import union_all
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 
 _STEPS_PER_PIN = 10
 

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.functions.flights import as_flag
-from offblock.functions.text import list_true
+from offblock.functions.columns import as_flag, list_true
 from offblock.schemas import REQUIRED_COLUMNS
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 
 REVISION_ORDER = ("revised_at", "revision_id")
 

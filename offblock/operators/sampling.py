@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.ratios import ceil_ratio
 from offblock.operators.joins import join_lookup
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 
 DEFAULT_SEED = 42
 

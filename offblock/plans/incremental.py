@@ -14,9 +14,9 @@ from offblock.operators.numbering import number_rows
 from offblock.operators.reshape import union_all
 from offblock.operators.revisions import check_revisions, is_withdrawal
 from offblock.operators.totals import KPI_TOTALS, flight_totals, roll_up, with_kpis
-from offblock.plans.loading import APPLIED_REVISIONS, FACT, with_computed_columns
+from offblock.plans.loading import APPLIED_REVISIONS, with_computed_columns
 from offblock.plans.upserts import append_unseen, fold_into, keep_latest
-from offblock.schemas import FLIGHT_COLUMNS
+from offblock.schemas import FACT, FLIGHT_COLUMNS
 from offblock.sources.store import Update, gathered, partitions_of
 
 log = logging.getLogger(__name__)

@@ -6,21 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.operators.cleaning import (
-    clean_flights,
-    convert_rows,
-    dropped_rows,
-    ingest_report,
-    ingest_totals,
-)
+from offblock.operators.cleaning import clean_flights, convert_rows, dropped_rows, ingest_report, ingest_totals
 from offblock.operators.exports import export_rows, find_headers
+from offblock.schemas import CLEAN_FLIGHTS
+from offblock.scratch import pin
 from offblock.sources.export_files import read_lines
-from offblock.sources.scratch import pin
 from offblock.sources.store import Update
 
 log = logging.getLogger(__name__)
 
-CLEAN_FLIGHTS = "clean_flights"
 DROPPED_ROWS = "dropped_rows"
 INGEST_REPORT = "ingest_report"
 
@@ -82,8 +76,8 @@ def clean_exports(
     """
     lines = read_lines(update.spark, folder)
     converted, files = convert_listed_exports(lines, manifest, accept_year_first)
-    tables = CLEAN_FLIGHTS, DROPPED_ROWS, INGEST_REPORT
-    update.replace_all(dict(zip(tables, ingest_outputs(converted, files), strict=True)))
+    clean, dropped, report = ingest_outputs(converted, files)
+    update.replace_all({CLEAN_FLIGHTS: clean, DROPPED_ROWS: dropped, INGEST_REPORT: report})
     warn_of_skipped_files(files)
     totals = ingest_totals(update.read(INGEST_REPORT)).first().asDict()
     log.info("cleaned %s: %s", folder, totals)

@@ -11,8 +11,8 @@ from offblock.operators.clustering import RANK_BITS, with_z_order
 from offblock.operators.sampling import DEFAULT_SEED, capped_sample
 from offblock.reports.standard import all_reports, report_totals
 from offblock.schemas import FLIGHT_COLUMNS
+from offblock.scratch import pin
 from offblock.sources.csv_files import write_headed_csv
-from offblock.sources.scratch import pin
 from offblock.sources.store import Update
 
 log = logging.getLogger(__name__)

@@ -14,10 +14,10 @@ from offblock.operators.revisions import revision_history
 from offblock.operators.totals import STANDARD_KPIS
 from offblock.plans import incremental, ingest, loading, publishing, warehouse
 from offblock.reports import dashboard, standard
-from offblock.schemas import FLIGHT_COLUMNS, IDENTIFYING_COLUMNS
+from offblock.schemas import DIM_DATE, FACT, FLIGHT_COLUMNS, IDENTIFYING_COLUMNS
+from offblock.scratch import pin
 from offblock.sources.csv_files import read_records
 from offblock.sources.database import DatabaseTable, embedded_database
-from offblock.sources.scratch import pin
 from offblock.sources.store import Store, open_store
 from offblock.sources.tables import read_table, read_tables
 
@@ -32,7 +32,7 @@ def _stored(spark: SparkSession, output_dir: str | None, name: str, rows: DataFr
 def _store_with_flights(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
     """The store, given a copy of the input flights as its fact table unless it has one."""
     store = open_store(spark, output_dir)
-    if loading.FACT not in store.snapshot():
+    if FACT not in store.snapshot():
         with store.update() as update:
             loading.store_fact(update, read_table(spark, data_dir, "flights"))
     return store
@@ -83,7 +83,7 @@ def publish_fact_flights(spark: SparkSession, data_dir: str, output_dir: str | N
     store = open_store(spark, output_dir)
     with store.update() as update:
         loading.publish_fact(update, read_table(spark, data_dir, "staged_flights"))
-    return store.read(loading.FACT)
+    return store.read(FACT)
 
 
 def build_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,7 +91,7 @@ def build_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None
     store = open_store(spark, output_dir)
     with store.update() as update:
         warehouse.publish_dimensions(update, *read_tables(spark, data_dir, "carriers", "airports"))
-    return store.read(warehouse.DIM_DATE)
+    return store.read(DIM_DATE)
 
 
 def validate_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -149,17 +149,17 @@ def merge_flight_revisions(spark: SparkSession, data_dir: str, output_dir: str |
     store = _store_with_flights(spark, data_dir, output_dir)
     with store.update() as update:
         incremental.merge_revisions(update, read_table(spark, data_dir, "flight_revisions"))
-    return store.read(loading.FACT).select("flight_id", *FLIGHT_COLUMNS, "revision_id")
+    return store.read(FACT).select("flight_id", *FLIGHT_COLUMNS, "revision_id")
 
 
 def replace_reloaded_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reload the slices that the staged download covers; return how every slice changed."""
     store = _store_with_flights(spark, data_dir, output_dir)
-    before = store.read(loading.FACT)
+    before = store.read(FACT)
     with store.update() as update:
         incremental.reload_slices(update, read_table(spark, data_dir, "staged_flights"))
     after = store.snapshot()
-    return incremental.slice_changes(before, after.read(loading.FACT), after.read(incremental.RELOADED_SLICES))
+    return incremental.slice_changes(before, after.read(FACT), after.read(incremental.RELOADED_SLICES))
 
 
 def flight_revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators.joins import broadcast_if_small
 from offblock.operators.revisions import REVISION_ORDER, latest_revisions
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 from offblock.sources.store import Update, partitions_of
 
 _ID_RANGE_BITS = 24

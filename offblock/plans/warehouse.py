@@ -14,26 +14,17 @@ from offblock.operators.constraints import check_star, foreign_key_orphans, fore
 from offblock.operators.dimensions import date_dimension
 from offblock.operators.reshape import union_all
 from offblock.operators.totals import flight_totals
-from offblock.plans.ingest import (
-    CLEAN_FLIGHTS,
-    INGEST_REPORT,
-    clean_exports,
-    convert_listed_exports,
-    warn_of_skipped_files,
-)
-from offblock.plans.loading import FACT, LoadCounts, publish_fact
+from offblock.plans.ingest import INGEST_REPORT, clean_exports, convert_listed_exports, warn_of_skipped_files
+from offblock.plans.loading import LoadCounts, publish_fact
 from offblock.reports.standard import carrier_comparison
-from offblock.schemas import FLIGHT_COLUMNS
+from offblock.schemas import CLEAN_FLIGHTS, DIM_AIRPORT, DIM_CARRIER, DIM_DATE, FACT, FLIGHT_COLUMNS
+from offblock.scratch import pin
 from offblock.sources.export_files import list_files, read_lines
-from offblock.sources.scratch import pin
 from offblock.sources.store import Snapshot, Store, Update
 from offblock.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
-DIM_CARRIER = "dim_carrier"
-DIM_AIRPORT = "dim_airport"
-DIM_DATE = "dim_date"
 ROW_COUNTS = "row_counts"
 ORPHANS = "foreign_key_orphans"
 VERDICTS = "foreign_key_verdicts"

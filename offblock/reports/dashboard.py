@@ -3,21 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.dates import (
-    DEFAULT_CALENDAR,
-    Calendar,
-    month_name,
-    month_start,
-    season,
-    two_digits,
-    weekday_name,
-)
+from offblock.functions.dates import DEFAULT_CALENDAR, Calendar, month_name, month_start, season, weekday_name
 from offblock.functions.flights import departure_hour
+from offblock.functions.text import two_digits
 from offblock.operators.dimensions import with_known_codes
 from offblock.operators.reshape import stacked
 from offblock.operators.totals import flight_totals, roll_up, standard_kpis, summed_totals
 from offblock.reports.causes import cause_shares
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 
 CUBE_DIMENSIONS = ("carrier_code", "origin_airport", "year_num", "season")
 

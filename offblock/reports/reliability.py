@@ -9,7 +9,7 @@ from offblock.operators.constraints import accepted
 from offblock.operators.joins import broadcast_if_small
 from offblock.operators.revisions import check_revisions, is_withdrawal, latest_revisions
 from offblock.operators.totals import STANDARD_KPIS, flight_totals, late_flights, on_time_pct, roll_up, standard_kpis
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 
 
 def cancel_or_delay(flights: DataFrame, carriers: DataFrame) -> DataFrame:

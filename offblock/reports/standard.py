@@ -7,18 +7,12 @@ run alone gets totals of just its grain, and `report_totals` serves all six from
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.dates import DEFAULT_CALENDAR, Calendar, month_name, season, two_digits
+from offblock.functions.dates import DEFAULT_CALENDAR, Calendar, month_name, season
 from offblock.functions.flights import LATE_MINUTES, departure_hour
 from offblock.functions.ratios import hundredths, rounded_ratio, truncated_ratio
+from offblock.functions.text import two_digits
 from offblock.operators.reshape import stacked, union_all
-from offblock.operators.totals import (
-    avg_delay_min,
-    cancel_rate_pct,
-    flight_totals,
-    on_time_pct,
-    roll_up,
-    standard_kpis,
-)
+from offblock.operators.totals import avg_delay_min, cancel_rate_pct, flight_totals, on_time_pct, roll_up, standard_kpis
 
 # The columns that label a row of each report, and the columns that are not measures.
 REPORT_LABELS = {

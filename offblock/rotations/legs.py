@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offblock.functions.clocks import minute_of_day
-from offblock.functions.flights import arrival_delay, as_flag, is_late, is_operated
+from offblock.functions.columns import as_flag
+from offblock.functions.flights import arrival_delay, is_late, is_operated
 from offblock.functions.ratios import percent
 from offblock.operators.skew import has_hot_key
 from offblock.operators.totals import flight_totals

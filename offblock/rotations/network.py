@@ -7,7 +7,7 @@ from offblock.functions.flights import is_late
 from offblock.operators.propagation import links, propagate
 from offblock.operators.reshape import stacked, union_all
 from offblock.operators.totals import sums
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 
 
 def _node(airport: str) -> Column:

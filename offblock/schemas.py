@@ -1,4 +1,4 @@
-"""Names, order and types of the flight columns at each stage of a load."""
+"""The tables at each stage of a load, and the names, order and types of their columns."""
 
 from pyspark.sql.types import (
     DataType,
@@ -141,3 +141,18 @@ TABLE_SCHEMAS = {
     "carriers": _schema(**_text("carrier_code", "carrier_name", "carrier_type")),
     "airports": _schema(**_text("airport_code", "airport_name", "city", "state", "airport_role")),
 }
+
+# The main tables of a warehouse, and the input table that each can stand in for.
+CLEAN_FLIGHTS = "clean_flights"
+STAGING = "staged_flights"
+FACT = "fact_flights"
+DIM_CARRIER = "dim_carrier"
+DIM_AIRPORT = "dim_airport"
+DIM_DATE = "dim_date"
+WAREHOUSE_TABLES = {
+    "interim_flights": CLEAN_FLIGHTS,
+    "staged_flights": STAGING,
+    "flights": FACT,
+    "carriers": DIM_CARRIER,
+    "airports": DIM_AIRPORT,
+}

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from offblock.sources.paths import FileSystem, TemporaryFolder
+from offblock.filesystem import FileSystem, TemporaryFolder
 
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 

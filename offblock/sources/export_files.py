@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.text import without_byte_order_mark
 from offblock.operators.joins import join_lookup
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 from offblock.sources.tables import FILES_PER_BATCH, file_stream_reader
 
 # A file up to this size, a fraction of one input split, is read in one piece.

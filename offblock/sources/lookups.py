@@ -6,7 +6,7 @@ from offblock.operators.cleaning import origin_in_name
 from offblock.schemas import TABLE_SCHEMAS
 from offblock.sources.csv_files import read_headed_csv
 from offblock.sources.export_files import list_files
-from offblock.sources.tables import literal_table
+from offblock.sources.tables import literal_table, read_parquet
 
 # The airlines and origins that a warehouse starts with when it is given no tables of its own.
 STARTER_ROWS = {
@@ -29,7 +29,7 @@ def read_lookup(spark: SparkSession, name: str, path: str) -> DataFrame:
     """`carriers`, `airports` or `export_manifest` from a CSV file with a header, or from Parquet."""
     if path.endswith(".csv"):
         return read_headed_csv(spark, path, TABLE_SCHEMAS[name])
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return read_parquet(spark, path, name)
 
 
 def starter_dimension(spark: SparkSession, name: str) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offblock.errors import ConcurrentUpdateError
-from offblock.sources.paths import FileSystem
-from offblock.sources.scratch import scratch_path, scratch_scope
+from offblock.filesystem import FileSystem
+from offblock.scratch import scratch_path, scratch_scope
 
 _PARTITION = "part"
 

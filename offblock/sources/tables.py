@@ -8,19 +8,31 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from offblock.schemas import TABLE_SCHEMAS
+from offblock.schemas import TABLE_SCHEMAS, WAREHOUSE_TABLES
+from offblock.sources.store import Store
 
 FILES_PER_BATCH = 10_000
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read input tables under their fixed schemas, in the order named.
+
+    If the folder is a store, its own tables stand in for them, all from the same version.
+    """
+    stored = Store(spark, data_dir).snapshot()
+    if stored.version:
+        return [stored.read(WAREHOUSE_TABLES.get(name, name)).select(TABLE_SCHEMAS[name].names) for name in names]
+    return [read_parquet(spark, f"{data_dir}/{name}.parquet", name) for name in names]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one input table."""
+    return read_tables(spark, data_dir, name)[0]
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several input tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet under the schema of the named input table."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -39,9 +51,9 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream of its present and future files."""
     # The batch reader fails if the table is absent, where a pattern would just match nothing.
-    reader = file_stream_reader(spark, files_per_batch).schema(read_table(spark, data_dir, name).schema)
+    schema = read_parquet(spark, f"{data_dir}/{name}.parquet", name).schema
     # The file source takes a folder or a pattern, and only a pattern can also name a single file.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return file_stream_reader(spark, files_per_batch).schema(schema).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

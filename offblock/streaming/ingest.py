@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.flights import as_flag
+from offblock.functions.columns import as_flag
 from offblock.operators.cleaning import convert_rows, ingest_counters
 from offblock.operators.totals import sums
 from offblock.plans.ingest import convert_exports, file_statuses, ingest_outputs, warn_of_skipped_files
@@ -34,8 +34,8 @@ def export_ingest(read_manifest: Callable[[], DataFrame], accept_year_first: boo
         lines = number_lines(batch)
         landed = file_statuses(lines, read_manifest()).where(F.col("status") != "absent")
         converted, files = convert_exports(lines, landed, accept_year_first)
-        tables = LANDED_FLIGHTS, LANDED_DROPPED_ROWS, LANDED_FILES
-        update.append_all(dict(zip(tables, ingest_outputs(converted, files, keep=["file_name"]), strict=True)))
+        clean, dropped, report = ingest_outputs(converted, files, keep=["file_name"])
+        update.append_all({LANDED_FLIGHTS: clean, LANDED_DROPPED_ROWS: dropped, LANDED_FILES: report})
         warn_of_skipped_files(files)
 
     return StreamJob(LANDED_FLIGHTS, fold)

@@ -1,15 +1,6 @@
 """Where each stream ends up, in plain DuckDB SQL over the input tables. Used by the tests."""
 
-from offblock.operators.sql import (
-    DELAY,
-    DISRUPTED,
-    FLIGHT,
-    KPIS,
-    SCHEDULED_AT,
-    count_if,
-    month_first,
-    number,
-)
+from offblock.operators.sql import DELAY, DISRUPTED, FLIGHT, KPIS, SCHEDULED_AT, count_if, month_first, number
 
 STREAM_INGEST_QUALITY_ALERTS = f"""
 SELECT file_name, count(*) AS raw_rows, count(flight_date) - count(parsed) AS date_parse_failures,

@@ -1,12 +1,14 @@
 """The command line, from export files to reports."""
 
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from offblock.catalog import all_queries
 from offblock.cli import main
-from offblock.plans.loading import FACT
+from offblock.schemas import FACT
 from offblock.sources.database import embedded_database
 from offblock.streaming.ingest import LANDED_FLIGHTS
 from tests.building import HEADER, arrow_table, flight, withdrawal, write_files
@@ -58,6 +60,15 @@ def test_clean_export_and_load_with_a_manifest(run, exports, store, tmp_path):
         assert "rows appended: 2" in run("append", "--url", url)
 
 
+def test_a_new_download_is_reloaded_and_named_queries_see_it(run, exports, store, tmp_path):
+    run("rebuild", "--exports", exports)
+    run("clean", "--exports", write_files(tmp_path / "new", {"atl_2024.csv": EXPORT}))
+    run("reload")
+    main(["query", "--name", "airport_comparison", "--data", store.root, "--output", str(tmp_path / "out")])
+    compared = pq.read_table(tmp_path / "out").to_pylist()
+    assert {row["city"]: row["total_flights"] for row in compared} == {"Atlanta": 2, "Miami": 2}
+
+
 def test_sql_sees_the_tables_of_any_version(spark, run, store):
     for count in 2, 5:
         with store.update() as update:
@@ -89,3 +100,8 @@ def test_only_a_job_can_keep_its_tables(small_dir, store):
     assert store.snapshot().names() == ["dim_airport", "dim_carrier", "dim_date"]
     with pytest.raises(SystemExit, match="stores no tables"):
         main(["query", "--name", "monthly_trend", "--data", small_dir, "--keep-in", store.root])
+
+
+def test_the_documentation_lists_every_named_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^- `(\w+)`", text, re.MULTILINE)) == sorted(all_queries())

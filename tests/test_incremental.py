@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from offblock.operators.totals import STANDARD_KPIS
 from offblock.plans import incremental, loading, sql
 from offblock.plans.incremental import MergeCounts
-from offblock.plans.loading import FACT
-from offblock.schemas import FLIGHT_COLUMNS
+from offblock.schemas import FACT, FLIGHT_COLUMNS
 from offblock.sources.tables import read_tables
 from tests.building import correction, flight, flights_frame, frame, withdrawal
 from tests.comparing import assert_matches_sql, rows_of

@@ -13,6 +13,7 @@ from offblock.functions.dates import Calendar
 from offblock.operators import sql
 from offblock.plans import ingest, loading, warehouse
 from offblock.reports import standard
+from offblock.schemas import CLEAN_FLIGHTS, DIM_CARRIER, DIM_DATE, FACT
 from offblock.sources.export_files import list_files, number_lines, read_lines
 from offblock.sources.lookups import manifest_from_names
 from offblock.sources.tables import read_table, read_tables
@@ -39,7 +40,7 @@ Q1,03/01/2023,111,N111,,09:00,09:00,180,180,0,09:10,10,0,0,0,0,0
 
 End of export
 """
-CLEAN_FLIGHTS = f"(SELECT {sql.FLIGHT} FROM {sql.converted(sql.EXPORT_ROWS)} WHERE is_clean)"
+CLEAN_ROWS = f"(SELECT {sql.FLIGHT} FROM {sql.converted(sql.EXPORT_ROWS)} WHERE is_clean)"
 
 
 @pytest.fixture
@@ -82,8 +83,8 @@ def test_cleaning_files_matches_sql(spark, data_dir, tmp_path, store):
     folder = write_files(tmp_path / "landing", export_texts(data_dir))
     with store.update() as update:
         totals = ingest.clean_exports(update, folder, read_table(spark, data_dir, "export_manifest"))
-    assert_matches_sql(store.read(ingest.CLEAN_FLIGHTS), CLEAN_FLIGHTS, data_dir)
-    assert totals["clean_rows"] == store.read(ingest.CLEAN_FLIGHTS).count()
+    assert_matches_sql(store.read(CLEAN_FLIGHTS), CLEAN_ROWS, data_dir)
+    assert totals["clean_rows"] == store.read(CLEAN_FLIGHTS).count()
     assert totals["rows_dropped"] == store.read(ingest.DROPPED_ROWS).count()
     assert totals["raw_rows"] == totals["clean_rows"] + totals["rows_dropped"]
 
@@ -92,9 +93,9 @@ def test_rebuild_matches_sql_and_the_shortcut_to_kpis(spark, data_dir, tmp_path,
     folder = write_files(tmp_path / "landing", export_texts(data_dir))
     lookups = read_tables(spark, data_dir, "export_manifest", "carriers", "airports")
     counts = warehouse.rebuild(spark, folder, *lookups, store.root)
-    fact = store.read(loading.FACT)
+    fact = store.read(FACT)
     published = f"""SELECT *, {sql.HOUR} AS departure_hour, month(flight_date) AS flight_month
-        FROM {sql.conformed(CLEAN_FLIGHTS, "wrap")} WHERE {sql.IS_VALID} AND {sql.IN_STAR}"""
+        FROM {sql.conformed(CLEAN_ROWS, "wrap")} WHERE {sql.IS_VALID} AND {sql.IN_STAR}"""
     assert_matches_sql(fact.drop("flight_id"), published, data_dir)
     assert rows_of(fact, "flight_id") == [(n,) for n in range(1, counts["published"] + 1)]
 
@@ -132,15 +133,15 @@ def test_every_file_and_row_is_accounted_for(spark, landing, tmp_path, store, ca
 def test_hand_worked_export_from_file_to_reports(spark, landing, store, rebuild):
     assert rows_of(header_locations(read_lines(spark, landing))) == [("qaa_q1.csv", 3, 17, 13)]
     assert rebuild() == {"raw": 12, "dropped": 5, "clean": 7, "quarantined": 0, "published": 7}
-    clocks = clock_ranges(store.read(ingest.CLEAN_FLIGHTS)).collect()
+    clocks = clock_ranges(store.read(CLEAN_FLIGHTS)).collect()
     assert [column.out_of_range for column in clocks] == [0, 1, 2]
 
-    fact = store.read(loading.FACT)
+    fact = store.read(FACT)
     at_midnight = fact.where(F.col("wheels_off_time") == "00:00:00")
     assert rows_of(at_midnight, "flight_number", "is_cancelled") == [(104, 1), (106, 0)]
 
     totals = standard.report_totals(fact)
-    reports = standard.all_reports(totals, store.read(warehouse.DIM_CARRIER))
+    reports = standard.all_reports(totals, store.read(DIM_CARRIER))
     assert {name: list(map(tuple, report.collect())) for name, report in reports.items()} == {
         "headline_kpis": [(7, 1, 14.29, 18, 19, 50.0)],
         "carrier_comparison": [("Quill Air", "Major", 7, 1, 14.29, 18.8, 19.6, 50.0)],
@@ -180,11 +181,11 @@ def test_stopped_rebuild_keeps_the_old_star_and_resumes_after_cleaning(tmp_path,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(warehouse, "key_audit", stop)
         rebuild(calendar=Calendar(date(2022, 1, 1), date(2022, 1, 31)))
-    assert (store.read(loading.FACT).count(), store.read(warehouse.DIM_DATE).count()) == (7, 1520)
+    assert (store.read(FACT).count(), store.read(DIM_DATE).count()) == (7, 1520)
 
     with monkeypatch.context() as patch:
         patch.setattr(warehouse, "clean_exports", stop)
-        assert rebuild()["published"] == store.read(loading.FACT).count() == 14
+        assert rebuild()["published"] == store.read(FACT).count() == 14
     assert rebuild(accept_year_first=True)["published"] == 16
 
 
@@ -197,4 +198,4 @@ def test_a_faulty_dimension_stops_the_rebuild(spark, store, rebuild, fault):
         carriers = carriers.union(carriers.limit(1))
     with pytest.raises(ValidationError, match="dim_carrier"):
         rebuild(carriers)
-    assert loading.FACT not in store.snapshot() and warehouse.DIM_DATE not in store.snapshot()
+    assert FACT not in store.snapshot() and DIM_DATE not in store.snapshot()

@@ -13,8 +13,9 @@ from offblock.operators.conforming import conform_types
 from offblock.operators.numbering import number_rows
 from offblock.plans import loading, queries, warehouse
 from offblock.plans.sql import PUBLISHED_FLIGHTS_WITHOUT_IDS
+from offblock.schemas import FACT, STAGING
+from offblock.scratch import pin
 from offblock.sources.database import DatabaseTable, embedded_database
-from offblock.sources.scratch import pin
 from offblock.sources.tables import read_table
 from tests.building import dimension_frames, flight, flights_frame, frame, write_files
 from tests.comparing import assert_matches_sql, rows_of
@@ -52,7 +53,7 @@ def test_load_file_loads_back_exactly(spark, data_dir, store):
     codes = "carrier_code", "tail_number", "origin_airport", "destination_airport"
     emptied = ", ".join(f"nullif({column}, '') AS {column}" for column in codes)
     loadable = f"SELECT * REPLACE ({emptied}) FROM {sql.conformed('interim_flights', 'wrap')} WHERE {sql.FITS_COLUMNS}"
-    assert_matches_sql(store.read(loading.STAGING), loadable, data_dir)
+    assert_matches_sql(store.read(STAGING), loadable, data_dir)
 
 
 def test_rows_lost_between_load_file_and_star_are_explained(spark, tmp_path, store):
@@ -72,7 +73,7 @@ def test_rows_lost_between_load_file_and_star_are_explained(spark, tmp_path, sto
         with store.update() as update:
             loading.load_and_reconcile(update, folder, *dimension_frames(spark))
     assert dict(store.read(loading.REJECTED_LINES).collect()) == broken
-    assert (7, "NA") in rows_of(store.read(loading.STAGING), "flight_number", "tail_number")
+    assert (7, "NA") in rows_of(store.read(STAGING), "flight_number", "tail_number")
     assert rows_of(store.read(loading.RECONCILIATION)) == [
         (1, "load_file", 11, 0, None),
         (2, "staging", 5, 6, 20),
@@ -98,7 +99,7 @@ def test_rows_that_go_missing_stop_the_publication(spark, store):
 
     with pytest.raises(ValidationError, match="given 2 rows"), store.update() as update:
         loading.publish_fact(update, staged, lossy)
-    assert store.read(loading.FACT).count() == 2
+    assert store.read(FACT).count() == 2
 
 
 def test_identical_rows_in_many_files_are_numbered_densely(spark, configure, nothing_fits_in_memory):

@@ -18,7 +18,7 @@ from offblock.operators.revisions import revision_history
 from offblock.operators.skew import hot_keys
 from offblock.plans import incremental, loading, publishing, warehouse
 from offblock.rotations.legs import aircraft_legs, turnarounds
-from offblock.sources.scratch import pin
+from offblock.scratch import pin
 from offblock.sources.tables import read_table, read_tables
 from tests.building import export_texts, flight, flights_frame, frame, withdrawal, write_files
 from tests.comparing import rows_of

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offblock.errors import ConcurrentUpdateError
-from offblock.sources.scratch import pin, scratch_scope, shared_folder
+from offblock.scratch import pin, scratch_scope, shared_folder
 from offblock.sources.store import Store, partitions_of
 
 
