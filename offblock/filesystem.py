@@ -15,6 +15,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def url_path(self, path: str) -> str:
+        """The absolute path as it is written in a URL, without scheme and host."""
+        return self._fs.makeQualified(self._path(path)).toUri().getRawPath().rstrip("/")
+
     def names_in(self, folder: str) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 

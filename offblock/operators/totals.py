@@ -12,6 +12,7 @@ from offblock.functions.flights import LATE_MINUTES, is_cancelled, is_on_time, i
 from offblock.functions.ratios import rounded_percent, rounded_ratio
 from offblock.schemas import CAUSE_COLUMNS
 
+KPI_INPUTS = ("is_cancelled", "departure_delay_minutes", "taxi_out_minutes")
 KPI_TOTALS = (
     "total_flights",
     "cancelled",
@@ -36,7 +37,10 @@ CAUSE_TOTALS = {cause: f"{cause}_sum" for cause in CAUSE_COLUMNS}
 def flight_totals(
     flights: DataFrame, *keys: Column | str, late_minutes: int = LATE_MINUTES
 ) -> DataFrame:
-    """The KPI and cause totals for each value of the keys. Minutes cover operated flights only."""
+    """The KPI totals, and those of the causes that the flights hold, for each value of the keys.
+
+    Minutes cover operated flights only.
+    """
     operated = is_operated()
     delay = F.when(operated, F.col("departure_delay_minutes"))
     taxi = F.when(operated, F.col("taxi_out_minutes"))
@@ -52,6 +56,7 @@ def flight_totals(
         *(
             F.sum(F.when(operated, F.col(CAUSE_COLUMNS[cause]))).alias(total)
             for cause, total in CAUSE_TOTALS.items()
+            if CAUSE_COLUMNS[cause] in flights.columns
         ),
     )
 

@@ -7,6 +7,7 @@ lines. These readers give `(file_name, line_no, line_text)`, which `operators.ex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offblock.filesystem import FileSystem
 from offblock.functions.text import without_byte_order_mark
 from offblock.operators.joins import join_lookup
 from offblock.scratch import pin
@@ -14,6 +15,7 @@ from offblock.sources.tables import FILES_PER_BATCH, file_stream_reader
 
 # A file up to this size, a fraction of one input split, is read in one piece.
 WHOLE_FILE_BYTES = 16 * 2**20
+_TASK_BYTES = 128 * 2**20
 
 
 def _file_name() -> Column:
@@ -41,34 +43,45 @@ def read_lines(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_F
     Small files are numbered as they are read. Larger ones are read by many tasks at once and
     numbered afterwards, so no file is too large. A file's byte order mark is not part of its text.
     """
+    size = F.col("size_bytes")
+    sizes = F.zeroifnull(F.sum(F.when(size <= whole_file_bytes, size))), F.count_if(size > whole_file_bytes)
+    small_bytes, large_files = list_files(spark, folder).agg(*sizes).first()
+
+    # Left alone, Spark would give each task a few dozen files, however tiny, and write as many tiny ones.
+    tasks = max(spark.sparkContext.defaultParallelism, small_bytes // _TASK_BYTES)
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = spark.read.text(folder, wholetext=True).where(is_small)
-    text = without_byte_order_mark(F.col("value"))
-    pieces = texts.select(_file_name(), F.split(text, "\n").alias("pieces"))
+    texts = spark.read.text(folder, wholetext=True).where(is_small).select(_file_name(), "value").coalesce(tasks)
+    pieces = texts.select("file_name", F.split(without_byte_order_mark(F.col("value")), "\n").alias("pieces"))
     after_last_line = (F.element_at("pieces", -1) == "").cast("int")
     lines = F.slice("pieces", 1, F.array_size("pieces") - after_last_line)
     small = pieces.select("file_name", F.posexplode(lines).alias("line_no", "line_text"))
     small = small.withColumn("line_no", F.col("line_no").cast("long"))
-
+    if not large_files:
+        return small
     large = _with_splits(spark.read.text(folder, lineSep="\n").where(~is_small))
-    return small if large.isEmpty() else small.unionByName(number_lines(large))
+    return small.unionByName(number_lines(large))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The lines of files as they land, each file within one batch. Give batches to `number_lines`."""
-    reader = file_stream_reader(spark, files_per_batch)
-    # The pattern keeps the reader out of subfolders, such as an archive of processed files.
-    return _with_splits(reader.text(f"{folder}/*.*", lineSep="\n"))
+    """The lines of files as they land, each file within one batch. Give batches to `number_lines`.
+
+    Files in subfolders, such as an archive of processed ones, are not read.
+    """
+    own_path = F.concat(F.lit(f"{FileSystem(spark, folder).url_path(folder)}/"), F.col("_metadata.file_name"))
+    lines = file_stream_reader(spark, files_per_batch).text(folder, lineSep="\n")
+    return _with_splits(lines.where(F.col("_metadata.file_path").endswith(own_path)))
 
 
-def number_lines(split_lines: DataFrame) -> DataFrame:
+def number_lines(split_lines: DataFrame, even_out: bool = False) -> DataFrame:
     """Number lines that come straight from a text scan, with the `split_start` of their split.
 
     A task reads a split's lines in order, so consecutive ids only have to be shifted by the lines
     of the file's earlier splits. The ids are pinned because another scan might split differently.
+    `even_out` shuffles the lines into tasks of equal size, for files of very different sizes.
     """
     split = ["file_name", "split_start"]
-    ordered = pin(split_lines.withColumn("read_order", F.monotonically_increasing_id()))
+    ordered = split_lines.withColumn("read_order", F.monotonically_increasing_id())
+    ordered = pin(ordered.repartition("read_order") if even_out else ordered)
     splits = ordered.groupBy(*split).agg(
         F.count("*").alias("lines"), F.min("read_order").alias("first"), F.max("read_order").alias("last")
     )

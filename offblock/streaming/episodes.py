@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.flights import is_disrupted, scheduled_at
-from offblock.operators.totals import flight_totals, sums
+from offblock.operators.totals import KPI_INPUTS, flight_totals, sums
 from offblock.plans.upserts import fold_into
 from offblock.sources.store import Store, Update
 from offblock.streaming.job import StreamJob
@@ -39,8 +39,11 @@ def delay_stretches(gap_minutes: int = GAP_MINUTES) -> StreamJob:
     """A job over flights that keeps each origin's stretches of disruption, day by day."""
     day = ["origin_airport", "flight_date"]
 
-    def fold(update: Update, flights: DataFrame) -> None:
-        moments = flight_totals(flights.where(is_disrupted()), *day, "scheduled_departure_time").select(
+    def prepare(flights: DataFrame) -> DataFrame:
+        return flights.where(is_disrupted()).select(*day, "scheduled_departure_time", *KPI_INPUTS)
+
+    def fold(update: Update, disrupted: DataFrame) -> None:
+        moments = flight_totals(disrupted, *day, "scheduled_departure_time").select(
             *day,
             scheduled_at().alias("first_at"),
             scheduled_at().alias("last_at"),
@@ -50,7 +53,7 @@ def delay_stretches(gap_minutes: int = GAP_MINUTES) -> StreamJob:
         )
         fold_into(update, STRETCHES, moments, lambda rows: _join_up(rows, day, gap_minutes), F.year("flight_date"))
 
-    return StreamJob(STRETCHES, fold)
+    return StreamJob(STRETCHES, fold, prepare)
 
 
 def read_episodes(store: Store, gap_minutes: int = GAP_MINUTES) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import as_flag
-from offblock.operators.cleaning import convert_rows, ingest_counters
+from offblock.operators.cleaning import convert_rows, failed_to_convert
 from offblock.operators.totals import sums
 from offblock.plans.ingest import convert_exports, file_statuses, ingest_outputs, warn_of_skipped_files
 from offblock.plans.upserts import fold_into
@@ -31,7 +31,7 @@ def export_ingest(read_manifest: Callable[[], DataFrame], accept_year_first: boo
     """
 
     def fold(update: Update, batch: DataFrame) -> None:
-        lines = number_lines(batch)
+        lines = number_lines(batch, even_out=True)
         landed = file_statuses(lines, read_manifest()).where(F.col("status") != "absent")
         converted, files = convert_exports(lines, landed, accept_year_first)
         clean, dropped, report = ingest_outputs(converted, files, keep=["file_name"])
@@ -47,16 +47,23 @@ def quality_alerts(max_failed_pct: float = 1) -> StreamJob:
     The flag follows a file's running counters, so an early alert can clear.
     """
 
+    def prepare(raw: DataFrame) -> DataFrame:
+        return convert_rows(raw).select(
+            "file_name",
+            F.lit(1).alias("raw_rows"),
+            as_flag(failed_to_convert("flight_date")).alias("date_parse_failures"),
+            as_flag(~F.col("is_clean")).alias("unusable_rows"),
+        )
+
+    def per_file(counters: DataFrame) -> DataFrame:
+        return counters.groupBy("file_name").agg(*sums("raw_rows", "date_parse_failures", "unusable_rows"))
+
     def with_alerts(counters: DataFrame) -> DataFrame:
-        files = counters.groupBy("file_name").agg(*sums("raw_rows", "date_parse_failures", "unusable_rows"))
         too_many = F.col("date_parse_failures") * 100 > F.col("raw_rows") * max_failed_pct
-        return files.withColumn("is_alert", as_flag(too_many))
+        return per_file(counters).withColumn("is_alert", as_flag(too_many))
 
-    def fold(update: Update, raw: DataFrame) -> None:
-        counters = ingest_counters(convert_rows(raw)).select(
-            "file_name", "raw_rows", "date_parse_failures", F.col("rows_dropped").alias("unusable_rows")
-        )
+    def fold(update: Update, counters: DataFrame) -> None:
         partition = F.pmod(F.hash("file_name"), F.lit(_ALERT_PARTITIONS))
-        fold_into(update, QUALITY_ALERTS, counters, with_alerts, partition)
+        fold_into(update, QUALITY_ALERTS, per_file(counters), with_alerts, partition)
 
-    return StreamJob(QUALITY_ALERTS, fold)
+    return StreamJob(QUALITY_ALERTS, fold, prepare)

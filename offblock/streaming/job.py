@@ -11,6 +11,10 @@ from offblock.sources.store import Store, Update
 from offblock.sources.tables import literal_table
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A named way of folding batches into a store.
@@ -18,10 +22,14 @@ class StreamJob:
     Spark's checkpoint, kept inside the store, fixes which files make up each batch, and the store
     publishes a batch's tables together with its number. A batch that Spark offers again after a
     stop has therefore been applied either completely, and is skipped, or not at all.
+
+    `prepare` is the job's work on single rows. It is applied to the stream itself, because only
+    there do filters and the choice of columns reach the scan. `fold` gets prepared batches.
     """
 
     name: str
     fold: Callable[[Update, DataFrame], object]
+    prepare: Callable[[DataFrame], DataFrame] = _unchanged
 
     def start(self, stream: DataFrame, store: Store, interval: str = "1 minute") -> StreamingQuery:
         """Look for new input at every interval, until the returned query is stopped."""
@@ -32,10 +40,10 @@ class StreamJob:
         self._writer(stream, store).trigger(availableNow=True).start().awaitTermination()
         if store.snapshot().note(self._progress) is None:
             # Nothing has ever arrived; give readers empty tables rather than none.
-            self.apply(store, literal_table(store.spark, [], stream.schema), batch_id=-1)
+            self.apply(store, literal_table(store.spark, [], self.prepare(stream).schema), batch_id=-1)
 
     def apply(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        """Fold in one batch, unless the store already has it."""
+        """Fold in one prepared batch, unless the store already has it."""
         applied = store.snapshot().note(self._progress)
         if applied is None or batch_id > applied:
             with store.update() as update:
@@ -51,5 +59,5 @@ class StreamJob:
 
     def _writer(self, stream: DataFrame, store: Store) -> DataStreamWriter:
         checkpoint = f"{store.root}/_checkpoints/{self.name}"
-        writer = stream.writeStream.option("checkpointLocation", checkpoint)
+        writer = self.prepare(stream).writeStream.option("checkpointLocation", checkpoint)
         return writer.foreachBatch(partial(self.apply, store))

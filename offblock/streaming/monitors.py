@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.clocks import later
 from offblock.functions.flights import departure_hour
-from offblock.operators.totals import KPI_TOTALS, flight_totals, late_flights, roll_up, with_kpis
+from offblock.operators.totals import KPI_INPUTS, KPI_TOTALS, flight_totals, late_flights, roll_up, with_kpis
 from offblock.plans.upserts import fold_into
 from offblock.sources.store import Update
 from offblock.streaming.job import StreamJob
@@ -26,7 +26,7 @@ def daily_carrier_kpis(carriers: DataFrame) -> StreamJob:
         totals = flight_totals(flights, *key).select(*key, *KPI_TOTALS)
         fold_into(update, DAILY_KPIS, totals, combine, F.year("flight_date"))
 
-    return StreamJob(DAILY_KPIS, fold)
+    return StreamJob(DAILY_KPIS, fold, lambda flights: flights.select(*key, *KPI_INPUTS))
 
 
 def airport_delay_windows(hours: int = 3) -> StreamJob:
@@ -36,6 +36,9 @@ def airport_delay_windows(hours: int = 3) -> StreamJob:
     """
     key = "origin_airport", "window_start"
 
+    def prepare(flights: DataFrame) -> DataFrame:
+        return flights.select("origin_airport", "flight_date", departure_hour(), *KPI_INPUTS)
+
     def combine(totals: DataFrame) -> DataFrame:
         return roll_up(totals, *key).withColumns(
             {
@@ -48,11 +51,11 @@ def airport_delay_windows(hours: int = 3) -> StreamJob:
     def fold(update: Update, flights: DataFrame) -> None:
         hour = F.col("departure_hour")
         windows = (
-            flight_totals(flights, "origin_airport", "flight_date", departure_hour())
+            flight_totals(flights, "origin_airport", "flight_date", hour)
             .withColumn("start_hour", F.explode(F.sequence(hour - (hours - 1), hour)))
             .withColumn("window_start", later(F.col("flight_date"), "start_hour", "hour"))
             .select(*key, "total_flights", "cancelled", "on_time", "delay_sum", "delay_count")
         )
         fold_into(update, DELAY_WINDOWS, windows, combine, F.year("window_start"))
 
-    return StreamJob(DELAY_WINDOWS, fold)
+    return StreamJob(DELAY_WINDOWS, fold, prepare)

@@ -36,13 +36,15 @@ def lateness() -> StreamJob:
     def combine(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*key).agg(*sums("revisions", "withdrawals"))
 
-    def fold(update: Update, revisions: DataFrame) -> None:
+    def prepare(revisions: DataFrame) -> DataFrame:
         day = F.col("revised_at").cast("date")
         band = _lag_band(F.datediff(day, "flight_date"))
-        banded = revisions.select("revision_id", day.alias("revised_date"), band.alias("lag_band"), "is_deleted")
+        return revisions.select("revision_id", day.alias("revised_date"), band.alias("lag_band"), "is_deleted")
+
+    def fold(update: Update, banded: DataFrame) -> None:
         counts = append_unseen(update, SEEN_REVISIONS, banded, "revision_id").groupBy(*key).agg(
             F.count("*").alias("revisions"), F.count_if(is_withdrawal()).alias("withdrawals")
         )
         fold_into(update, REVISION_LATENESS, counts, combine, F.year("revised_date"))
 
-    return StreamJob(REVISION_LATENESS, fold)
+    return StreamJob(REVISION_LATENESS, fold, prepare)

@@ -70,7 +70,7 @@ def test_a_batch_interrupted_at_either_end_counts_once(spark, awkward_dir, tmp_p
     stream = stream_table(spark, str(tmp_path), "raw_departures", files_per_batch=1)
     stopping = {
         "before publishing": replace(job, fold=fold_then_stop),
-        "after publishing": StopsAfterPublishing(job.name, job.fold),
+        "after publishing": StopsAfterPublishing(job.name, job.fold, job.prepare),
     }
     with pytest.raises(StreamingQueryException):
         stopping[stop].catch_up(stream, store)
@@ -84,7 +84,8 @@ def test_export_files_are_each_taken_once(spark, awkward_dir, tmp_path, store, c
     job = ingest.export_ingest(lambda: read_table(spark, awkward_dir, "export_manifest"))
     texts = list(export_texts(awkward_dir).items())
     for landed in [], texts[:2], texts[2:], []:
-        folder = write_files(tmp_path / "landing", dict(landed))
+        folder = write_files(tmp_path / "landing zone é", dict(landed))
+        write_files(Path(folder, "archive"), dict(landed[:1]))
         job.catch_up(stream_lines(spark, folder, files_per_batch=4), store)
     clean = f"SELECT file_name, {FLIGHT} FROM {converted(EXPORT_ROWS)} WHERE is_clean"
     assert_matches_sql(store.read(ingest.LANDED_FLIGHTS), clean, awkward_dir)
