@@ -61,8 +61,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spr
     Only the lookup rows of those keys are repeated. A row's salt is a hash of its `spread_by`
     columns, which a retried task computes alike.
     """
-    salts = F.ceil(F.col("estimated_rows") / ROWS_PER_SALT).alias("_salts")
-    hot = hot_keys(rows, on).select(*on, salts).where(F.col("_salts") > 1)
+    needed = F.ceil(F.col("estimated_rows") / ROWS_PER_SALT)
+    hot = hot_keys(rows, on).where(needed > 1).select(*on, needed.alias("_salts"))
     # Any other key holds under one in _SALTED_KEYS of the rows, and is joined as it is.
     hottest = F.broadcast(pin(hot.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
     salts = F.coalesce("_salts", F.lit(1))

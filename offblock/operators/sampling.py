@@ -20,7 +20,7 @@ _BIN_BITS = 14
 
 
 def _ticketed(rows: DataFrame, by: str, ticket: Column) -> DataFrame:
-    """The group is wrapped so that a null joins like any other value."""
+    """Add each row's `_ticket`, its `_bin`, and its `_group`, wrapped so that a null joins too."""
     return rows.withColumns({"_group": F.struct(by), "_ticket": ticket, "_bin": F.shiftright(ticket, 64 - _BIN_BITS)})
 
 
@@ -83,32 +83,17 @@ def quota_sample(
     """Exactly `quota(group's rows, all rows)` rows of each group, with the group's `group_rows`.
 
     Each row gets a ticket from its unique `key`, and the lowest tickets win. A histogram of the
-    tickets shows in which bin a group's quota runs out, and ranking that bin gives the last
-    winning ticket. The sample is then a plain filter, however large the quotas are.
+    tickets shows how many winners each bin holds, and only bins with some are shuffled and ranked.
     """
-    ticketed = _ticketed(rows, by, F.xxhash64(F.lit(seed), key))
-    bins = pin(_bins(ticketed))
-    group_rows = F.col("group_rows")
-    wanted = F.least(quota(group_rows, bins.agg(F.sum("count")).scalar()), group_rows)
-    last_bins = bins.withColumn("_needed", wanted - F.col("_before")).where(
-        F.col("_needed").between(1, F.col("count"))
-    )
-
-    ticket = F.struct("_ticket", key)
-    rank = F.row_number().over(Window.partitionBy("_group").orderBy("_ticket", key))
-    last_winners = (
-        join_lookup(ticketed, pin(last_bins), ["_group", "_bin"], spread_by=[key])
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") == F.col("_needed"))
-        .select("_group", "group_rows", ticket.alias("_last"))
-    )
-    drawn = join_lookup(ticketed, pin(last_winners), ["_group"], spread_by=[key])
-    return drawn.where(ticket <= F.col("_last")).select(*rows.columns, "group_rows")
-
-
-def proportional_sample(
-    rows: DataFrame, by: str, key: str, size: int, seed: int = DEFAULT_SEED
-) -> DataFrame:
+    ticketed, in_bin = _ticketed(rows, by, F.xxhash64(F.lit(seed), key)), ["_group", "_bin"]
+    wanted = quota(F.col("group_rows"), rows.agg(F.count("*")).scalar())
+    bins = _bins(ticketed).withColumn("_needed", wanted - F.col("_before")).where(F.col("_needed") > 0)
+    rank = F.row_number().over(Window.partitionBy(*in_bin).orderBy("_ticket", key))
+    ranked = join_lookup(ticketed, pin(bins), in_bin, spread_by=[key]).withColumn("_rank", rank)
+    return ranked.where(F.col("_rank") <= F.col("_needed")).select(*rows.columns, "group_rows")
+
+
+def proportional_sample(rows: DataFrame, by: str, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """About `size` rows in the mix of the groups. Shares round up, so every group appears."""
     sample = quota_sample(rows, by, key, lambda own, total: ceil_ratio(own * size, total), seed)
     return sample.drop("group_rows")

@@ -54,14 +54,11 @@ def merge_revisions(update: Update, revisions: DataFrame) -> MergeCounts:
     changes = winners.select("flight_id", is_withdrawal().alias("withdrawn"))
     leaving = update.read(FACT).join(broadcast_if_small(changes), "flight_id")
     entering = winners.where(~is_withdrawal()).select("flight_id", *FLIGHT_COLUMNS, "revision_id")
-    moves = leaving.select("flight_date", "withdrawn").unionByName(
-        entering.select("flight_date"), allowMissingColumns=True
-    )
-    withdrawn = F.col("withdrawn")
-    months, written, updated, deleted = moves.agg(
-        F.collect_set(year_month()), F.count_if(withdrawn.isNull()), F.count_if(~withdrawn), F.count_if(withdrawn)
-    ).first()
+    their_months, withdrawn = F.collect_set(year_month()), F.col("withdrawn")
+    months_left, updated, deleted = leaving.agg(their_months, F.count_if(~withdrawn), F.count_if(withdrawn)).first()
+    months_entered, written = entering.agg(their_months, F.count("*")).first()
 
+    months = {*months_left, *months_entered}
     _exchange_flights(update, months, changes.select("flight_id"), entering)
     counts = MergeCounts(written - updated, updated, deleted)
     log.info("merged revisions into %d months: %s", len(months), counts)

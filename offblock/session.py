@@ -1,4 +1,4 @@
-"""A Spark session for the command line. Library functions work with any session."""
+"""A Spark session for the command line. Library functions do not depend on these settings."""
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +8,8 @@ SETTINGS = {
     # One airport or carrier can hold a third of the flights: split its share of a join even if
     # that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Exports can be tiny, and by default a task takes no more than 32 files.
+    "spark.sql.files.openCostInBytes": "256k",
     # The JVM only interprets methods of more than 8,000 bytes; have Spark generate smaller ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression triples the time spent building plans.

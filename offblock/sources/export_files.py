@@ -15,7 +15,6 @@ from offblock.sources.tables import FILES_PER_BATCH, file_stream_reader
 
 # A file up to this size, a fraction of one input split, is read in one piece.
 WHOLE_FILE_BYTES = 16 * 2**20
-_TASK_BYTES = 128 * 2**20
 
 
 def _file_name() -> Column:
@@ -43,23 +42,16 @@ def read_lines(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_F
     Small files are numbered as they are read. Larger ones are read by many tasks at once and
     numbered afterwards, so no file is too large. A file's byte order mark is not part of its text.
     """
-    size = F.col("size_bytes")
-    sizes = F.zeroifnull(F.sum(F.when(size <= whole_file_bytes, size))), F.count_if(size > whole_file_bytes)
-    small_bytes, large_files = list_files(spark, folder).agg(*sizes).first()
-
-    # Left alone, Spark would give each task a few dozen files, however tiny, and write as many tiny ones.
-    tasks = max(spark.sparkContext.defaultParallelism, small_bytes // _TASK_BYTES)
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = spark.read.text(folder, wholetext=True).where(is_small).select(_file_name(), "value").coalesce(tasks)
-    pieces = texts.select("file_name", F.split(without_byte_order_mark(F.col("value")), "\n").alias("pieces"))
+    texts = spark.read.text(folder, wholetext=True).where(is_small)
+    pieces = texts.select(_file_name(), F.split(without_byte_order_mark(F.col("value")), "\n").alias("pieces"))
     after_last_line = (F.element_at("pieces", -1) == "").cast("int")
     lines = F.slice("pieces", 1, F.array_size("pieces") - after_last_line)
     small = pieces.select("file_name", F.posexplode(lines).alias("line_no", "line_text"))
     small = small.withColumn("line_no", F.col("line_no").cast("long"))
-    if not large_files:
-        return small
+
     large = _with_splits(spark.read.text(folder, lineSep="\n").where(~is_small))
-    return small.unionByName(number_lines(large))
+    return small if large.isEmpty() else small.unionByName(number_lines(large))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -10,6 +10,7 @@ import json
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from os import PathLike, fspath
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -155,9 +156,9 @@ class Update(Snapshot):
 class Store:
     """The tables published under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root.rstrip("/")
-        self._files = FileSystem(spark, root)
+    def __init__(self, spark: SparkSession, root: str | PathLike) -> None:
+        self.spark, self.root = spark, fspath(root).rstrip("/")
+        self._files = FileSystem(spark, fspath(root))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A consistent view of all tables, as they are now or were in an earlier version."""

@@ -19,7 +19,9 @@ from offblock.operators.skew import hot_keys
 from offblock.plans import incremental, loading, publishing, warehouse
 from offblock.rotations.legs import aircraft_legs, turnarounds
 from offblock.scratch import pin
-from offblock.sources.tables import read_table, read_tables
+from offblock.sources.export_files import read_lines
+from offblock.sources.tables import read_table, read_tables, stream_table
+from offblock.streaming import monitors
 from tests.building import export_texts, flight, flights_frame, frame, withdrawal, write_files
 from tests.comparing import rows_of
 
@@ -75,6 +77,25 @@ def test_reports_read_little_and_aggregate_before_they_shuffle(spark, small_dir,
     assert shuffled_operators(report)[-1] == "HashAggregate"
 
 
+def test_a_stream_reads_only_the_columns_that_its_job_needs(spark, small_dir, store):
+    running = monitors.airport_delay_windows().start(stream_table(spark, small_dir, "flights"), store, "1 second")
+    try:
+        running.processAllAvailable()
+        with redirect_stdout(io.StringIO()) as printed:
+            running.explain()
+    finally:
+        running.stop()
+    (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", printed.getvalue())
+    assert "origin_airport" in columns and "tail_number" not in columns and "weather" not in columns
+
+
+def test_many_tiny_files_share_few_tasks(spark, tmp_path):
+    folder = write_files(tmp_path / "landing", {f"f{number}.csv": "line\n" for number in range(1000)})
+    lines = read_lines(spark, folder)
+    assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 2
+    assert lines.count() == 1000
+
+
 def test_loading_generates_code_that_the_jvm_compiles(spark, awkward_dir, tmp_path, store, configure, monkeypatch):
     configure({"spark.sql.adaptive.enabled": "false"})
     plans = record_plans(monkeypatch, "codegen")
