@@ -62,6 +62,11 @@ def test_only_a_newer_correction_revives_a_withdrawn_flight(three_months):
     assert merge(three_months, correction(3, 2, day=10)).inserted == 1
 
 
+def test_a_correction_with_an_unreadable_clock_is_merged_without_an_hour(three_months):
+    assert merge(three_months, correction(1, 2, day=1, scheduled_departure_time="8:05")).updated == 1
+    assert rows_of(three_months.read(FACT), "flight_id", "departure_hour") == [(1, 8), (2, None), (3, 8)]
+
+
 def test_stopped_merge_can_be_run_again(spark, three_months):
     feed = frame(spark, "flight_revisions", [withdrawal(1, 2, day=1)])
     with pytest.raises(InterruptedError), three_months.update() as update:
