@@ -22,9 +22,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
     """The nulls in every column, which is where a load's silent losses show."""
     counts = rows.agg(F.count("*").alias("total_rows"), *(F.count(c).alias(c) for c in rows.columns))
     total = F.col("total_rows")
-    nulls = stacked(
-        {"column_name": c, "total_rows": total, "null_rows": total - F.col(c)} for c in rows.columns
-    )
+    nulls = stacked({"column_name": c, "total_rows": total, "null_rows": total - F.col(c)} for c in rows.columns)
     return counts.select(nulls).withColumn("null_pct", rounded_percent("null_rows", total))
 
 

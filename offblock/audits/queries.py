@@ -105,9 +105,7 @@ def column_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each warehouse key, and staging's natural key, is unique and never null."""
-    return union_all(
-        key_audit(read_table(spark, data_dir, name), name, key) for name, key in _TABLE_KEYS.items()
-    )
+    return union_all(key_audit(read_table(spark, data_dir, name), name, key) for name, key in _TABLE_KEYS.items())
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,7 @@ def route_profiles(flights: DataFrame, min_flights: int = 20) -> DataFrame:
 def cluster_routes(profiles: DataFrame, clusters: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add the k-means `cluster` of each standardised profile, numbered from the least delayed."""
     profiles = pin(profiles)
-    scales = (
-        F.struct(F.round(F.avg(c), _SCALE_DECIMALS), F.round(F.stddev_pop(c), _SCALE_DECIMALS)) for c in PROFILE
-    )
+    scales = (F.struct(F.round(F.avg(c), _SCALE_DECIMALS), F.round(F.stddev_pop(c), _SCALE_DECIMALS)) for c in PROFILE)
     routes, *moments = profiles.agg(F.count("*"), *scales).first()
     if routes < 2:
         return profiles.withColumn("cluster", F.lit(0))

@@ -83,9 +83,7 @@ def rejection_summary(checked: DataFrame) -> DataFrame:
 def rule_violations(staged: DataFrame) -> DataFrame:
     """The number of rows that break each column rule, counted in one pass."""
     rules = column_rules()
-    counts = staged.agg(
-        *(F.count_if(breaks).alias(f"{column}_{rule}") for (column, rule), breaks in rules.items())
-    )
+    counts = staged.agg(*(F.count_if(breaks).alias(f"{column}_{rule}") for (column, rule), breaks in rules.items()))
     return counts.select(
         stacked(
             {"column_name": column, "rule": rule, "violations": F.col(f"{column}_{rule}")}

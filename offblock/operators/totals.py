@@ -34,9 +34,7 @@ STANDARD_KPIS = (
 CAUSE_TOTALS = {cause: f"{cause}_sum" for cause in CAUSE_COLUMNS}
 
 
-def flight_totals(
-    flights: DataFrame, *keys: Column | str, late_minutes: int = LATE_MINUTES
-) -> DataFrame:
+def flight_totals(flights: DataFrame, *keys: Column | str, late_minutes: int = LATE_MINUTES) -> DataFrame:
     """The KPI totals, and those of the causes that the flights hold, for each value of the keys.
 
     Minutes cover operated flights only.

@@ -36,9 +36,7 @@ def file_statuses(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return manifest.join(landed, "file_name", "full").withColumn("status", status).drop("landed")
 
 
-def convert_exports(
-    lines: DataFrame, files: DataFrame, accept_year_first: bool = False
-) -> tuple[DataFrame, DataFrame]:
+def convert_exports(lines: DataFrame, files: DataFrame, accept_year_first: bool = False) -> tuple[DataFrame, DataFrame]:
     """The converted rows of `files` (from `file_statuses`), and those files without their headers.
 
     Only rows that are not clean keep their `raw` text, which halves what a job has to hold.
@@ -66,9 +64,7 @@ def ingest_outputs(
     return clean_flights(rows, keep), dropped_rows(rows, ["file_name", "line_no"]), ingest_report(rows, files)
 
 
-def clean_exports(
-    update: Update, folder: str, manifest: DataFrame, accept_year_first: bool = False
-) -> dict[str, int]:
+def clean_exports(update: Update, folder: str, manifest: DataFrame, accept_year_first: bool = False) -> dict[str, int]:
     """Replace the clean flights with those in a folder of exports; return the summed counters.
 
     Beside them go the ingest report, with each listed file's status and counters, and the dropped

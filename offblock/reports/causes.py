@@ -24,9 +24,7 @@ def cause_shares(totals: DataFrame, *keys: str, with_combined: bool = True) -> D
     attributed = sum(minutes.values()).alias("attributed")
     if with_combined:
         minutes["carrier_and_late_aircraft"] = minutes["carrier"] + minutes["late_aircraft"]
-    causes = totals.select(
-        *keys, attributed, stacked({"cause": cause, "minutes": m} for cause, m in minutes.items())
-    )
+    causes = totals.select(*keys, attributed, stacked({"cause": cause, "minutes": m} for cause, m in minutes.items()))
     share = rounded_percent("minutes", "attributed").alias("share_pct")
     return causes.select(*keys, "cause", "minutes", share)
 

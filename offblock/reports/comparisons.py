@@ -39,9 +39,7 @@ def methodology_comparison(flights: DataFrame) -> DataFrame:
     scopes = carriers.withColumn("scope", F.lit("carrier")).unionByName(network, allowMissingColumns=True)
     cancelled = F.col("cancelled")
     naive_averages = [
-        rounded_ratio(F.zeroifnull(f"{name}_sum"), F.col(f"{name}_count") + cancelled).alias(
-            f"naive_avg_{name}_min"
-        )
+        rounded_ratio(F.zeroifnull(f"{name}_sum"), F.col(f"{name}_count") + cancelled).alias(f"naive_avg_{name}_min")
         for name in ("delay", "taxi")
     ]
     return scopes.select(
@@ -81,9 +79,7 @@ def carrier_versus_airport_peers(flights: DataFrame) -> DataFrame:
     The rivals' totals are a slot's totals minus the carrier's own, so flights are never paired.
     Slots are weighted by the carrier's own schedule, and those without a rival are left out.
     """
-    own = flight_totals(
-        flights.where(has_delay()), "origin_airport", month_start(), departure_hour(), "carrier_code"
-    )
+    own = flight_totals(flights.where(has_delay()), "origin_airport", month_start(), departure_hour(), "carrier_code")
     slot = Window.partitionBy("origin_airport", "month_start", "departure_hour")
     count, minutes = F.col("delay_count"), F.col("delay_sum")
     peer_delay = F.try_divide(F.sum(minutes).over(slot) - minutes, F.sum(count).over(slot) - count)

@@ -103,6 +103,4 @@ def page_measures(
         .withColumn("visual", F.lit("cause"))
     )
     figures = totals.select(*point, *standard_kpis())
-    return figures.unpivot(point, None, "measure", "value").unionByName(
-        causes.unpivot(point, None, "measure", "value")
-    )
+    return figures.unpivot(point, None, "measure", "value").unionByName(causes.unpivot(point, None, "measure", "value"))

@@ -33,9 +33,7 @@ def _origin_days() -> WindowSpec:
     return Window.partitionBy("origin_airport").orderBy(F.unix_date("flight_date"))
 
 
-def annual_kpis(
-    flights: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, exclude_partial: bool = False
-) -> DataFrame:
+def annual_kpis(flights: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, exclude_partial: bool = False) -> DataFrame:
     """The standard figures per year. Incomplete years are labelled, or on request left out."""
     is_partial = calendar.is_partial_year(F.col("year_num"))
     years = flight_totals(flights.where(calendar.contains()), _year_num())

@@ -46,9 +46,7 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamR
     )
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read an input table as a stream of its present and future files."""
     # The batch reader fails if the table is absent, where a pattern would just match nothing.
     schema = read_parquet(spark, f"{data_dir}/{name}.parquet", name).schema
