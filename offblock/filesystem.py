@@ -15,6 +15,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def url(self, path: str) -> str:
+        """The path as a full URL. One without a scheme lies on Spark's default file system."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString().rstrip("/")
+
     def url_path(self, path: str) -> str:
         """The absolute path as it is written in a URL, without scheme and host."""
         return self._fs.makeQualified(self._path(path)).toUri().getRawPath().rstrip("/")
@@ -29,15 +33,19 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> bool:
-        """Make a new file appear with its whole text. Returns False if the path is taken."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def write_bytes(self, path: str, data: bytes) -> None:
+        """Write a file that does not exist yet."""
+        stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
-        return not self.exists(path) and self._fs.rename(draft, self._path(path))
+
+    def publish_text(self, path: str, text: str) -> bool:
+        """Make a new file appear with its whole text. Returns False if the path is taken."""
+        draft = f"{path}.{uuid4().hex}.draft"
+        self.write_bytes(draft, text.encode())
+        return not self.exists(path) and self._fs.rename(self._path(draft), self._path(path))
 
     def make_temporary_folder(self, parent: str) -> "TemporaryFolder":
         """Make a folder with a new, random name that lasts no longer than the application."""

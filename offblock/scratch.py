@@ -1,9 +1,11 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import gc
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -13,15 +15,14 @@ _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may lack it."""
+    """The folder named by `spark.checkpoint.dir`. Only a session without executors of its own may lack it."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="offblock-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -52,20 +53,43 @@ def pin(rows: DataFrame) -> DataFrame:
     This cuts lineage, fixes values that a retry could compute differently, and gives the planner
     a true size. Unlike a checkpoint, the table can be read a few columns at a time.
     """
-    return _write_and_read(rows)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "pinned"))
+
+
+def pinned_step[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function pin its result, and then free the scratch tables and shuffle files behind it.
+
+    A job of several such steps needs disk for its largest step, not for all of them together.
+    """
+
+    @wraps(step)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = SparkSession.active()
+        path = scratch_path(spark, "pinned")
+        with scratch_scope():
+            result = _write_and_read(step(*args, **kwargs), path)
+        release_shuffle_files(spark)
+        return result
+
+    return run
+
+
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files of finished jobs, which it does only after a garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
 
 
 def pin_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
     """Pin, in one pass but in separate files, the rows that meet a condition and all the others."""
-    pinned = _write_and_read(rows.withColumn("_meets", condition.eqNullSafe(True)), "_meets")
+    path = scratch_path(rows.sparkSession, "pinned")
+    pinned = _write_and_read(rows.withColumn("_meets", condition.eqNullSafe(True)), path, "_meets")
     return pinned.where("_meets").drop("_meets"), pinned.where("NOT _meets").drop("_meets")
 
 
-def _write_and_read(rows: DataFrame, *partition_by: str) -> DataFrame:
-    spark = rows.sparkSession
-    path = scratch_path(spark, "pinned")
+def _write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
