@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm.jaccard.space import PIVOTS, Points, Similarity, join_points, voronoi_cells
-from offblock.llm.support.tasks import Columns, map_partitions, runs_of, text_slices, whole_groups
+from offblock.llm.support.tasks import Columns, map_partitions, runs_of, slices, whole_groups
 from offblock.llm.support.tiles import tiled
 from offblock.llm.support.words import shingle_sets
 from offblock.operators.joins import join_lookup
@@ -55,8 +55,8 @@ def join_regions(members: DataFrame, similarity: Similarity, spanning: bool) ->
 
 
 def _large_regions(members: DataFrame) -> DataFrame:
-    slices = F.ceil(F.sum("weight")).alias("slices")
-    return pin(members.groupBy("region").agg(slices).where("slices > 1"))
+    needed = F.ceil(F.sum("weight")).alias("slices")
+    return pin(members.groupBy("region").agg(needed).where("slices > 1"))
 
 
 def _map_groups(
@@ -65,7 +65,7 @@ def _map_groups(
     """Compute rows from each group's members, in order of their keys, and from their shingle sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in whole_groups(text_slices(batches), group):
+        for batch in whole_groups(slices(batches), group):
             sets = shingle_sets(batch["text"], width)
             for start, stop in runs_of(batch[group].to_numpy()):
                 yield compute(batch[start:stop], Points(sets[start:stop]))

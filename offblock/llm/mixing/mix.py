@@ -47,13 +47,14 @@ class Mix:
         sizes = self._sizes.join(taken, "key", "left")
         return sizes.select("doc_id", "size", "source_size", "target", *counts, "first.*")
 
-    def documents(self) -> DataFrame:
-        """One row per draw, with `shard` and `position` added. A shard lies in one partition, in order."""
-        shortened = F.array_join(F.slice(F.split("text", _WORD_END), 1, F.col("words").cast("int")), "")
-        text = F.when(F.col("words") < F.col("size"), shortened).otherwise(F.col("text"))
-        drawn = self._rows.select("key", "row").join(self._draws, "key").withColumn("text", F.col("row.text"))
-        mixed = unpacked(drawn.withColumn("row", F.col("row").withField("text", text)), ["shard", "position"])
-        return mixed.repartition("shard").sortWithinPartitions("shard", "position")
+    def documents(self, with_places: bool = False) -> DataFrame:
+        """One input row per draw, on request with its `shard` and `position`. A shard lies in one partition, in order."""
+        shortened = F.array_join(F.slice(F.split("row.text", _WORD_END), 1, F.col("words").cast("int")), "")
+        text = F.when(F.col("words") < F.col("size"), shortened).otherwise(F.col("row.text"))
+        drawn = self._rows.select("key", "row").join(self._draws, "key")
+        mixed = drawn.select(F.col("row").withField("text", text).alias("row"), "shard", "position")
+        in_order = mixed.repartition("shard").sortWithinPartitions("shard", "position")
+        return unpacked(in_order, ["shard", "position"] if with_places else [])
 
 
 def mix_sources(

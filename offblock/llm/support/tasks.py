@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,23 +50,35 @@ def map_partitions(
 
 def map_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: StructType | str) -> DataFrame:
     """Compute any number of rows from each slice of a table with a `text` column."""
-    return map_partitions(rows, lambda batches: map(compute, text_slices(batches)), schema)
+    return map_partitions(rows, lambda batches: map(compute, slices(batches)), schema)
 
 
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Columns], added: str, keep: Sequence[str]) -> DataFrame:
     """The columns to `keep`, and the `added` ones computed from each row's text. Null counts as empty."""
+    return map_column(docs, F.coalesce("text", F.lit("")), compute, added, keep)
+
+
+def map_column(
+    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], added: str, keep: Sequence[str]
+) -> DataFrame:
+    """The columns to `keep`, and the `added` ones computed from strings or arrays that are never null."""
     fields = StructType.fromDDL(added)
     keep = [name for name in keep if name.lower() not in fields.names]
     kept = [F.col(f"`{name.replace('`', '``')}`").alias(f"kept_{n}") for n, name in enumerate(keep)]
-    rows = docs.select(*kept, F.coalesce("text", F.lit("")).alias("text"))
-    schema = StructType([*rows.schema.fields[:-1], *fields])
-    computed = map_slices(rows, lambda part: [*part.columns[:-1], *compute(part["text"])], schema)
-    return computed.toDF(*keep, *fields.names)
+    narrowed = rows.select(*kept, source.alias("source"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ([*part.columns[:-1], *compute(part["source"])] for part in slices(batches, "source"))
+
+    return map_partitions(narrowed, run, StructType([*narrowed.schema.fields[:-1], *fields])).toDF(*keep, *fields.names)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches into parts that hold about `SLICE_BYTES` of a column of strings or of arrays of integers."""
     for batch in batches:
-        for start, stop in spans_of_size(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+        values = batch[column]
+        sizes = pc.multiply(values.value_lengths(), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+        for start, stop in spans_of_size(sizes.to_numpy(), SLICE_BYTES):
             yield batch[start:stop]
 
 
