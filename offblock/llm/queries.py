@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from offblock.llm.exact_dedup import mark_exact_duplicates
 from offblock.llm.jaccard import Similarity, mark_near_duplicates
+from offblock.llm.katz import score_documents, train_katz
+from offblock.llm.line_dedup import remove_repeats
 from offblock.llm.mixing import cyclic_weights, mix_sources
-from offblock.llm.tables import read_documents
+from offblock.llm.quality import THRESHOLD, fit_quality, score_quality
+from offblock.llm.tables import read_documents, read_labels, tokenizer_file
+from offblock.llm.tokens import BytePairEncoding, read_token_files, write_token_files
+from offblock.scratch import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
+RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+END_ID = 2
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +36,48 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text less the lines and passages that an earlier one has, with the spans that were cut."""
+    return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, learnt from the labels of four fifths of them."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(one_in=5)
+    scored = score_quality(docs, fit_quality(docs, read_labels(spark, data_dir).where(~held_out)))
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and read back where each document lies and the checksum of its ids."""
+    folder = folder or scratch_path(spark, "tokens")
+    write_token_files(read_documents(spark, data_dir), folder, tokenizer_file(TOKENIZER_FILE), END_ID)
+    stored = read_token_files(spark, folder, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode each text, and give the digests of its ids and of the bytes that came back."""
+    encoding = BytePairEncoding.from_file(tokenizer_file(RANKS_FILE))
+    in_decimal = F.array_join(F.col("ids").cast("array<string>"), " ")
+    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": _sha256(in_decimal)}
+    encoded = encoding.encode(read_documents(spark, data_dir)).withColumns(digests)
+    decoded = encoding.decode(encoded, keep=["doc_id", *digests])
+    return decoded.select("doc_id", *digests, _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The log probability of each text under a trigram model of nine tenths of them."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(one_in=10)
+    model = train_katz(docs.where(~held_out), folder or scratch_path(spark, "model"))
+    train_tokens = F.lit(model.summary().tokens).cast("long").alias("train_tokens")
+    scores = score_documents(docs, model, smoothing=0.1)
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def _held_out(one_in: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(0).alias("held_out")
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)

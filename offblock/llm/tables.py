@@ -1,4 +1,7 @@
-"""The input tables of the corpus queries: `<data_dir>/<name>.parquet`."""
+"""The inputs of the corpus queries: tables as `<data_dir>/<name>.parquet`, and vocabulary files."""
+
+import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,3 +14,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `quality` of some documents, by `doc_id`: 1 for good and 0 for poor."""
     return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file in a folder, by default the one that the environment variable TOKENIZER_DIR names."""
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(folder, name)
