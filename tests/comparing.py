@@ -8,8 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from offblock.schemas import TABLE_SCHEMAS
-
 
 def _tuples(table: pa.Table) -> list[tuple]:
     """Timestamps become microseconds, since Python's own stop at the year 9999."""
@@ -20,11 +18,9 @@ def _tuples(table: pa.Table) -> list[tuple]:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         table = connection.sql(sql).to_arrow_table()
     return table.column_names, _tuples(table)
 
