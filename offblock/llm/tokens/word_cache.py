@@ -44,6 +44,8 @@ class WordCache:
         data, offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = WHITE_SPACE.take(data[:-1]) & ~_PERHAPS_SPACE.take(data[1:])
+        # What follows the last byte of a text belongs to another.
+        is_cut[offsets - 1] = False
         is_cut[1:-1] |= _LETTER.take(data[:-1]) & _PUNCTUATION.take(data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
