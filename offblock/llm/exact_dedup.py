@@ -88,7 +88,8 @@ def _pairs(nodes: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("position") % 2 == parity, F.col("name")))
 
     halved = (F.shiftright(column, 1).alias(column) for column in ("position", "last_position"))
-    return nodes.groupBy("key", *halved).agg(F.struct(name_at(0).alias("left"), name_at(1).alias("right")).alias("value"))
+    pair = F.struct(name_at(0).alias("left"), name_at(1).alias("right"))
+    return nodes.groupBy("key", *halved).agg(pair.alias("value"))
 
 
 def _named(nodes: DataFrame) -> DataFrame:

@@ -106,7 +106,8 @@ def _placed(members: DataFrame, similarity: Similarity, spanning: bool) -> DataF
         return *part.select(_MEMBER).filter(~is_pivot).columns, [np.flatnonzero(own).tolist() for own in cells], anchors
 
     schema = "region long, key long, weight double, text string, cells array<int>, anchor long"
-    return _map_groups(rows.withColumn("slice", F.xxhash64("region", "slice")), "slice", similarity.words, place, schema)
+    sliced = rows.withColumn("slice", F.xxhash64("region", "slice"))
+    return _map_groups(sliced, "slice", similarity.words, place, schema)
 
 
 def _outcomes(placed: DataFrame) -> DataFrame:

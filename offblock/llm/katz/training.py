@@ -47,7 +47,8 @@ def train_katz(docs: DataFrame, folder: str, order: int = 3, keep_singletons: bo
     word_total = tokens + (known >= tokens)
     # How many words the corpus has missed, as Chao (1984) estimates it from the rarest that it has.
     unseen = 1 + frequencies[1] * (frequencies[1] - 1) // (2 * frequencies[2] + 2)
-    summary = Summary(order, tokens, frequencies.total(), word_total, unseen, (1 - known / word_total) / unseen, discounts)
+    unseen_probability = (1 - known / word_total) / unseen
+    summary = Summary(order, tokens, frequencies.total(), word_total, unseen, unseen_probability, discounts)
     boundary = int(vocabulary.value.codes(np.array([words.BOUNDARY]))[0])
     for length in range(2, order + 1):
         with scratch_scope():

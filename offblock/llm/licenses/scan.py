@@ -42,7 +42,8 @@ def scan_licenses(
         )
     )
     closest_first = F.struct(-F.zeroifnull("similarity"), "path", "license", "similarity")
-    grants = own.where(is_license_file).groupBy(F.col("directory").alias("above")).agg(F.min(closest_first).alias("grant"))
+    license_files = own.where(is_license_file).withColumnRenamed("directory", "above")
+    grants = license_files.groupBy("above").agg(F.min(closest_first).alias("grant"))
     depths = F.sequence(F.lit(0), F.size("directory"))
     above = F.explode(F.transform(depths, lambda depth: F.slice("directory", 1, depth)))
     ancestors = pin(own.select("directory").dropna().distinct().withColumn("above", above))

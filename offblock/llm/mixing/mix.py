@@ -48,7 +48,7 @@ class Mix:
         return sizes.select("doc_id", "size", "source_size", "target", *counts, "first.*")
 
     def documents(self, with_places: bool = False) -> DataFrame:
-        """One input row per draw, on request with its `shard` and `position`. A shard lies in one partition, in order."""
+        """One input row per draw, in order of `shard` and `position`, which are added on request."""
         shortened = F.array_join(F.slice(F.split("row.text", _WORD_END), 1, F.col("words").cast("int")), "")
         text = F.when(F.col("words") < F.col("size"), shortened).otherwise(F.col("row.text"))
         drawn = self._rows.select("key", "row").join(self._draws, "key")

@@ -21,7 +21,8 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epoch
     row per source.
     """
     totals = sizes.groupBy("source").agg(F.count("*").alias("documents"), F.sum("size").alias("source_size"))
-    given = weights.groupBy(F.col("source").alias("weighted")).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+    listed = weights.select(F.col("source").alias("weighted"), F.col("weight").cast("double"))
+    given = listed.groupBy("weighted").agg(F.sum("weight").alias("weight"))
     weight = F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0))
     sources = totals.join(given, F.col("source").eqNullSafe(F.col("weighted")), "left").withColumns(
         {"weight": weight, "cap": F.when(weight > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)}

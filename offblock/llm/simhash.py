@@ -79,7 +79,8 @@ def near_pairs(fingerprinted: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 def count_near(fingerprinted: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Add `n_near` to each row: how many other rows have a fingerprint within the radius. Null without one."""
-    rows = pin(fingerprinted.select("fingerprint", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")))
+    key = F.monotonically_increasing_id().alias("key")
+    rows = pin(fingerprinted.select("fingerprint", F.struct("*").alias("row"), key))
     copies = rows.groupBy("fingerprint").count()
     pairs = pin(near_pairs(rows, radius))
     arcs = pairs.select("fingerprint", "other").union(pairs.select("other", "fingerprint"))

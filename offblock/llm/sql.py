@@ -13,7 +13,8 @@ split AS (
     FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i : i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))]) AS shingle
+        unnest([array_to_string(words[i : i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))])
+            AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 overlapping AS (

@@ -37,7 +37,8 @@ def bundle(shards: np.ndarray, *columns: np.ndarray) -> Columns:
 
 def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[dict]]:
     """The rows of each shard in turn, from a partition that is sorted by shard."""
-    rows = (row for batch in batches for start in range(0, len(batch), 64) for row in batch.slice(start, 64).to_pylist())
+    few_at_a_time = (batch.slice(start, 64) for batch in batches for start in range(0, len(batch), 64))
+    rows = (row for part in few_at_a_time for row in part.to_pylist())
     return (group for _, group in groupby(rows, itemgetter("shard")))
 
 

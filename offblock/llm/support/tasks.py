@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -123,7 +124,7 @@ def _supply_library(spark: SparkSession) -> None:
                 archive.write(module, module.relative_to(package.parent))
         parent = shared_folder(spark)
         files = FileSystem(spark, parent)
-        path = f"{files.make_temporary_folder(parent).location}/offblock-library.zip"
+        path = f"{files.make_temporary_folder(parent).location}/offblock-{uuid4().hex}.zip"
         files.write_bytes(path, content.getvalue())
         spark.sparkContext.addPyFile(files.url(path))
         _supplied.add(spark.sparkContext)

@@ -64,7 +64,9 @@ def test_discounts_follow_katz_where_the_counts_allow():
 
 
 @pytest.mark.parametrize(("order", "keep_singletons", "most_ranked"), [(2, False, 0), (4, True, 20)])
-def test_scores_match_the_plain_recursion_and_add_up_to_one(spark, tmp_path, monkeypatch, order, keep_singletons, most_ranked):
+def test_scores_match_the_plain_recursion_and_add_up_to_one(
+    spark, tmp_path, monkeypatch, order, keep_singletons, most_ranked
+):
     monkeypatch.setattr(vocabulary, "MOST_RANKED", most_ranked)
     training = zipf_texts(0, 300)
     train_katz(numbered(spark, training), str(tmp_path), order, keep_singletons)

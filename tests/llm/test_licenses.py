@@ -15,7 +15,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, numbered, prose
 
 def as_header(terms: str) -> str:
     comment = textwrap.indent(textwrap.fill(terms, 70), " * ")
-    return f"/*\n * Copyright (c) 2021 Quill Tools <tools@example.com>\n *\n{comment}\n */\nint main() {{ return 0; }}\n"
+    return f"/*\n * Copyright (c) 2021 Quill Tools <tools@example.com>\n *\n{comment}\n */\nint counter = 0;\n"
 
 
 def test_every_template_is_recognised_as_a_comment_above_code(spark):
@@ -25,10 +25,11 @@ def test_every_template_is_recognised_as_a_comment_above_code(spark):
 
 
 def test_notices_in_other_words_and_places_and_their_lookalikes(spark):
+    named_holder = TEMPLATES["BSD-3-Clause"][0].replace("the copyright holder", "Quill Tools")
     cases = {
         f"{LONG_TEXT}\nThis code is released under the MIT license.": "MIT",
         f"{prose(1, 30)}\n# licensed under CC-BY-NC-SA 4.0\n{prose(2, 30)}": "CC-BY-NC-SA-4.0",
-        f"All rights reserved.\n\n{TEMPLATES['BSD-3-Clause'][0].replace('the copyright holder', 'Quill')}": "BSD-3-Clause",
+        f"All rights reserved.\n\n{named_holder}": "BSD-3-Clause",
         "All Rights Reserved": RESERVED,
         "Licensed under the Quill Commercial License.": None,
         "Mit.\nMit dem Zug": None,

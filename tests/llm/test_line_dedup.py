@@ -29,7 +29,8 @@ def test_units_match_a_walk_through_the_corpus(spark, paragraphs, nothing_fits_i
 
 
 def test_the_best_ranked_occurrence_stays_and_lines_take_their_break_along(spark):
-    rows = [(1, "né\nAll the best\r\nall the  best\nown words", "web"), (2, "all the best", "book"), (0, "all the best", None)]
+    page = "né\nAll the best\r\nall the  best\nown words"
+    rows = [(1, page, "web"), (2, "all the best", "book"), (0, "all the best", None)]
     cleaned = remove_repeats(documents(spark, rows), Units(min_words=3), rank="source")
     assert rows_of(cleaned, "doc_id", "text", "removed", "removed_chars") == [
         (0, "", [(0, 12)], 12),

@@ -63,7 +63,8 @@ def test_statistics_cover_the_whole_text_and_nothing_beside_it():
 
 
 def test_odd_rows_and_labels(spark, odd_docs):
-    model = fit_quality(odd_docs, labels_of(spark, (1, 0), (2, 0), (4, 1), (4, 1), (5, 1), (3, None), (None, 0), (9, 7)))
+    labels = labels_of(spark, (1, 0), (2, 0), (4, 1), (4, 1), (5, 1), (3, None), (None, 0), (9, 7))
+    model = fit_quality(odd_docs, labels)
     scored = score_quality(odd_docs, model, keep=odd_docs.columns)
     assert scored.columns == [*odd_docs.drop("score").columns, "score"]
     scores = scored.select("text", "score").collect()

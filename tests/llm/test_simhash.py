@@ -47,9 +47,11 @@ def test_tables_find_every_near_pair_once_even_in_crowded_buckets(spark, monkeyp
     monkeypatch.setattr(simhash, "CHANCE_FINGERPRINTS", chance)
     chooser = random.Random(0)
     centres = [0, 2**128 - 1, chooser.getrandbits(128)]
-    values = {centre ^ sum(1 << bit for bit in chooser.sample(range(128), n % 6)) for centre in centres for n in range(90)}
+    flips = [sum(1 << bit for bit in chooser.sample(range(128), n % 6)) for n in range(90)]
+    values = {centre ^ flipped for centre in centres for flipped in flips}
     printed = literal_table(spark, [(f"{value:032x}",) for value in values] * 2 + [(None,)], "fingerprint string")
-    found = [(*sorted((int(one, 16), int(other, 16))), apart) for one, other, apart in near_pairs(printed, radius).collect()]
+    pairs = near_pairs(printed, radius).collect()
+    found = [(*sorted((int(one, 16), int(other, 16))), apart) for one, other, apart in pairs]
     distances = ((a, b, (a ^ b).bit_count()) for a, b in combinations(sorted(values), 2))
     assert sorted(found) == [pair for pair in distances if pair[2] <= radius]
 

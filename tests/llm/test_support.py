@@ -32,7 +32,8 @@ def test_words_end_at_ascii_white_space_and_with_their_text(texts):
 @given(st.lists(st.tuples(st.sampled_from([0, 7, 70_000]), longs, longs)))
 def test_records_reach_their_shard_unchanged_and_in_order(records):
     shards, packed = bundle(*np.array(records, np.int64).reshape(-1, 3).T.copy())
-    arrived = [(shard, *row) for shard, data in zip(shards, packed, strict=True) for row in unbundle([{"bundle": data}]).T]
+    opened = (unbundle([{"bundle": data}]).T for data in packed)
+    arrived = [(shard, *row) for shard, rows in zip(shards, opened, strict=True) for row in rows]
     assert arrived == sorted(records, key=lambda record: record[0])
 
 

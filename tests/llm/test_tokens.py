@@ -3,6 +3,7 @@
 import random
 import zlib
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -65,7 +66,7 @@ def test_trees_merge_the_leftmost_lowest_pair_in_any_vocabulary(tokens, texts):
 
     def plain_merge(piece: bytes) -> list[int]:
         parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
-        while pairs := [(ranks[a + b], n) for n, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in ranks]:
+        while pairs := [(ranks[a + b], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
             _, place = min(pairs)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return [ranks[part] for part in parts]
@@ -108,7 +109,7 @@ def test_null_ids_decode_to_nothing(spark, encoding):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 2**32 - 1), st.integers(1, 200)), min_size=1), st.sampled_from([1, 50, 95, 100]))
+@given(st.lists(st.tuples(st.integers(0, 2**32 - 1), st.integers(1, 200)), min_size=1), st.integers(1, 100))
 def test_blocks_decode_to_their_values(runs, percentile):
     values = np.repeat(*np.array(runs).T)
     data, sizes = encode_blocks(values, percentile)
