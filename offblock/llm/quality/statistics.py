@@ -1,7 +1,8 @@
 """Statistics of whole texts, transformed so that a Gaussian can describe them.
 
 Counts and lengths enter by their logarithm, and shares by their square root. None depends on a
-word list, so they serve any language that separates its words by spaces.
+word list, so they serve any language that separates its words by spaces. A text is measured as if
+a few plain words were added to it, so that one of three words does not look extreme by chance.
 """
 
 import string
@@ -37,10 +38,11 @@ _KINDS = {
 _KIND_OF_BYTE = np.argmax(list(_KINDS.values()), axis=0).astype(np.uint8)
 
 _SHORT_WORD_BYTES, _PHRASE_WORDS = 3, 4
+_PLAIN_WORDS, _PLAIN_WORD_LENGTH = 15, 5
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """A row of `STATISTICS` per text. Those of an empty text are all zero."""
+    """A row of `STATISTICS` per text."""
     data, offsets = text_bytes(texts)
     tally = np.bincount(owners_of(offsets) * len(_KINDS) + _KIND_OF_BYTE.take(data), minlength=len(texts) * len(_KINDS))
     chars = dict(zip(_KINDS, tally.reshape(-1, len(_KINDS)).T, strict=True))
@@ -54,13 +56,14 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         np.array([len(distinct(found)) for found in shingles(words, width)]) for width in (1, _PHRASE_WORDS)
     )
     n_phrases = np.maximum(n_words - _PHRASE_WORDS + 1, n_words > 0)
+    padded_words = n_words + _PLAIN_WORDS
 
     def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return np.sqrt(part / np.maximum(whole, 1))
+        return np.sqrt(part / np.maximum(whole, 1) * n_words / padded_words)
 
     values = {
-        "words": np.log1p(n_words),
-        "word_length": np.log1p(visible / np.maximum(n_words, 1)),
+        "words": np.log(padded_words),
+        "word_length": np.log((visible + _PLAIN_WORDS * _PLAIN_WORD_LENGTH) / padded_words),
         "capitals": share(chars["capital"], chars["capital"] + chars["small"]),
         "digits": share(chars["digit"], visible),
         "punctuation": share(chars["punctuation"], visible),

@@ -27,7 +27,7 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, row in scores.items())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores.values())
     held_out = [label for label in read_rows(large_dir, "labels") if scores[label["doc_id"]].held_out]
-    for quality, least_recall in (0, 0.95), (1, 0.99):
+    for quality, least_recall in (0, 0.95), (1, 0.995):
         found = [scores[label["doc_id"]].predicted == quality for label in held_out if label["quality"] == quality]
         assert np.mean(found) >= least_recall
 
