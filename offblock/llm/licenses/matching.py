@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from offblock.llm.licenses.templates import RESERVED, TEMPLATES
 from offblock.llm.support.tasks import Columns, map_texts, runs_of
-from offblock.llm.support.words import byte_class, distinct, offsets_of, split_words, text_bytes
+from offblock.llm.support.words import byte_class, distinct, split_words, text_bytes
 
 MIN_SIMILARITY = 0.7
 
@@ -92,10 +92,12 @@ def _best_matches(texts: pa.Array, index: TemplateIndex, min_similarity: float)
     shares = np.add.reduceat(squares * (terms >= 0), bounds[:-1]) / np.add.reduceat(squares, bounds[:-1])
     firsts, stops = bounds[:-1][shares >= _NOTICE_SHARE], bounds[1:][shares >= _NOTICE_SHARE]
     owners = np.searchsorted(words.offsets, firsts, side="right") - 1
+    opens_paragraph = line_of_word[firsts] - line_of_word[firsts - 1] > 1
 
     results = [(None, None, None)] * len(texts)
     for a, b in runs_of(owners):
-        matches = (index.nearest(words.hashes, terms, *span) for span in _passages(firsts[a:b], stops[a:b], index))
+        passages = _passages(firsts[a:b].tolist(), stops[a:b].tolist(), opens_paragraph[a:b], 2 * index.longest)
+        matches = (index.nearest(words.hashes, terms, *span) for span in passages)
         # No single term is evidence enough, however telling: "mit" is also a German word.
         likely = [found for found in matches if found.similarity >= min_similarity and found.evidence > index.idf[-1]]
         if likely:
@@ -105,8 +107,15 @@ def _best_matches(texts: pa.Array, index: TemplateIndex, min_similarity: float)
     return list(zip(*results, strict=True))
 
 
-def _passages(firsts: np.ndarray, stops: np.ndarray, index: TemplateIndex) -> Iterator[tuple[int, int]]:
-    """Each of some lines, and the ever longer heads of each block of them, until none could match any more."""
-    yield from zip(firsts, stops, strict=True)
-    for a, b in runs_of(offsets_of(firsts[1:] - stops[:-1] > _GAP_WORDS)):
-        yield from ((firsts[a], stop) for stop in stops[a + 1 : b] if stop - firsts[a] <= 2 * index.longest)
+def _passages(
+    firsts: list[int], stops: list[int], opens_paragraph: np.ndarray, most_words: int
+) -> Iterator[tuple[int, int]]:
+    """Each of some lines, and from one that opens a paragraph or follows a gap, ever longer runs of them."""
+    follows_gap = [True, *(first - stop > _GAP_WORDS for stop, first in zip(stops, firsts[1:], strict=False))]
+    for line, first in enumerate(firsts):
+        yield first, stops[line]
+        if opens_paragraph[line] or follows_gap[line]:
+            for later in range(line + 1, len(firsts)):
+                if follows_gap[later] or stops[later] - first > most_words:
+                    break
+                yield first, stops[later]

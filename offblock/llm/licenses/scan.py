@@ -13,7 +13,7 @@ from offblock.scratch import pin, pinned_step
 # The SPDX term for a licence that could not be determined.
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
+_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser|apache|bsd|mit))?$"
 
 
 @pinned_step

@@ -30,6 +30,7 @@ def test_notices_in_other_words_and_places_and_their_lookalikes(spark):
         f"{LONG_TEXT}\nThis code is released under the MIT license.": "MIT",
         f"{prose(1, 30)}\n# licensed under CC-BY-NC-SA 4.0\n{prose(2, 30)}": "CC-BY-NC-SA-4.0",
         f"All rights reserved.\n\n{named_holder}": "BSD-3-Clause",
+        f"{'You may use the terms of this license.\n' * 80}\n{TEMPLATES['MPL-2.0'][0]}": "MPL-2.0",
         "All Rights Reserved": RESERVED,
         "Licensed under the Quill Commercial License.": None,
         "Mit.\nMit dem Zug": None,
