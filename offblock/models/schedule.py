@@ -3,29 +3,37 @@
 A model is a generalised linear model with one weight per term, such as `origin=MIA` or `hour=7`.
 Flights with the same terms are trained on as one weighted row, so fitting costs a single pass over
 the flights. The model is its table of weights, which can be stored, read and joined like any other.
+
+Weights are found by Newton's method, from sums per pair of terms that occur together. Unlike Spark's
+own solvers, that both takes any number of terms and converges far enough for reruns to agree.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import as_flag
 from offblock.functions.flights import departure_hour, has_delay, is_late, is_operated
-from offblock.scratch import cached, pin
+from offblock.operators.joins import join_lookup
+from offblock.operators.reshape import stacked
+from offblock.operators.totals import sums
+from offblock.schemas import NATURAL_KEY
+from offblock.scratch import pin
 from offblock.sources.tables import literal_table
 
 INTERCEPT = "intercept"
 
-# The most that Spark's solver takes. Rarer terms get no weight of their own, like unseen ones.
-MAX_TERMS = 4096
-
 # Weights are rounded far below their uncertainty but far above the noise of parallel summation.
 _WEIGHT_DECIMALS = 6
-_MIN_PENALTY = 1e-6
+
+# The error left after a Newton step is about the square of that step.
+_LAST_STEP, _MOST_STEPS = 1e-4, 50
 
 
 @dataclass(frozen=True)
@@ -41,7 +49,7 @@ class Outcome:
     is_probability: bool
     factors: tuple[str, ...]
     labelled: Callable[[DataFrame], DataFrame]
-    shrinkage: float = 10.0
+    shrinkage: float = 3.0
 
 
 LATE_DEPARTURE = Outcome(
@@ -79,39 +87,80 @@ def _terms(outcome: Outcome) -> dict[str, Column]:
 
 
 def fit(training: DataFrame, outcome: Outcome) -> DataFrame:
-    """The `term` and `weight` of a model fitted to labelled flights."""
-    terms = _terms(outcome)
-    cells = training.groupBy(*(term.alias(factor) for factor, term in terms.items())).agg(
-        F.count("*").alias("flights"), F.avg(outcome.label).alias("label")
-    )
-    cells = pin(cells.select(F.array(*terms).alias("terms"), "flights", "label"))
-    usage = cells.select(F.explode("terms").alias("term"), "flights").groupBy("term").sum("flights")
-    common = dict(usage.orderBy(F.desc("sum(flights)"), "term").take(MAX_TERMS))
-
-    weights = {INTERCEPT: 0.0}
-    if common:
-        flights = sum(common.values()) / len(terms)
-        encoder = CountVectorizerModel.from_vocabulary(list(common), "terms", "features")
-        estimator = GeneralizedLinearRegression(
-            family="binomial" if outcome.is_probability else "gaussian",
-            weightCol="flights",
-            regParam=max(outcome.shrinkage / flights, _MIN_PENALTY),
-        )
-        with cached(encoder.transform(cells).drop("terms")) as encoded:
-            model = estimator.fit(encoded)
-        weights = {INTERCEPT: model.intercept, **dict(zip(common, model.coefficients.toArray(), strict=True))}
-    rounded = [(term, round(float(weight), _WEIGHT_DECIMALS)) for term, weight in weights.items()]
-    return literal_table(training.sparkSession, rounded, "term string, weight double")
+    """The `term` and `weight` of a model fitted to labelled flights. Every term among them gets a weight."""
+    terms = [term.alias(factor) for factor, term in _terms(outcome).items()]
+    cells = pin(training.groupBy(terms).agg(F.count("*").alias("flights"), F.sum(outcome.label).alias("total")))
+    flights, total, *levels = cells.agg(*sums("flights", "total"), *map(F.collect_set, outcome.factors)).first()
+    prior = pd.Series(0.0, [INTERCEPT, *sorted(term for found in levels for term in found)])
+    if flights:
+        prior[INTERCEPT] = math.log((total + 1) / (flights - total + 1)) if outcome.is_probability else total / flights
+
+    def as_table(weights: pd.Series) -> DataFrame:
+        return literal_table(training.sparkSession, list(weights.items()), "term string, weight double")
+
+    weights = prior
+    for _ in range(_MOST_STEPS):
+        scored = _with_score(cells, map(F.col, outcome.factors), weights[INTERCEPT], as_table(weights), outcome.factors)
+        step = _newton_step(_pair_sums(scored, outcome), weights - prior, outcome.shrinkage)
+        if not outcome.is_probability or np.abs(step).max() < _LAST_STEP:
+            return as_table((weights + step).round(_WEIGHT_DECIMALS))
+        # Log odds are far from linear, so a long step would overshoot.
+        weights = weights + step / max(np.abs(step).max(), 1)
+    raise ArithmeticError(f"the model of {outcome.label} did not converge")
 
 
 def predict(flights: DataFrame, weights: DataFrame, outcome: Outcome) -> DataFrame:
-    """Add the model's prediction to flights, which need not have flown yet."""
+    """Add the prediction of a stored model to flights, which need not have flown yet."""
     intercept = weights.where(F.col("term") == INTERCEPT).first().weight
-    scored = flights.withColumn("_score", F.lit(intercept))
-    for term in _terms(outcome).values():
-        # A model has at most MAX_TERMS weights besides the intercept.
-        weighted = scored.withColumn("term", term).join(F.broadcast(weights), "term", "left")
+    scored = _with_score(flights, _terms(outcome).values(), intercept, weights, NATURAL_KEY)
+    return scored.withColumn(outcome.prediction, F.greatest(_expected(outcome), F.lit(0.0))).drop("_score")
+
+
+def _with_score(
+    rows: DataFrame, terms: Iterable[Column], intercept: float, weights: DataFrame, spread_by: Sequence[str]
+) -> DataFrame:
+    scored = rows.withColumn("_score", F.lit(float(intercept)))
+    for term in terms:
+        weighted = join_lookup(scored.withColumn("term", term), weights, ["term"], "left", spread_by=spread_by)
         scored = weighted.withColumn("_score", F.col("_score") + F.zeroifnull("weight")).drop("term", "weight")
-    score = F.col("_score")
-    prediction = 1 / (1 + F.exp(-score)) if outcome.is_probability else F.greatest(score, F.lit(0.0))
-    return scored.withColumn(outcome.prediction, prediction).drop("_score")
+    return scored
+
+
+def _expected(outcome: Outcome) -> Column:
+    return 1 / (1 + F.exp(-F.col("_score"))) if outcome.is_probability else F.col("_score")
+
+
+def _pair_sums(cells: DataFrame, outcome: Outcome) -> pd.DataFrame:
+    """The `residual` and the `curvature` of the flights that have both `one` term and an `other`, or the same.
+
+    The number of such pairs depends on the carriers and origins that there are, not on their flights.
+    """
+    expected, flights = _expected(outcome), F.col("flights")
+    variance = expected * (1 - expected) if outcome.is_probability else 1.0
+    terms = [F.lit(INTERCEPT), *map(F.col, outcome.factors)]
+    pairs = stacked({"one": one, "other": other} for one, other in combinations_with_replacement(terms, 2))
+    fitted = cells.withColumns({"residual": F.col("total") - flights * expected, "curvature": flights * variance})
+    return fitted.select("*", pairs).groupBy("one", "other").agg(*sums("residual", "curvature")).toArrow().to_pandas()
+
+
+def _newton_step(pairs: pd.DataFrame, deviations: pd.Series, shrinkage: float) -> np.ndarray:
+    """Solve the sparse equations for the change of the weights, by preconditioned conjugate gradients."""
+    is_single, size = pairs.one == pairs.other, len(deviations)
+    single = pairs[is_single].set_index("one").reindex(deviations.index, fill_value=0)
+    one, other = (deviations.index.get_indexer(pairs[name][~is_single]) for name in ("one", "other"))
+    shared, diagonal = pairs.curvature[~is_single].to_numpy(), single.curvature.to_numpy() + shrinkage
+
+    def times_curvature(vector: np.ndarray) -> np.ndarray:
+        across = np.bincount(one, shared * vector[other], size) + np.bincount(other, shared * vector[one], size)
+        return diagonal * vector + across
+
+    residual = (single.residual - shrinkage * deviations).to_numpy()
+    step, direction = np.zeros(size), residual / diagonal
+    first_error = error = residual @ direction
+    while error > first_error * 1e-26:
+        change = times_curvature(direction)
+        length = error / (direction @ change)
+        step, residual = step + length * direction, residual - length * change
+        previous, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / previous * direction
+    return step

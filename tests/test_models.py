@@ -11,7 +11,7 @@ from offblock.models import queries
 from offblock.models.backtest import DEFAULT_CUTOFF, backtest
 from offblock.models.forecast import DEFAULT_FIRST_MONTH, forecast_monthly_delay
 from offblock.models.route_types import PROFILE, cluster_routes, route_profiles
-from offblock.models.schedule import CANCELLATION, LATE_DEPARTURE, TAXI_OUT
+from offblock.models.schedule import CANCELLATION, LATE_DEPARTURE, TAXI_OUT, fit
 from offblock.sources.tables import read_table
 from tests.building import flight, flights_frame
 from tests.comparing import rows_of, run_sql
@@ -88,6 +88,14 @@ def test_little_or_no_history_still_predicts(spark, store, outcome, past):
     assert 0 <= prediction <= (0.5 if outcome.is_probability else 10)
 
 
+@each_outcome
+def test_each_of_thousands_of_origins_gets_a_weight(spark, outcome):
+    poor = [{"is_cancelled": 1}, {"departure_delay_minutes": 30, "taxi_out_minutes": 40}]
+    flights = [flight(origin_airport=str(n), **(changes if n % 2 else {})) for n in range(5000) for changes in poor]
+    weights = dict(fit(outcome.labelled(flights_frame(spark, flights)), outcome).collect())
+    assert all(weights[f"origin={n}"] * (1 if n % 2 else -1) > 0 for n in range(5000))
+
+
 def test_forecast_beats_each_carriers_historical_mean(spark, large_dir):
     history = """SELECT carrier_code, avg(departure_delay_minutes) FROM flights
         WHERE is_cancelled = 0 AND departure_delay_minutes IS NOT NULL AND flight_date < '2025-03-01'
