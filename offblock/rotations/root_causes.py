@@ -4,9 +4,15 @@
 minutes for each root cause plus what it inherited, and its late-aircraft minutes are inherited
 in the proportions of the previous leg's mix. They are of `unknown` root when no connecting leg
 with any minutes came before.
+
+Each leg dilutes what came before it by the share of its minutes that are inherited. With the
+logarithms of those shares added up as `fading`, a leg's inheritance is a running sum over the legs
+before it, so a chain of any length takes a few windows and linear time.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.operators.totals import sums
@@ -16,48 +22,40 @@ from offblock.schemas import CAUSE_COLUMNS
 OWN_CAUSES = ("carrier", "weather", "nas", "security")
 ROOT_CAUSES = (*OWN_CAUSES, "unknown")
 
-
-def _inherit(traced: Column, leg: Column) -> Column:
-    """Append a leg to those already traced, with its minutes split like the last one's mix."""
-    previous = F.element_at(traced, -1)
-    scale = leg["late_aircraft"] / previous["minutes"]
-    shares = F.zip_with(previous["own"], previous["inherited"], lambda a, b: (a + b) * scale)
-    return F.array_append(traced, leg.withField("inherited", shares))
+# Sums start anew after so much fading, lest they overflow. What lies two eras back is lost in rounding.
+_ERA = 300
 
 
 def late_aircraft_root_causes(legs: DataFrame) -> DataFrame:
     """The minutes that each carrier's legs inherited from each root cause."""
-    zero = F.lit(0.0)
-    minutes = {cause: F.greatest(column, zero) for cause, column in CAUSE_COLUMNS.items()}
-    total = sum(minutes.values())
-    order = in_flying_order()
-    inherits = (
-        (minutes["late_aircraft"] > 0)
-        & (F.lag(total).over(order) > 0)
-        & (F.lag("destination_airport").over(order) == F.col("origin_airport"))
-    )
+    minutes = {cause: F.greatest(column, F.lit(0.0)) for cause, column in CAUSE_COLUMNS.items()}
+    total, late, order = sum(minutes.values()), minutes["late_aircraft"], in_flying_order()
+    connects = F.lag("destination_airport").over(order) == F.col("origin_airport")
+    inherits = F.col("inherits")
     # A leg that inherits nothing traceable starts a new chain, so chains are traced separately.
     chained = (
-        legs.withColumn("starts_chain", F.when(inherits, 0).otherwise(1))
+        legs.withColumn("inherits", ((late > 0) & (F.lag(total).over(order) > 0) & connects).eqNullSafe(True))
         .where(total > 0)
-        .withColumn("chain", F.sum("starts_chain").over(order))
-    )
-    leg = F.struct(
-        "scheduled_departure_time",
-        "carrier_code",
-        total.alias("minutes"),
-        minutes["late_aircraft"].alias("late_aircraft"),
-        F.array(*(minutes[cause] for cause in OWN_CAUSES), zero).alias("own"),
-        F.array(*(zero for _ in OWN_CAUSES), minutes["late_aircraft"]).alias("inherited"),
-    )
-    chains = chained.groupBy(*AIRCRAFT_DAY, "chain").agg(F.sort_array(F.collect_list(leg)).alias("legs"))
-    first, rest = F.slice("legs", 1, 1), F.slice("legs", 2, F.array_size("legs"))
-    traced = chains.select(F.inline(F.aggregate(rest, first, _inherit))).select(
-        "carrier_code",
-        *(F.get("inherited", index).alias(cause) for index, cause in enumerate(ROOT_CAUSES)),
+        .withColumn("chain", F.count_if(~inherits).over(order))
     )
+    chain, clock = Window.partitionBy(*AIRCRAFT_DAY, "chain"), "scheduled_departure_time"
+    fading = F.sum(F.when(inherits, F.log(total / late)).otherwise(0.0)).over(chain.orderBy(clock))
+    faded = chained.withColumn("fading", fading).withColumn("era", F.floor(F.col("fading") / _ERA))
+
+    weight = F.exp(F.col("fading") - F.col("era") * _ERA) / total
+    era = Window.partitionBy(*AIRCRAFT_DAY, "chain", "era")
+    this_era = era.orderBy(clock).rowsBetween(Window.unboundedPreceding, -1)
+    last_era = chain.orderBy("era").rangeBetween(-1, -1)
+
+    def handed_down(own: Column) -> Column:
+        recent, older = (F.zeroifnull(F.sum(own * weight).over(before)) for before in (this_era, last_era))
+        return (recent + older * math.exp(-_ERA)) / weight
+
+    untraceable = F.when(inherits, 0.0).otherwise(late)
+    inherited = {cause: handed_down(minutes[cause]) for cause in OWN_CAUSES}
     return (
-        traced.groupBy("carrier_code")
+        faded.withColumns({**inherited, "unknown": untraceable + handed_down(untraceable)})
+        .groupBy("carrier_code")
         .agg(*sums(*ROOT_CAUSES))
         .unpivot("carrier_code", None, "root_cause", "inherited_minutes")
         .where(F.col("inherited_minutes") > 0)

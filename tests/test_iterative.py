@@ -13,13 +13,14 @@ from offblock.rotations.root_causes import OWN_CAUSES
 from offblock.rotations.root_causes import late_aircraft_root_causes as trace
 from tests.building import flight, flights_frame, read_rows, with_ids, write_tables
 from tests.comparing import assert_same_rows
+from tests.planning import plan_of
 
 
 def operated(data_dir: str) -> list[dict]:
     return [row for row in read_rows(data_dir, "flights") if row["is_cancelled"] == 0]
 
 
-def test_root_causes_match_a_walk_along_each_day(spark, data_dir):
+def assert_root_causes_match_a_walk_along_each_day(spark, data_dir: str) -> None:
     slots = {}
     for row in sorted(operated(data_dir), key=lambda row: row["flight_id"]):
         if row["tail_number"] is not None:
@@ -40,6 +41,26 @@ def test_root_causes_match_a_walk_along_each_day(spark, data_dir):
     assert_same_rows(traced, [(*key, minutes) for key, minutes in expected.items() if minutes > 0])
 
 
+def test_root_causes_match_a_walk_along_each_day(spark, data_dir):
+    assert_root_causes_match_a_walk_along_each_day(spark, data_dir)
+
+
+def test_a_chain_of_twenty_thousand_legs_is_traced_without_collecting_it(spark, tmp_path):
+    legs = [
+        flight(
+            scheduled_departure_time=f"{n // 3600:02d}:{n // 60 % 60:02d}:{n % 60:02d}",
+            carrier_code=f"C{n % 7}",
+            destination_airport="QAA",
+            late_aircraft_delay_minutes=1 + n % 50,
+            **{f"{OWN_CAUSES[n % 3]}_delay_minutes": n % 11 * 9},
+        )
+        for n in range(20_000)
+    ]
+    data_dir = write_tables(tmp_path, flights=with_ids(legs))
+    assert "collect_list" not in plan_of(late_aircraft_root_causes(spark, data_dir))
+    assert_root_causes_match_a_walk_along_each_day(spark, data_dir)
+
+
 def test_a_root_cause_is_followed_through_a_whole_day_of_legs(spark):
     clocks = [f"{minute // 60:02d}:{minute % 60:02d}:00" for minute in range(1440)]
     legs = [flight(scheduled_departure_time=clock, destination_airport="QAA") for clock in clocks]
