@@ -1,15 +1,15 @@
 """Repeated weighted sums over a graph, the step behind ranking and effect estimation."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.operators.joins import fits_broadcast
-from offblock.operators.reshape import union_all
-from offblock.scratch import pin
+from offblock.scratch import cached, pin
 
-_STEPS_PER_PIN = 10
+_STEPS_PER_PIN = 5
 
 
 def links(
@@ -25,18 +25,22 @@ def links(
 
 
 def propagate(values: DataFrame, cycle: Sequence[DataFrame], times: int) -> DataFrame:
-    """Apply a cycle of steps, each a pinned table of `links`, to `(node, value)` rows so many times.
+    """Apply a cycle of steps, each a table of `links` among the nodes, to `(node, value)` rows so many times.
 
-    A node's new value is the sum of what its links give it; a node without any drops out. Every
-    step is a join and a shuffle, unless the links are measured to be small enough to broadcast.
-    Values are pinned now and then, which bounds both the plan and the work lost with an executor.
+    A node's new value is the sum of what its links give it; a node without any drops out. The links
+    are partitioned once and stay where they are. The values come to them, by broadcast if they are
+    measured to be small, and are pinned now and then to bound the plan and the work lost with an executor.
     """
-    is_small = fits_broadcast(union_all(cycle))
+    values = pin(values.select(F.col("node").alias("source"), "value"))
+    is_small = fits_broadcast(values)
+    partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     new_value = F.sum(F.col("constant") + F.col("weight") * F.col("value"))
-    values = values.select(F.col("node").alias("source"), "value")
-    for done, step in enumerate([*cycle] * times, start=1):
-        linked = values.coalesce(1).join(F.broadcast(step), "source") if is_small else values.join(step, "source")
-        values = linked.groupBy("target").agg(new_value).toDF("source", "value")
-        if done % _STEPS_PER_PIN == 0:
-            values = pin(values)
+    with ExitStack() as held:
+        key = "target" if is_small else "source"
+        steps = [held.enter_context(cached(step.repartition(partitions, key))) for step in cycle]
+        for left, step in zip(reversed(range(len(steps) * times)), steps * times, strict=True):
+            linked = step.join(F.broadcast(values) if is_small else values, "source")
+            values = linked.groupBy("target").agg(new_value).toDF("source", "value")
+            if left % _STEPS_PER_PIN == 0:
+                values = pin(values)
     return values.withColumnRenamed("source", "node")
