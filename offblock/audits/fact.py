@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from offblock.functions.clocks import MINUTES_PER_DAY, minute_of_day
 from offblock.functions.dates import DEFAULT_CALENDAR, Calendar
 from offblock.functions.flights import is_cancelled, is_late, is_on_time, is_operated, looks_cancelled
-from offblock.operators.skew import has_hot_key
+from offblock.operators.skew import split_off_hot
 from offblock.schemas import CAUSE_COLUMNS, FLIGHT_COLUMNS, NATURAL_KEY
 
 
 def repeated_flights(flights: DataFrame) -> DataFrame:
     """Flights held more than once. One version means plain copies; more mean conflicting values."""
-    if not has_hot_key(flights, NATURAL_KEY):
-        # With little to combine beforehand, one shuffle serves all steps and single flights go first.
-        is_repeated = F.count("*").over(Window.partitionBy(*NATURAL_KEY)) > 1
-        flights = flights.withColumn("is_repeated", is_repeated).where("is_repeated")
-    versions = flights.groupBy(*FLIGHT_COLUMNS).agg(
+    ordinary, crowded = split_off_hot(flights, NATURAL_KEY)
+    # Ordinary keys have little to combine before a shuffle, so their single flights are dropped first.
+    is_repeated = F.count("*").over(Window.partitionBy(*NATURAL_KEY)) > 1
+    repeated = ordinary.withColumn("is_repeated", is_repeated).where("is_repeated").drop("is_repeated")
+    if crowded is not None:
+        repeated = repeated.union(crowded)
+    versions = repeated.groupBy(*FLIGHT_COLUMNS).agg(
         F.count("*").alias("copies"),
         F.min("flight_id").alias("first_flight_id"),
         F.max("flight_id").alias("last_flight_id"),

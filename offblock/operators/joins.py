@@ -11,11 +11,13 @@ from offblock.scratch import pin
 
 BROADCAST_BYTES = 128 * 2**20
 ROWS_PER_SALT = 500_000
-_SALTED_KEYS = 20_000
 
 # What a row and each of its fields take in a join's hash table, apart from any text.
 _ROW_BYTES, _FIELD_BYTES = 48, 8
 
+# Files so small that they would fit even at this many times their size need no job to measure them.
+_WORST_EXPANSION = 1024
+
 
 def _text_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
@@ -25,6 +27,8 @@ def _text_bytes(field: StructField) -> Column | int:
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a stored or pinned lookup, and say whether every executor can hold a copy."""
+    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _WORST_EXPANSION <= BROADCAST_BYTES:
+        return True
     row_bytes = F.lit(_ROW_BYTES) + sum(_FIELD_BYTES + _text_bytes(field) for field in lookup.schema)
     return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
@@ -62,9 +66,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spr
     columns, which a retried task computes alike.
     """
     needed = F.ceil(F.col("estimated_rows") / ROWS_PER_SALT)
-    hot = hot_keys(rows, on).where(needed > 1).select(*on, needed.alias("_salts"))
-    # Any other key holds under one in _SALTED_KEYS of the rows, and is joined as it is.
-    hottest = F.broadcast(pin(hot.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
+    hottest = F.broadcast(hot_keys(rows, on).where(needed > 1).select(*on, needed.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hottest, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     repeated = lookup.join(hottest, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -5,20 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.scratch import pin
+
 # About twenty sampled rows make a key hot. One with twice as many rows is all but never missed.
 HOT_ROWS = 2000
 _ONE_IN = 100
 
+# Any key beyond these holds under one in so many of the rows.
+MOST_HOT_KEYS = 20_000
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold `HOT_ROWS` or more, each with its `estimated_rows`.
+    """A pinned table of the `MOST_HOT_KEYS` hottest keys with `HOT_ROWS` or more, and their `estimated_rows`.
 
     The estimate comes from a sample. It may decide how work is spread, but never a result.
     """
     sample = rows.select(*keys).sample(1 / _ONE_IN, seed=0)
     sizes = sample.groupBy(*keys).agg((F.count("*") * _ONE_IN).alias("estimated_rows"))
-    return sizes.where(F.col("estimated_rows") >= HOT_ROWS)
+    return pin(sizes.where(F.col("estimated_rows") >= HOT_ROWS).orderBy(F.desc("estimated_rows")).limit(MOST_HOT_KEYS))
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    return hot_keys(rows, keys).count() > 0
+def split_off_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any. Neither takes a shuffle."""
+    hot = hot_keys(rows, keys)
+    if hot.isEmpty():
+        return rows, None
+    ordinary, crowded = (rows.join(F.broadcast(hot), list(keys), how) for how in ("left_anti", "left_semi"))
+    return ordinary.select(rows.columns), crowded.select(rows.columns)

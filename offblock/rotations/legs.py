@@ -7,7 +7,7 @@ from offblock.functions.clocks import minute_of_day
 from offblock.functions.columns import as_flag
 from offblock.functions.flights import arrival_delay, is_late, is_operated
 from offblock.functions.ratios import percent
-from offblock.operators.skew import has_hot_key
+from offblock.operators.skew import split_off_hot
 from offblock.operators.totals import flight_totals
 
 AIRCRAFT_DAY = ("tail_number", "flight_date")
@@ -22,13 +22,12 @@ def aircraft_legs(flights: DataFrame) -> DataFrame:
     """Operated flights with a known aircraft; of several in one slot, the lowest id counts.
 
     Flights are shuffled once, by aircraft and day, and every window in this package reuses that.
-    If some aircraft's day is crowded with copies, an aggregate first cuts all days down to one leg
-    per clock value, before they are shuffled.
+    Only an aircraft's day that is crowded with copies is first cut down to one leg per clock value.
     """
-    flown = flights.where(is_operated() & F.isnotnull("tail_number"))
-    if has_hot_key(flown, AIRCRAFT_DAY):
-        others = [column for column in flights.columns if column not in _SLOT]
-        return flown.groupBy(*_SLOT).agg(*(F.min_by(column, "flight_id").alias(column) for column in others))
+    flown, crowded = split_off_hot(flights.where(is_operated() & F.isnotnull("tail_number")), AIRCRAFT_DAY)
+    if crowded is not None:
+        others = [F.min_by(column, "flight_id").alias(column) for column in flights.columns if column not in _SLOT]
+        flown = flown.unionByName(crowded.groupBy(*_SLOT).agg(*others))
     clock = F.col("scheduled_departure_time")
     is_copy = F.lag(clock).over(in_flying_order().orderBy(clock, "flight_id")).eqNullSafe(clock)
     return flown.withColumn("is_copy", is_copy).where("NOT is_copy").drop("is_copy")
