@@ -83,14 +83,17 @@ def quota_sample(
     """Exactly `quota(group's rows, all rows)` rows of each group, with the group's `group_rows`.
 
     Each row gets a ticket from its unique `key`, and the lowest tickets win. A histogram of the
-    tickets shows how many winners each bin holds, and only bins with some are shuffled and ranked.
+    tickets shows the bin in which each group's quota is reached. Rows below that bin win where they
+    lie, and only the rows within it are shuffled and ranked.
     """
-    ticketed, in_bin = _ticketed(rows, by, F.xxhash64(F.lit(seed), key)), ["_group", "_bin"]
+    ticketed, needed = _ticketed(rows, by, F.xxhash64(F.lit(seed), key)), F.col("_needed")
     wanted = quota(F.col("group_rows"), rows.agg(F.count("*")).scalar())
-    bins = _bins(ticketed).withColumn("_needed", wanted - F.col("_before")).where(F.col("_needed") > 0)
-    rank = F.row_number().over(Window.partitionBy(*in_bin).orderBy("_ticket", key))
-    ranked = join_lookup(ticketed, pin(bins), in_bin, spread_by=[key]).withColumn("_rank", rank)
-    return ranked.where(F.col("_rank") <= F.col("_needed")).select(*rows.columns, "group_rows")
+    bins = _bins(ticketed).withColumn("_needed", F.least(wanted, "group_rows") - F.col("_before"))
+    boundaries = bins.where(needed.between(1, F.col("count"))).withColumnRenamed("_bin", "_boundary")
+    placed = join_lookup(ticketed, pin(boundaries.drop("count", "_before")), ["_group"], spread_by=[key])
+    rank = F.row_number().over(Window.partitionBy("_group").orderBy("_ticket", key))
+    close_winners = placed.where("_bin = _boundary").withColumn("_rank", rank).where(F.col("_rank") <= needed)
+    return placed.where("_bin < _boundary").union(close_winners.drop("_rank")).select(*rows.columns, "group_rows")
 
 
 def proportional_sample(rows: DataFrame, by: str, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:

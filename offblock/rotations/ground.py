@@ -10,6 +10,7 @@ from offblock.functions.clocks import SECONDS_PER_DAY, later, second_of_day
 from offblock.functions.flights import has_delay, is_operated, scheduled_at
 from offblock.operators.reshape import stacked
 from offblock.operators.totals import sums
+from offblock.scratch import pin
 
 
 def departure_timestamps(flights: DataFrame) -> DataFrame:
@@ -49,21 +50,15 @@ def taxi_queue_congestion(flights: DataFrame) -> DataFrame:
         .select("origin_airport", joins_and_leaves)
         .withColumn("day", F.floor(F.col("second") / SECONDS_PER_DAY))
     )
-    origin_day = ["origin_airport", "day"]
-    until_next_midnight = F.sum("change").over(Window.partitionBy("origin_airport").orderBy("day"))
-    midnights = (
-        events.groupBy(*origin_day)
-        .agg(*sums("change"))
-        .select(*origin_day, (until_next_midnight - F.col("change")).alias("at_midnight"))
-    )
+    origin_day, totals = ["origin_airport", "day"], sums("change", "flights", "taxi_sum")
     since_midnight = F.sum("change").over(Window.partitionBy(*origin_day).orderBy("second"))
-    pushbacks = (
-        events.groupBy(*origin_day, "second")
-        .agg(*sums("change", "flights", "taxi_sum"))
-        .withColumn("since_midnight", since_midnight)
-        .where(F.col("flights") > 0)
-    )
+    seconds = events.groupBy(*origin_day, "second").agg(*totals).withColumn("since_midnight", since_midnight)
+    levels = pin(seconds.groupBy(*origin_day, "since_midnight").agg(*totals))
+
+    until_next_midnight = F.sum("change").over(Window.partitionBy("origin_airport").orderBy("day"))
+    days = levels.groupBy(*origin_day).agg(*sums("change"))
+    midnights = days.select(*origin_day, (until_next_midnight - F.col("change")).alias("at_midnight"))
     others = (F.col("at_midnight") + F.col("since_midnight") - 1).alias("queue_length")
-    return pushbacks.join(midnights, origin_day).groupBy("origin_airport", others).agg(
+    return levels.where(F.col("flights") > 0).join(midnights, origin_day).groupBy("origin_airport", others).agg(
         *sums("flights"), (F.sum("taxi_sum") / F.sum("flights")).alias("avg_taxi_min")
     )
