@@ -9,7 +9,7 @@ from offblock.operators.constraints import check_star, key_audit, rejection_summ
 from offblock.operators.dimensions import date_dimension
 from offblock.operators.reshape import union_all
 from offblock.schemas import CLOCK_COLUMNS, NATURAL_KEY
-from offblock.sources.tables import read_table, read_tables
+from offblock.sources.tables import read_calendar, read_table, read_tables
 
 _TABLE_KEYS = {
     "flights": ("flight_id",),
@@ -90,7 +90,7 @@ def preview_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean flights that the warehouse would refuse, by reason, without loading any."""
     clean, carriers, airports = read_tables(spark, data_dir, "interim_flights", "carriers", "airports")
-    return rejection_summary(check_star(conform_types(clean), carriers, airports))
+    return rejection_summary(check_star(conform_types(clean), carriers, airports, read_calendar(spark, data_dir)))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,8 @@ def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         profiles.date_coverage(read_table(spark, data_dir, name), name)
         for name in ("interim_flights", "staged_flights", "flights")
     ]
-    return union_all([*stages, profiles.date_coverage(date_dimension(spark), "calendar", "date_key")])
+    days = date_dimension(spark, read_calendar(spark, data_dir))
+    return union_all([*stages, profiles.date_coverage(days, "calendar", "date_key")])
 
 
 def repeated_flight_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,4 +135,4 @@ def cancellation_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days missing from a carrier's service at an origin, a sign of missing exports."""
-    return fact.coverage_gaps(read_table(spark, data_dir, "flights"))
+    return fact.coverage_gaps(read_table(spark, data_dir, "flights"), read_calendar(spark, data_dir))

@@ -13,7 +13,7 @@ from offblock.catalog import all_queries
 from offblock.functions.dates import DEFAULT_CALENDAR, Calendar
 from offblock.functions.flights import LATE_MINUTES
 from offblock.operators.conforming import conform_types
-from offblock.plans import incremental, ingest, loading, publishing, warehouse
+from offblock.plans import extension, fact, incremental, ingest, loading, publishing, recovery, warehouse
 from offblock.reports.standard import REPORT_LABELS
 from offblock.schemas import CLEAN_FLIGHTS, DIM_CARRIER, FACT
 from offblock.session import build_session
@@ -21,7 +21,7 @@ from offblock.sources.database import DatabaseTable
 from offblock.sources.export_files import stream_lines
 from offblock.sources.lookups import manifest_from_names, read_lookup, starter_dimension
 from offblock.sources.store import Store
-from offblock.sources.tables import read_parquet
+from offblock.sources.tables import calendar_of, read_parquet
 from offblock.streaming.ingest import export_ingest
 
 Arguments = argparse.Namespace
@@ -32,8 +32,9 @@ _OPTIONS = {
     "exports": {"required": True, "help": "folder of raw export files"},
     "store": {"required": True, "help": "folder of the warehouse's tables"},
     "manifest": {"help": "CSV or Parquet of file_name and origin_airport (default: from file names)"},
-    "carriers": {"help": "CSV or Parquet of the carriers (default: the starter set)"},
-    "airports": {"help": "CSV or Parquet of the origins (default: the starter set)"},
+    "carriers": {"help": "CSV or Parquet of the carriers"},
+    "airports": {"help": "CSV or Parquet of the origins"},
+    "starter-dimensions": {"action": "store_true", "help": "use four built-in carriers or origins if none are given"},
     "first-day": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.first_day},
     "last-day": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.last_day},
     "year-first-dates": {"action": "store_true", "help": "also accept dates like 2024-03-01"},
@@ -43,6 +44,12 @@ _OPTIONS = {
     "multiline": {"action": "store_true", "help": "quoted fields may hold line feeds"},
     "revisions": {"required": True, "help": "Parquet of corrections and withdrawals"},
     "download": {"help": "Parquet of staged flights (default: the flights of the last clean command)"},
+    "until": {"required": True, "type": date.fromisoformat, "help": "the calendar's new last day"},
+    "carrier": {"help": "a carrier's code"},
+    "destination": {"help": "an airport's code"},
+    "days": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")},
+    "least-delay": {"type": int, "help": "in minutes at departure"},
+    "keep-versions": {"type": int, "default": 1, "help": "how many of the latest versions must stay readable"},
     "late-minutes": {"type": int, "default": LATE_MINUTES, "help": "the least delay that is late"},
     "every": {"help": "keep watching at this interval, such as '5 minutes'"},
     "version": {"type": int, "help": "an earlier version of the store (default: the latest)"},
@@ -61,6 +68,8 @@ def _manifest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _dimensions(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    if not (args.carriers and args.airports or args.starter_dimensions):
+        raise SystemExit("give --carriers and --airports, or --starter-dimensions to hold back all other flights")
     return [
         read_lookup(spark, name, path) if path else starter_dimension(spark, name)
         for name, path in (("carriers", args.carriers), ("airports", args.airports))
@@ -92,6 +101,13 @@ def clean(spark: SparkSession, args: Arguments) -> None:
     store.read(ingest.INGEST_REPORT).orderBy("file_name").show(_ROWS_SHOWN, truncate=False)
 
 
+def recover(spark: SparkSession, args: Arguments) -> None:
+    """Add to the clean flights those dropped for a year-first date."""
+    with Store(spark, args.store).update() as update:
+        manifest = update.read(ingest.INGEST_REPORT).select("file_name", "origin_airport")
+        print("rows recovered:", recovery.recover_dropped_rows(update, manifest))
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the clean flights as a load file, and a sample of them as CSV."""
     with Store(spark, args.store).update() as update:
@@ -120,7 +136,7 @@ def report(spark: SparkSession, args: Arguments) -> None:
     store = Store(spark, args.store)
     with store.update() as update:
         flights, carriers = update.read(FACT), update.read(DIM_CARRIER)
-        publishing.publish_reports(update, flights, carriers, warehouse.calendar_of(update), args.late_minutes)
+        publishing.publish_reports(update, flights, carriers, calendar_of(update), args.late_minutes)
     for name in REPORT_LABELS:
         print(name)
         store.read(name).show(_ROWS_SHOWN, truncate=False)
@@ -144,6 +160,18 @@ def reload(spark: SparkSession, args: Arguments) -> None:
         print("slices reloaded:", update.read(incremental.RELOADED_SLICES).count())
 
 
+def extend(spark: SparkSession, args: Arguments) -> None:
+    """Extend the calendar, publish the flights held back for their date, and renew the reports."""
+    with Store(spark, args.store).update() as update:
+        print("flights admitted:", extension.extend_calendar(update, args.until))
+
+
+def find(spark: SparkSession, args: Arguments) -> None:
+    """Look up flights by carrier, destination, date or delay."""
+    conditions = {name: getattr(args, name) for name in ("carrier", "destination", "days", "least_delay")}
+    _deliver(fact.find_flights(Store(spark, args.store).snapshot(args.version), **conditions), args)
+
+
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Clean the exports that have landed since the last run."""
     job = export_ingest(lambda: _manifest(spark, args), args.year_first_dates)
@@ -155,11 +183,17 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 
 
 def tables(spark: SparkSession, args: Arguments) -> None:
-    """Print the folders that hold each table. Any other folder belongs to another version."""
+    """Print the folders and files that hold each table."""
     snapshot = Store(spark, args.store).snapshot(args.version)
     print("version", snapshot.version)
     for name in snapshot.names():
-        print(name, *snapshot.folders(name), sep="\n  ")
+        print(name, *snapshot.paths(name), sep="\n  ")
+
+
+def unused(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders and files that only older versions need, and that may be deleted."""
+    for path in Store(spark, args.store).unused_paths(args.keep_versions):
+        print(path)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
@@ -182,16 +216,20 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
-    rebuild: "exports store manifest carriers airports first-day last-day year-first-dates",
+    rebuild: "exports store manifest carriers airports starter-dimensions first-day last-day year-first-dates",
     clean: "exports store manifest year-first-dates",
+    recover: "store",
     export: "store",
     append: "store url table",
-    load: "load-file store carriers airports first-day last-day multiline",
+    load: "load-file store carriers airports starter-dimensions first-day last-day multiline",
     report: "store late-minutes",
     merge: "revisions store",
     reload: "download store",
+    extend: "store until",
+    find: "store carrier destination days least-delay version output",
     watch: "exports store manifest year-first-dates every",
     tables: "store version",
+    unused: "store keep-versions",
     sql: "store statement version output",
     query: "name data keep-in output",
 }

@@ -38,6 +38,12 @@ class Calendar:
     def day_count(self) -> int:
         return (self.last_day - self.first_day).days + 1
 
+    @property
+    def year_months(self) -> range:
+        """A range that holds the `year_month` of every day, and of no other."""
+        first, last = (day.year * 100 + day.month for day in (self.first_day, self.last_day))
+        return range(first, last + 1)
+
     def contains(self, day: str = "flight_date") -> Column:
         """Equal to a join with the date dimension, but reaches the scan as a range filter."""
         return F.col(day).between(self.first_day, self.last_day)

@@ -77,27 +77,40 @@ def drop_reasons() -> Column:
     )
 
 
+def is_dropped() -> Column:
+    """In converted rows: not a flight, or from a file of unknown origin."""
+    return ~F.col("is_clean") | F.isnull("origin_airport")
+
+
+def dropped_columns(keep: Sequence[str]) -> list[Column | str]:
+    """What is stored of a converted row that cleaning leaves out: the `keep` columns, `reasons` and all raw fields."""
+    return [*keep, drop_reasons().alias("reasons"), *(raw_text(column).alias(column) for column in EXPORT_COLUMNS)]
+
+
 def dropped_rows(converted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The rows that cleaning leaves out: the `keep` columns, `reasons` and all raw fields."""
-    left_out = converted.where(~F.col("is_clean") | F.isnull("origin_airport"))
-    return left_out.select(*keep, drop_reasons().alias("reasons"), *map(raw_text, EXPORT_COLUMNS))
+    """The rows that cleaning leaves out."""
+    return converted.where(is_dropped()).select(*dropped_columns(keep))
+
 
+def row_outcomes() -> list[Column | str]:
+    """All that an ingest report needs to know about a converted row, beside its file and `is_cancelled`."""
+    return ["is_clean", failed_to_convert("flight_date").alias("has_bad_date")]
 
-def ingest_counters(converted: DataFrame) -> DataFrame:
-    """What became of each file's rows. Date failures count before the drop, cancellations after."""
+
+def ingest_report(outcomes: DataFrame, files: DataFrame) -> DataFrame:
+    """The given files with the counters of their `row_outcomes`, which are zero for a file that gave no rows.
+
+    Date failures count before rows are dropped, and cancellations after.
+    """
     is_clean = F.col("is_clean")
-    return converted.groupBy("file_name").agg(
+    counters = outcomes.groupBy("file_name").agg(
         F.count("*").alias("raw_rows"),
-        F.count_if(failed_to_convert("flight_date")).alias("date_parse_failures"),
+        F.count_if("has_bad_date").alias("date_parse_failures"),
         F.count_if(~is_clean).alias("rows_dropped"),
         F.count_if(is_clean).alias("clean_rows"),
         F.count_if(is_clean & (F.col("is_cancelled") == 1)).alias("cancellations"),
     )
-
-
-def ingest_report(converted: DataFrame, files: DataFrame) -> DataFrame:
-    """The given files with their counters, which are zero for a file that gave no rows."""
-    return files.join(ingest_counters(converted), "file_name", "left").fillna(0, INGEST_COUNTERS)
+    return files.join(counters, "file_name", "left").fillna(0, INGEST_COUNTERS)
 
 
 def ingest_totals(report: DataFrame) -> DataFrame:

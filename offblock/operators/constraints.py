@@ -44,8 +44,13 @@ def check_star(
     airports: DataFrame,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
-    """Add `reasons`: the column rules and then the foreign keys that a row breaks. A null breaks no key."""
-    checked, broken = check_columns(staged), {}
+    """Add `reasons`: the column rules and then the foreign keys that a row breaks."""
+    return check_foreign_keys(check_columns(staged), carriers, airports, calendar)
+
+
+def check_foreign_keys(checked: DataFrame, carriers: DataFrame, airports: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add the foreign keys that a row breaks to its `reasons`. A null breaks no key."""
+    broken = {}
     for name, dimension in ("fk_flights_carrier", carriers), ("fk_flights_origin", as_origins(airports)):
         column = FOREIGN_KEYS[name]
         known = dimension.select(column, F.lit(True).alias(name))

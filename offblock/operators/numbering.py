@@ -1,6 +1,6 @@
 """Dense surrogate keys without a global sort."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.operators.joins import join_lookup
@@ -26,3 +26,15 @@ def number_rows(pinned: DataFrame, name: str, first: int = 1) -> DataFrame:
     starts = pin(files.select("_file", (rows_before + first).alias("_start")))
     numbered = join_lookup(placed, starts, ["_file"], spread_by=["_position"])
     return numbered.select((F.col("_start") + F.col("_position")).alias(name), *pinned.columns)
+
+
+def counts_from_one(name: str) -> Column:
+    """An aggregate that checks, without a shuffle, that a column holds the numbers from 1 to the row count.
+
+    It compares their extremes, their sum and the sum of their squares, which no likely fault keeps right.
+    """
+    number, rows = F.col(name).cast("decimal(18)"), F.count("*").cast("decimal(18)")
+    in_range = (F.min(name) == 1) & (F.max(name) == rows)
+    total, squares = F.sum(number), F.sum(number * number)
+    sums_agree = (2 * total == rows * (rows + 1)) & (3 * squares == total * (2 * rows + 1))
+    return F.coalesce(in_range & sums_agree, rows == 0)

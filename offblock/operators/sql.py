@@ -152,9 +152,9 @@ EXPORT_ROWS = rf"""(
 
 DAYS = f"""(
     SELECT flight_date AS date_key, year(flight_date)::INT AS year_num,
-        quarter(flight_date) AS quarter_num, month(flight_date) AS month_num,
-        monthname(flight_date) AS month_name, day(flight_date) AS day_of_month,
-        isodow(flight_date) AS day_of_week, dayname(flight_date) AS day_name,
+        quarter(flight_date)::TINYINT AS quarter_num, month(flight_date)::TINYINT AS month_num,
+        monthname(flight_date) AS month_name, day(flight_date)::TINYINT AS day_of_month,
+        isodow(flight_date)::TINYINT AS day_of_week, dayname(flight_date) AS day_name,
         (isodow(flight_date) > 5)::INT AS is_weekend, {SEASON} AS season,
         (year(flight_date) = 2026)::INT AS is_partial_year
     FROM (SELECT DATE '2022-01-01' + range::INT AS flight_date FROM range(1520)))"""

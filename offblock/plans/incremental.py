@@ -1,7 +1,6 @@
 """Changes to stored tables that cost as much as the change, not as much as a reload."""
 
 import logging
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,15 +8,16 @@ from pyspark.sql import functions as F
 
 from offblock.functions.dates import month_start, year_month
 from offblock.operators.constraints import accepted, check_columns, rejected, separate
-from offblock.operators.joins import broadcast_if_small, fits_broadcast, salted_join
+from offblock.operators.joins import broadcast_if_small
 from offblock.operators.numbering import number_rows
 from offblock.operators.reshape import union_all
 from offblock.operators.revisions import check_revisions, is_withdrawal
 from offblock.operators.totals import KPI_TOTALS, flight_totals, roll_up, with_kpis
-from offblock.plans.loading import APPLIED_REVISIONS, with_computed_columns
-from offblock.plans.upserts import append_unseen, fold_into, keep_latest
-from offblock.schemas import FACT, FLIGHT_COLUMNS
-from offblock.sources.store import Update, gathered, partitions_of
+from offblock.plans import fact
+from offblock.plans.upserts import append_unseen, id_span, keep_latest
+from offblock.schemas import APPLIED_REVISIONS, FACT, FLIGHT_COLUMNS
+from offblock.scratch import pin
+from offblock.sources.store import PARTITION, Update
 
 log = logging.getLogger(__name__)
 
@@ -44,24 +44,24 @@ def merge_revisions(update: Update, revisions: DataFrame) -> MergeCounts:
     """Apply corrections, new flights and withdrawals to the stored fact table.
 
     The latest revision applied to each flight is remembered, so the feed may come in any order,
-    in pieces, or twice. Only the months that a flight leaves or enters are rewritten, and revised
-    flights carry the `revision_id` that made them.
+    in pieces, or twice. Stored flights are searched by their id column alone, and only the files
+    that hold a revised one are rewritten. Revised flights carry the `revision_id` that made them.
     """
     checked = check_revisions(revisions)
     append_unseen(update, REJECTED_REVISIONS, rejected(checked), "revision_id")
     winners, _ = keep_latest(update, APPLIED_REVISIONS, accepted(checked))
 
     changes = winners.select("flight_id", is_withdrawal().alias("withdrawn"))
-    leaving = update.read(FACT).join(broadcast_if_small(changes), "flight_id")
-    entering = winners.where(~is_withdrawal()).select("flight_id", *FLIGHT_COLUMNS, "revision_id")
-    their_months, withdrawn = F.collect_set(year_month()), F.col("withdrawn")
-    months_left, updated, deleted = leaving.agg(their_months, F.count_if(~withdrawn), F.count_if(withdrawn)).first()
-    months_entered, written = entering.agg(their_months, F.count("*")).first()
-
-    months = {*months_left, *months_entered}
-    _exchange_flights(update, months, changes.select("flight_id"), entering)
-    counts = MergeCounts(written - updated, updated, deleted)
-    log.info("merged revisions into %d months: %s", len(months), counts)
+    leaving = fact.locate(update.read(FACT).where(id_span(changes, "flight_id")), changes, ["flight_id"])
+    entering, withdrawn = winners.where(~is_withdrawal()), F.col("withdrawn")
+    files, updated, deleted = leaving.agg(
+        F.collect_set("source_file"), F.count_if(~withdrawn), F.count_if(withdrawn)
+    ).first()
+
+    flights = entering.select("flight_id", *FLIGHT_COLUMNS, "revision_id")
+    fact.exchange_flights(update, files, changes.select("flight_id"), flights)
+    counts = MergeCounts(entering.count() - updated, updated, deleted)
+    log.info("merged revisions into %d files: %s", len(files), counts)
     return counts
 
 
@@ -69,33 +69,20 @@ def reload_slices(update: Update, staged: DataFrame) -> None:
     """Replace each carrier, origin and month that a new download covers by the download's rows.
 
     Invalid rows are quarantined and cover nothing. New rows get ids that no flight has had; all
-    other flights keep theirs, and months without a reloaded slice are not rewritten.
+    other flights keep theirs, and only the files that hold a reloaded slice are rewritten.
     """
-    id_holders = (update.read(t).select("flight_id") for t in (FACT, APPLIED_REVISIONS) if t in update)
-    highest_id = union_all(id_holders).agg(F.max("flight_id")).first()[0] or 0
     download, invalid = separate(check_columns(staged))
     covered = download.select("carrier_code", "origin_airport", month_start()).distinct()
     update.replace_all({REJECTED_DOWNLOAD: invalid, RELOADED_SLICES: covered})
 
     slices = update.read(RELOADED_SLICES)
-    months = partitions_of(slices, year_month("month_start"))
-    _exchange_flights(update, months, slices, number_rows(download, "flight_id", first=highest_id + 1))
+    leaving = fact.locate(update.read(FACT, _months_of(slices)), slices, SLICE)
+    files = leaving.agg(F.collect_set("source_file")).first()[0]
+    fact.exchange_flights(update, files, slices, number_rows(download, "flight_id", first=fact.next_flight_id(update)))
 
 
-def _exchange_flights(update: Update, months: Collection[int], leaving: DataFrame, entering: DataFrame) -> None:
-    """Rewrite months of the fact table without the flights that match a `leaving` key, and with `entering`.
-
-    If the keys can be broadcast, the flights that stay go from file to file without a shuffle.
-    """
-    stored, entering = update.read(FACT, months).select("*", month_start()), with_computed_columns(entering)
-    stay_in_place = fits_broadcast(leaving)
-    if stay_in_place:
-        staying = stored.join(F.broadcast(leaving), leaving.columns, "left_anti")
-        entering = gathered(entering, year_month())
-    else:
-        staying = salted_join(stored, leaving, leaving.columns, "left_anti", spread_by=["flight_id"])
-    flights = staying.select(stored.columns).drop("month_start").unionByName(entering, allowMissingColumns=True)
-    update.replace_partitions(FACT, flights, year_month(), months, gather=not stay_in_place)
+def _months_of(rows: DataFrame) -> set[int]:
+    return set(rows.agg(F.collect_set(year_month("month_start"))).first()[0])
 
 
 def slice_changes(before: DataFrame, after: DataFrame, reloaded: DataFrame) -> DataFrame:
@@ -128,9 +115,13 @@ def _as_summary(totals: DataFrame) -> DataFrame:
     return with_kpis(roll_up(totals, *SUMMARY_KEY).where(F.col("total_flights") > 0))
 
 
+def _by_month(summary: DataFrame) -> DataFrame:
+    return summary.withColumn(PARTITION, year_month("month_start")).repartition(PARTITION)
+
+
 def build_summary(update: Update, flights: DataFrame) -> None:
     """Replace the summary per carrier and month with that of flights not yet revised."""
-    update.replace(MONTHLY_SUMMARY, _as_summary(_summary_totals(flights)), F.year("month_start"))
+    update.replace(MONTHLY_SUMMARY, _by_month(_as_summary(_summary_totals(flights))))
     update.unlist(SUMMARIZED_REVISIONS)
 
 
@@ -138,13 +129,19 @@ def refresh_summary(update: Update, flights: DataFrame, revisions: DataFrame) ->
     """Bring the summary that was built from `flights` up to date with a feed of revisions.
 
     Each revised flight is subtracted as it was last counted and added as it is now, so only the
-    groups that it leaves or enters change. A group left without flights disappears.
+    groups that it leaves or enters change, and only their months are written again. A group left
+    without flights disappears.
     """
     winners, superseded = keep_latest(update, SUMMARIZED_REVISIONS, accepted(check_revisions(revisions)))
-    originals = flights.join(broadcast_if_small(winners.select("flight_id")), "flight_id", "left_semi")
+    revised = broadcast_if_small(winners.select("flight_id"))
+    originals = flights.where(id_span(winners, "flight_id")).join(revised, "flight_id", "left_semi")
     changes = [
         _summary_totals(originals.join(superseded, "flight_id", "left_anti"), sign=-1),
         _summary_totals(superseded.where(~is_withdrawal()), sign=-1),
         _summary_totals(winners.where(~is_withdrawal())),
     ]
-    fold_into(update, MONTHLY_SUMMARY, union_all(changes), _as_summary, F.year("month_start"))
+    changes, key = pin(union_all(changes)), list(SUMMARY_KEY)
+    months = update.entries(MONTHLY_SUMMARY, _months_of(changes))
+    stored = update.read_entries(MONTHLY_SUMMARY, months)
+    changed = _as_summary(stored.join(changes, key, "left_semi").select(changes.columns).union(changes))
+    update.exchange(MONTHLY_SUMMARY, months, _by_month(stored.join(changes, key, "left_anti").unionByName(changed)))

@@ -3,85 +3,92 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from offblock.operators.cleaning import clean_flights, convert_rows, dropped_rows, ingest_report, ingest_totals
+from offblock.operators import cleaning
 from offblock.operators.exports import export_rows, find_headers
-from offblock.schemas import CLEAN_FLIGHTS
+from offblock.operators.totals import sums
+from offblock.schemas import CLEAN_FLIGHTS, FLIGHT_COLUMNS
 from offblock.scratch import pin
-from offblock.sources.export_files import read_lines
-from offblock.sources.store import Update
+from offblock.sources.export_files import has_readable_name, list_names, read_lines
+from offblock.sources.store import SET_ASIDE, Update
 
 log = logging.getLogger(__name__)
 
 DROPPED_ROWS = "dropped_rows"
 INGEST_REPORT = "ingest_report"
 
-_FILES_NAMED_IN_LOG = 20
 
-
-def file_statuses(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+def file_statuses(lines: DataFrame, manifest: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Every listed or landed file with its origin, its header and a `status`.
 
-    Only files with status `read` give rows; the others are `unlisted`, `absent` or `no_header`.
+    The files that landed are the given `names`, or else those that have lines. Only files with
+    status `read` give rows; the others are `unlisted`, `absent`, `unreadable_name` or `no_header`.
     """
-    landed = find_headers(lines).withColumn("landed", F.lit(True))
+    headers = find_headers(lines)
+    landed = (headers if names is None else names.join(headers, "file_name", "left")).withColumn("landed", F.lit(True))
     status = (
         F.when(F.isnull("origin_airport"), "unlisted")
         .when(F.isnull("landed"), "absent")
-        .when(F.isnull("header_line"), "no_header")
-        .otherwise("read")
+        .when(F.isnotnull("header_line"), "read")
+        .when(has_readable_name(F.col("file_name")), "no_header")
+        .otherwise("unreadable_name")
     )
     return manifest.join(landed, "file_name", "full").withColumn("status", status).drop("landed")
 
 
 def convert_exports(lines: DataFrame, files: DataFrame, accept_year_first: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The converted rows of `files` (from `file_statuses`), and those files without their headers.
-
-    Only rows that are not clean keep their `raw` text, which halves what a job has to hold.
-    """
+    """The converted rows of `files` (from `file_statuses`), and those files without their headers."""
     files = pin(files)
     rows = export_rows(lines, files.where(F.col("status") == "read").drop("status"))
-    converted = convert_rows(rows, accept_year_first)
-    slim = converted.withColumn("raw", F.when(~F.col("is_clean"), F.col("raw")))
-    return slim, files.select("file_name", "origin_airport", "status")
+    return cleaning.convert_rows(rows, accept_year_first), files.select("file_name", "origin_airport", "status")
 
 
-def convert_listed_exports(
-    lines: DataFrame, manifest: DataFrame, accept_year_first: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """`convert_exports` for all the files of a manifest, landed or not."""
-    listed = file_statuses(lines, manifest).dropna(subset="origin_airport")
-    return convert_exports(lines, listed, accept_year_first)
+def convert_folder(folder: str, manifest: DataFrame, accept_year_first: bool = False) -> tuple[DataFrame, DataFrame]:
+    """`convert_exports` for a folder, of which only the listed files are opened. Skipped ones are logged."""
+    names = list_names(manifest.sparkSession, folder)
+    # These are no more than the names that were just listed.
+    unlisted = [file.file_name for file in names.join(manifest, "file_name", "left_anti").collect()]
+    lines = read_lines(manifest.sparkSession, folder, skipping=unlisted)
+    converted, files = convert_exports(lines, file_statuses(lines, manifest, names), accept_year_first)
+    warn_of_skipped_files(files)
+    return converted, files
 
 
-def ingest_outputs(
-    converted: DataFrame, files: DataFrame, keep: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The clean flights, the dropped rows and the ingest report, from one parse of the lines."""
-    rows = pin(converted)
-    return clean_flights(rows, keep), dropped_rows(rows, ["file_name", "line_no"]), ingest_report(rows, files)
+def store_converted(
+    update: Update, converted: DataFrame, clean: str, dropped: str, keep: Sequence[str] = (), append: bool = False
+) -> DataFrame:
+    """Write each converted row once, as a clean flight or as a dropped row; return their `row_outcomes`."""
+    place = converted.drop(*FLIGHT_COLUMNS, "raw", "is_clean").columns
+    dropped_row = F.when(cleaning.is_dropped(), F.struct(*cleaning.dropped_columns(place)))
+    # Generated code ends at an observation. All of this in one method would be too large for the JVM to compile.
+    parsed = converted.observe("parsed", F.count("*"))
+    stored = dict.fromkeys([*FLIGHT_COLUMNS, "file_name", *keep])
+    rows = parsed.select(*stored, *cleaning.row_outcomes(), dropped_row.alias(SET_ASIDE))
+    return update.replace_split(clean, [*keep, *FLIGHT_COLUMNS], dropped, rows, append)
 
 
 def clean_exports(update: Update, folder: str, manifest: DataFrame, accept_year_first: bool = False) -> dict[str, int]:
     """Replace the clean flights with those in a folder of exports; return the summed counters.
 
-    Beside them go the ingest report, with each listed file's status and counters, and the dropped
-    rows with their reasons.
+    Beside them go the ingest report, with the status and counters of each listed or landed file,
+    and the dropped rows with their reasons.
     """
-    lines = read_lines(update.spark, folder)
-    converted, files = convert_listed_exports(lines, manifest, accept_year_first)
-    clean, dropped, report = ingest_outputs(converted, files)
-    update.replace_all({CLEAN_FLIGHTS: clean, DROPPED_ROWS: dropped, INGEST_REPORT: report})
-    warn_of_skipped_files(files)
-    totals = ingest_totals(update.read(INGEST_REPORT)).first().asDict()
+    converted, files = convert_folder(folder, manifest, accept_year_first)
+    outcomes, summed = store_converted(update, converted, CLEAN_FLIGHTS, DROPPED_ROWS), Observation()
+    report = cleaning.ingest_report(outcomes, files)
+    update.replace(INGEST_REPORT, report.observe(summed, *sums(*cleaning.INGEST_COUNTERS)))
+    totals = {counter: total or 0 for counter, total in summed.get.items()}
     log.info("cleaned %s: %s", folder, totals)
     return totals
 
 
 def warn_of_skipped_files(files: DataFrame) -> None:
-    """Name the first few files that gave no rows. The ingest report has them all."""
-    skipped = files.where(F.col("status") != "read").orderBy("file_name")
-    for file in skipped.take(_FILES_NAMED_IN_LOG):
+    """Name every file that gave no rows, and say how many there are."""
+    skipped = 0
+    for file in files.where(F.col("status") != "read").toLocalIterator():
         log.warning("skipped %s: %s", file.file_name, file.status)
+        skipped += 1
+    if skipped:
+        log.warning("files skipped in all: %d", skipped)

@@ -10,14 +10,13 @@ from offblock.functions.flights import LATE_MINUTES
 from offblock.operators.clustering import RANK_BITS, with_z_order
 from offblock.operators.sampling import DEFAULT_SEED, capped_sample
 from offblock.reports.standard import all_reports, report_totals
-from offblock.schemas import FLIGHT_COLUMNS
+from offblock.schemas import CLUSTERED_FACT, FLIGHT_COLUMNS
 from offblock.scratch import pin
 from offblock.sources.csv_files import write_headed_csv
-from offblock.sources.store import Update
+from offblock.sources.store import PARTITION, Update
 
 log = logging.getLogger(__name__)
 
-CLUSTERED_FACT = "clustered_flights"
 SAMPLE = "carrier_sample"
 SAMPLE_CSV = "carrier_sample_csv"
 SAMPLE_SIZES = "carrier_sample_sizes"
@@ -43,16 +42,17 @@ def publish_clustered_fact(update: Update, flights: DataFrame) -> None:
 
     Every file covers a narrow range of each lookup column, so Parquet's own statistics rule it out
     and readers filter on the plain columns. The id spreads flights with equal keys over tasks.
+    The copy is unlisted when the fact table changes, so it is never out of date.
     """
     ordered = (
         with_z_order(flights, LOOKUP_COLUMNS, "z_order")
         .repartitionByRange("z_order", "flight_id")
-        .withColumn("cell", F.shiftright("z_order", (RANK_BITS - 1) * len(LOOKUP_COLUMNS)))
-        .sortWithinPartitions("cell", "z_order")
+        .withColumn(PARTITION, F.shiftright("z_order", (RANK_BITS - 1) * len(LOOKUP_COLUMNS)))
+        .sortWithinPartitions(PARTITION, "z_order")
         .drop("z_order")
     )
     # No file spans two of the coarsest cells, where the order jumps across a whole column.
-    update.replace_arranged(CLUSTERED_FACT, ordered, "cell")
+    update.replace(CLUSTERED_FACT, ordered)
 
 
 def publish_sample(update: Update, clean: DataFrame, cap: int = 250, seed: int = DEFAULT_SEED) -> str:

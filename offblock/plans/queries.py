@@ -5,21 +5,26 @@ store in the session's shared scratch folder, which lasts until the application
 """
 
 from contextlib import nullcontext
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offblock.operators import cleaning
 from offblock.operators.exports import export_rows
+from offblock.operators.reshape import union_all
 from offblock.operators.revisions import revision_history
 from offblock.operators.totals import STANDARD_KPIS
-from offblock.plans import incremental, ingest, loading, publishing, warehouse
+from offblock.plans import extension, fact, incremental, ingest, loading, publishing, recovery, warehouse
 from offblock.reports import dashboard, standard
-from offblock.schemas import DIM_DATE, FACT, FLIGHT_COLUMNS, IDENTIFYING_COLUMNS
+from offblock.schemas import CLEAN_FLIGHTS, CLUSTERED_FACT, DIM_DATE, FACT, FLIGHT_COLUMNS, IDENTIFYING_COLUMNS
 from offblock.scratch import pin
 from offblock.sources.csv_files import read_records
 from offblock.sources.database import DatabaseTable, embedded_database
 from offblock.sources.store import Store, open_store
-from offblock.sources.tables import read_table, read_tables
+from offblock.sources.tables import read_calendar, read_star, read_table, read_tables
+
+_RAW_ROW = ["file_name", "row_no"]
 
 
 def _stored(spark: SparkSession, output_dir: str | None, name: str, rows: DataFrame) -> DataFrame:
@@ -34,7 +39,14 @@ def _store_with_flights(spark: SparkSession, data_dir: str, output_dir: str | No
     store = open_store(spark, output_dir)
     if FACT not in store.snapshot():
         with store.update() as update:
-            loading.store_fact(update, read_table(spark, data_dir, "flights"))
+            fact.store_fact(update, read_table(spark, data_dir, "flights"))
+    return store
+
+
+def _store_with_revisions(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+    store = _store_with_flights(spark, data_dir, output_dir)
+    with store.update() as update:
+        incremental.merge_revisions(update, read_table(spark, data_dir, "flight_revisions"))
     return store
 
 
@@ -46,15 +58,16 @@ def read_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of the rows of every expected export, and of all of them together."""
     lines, manifest = read_tables(spark, data_dir, "export_lines", "export_manifest")
-    converted, _ = ingest.convert_listed_exports(lines, manifest)
-    return cleaning.with_total_row(cleaning.ingest_report(converted, manifest))
+    converted, _ = ingest.convert_exports(lines, ingest.file_statuses(lines, manifest))
+    outcomes = converted.select("file_name", "is_cancelled", *cleaning.row_outcomes())
+    return cleaning.with_total_row(cleaning.ingest_report(outcomes, manifest))
 
 
 def clean_raw_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows as clean flights: with origin, date, numbers and cancellation flag, without junk."""
     raw, manifest = read_tables(spark, data_dir, "raw_departures", "export_manifest")
     converted = cleaning.convert_rows(cleaning.attach_origin(raw, manifest))
-    return cleaning.clean_flights(converted, keep=["file_name", "row_no"])
+    return cleaning.clean_flights(converted, keep=_RAW_ROW)
 
 
 def repair_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +79,24 @@ def dropped_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the raw rows that cleaning leaves out; return their reasons and identifying fields."""
     raw, manifest = read_tables(spark, data_dir, "raw_departures", "export_manifest")
     converted = cleaning.convert_rows(cleaning.attach_origin(raw, manifest, "left"))
-    dropped = cleaning.dropped_rows(converted, keep=["file_name", "row_no"])
+    dropped = cleaning.dropped_rows(converted, keep=_RAW_ROW)
     stored = _stored(spark, output_dir, ingest.DROPPED_ROWS, dropped)
     return stored.select("file_name", "row_no", "reasons", *IDENTIFYING_COLUMNS)
 
 
+def recover_quarantined_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retry the stored dropped rows with year-first dates and origins from file names; return what became of each."""
+    raw, manifest = read_tables(spark, data_dir, "raw_departures", "export_manifest")
+    store = open_store(spark, output_dir)
+    if CLEAN_FLIGHTS not in store.snapshot():
+        with store.update() as update:
+            converted = cleaning.convert_rows(cleaning.attach_origin(raw, manifest, "left"))
+            ingest.store_converted(update, converted, CLEAN_FLIGHTS, ingest.DROPPED_ROWS, keep=_RAW_ROW)
+    with store.update() as update:
+        recovery.recover_dropped_rows(update, manifest)
+    return recovery.recovery_outcomes(store.snapshot())
+
+
 def export_load_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean flights as a headerless load file; return its records."""
     with open_store(spark, output_dir).update() as update:
@@ -88,9 +114,9 @@ def publish_fact_flights(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def build_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the carrier, airport and date dimensions; return the last."""
-    store = open_store(spark, output_dir)
+    store, calendar = open_store(spark, output_dir), read_calendar(spark, data_dir)
     with store.update() as update:
-        warehouse.publish_dimensions(update, *read_tables(spark, data_dir, "carriers", "airports"))
+        warehouse.publish_dimensions(update, *read_tables(spark, data_dir, "carriers", "airports"), calendar)
     return store.read(DIM_DATE)
 
 
@@ -98,7 +124,7 @@ def validate_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str |
     """Store a verdict on each foreign key; return the values that break them."""
     store = open_store(spark, output_dir)
     with store.update() as update:
-        warehouse.audit_foreign_keys(update, *read_tables(spark, data_dir, "flights", "carriers", "airports"))
+        warehouse.audit_foreign_keys(update, *read_star(spark, data_dir))
     return store.read(warehouse.ORPHANS)
 
 
@@ -123,16 +149,16 @@ def export_carrier_sample(spark: SparkSession, data_dir: str, output_dir: str |
 
 def publish_kpi_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the six standard reports; return them as one row per group and measure."""
-    store = open_store(spark, output_dir)
+    store, calendar = open_store(spark, output_dir), read_calendar(spark, data_dir)
     with store.update() as update:
-        publishing.publish_reports(update, *read_tables(spark, data_dir, "flights", "carriers"))
+        publishing.publish_reports(update, *read_tables(spark, data_dir, "flights", "carriers"), calendar)
     published = store.snapshot()
     return standard.long_form({name: published.read(name) for name in standard.REPORT_LABELS})
 
 
 def kpi_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the standard figures of every slice by carrier, origin, year and season."""
-    cube = dashboard.kpi_cube(*read_tables(spark, data_dir, "flights", "carriers", "airports"))
+    cube = dashboard.kpi_cube(*read_star(spark, data_dir))
     return _stored(spark, output_dir, "kpi_cube", cube)
 
 
@@ -141,15 +167,43 @@ def write_clustered_fact(spark: SparkSession, data_dir: str, output_dir: str | N
     store = open_store(spark, output_dir)
     with store.update() as update:
         publishing.publish_clustered_fact(update, read_table(spark, data_dir, "flights"))
-    return publishing.lookup_extents(store.read(publishing.CLUSTERED_FACT))
+    return publishing.lookup_extents(store.read(CLUSTERED_FACT))
 
 
 def merge_flight_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the revision feed to the stored flights; return them with their `revision_id`."""
-    store = _store_with_flights(spark, data_dir, output_dir)
+    merged = _store_with_revisions(spark, data_dir, output_dir).read(FACT)
+    return merged.select("flight_id", *FLIGHT_COLUMNS, "revision_id")
+
+
+def warehouse_flight_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Search the corrected flights by carrier, by destination, by date and by delay.
+
+    The lookups are for the carrier and the destination of the first input flight, for July 2024,
+    and for delays of three hours or more.
+    """
+    corrected = _store_with_revisions(spark, data_dir, output_dir).snapshot()
+    lookups = {"date": {"days": (date(2024, 7, 1), date(2024, 7, 31))}, "delay": {"least_delay": 180}}
+    in_order = read_table(spark, data_dir, "flights").orderBy("flight_id")
+    for carrier, destination in in_order.select("carrier_code", "destination_airport").take(1):
+        lookups |= {"carrier": {"carrier": carrier}, "destination": {"destination": destination}}
+    return union_all(
+        fact.find_flights(corrected, **wanted).select(F.lit(name).alias("lookup"), "flight_id", *FLIGHT_COLUMNS)
+        for name, wanted in lookups.items()
+    )
+
+
+def extend_warehouse_calendar(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_day: date = date(2026, 3, 31)
+) -> DataFrame:
+    """Extend a stored warehouse's calendar, building it if need be; return what each month gained."""
+    store = open_store(spark, output_dir)
+    if FACT not in store.snapshot():
+        with store.update() as update:
+            extension.publish_star(update, *read_star(spark, data_dir))
     with store.update() as update:
-        incremental.merge_revisions(update, read_table(spark, data_dir, "flight_revisions"))
-    return store.read(FACT).select("flight_id", *FLIGHT_COLUMNS, "revision_id")
+        extension.extend_calendar(update, last_day)
+    return extension.monthly_admissions(store.snapshot())
 
 
 def replace_reloaded_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

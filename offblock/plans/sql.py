@@ -1,6 +1,7 @@
 """What each job returns, in plain DuckDB SQL over the input tables. Used by the tests."""
 
 from offblock.operators.sql import (
+    AVG_DELAY,
     DAYS,
     DELAY,
     EXPORT_ROWS,
@@ -9,8 +10,10 @@ from offblock.operators.sql import (
     IN_CALENDAR,
     IN_STAR,
     IS_VALID,
+    KNOWN_CODES,
     KPIS,
     MONTH_START,
+    ON_TIME_PCT,
     REVISED_FLIGHTS,
     SEASON,
     conformed,
@@ -21,7 +24,7 @@ from offblock.operators.sql import (
     year_first,
 )
 from offblock.reports import sql as reports
-from offblock.schemas import CLOCK_COLUMNS, FLIGHT_COLUMNS
+from offblock.schemas import CLOCK_COLUMNS, FLIGHT_COLUMNS, NUMERIC_COLUMNS
 
 READ_EXPORT_ROWS = f"SELECT * FROM {EXPORT_ROWS}"
 
@@ -141,3 +144,44 @@ WINDOW versions AS (PARTITION BY flight_id ORDER BY revised_at, revision_id)"""
 REFRESH_MONTHLY_SUMMARY = f"""
 SELECT carrier_code, {MONTH_START} AS month_start, {KPIS}
 FROM {REVISED_FLIGHTS} GROUP BY ALL"""
+
+WAREHOUSE_FLIGHT_LOOKUPS = " UNION ALL ".join(
+    f"SELECT '{name}' AS lookup, flight_id, {FLIGHT} FROM {REVISED_FLIGHTS} WHERE {condition}"
+    for name, condition in {
+        "carrier": "carrier_code = (SELECT arg_min(carrier_code, flight_id) FROM flights)",
+        "destination": "destination_airport = (SELECT arg_min(destination_airport, flight_id) FROM flights)",
+        "date": "flight_date BETWEEN '2024-07-01' AND '2024-07-31'",
+        "delay": f"{DELAY} >= 180",
+    }.items()
+)
+
+EXTEND_WAREHOUSE_CALENDAR = f"""
+SELECT month_start, (year(month_start) = 2026)::INT AS is_partial_year, coalesce(published, 0) AS total_flights,
+    if(month_start > '2026-02-28', total_flights, 0) AS admitted,
+    (SELECT count(*) FROM flights WHERE {MONTH_START} = month_start) - total_flights AS still_held,
+    avg_delay_min, on_time_pct
+FROM (SELECT (DATE '2022-01-01' + to_months(range::INT))::DATE AS month_start FROM range(51))
+LEFT JOIN (
+    SELECT {MONTH_START} AS month_start, count(*) AS published, {AVG_DELAY} AS avg_delay_min,
+        {ON_TIME_PCT} AS on_time_pct
+    FROM flights WHERE {KNOWN_CODES} GROUP BY 1) USING (month_start)"""
+
+RECOVER_QUARANTINED_ROWS = f"""
+WITH retried AS (
+    SELECT raw.* REPLACE (
+            coalesce({month_first("flight_date")}, {year_first("flight_date")}) AS flight_date,
+            {", ".join(f"{number(column)} AS {column}" for column in NUMERIC_COLUMNS)}),
+        coalesce(origin_airport, upper(nullif(regexp_extract(file_name, '^([A-Za-z]{{3}})_', 1), '')))
+            AS origin_airport,
+        string_split(reasons, ',') AS earlier
+    FROM raw_departures raw
+    JOIN (SELECT file_name, row_no, reasons FROM ({DROPPED_ROW_QUARANTINE})) USING (file_name, row_no)
+    LEFT JOIN export_manifest USING (file_name)),
+judged AS (
+    SELECT *, coalesce(actual_elapsed_minutes = 0 AND wheels_off_time LIKE '00:00%', false)::INT AS is_cancelled,
+        nullif(array_to_string([reason FOR reason IN earlier IF CASE reason WHEN 'bad_date' THEN flight_date IS NULL
+            WHEN 'unlisted_file' THEN origin_airport IS NULL ELSE true END], ','), '') AS reasons
+    FROM retried)
+SELECT file_name, row_no, if(reasons IS NULL, 'recovered', 'held') AS outcome, reasons,
+    {", ".join(f"if(reasons IS NULL, {column}, NULL) AS {column}" for column in FLIGHT_COLUMNS)}
+FROM judged"""

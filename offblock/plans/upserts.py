@@ -1,4 +1,4 @@
-"""Folding new rows into a stored table while rewriting only the partitions that they touch."""
+"""Changing a stored table at a cost that follows the change, not the table."""
 
 from collections.abc import Callable
 
@@ -8,64 +8,65 @@ from pyspark.sql import functions as F
 from offblock.operators.joins import broadcast_if_small
 from offblock.operators.revisions import REVISION_ORDER, latest_revisions
 from offblock.scratch import pin
-from offblock.sources.store import Update, partitions_of
+from offblock.sources.store import Update, arranged, source_file
 
-_ID_RANGE_BITS = 24
-_ID_RANGES = 1024
+# So many pieces of a table are merged into one, so many of those again, and so on.
+PIECES_PER_MERGE = 16
 
+# The most that one revision makes `keep_latest` rewrite, twice over.
+REVISIONS_PER_FILE = 100_000
 
-def id_range(column: str) -> Column:
-    """A partition for tables keyed by id. Recent ids share one, and their number is bounded."""
-    return F.pmod(F.shiftright(column, _ID_RANGE_BITS), F.lit(_ID_RANGES))
 
+def id_span(rows: DataFrame, key: str) -> Column:
+    """A filter for the range of ids in some rows, by which Parquet can skip files that hold none of them."""
+    least, greatest = rows.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(least, greatest)
 
-def fold_into(
-    update: Update,
-    table: str,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    partition: Column,
-) -> None:
-    """Store `combine` of the new rows together with the stored rows of their partitions.
 
-    `combine` returns the columns it is given, and may add some that are derived from them. Its
-    tasks write their rows as they are, so `partition` should have few values, like the year.
+def append_piece(update: Update, table: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Add rows to a table as a piece of their own, touching nothing that is stored.
+
+    Now and then the latest pieces give way to their `merge`, like digits that carry in a counter.
+    After n batches a table therefore has about log n pieces, and each row was rewritten as often.
     """
-    if table not in update:
-        update.replace(table, combine(rows), partition, gather=False)
-        return
-    rows = pin(rows)
-    touched = partitions_of(rows, partition)
-    stored = update.read(table, touched).select(*rows.columns)
-    update.replace_partitions(table, combine(stored.unionByName(rows)), partition, touched, gather=False)
+    count = (update.note(table) or 0) + 1
+    update.append(table, rows)
+    carries = count
+    while carries % PIECES_PER_MERGE == 0:
+        latest = update.entries(table)[-PIECES_PER_MERGE:]
+        update.exchange(table, latest, merge(update.read_entries(table, latest)))
+        carries //= PIECES_PER_MERGE
+    update.set_note(table, count)
 
 
 def append_unseen(update: Update, table: str, rows: DataFrame, key: str) -> DataFrame:
     """Append the rows whose id the table lacks, once each, and return them."""
     unseen = pin(rows.distinct())
     if table in update:
-        seen = update.read(table, partitions_of(unseen, id_range(key)))
+        seen = update.read(table).where(id_span(unseen, key))
         unseen = pin(unseen.join(seen, key, "left_anti").select(*rows.columns))
-    update.append(table, unseen, id_range(key))
+    append_piece(update, table, unseen, lambda pieces: arranged(pieces, key))
     return unseen
 
 
 def keep_latest(update: Update, table: str, revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep each flight's latest revision in a table; return those that came in and those that left.
 
-    Withdrawals are kept like any revision, so an older correction cannot bring a flight back.
+    Withdrawals are kept like any revision, so an older correction cannot bring a flight back. Only
+    files with a superseded revision are rewritten, and the newest file, so that small ones do not pile up.
     """
-    partition, latest = id_range("flight_id"), latest_revisions(revisions)
+    latest = pin(latest_revisions(revisions))
     if table not in update:
-        update.replace(table, latest, partition)
-        return update.read(table), update.read(table, partitions=())
+        update.exchange(table, [], arranged(latest, "flight_id"), REVISIONS_PER_FILE)
+        return latest, latest.limit(0)
 
-    latest = pin(latest)
-    touched = partitions_of(latest, partition)
-    stored, position = update.read(table, touched), F.struct(*REVISION_ORDER)
-    compared = latest.join(stored.select("flight_id", position.alias("stored")), "flight_id", "left")
+    position = F.struct(*REVISION_ORDER)
+    known = update.read(table).where(id_span(latest, "flight_id"))
+    compared = latest.join(known.select("flight_id", position.alias("stored"), source_file()), "flight_id", "left")
     newer = pin(compared.where(F.isnull("stored") | (position > F.col("stored"))).drop("stored"))
+    files = {*newer.agg(F.collect_set("source_file")).first()[0], *update.entries(table)[-1:]}
+    newer, stored = newer.drop("source_file"), update.read_entries(table, files)
     ids = broadcast_if_small(newer.select("flight_id"))
-    kept = stored.join(ids, "flight_id", "left_anti")
-    update.replace_partitions(table, kept.unionByName(newer), partition, touched)
+    rewritten = stored.join(ids, "flight_id", "left_anti").unionByName(newer)
+    update.exchange(table, files, arranged(rewritten, "flight_id"), REVISIONS_PER_FILE)
     return newer, stored.join(ids, "flight_id", "left_semi")

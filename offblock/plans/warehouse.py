@@ -10,17 +10,17 @@ from offblock.errors import ValidationError
 from offblock.functions.dates import DEFAULT_CALENDAR, Calendar
 from offblock.operators.cleaning import ingest_totals
 from offblock.operators.conforming import conform_types
-from offblock.operators.constraints import check_star, foreign_key_orphans, foreign_key_verdicts, key_audit
+from offblock.operators.constraints import check_star, foreign_key_orphans, foreign_key_verdicts
 from offblock.operators.dimensions import date_dimension
 from offblock.operators.reshape import union_all
 from offblock.operators.totals import flight_totals
-from offblock.plans.ingest import INGEST_REPORT, clean_exports, convert_listed_exports, warn_of_skipped_files
+from offblock.plans.ingest import INGEST_REPORT, clean_exports, convert_folder
 from offblock.plans.loading import LoadCounts, publish_fact
 from offblock.reports.standard import carrier_comparison
-from offblock.schemas import CLEAN_FLIGHTS, DIM_AIRPORT, DIM_CARRIER, DIM_DATE, FACT, FLIGHT_COLUMNS
+from offblock.schemas import CLEAN_FLIGHTS, DIM_AIRPORT, DIM_CARRIER, DIM_DATE, FLIGHT_COLUMNS
 from offblock.scratch import pin
-from offblock.sources.export_files import list_files, read_lines
-from offblock.sources.store import Snapshot, Store, Update
+from offblock.sources.export_files import list_files
+from offblock.sources.store import Store, Update
 from offblock.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -53,11 +53,6 @@ def publish_dimensions(
         log.info("%s: %d rows, from %s to %s", name, rows, first, last)
 
 
-def calendar_of(snapshot: Snapshot) -> Calendar:
-    """The calendar that a stored date dimension covers."""
-    return Calendar(*snapshot.read(DIM_DATE).agg(F.min("date_key"), F.max("date_key")).first())
-
-
 def audit_foreign_keys(
     update: Update,
     flights: DataFrame,
@@ -102,15 +97,12 @@ def rebuild(
             check_star, carriers=update.read(DIM_CARRIER), airports=update.read(DIM_AIRPORT), calendar=calendar
         )
         loaded = publish_fact(update, conform_types(update.read(CLEAN_FLIGHTS)), check)
-        keys = key_audit(update.read(FACT), FACT, ["flight_id"]).first()
-        if not keys.is_valid:
-            raise ValidationError(f"flight ids are not unique: {keys.asDict()}")
         return _reconcile(update, loaded)
 
 
 def _fingerprint(folder: str, manifest: DataFrame) -> str:
-    """Text that changes whenever the manifest or one of its files does."""
-    files = manifest.join(list_files(manifest.sparkSession, folder), "file_name", "left")
+    """Text that changes whenever the manifest or a file in the folder does."""
+    files = manifest.join(list_files(manifest.sparkSession, folder), "file_name", "full")
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
     return f"{count} files in {folder}, digest {digest}"
 
@@ -131,7 +123,6 @@ def _reconcile(update: Update, loaded: LoadCounts) -> dict[str, int]:
 
 
 def carrier_kpis_from_exports(
-    spark: SparkSession,
     input_dir: str,
     manifest: DataFrame,
     carriers: DataFrame,
@@ -141,10 +132,9 @@ def carrier_kpis_from_exports(
     """The carrier comparison that a rebuild would give, without storing any flight.
 
     Also returns the rows that were `used`, `dropped` in cleaning, or `invalid` for the warehouse.
-    One aggregate serves both, so the lines are parsed once.
+    One aggregate serves both, so the lines are parsed once. Every skipped file is named in the log.
     """
-    converted, files = convert_listed_exports(read_lines(spark, input_dir), manifest)
-    warn_of_skipped_files(files)
+    converted, _ = convert_folder(input_dir, manifest)
     # Generated code ends at an observation. Parsing and checking in one method would be too large
     # for the JVM to compile, and take twice as long.
     parsed = converted.select("is_clean", *FLIGHT_COLUMNS).observe("parsed", F.count("*"))

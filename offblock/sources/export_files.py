@@ -4,6 +4,9 @@ Spark's CSV reader cannot skip a preamble of unknown length, and its text reader
 lines. These readers give `(file_name, line_no, line_text)`, which `operators.exports` takes on.
 """
 
+from collections.abc import Collection
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +14,13 @@ from offblock.filesystem import FileSystem
 from offblock.functions.text import without_byte_order_mark
 from offblock.operators.joins import join_lookup
 from offblock.scratch import pin
-from offblock.sources.tables import FILES_PER_BATCH, file_stream_reader
+from offblock.sources.tables import FILES_PER_BATCH, file_stream_reader, literal_table
 
 # A file up to this size, a fraction of one input split, is read in one piece.
 WHOLE_FILE_BYTES = 16 * 2**20
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def _file_name() -> Column:
     """The name as it is on disk. Spark reports it as part of a URL, in which + is not a space."""
@@ -28,40 +33,58 @@ def _with_splits(text: DataFrame) -> DataFrame:
     return text.select(_file_name(), split_start, F.col("value").alias("line_text"))
 
 
+def has_readable_name(file_name: Column) -> Column:
+    """Hadoop takes the colon in a file's name for the end of a URL's scheme, and cannot open the file."""
+    return ~file_name.contains(":")
+
+
+def list_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of each file, from the listing that Spark plans with. A scan would miss empty files."""
+    urls = spark.read.format("binaryFile").load(folder).inputFiles()
+    return literal_table(spark, [(unquote(url.rpartition("/")[2]),) for url in urls], "file_name string")
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name`, `size_bytes` and `modified_at` of each non-empty file, none of which is opened."""
-    listing = spark.read.format("binaryFile").load(folder)
-    return listing.select(
-        _file_name(), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")
+    """`file_name`, `size_bytes` and, unless it is empty, `modified_at` of each file. None is opened."""
+    scanned = spark.read.format("binaryFile").load(folder).select(_file_name(), "length", "modificationTime")
+    return list_names(spark, folder).join(scanned, "file_name", "left").select(
+        "file_name", F.zeroifnull("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")
     )
 
 
-def read_lines(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The numbered lines of all files in a folder.
+def read_lines(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES, skipping: Collection[str] = ()
+) -> DataFrame:
+    """The numbered lines of the files in a folder. Those to skip, and those with unreadable names, are not opened.
 
     Small files are numbered as they are read. Larger ones are read by many tasks at once and
     numbered afterwards, so no file is too large. A file's byte order mark is not part of its text.
     """
+    is_wanted = has_readable_name(_file_name()) & ~_file_name().isin(*skipping)
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = spark.read.text(folder, wholetext=True).where(is_small)
+    texts = spark.read.text(folder, wholetext=True).where(is_wanted & is_small)
     pieces = texts.select(_file_name(), F.split(without_byte_order_mark(F.col("value")), "\n").alias("pieces"))
     after_last_line = (F.element_at("pieces", -1) == "").cast("int")
     lines = F.slice("pieces", 1, F.array_size("pieces") - after_last_line)
     small = pieces.select("file_name", F.posexplode(lines).alias("line_no", "line_text"))
     small = small.withColumn("line_no", F.col("line_no").cast("long"))
 
-    large = _with_splits(spark.read.text(folder, lineSep="\n").where(~is_small))
+    large = _with_splits(spark.read.text(folder, lineSep="\n").where(is_wanted & ~is_small))
     return small if large.isEmpty() else small.unionByName(number_lines(large))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The lines of files as they land, each file within one batch. Give batches to `number_lines`.
 
-    Files in subfolders, such as an archive of processed ones, are not read.
+    Files in subfolders, such as an archive of processed ones, are not read. A file with an
+    unreadable name is not opened either, but shows up with one line that is null.
     """
     own_path = F.concat(F.lit(f"{FileSystem(spark, folder).url_path(folder)}/"), F.col("_metadata.file_name"))
-    lines = file_stream_reader(spark, files_per_batch).text(folder, lineSep="\n")
-    return _with_splits(lines.where(F.col("_metadata.file_path").endswith(own_path)))
+    is_own, is_readable = F.col("_metadata.file_path").endswith(own_path), has_readable_name(_file_name())
+    lines = file_stream_reader(spark, files_per_batch).text(folder, lineSep="\n").where(is_own & is_readable)
+    files = file_stream_reader(spark, files_per_batch).load(folder, "binaryFile", _LISTING_SCHEMA)
+    unreadable = files.where(is_own & ~is_readable).withColumn("value", F.lit(None).cast("string"))
+    return _with_splits(lines).union(_with_splits(unreadable))
 
 
 def number_lines(split_lines: DataFrame, even_out: bool = False) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock.operators.cleaning import origin_in_name
 from offblock.schemas import TABLE_SCHEMAS
 from offblock.sources.csv_files import read_headed_csv
-from offblock.sources.export_files import list_files
+from offblock.sources.export_files import list_names
 from offblock.sources.tables import literal_table, read_parquet
 
-# The airlines and origins that a warehouse starts with when it is given no tables of its own.
+# The airlines and origins that a warehouse can start with on request.
 STARTER_ROWS = {
     "carriers": [
         ("AA", "American Airlines", "Major"),
@@ -38,6 +38,8 @@ def starter_dimension(spark: SparkSession, name: str) -> DataFrame:
 
 
 def manifest_from_names(spark: SparkSession, folder: str) -> DataFrame:
-    """A manifest of the files in a folder that are named after their origin, like `mia_2024.csv`."""
-    files = list_files(spark, folder)
-    return files.select("file_name", origin_in_name().alias("origin_airport")).dropna()
+    """A manifest of the files in a folder that are named after their origin, like `mia_2024.csv`.
+
+    Cleaning reports any other file as `unlisted`.
+    """
+    return list_names(spark, folder).select("file_name", origin_in_name().alias("origin_airport")).dropna()

@@ -1,16 +1,18 @@
 """A folder of Parquet tables that change together or not at all.
 
 Overwriting Parquet in place leaves readers with half a table if the job stops. Here every write
-goes to a new folder, and a job ends by publishing one small file that lists the folders now in
-force. Nothing is overwritten or removed, so earlier versions stay readable until their folders
-are cleared by whoever runs the store. A store takes one writer at a time.
+goes to a new folder, and a job ends by publishing one small file that lists the folders and files
+now in force. Nothing is overwritten or removed, so earlier versions stay readable until their
+files are cleared by whoever runs the store. A store takes one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator
+import re
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from os import PathLike, fspath
+from posixpath import dirname
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -22,74 +24,106 @@ from offblock.errors import ConcurrentUpdateError
 from offblock.filesystem import FileSystem
 from offblock.scratch import scratch_path, scratch_scope
 
-_PARTITION = "part"
+# Rows that come with this integer column are stored in one folder per value of it.
+PARTITION = "part"
+
+# In a write that fills two tables, the struct that holds a row of the second and is null otherwise.
+SET_ASIDE = "set_aside"
+
+_WRITE_FOLDER = r"[^/]+/v\d+-[0-9a-f]{12}"
 
 
 class Snapshot:
-    """The tables of a store as of one version."""
+    """The tables of a store as of one version. A table's `entries` are folders and files, relative to the store."""
 
     def __init__(self, spark: SparkSession, root: str, version: int, listing: dict) -> None:
         self.spark, self.root, self.version = spark, root, version
         self._notes: dict[str, int | str] = listing["notes"]
         self._schemas: dict[str, dict] = listing["schemas"]
-        self._folders: dict[str, list[str]] = listing["folders"]
+        self._entries: dict[str, list[str]] = listing["folders"]
 
     def __contains__(self, name: str) -> bool:
-        return name in self._folders
+        return name in self._entries
 
     def names(self) -> list[str]:
-        return sorted(self._folders)
+        return sorted(self._entries)
 
     def note(self, subject: str) -> int | str | None:
         """What a job recorded about a table or about its own progress, if anything."""
         return self._notes.get(subject)
 
-    def folders(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
-        """The folders that hold a table, or some of its partitions."""
+    def entries(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
+        """What holds a table, or some of its partitions, in the order in which it was written."""
         if name not in self:
             raise KeyError(f"no table {name} in version {self.version} of {self.root}")
-        return [
-            f"{self.root}/{folder}"
-            for folder in self._folders[name]
-            if partitions is None or _partition_of(folder) in partitions
-        ]
+        return [entry for entry in self._entries[name] if partitions is None or _partition_of(entry) in partitions]
+
+    def paths(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
+        return [f"{self.root}/{entry}" for entry in self.entries(name, partitions)]
 
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         """A table's rows; with `partitions`, other partitions are not even listed."""
-        folders = self.folders(name, partitions)
-        return self.spark.read.schema(StructType.fromJson(self._schemas[name])).parquet(*folders)
+        return self.read_entries(name, self.entries(name, partitions))
+
+    def read_entries(self, name: str, entries: Collection[str]) -> DataFrame:
+        """The rows in some of a table's folders or files."""
+        reader = self.spark.read.schema(StructType.fromJson(self._schemas[name]))
+        rows = reader.parquet(*(f"{self.root}/{entry}" for entry in entries))
+        return rows.select(f"{SET_ASIDE}.*") if self._is_set_aside(name) else rows
 
     def create_views(self) -> None:
-        """Give every Parquet table a temporary view of its name, for `spark.sql`."""
-        for name in self._schemas:
-            self.read(name).createOrReplaceTempView(name)
+        """Give every Parquet table a temporary view of its name. A filter on a view's `part` prunes its folders."""
+        for name, schema in self._schemas.items():
+            if any(f"/{PARTITION}=" in entry for entry in self._entries[name]):
+                reader = self.spark.read.options(basePath=f"{self.root}/{name}", ignoreInvalidPartitionPaths=True)
+                rows = reader.schema(StructType.fromJson(schema).add(PARTITION, "long")).parquet(*self.paths(name))
+            else:
+                rows = self.read(name)
+            rows.createOrReplaceTempView(name)
+
+    def _is_set_aside(self, name: str) -> bool:
+        return name in self._schemas and StructType.fromJson(self._schemas[name]).names == [SET_ASIDE]
 
 
 class Update(Snapshot):
     """The next version of a store. It sees its own writes; nobody else does until it ends.
 
-    A `partition` is an integer expression with a bounded number of values, such as the month. Rows
-    are `gathered` by it first; pass `gather=False` for rows that already lie together.
+    Rows are written as they lie in their tasks, so pass them `arranged` to get few and narrow files.
     """
 
-    def replace(self, name: str, rows: DataFrame, partition: Column | None = None, gather: bool = True) -> None:
+    def replace(self, name: str, rows: DataFrame) -> None:
         """Replace a table."""
-        self._list(name, self._write(name, rows, partition, gather))
-
-    def replace_arranged(self, name: str, rows: DataFrame, partition_column: str) -> None:
-        """Replace a table with rows that the caller has distributed and sorted, as they are."""
-        arranged = rows.withColumnRenamed(partition_column, _PARTITION)
-        self._list(name, self._write_partitions(name, arranged))
-
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partition: Column, partitions: Collection[int], gather: bool = True
-    ) -> None:
-        """Make `rows` the content of the given partitions, and leave the others untouched."""
-        written = self._write(name, rows, partition, gather)
-        if strays := {_partition_of(folder) for folder in written} - set(partitions):
-            raise ValueError(f"rows for {name} lie in other partitions: {sorted(strays)}")
-        kept = [f for f in self._folders.get(name, []) if _partition_of(f) not in partitions]
-        self._list(name, kept + written)
+        self._list(name, self._write(name, rows))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, which need not exist yet."""
+        self.exchange(name, [], rows)
+
+    def exchange(self, name: str, stale: Collection[str], rows: DataFrame, rows_per_file: int | None = None) -> None:
+        """Put `rows` in the place of some entries of a table, or of single files in them. The rest is untouched."""
+        if self._is_set_aside(name):
+            rows = rows.select(F.struct("*").alias(SET_ASIDE))
+        stale, kept = set(stale), []
+        thinned = set(map(dirname, stale))
+        for entry in self._entries.get(name, []):
+            kept += self._children(entry) if entry in thinned else [entry]
+        self._list(name, [entry for entry in kept if entry not in stale] + self._write(name, rows, rows_per_file))
+
+    def replace_split(
+        self, name: str, columns: Sequence[str], aside_name: str, rows: DataFrame, append: bool = False
+    ) -> DataFrame:
+        """Fill two tables in one write: one with the `SET_ASIDE` of the rows that have it, and one with the others.
+
+        The latter shows only `columns`. Returns the rows as they were written, with all their columns.
+        """
+        folder, is_aside = self._new_folder(name), f"is_{SET_ASIDE}"
+        rows.withColumn(is_aside, F.isnotnull(SET_ASIDE)).write.partitionBy(is_aside).parquet(f"{self.root}/{folder}")
+        halves = self._children(folder)
+        for table, shown, flag in (name, columns, "false"), (aside_name, [SET_ASIDE], "true"):
+            self._schemas[table] = StructType([rows.schema[column] for column in shown]).jsonValue()
+            earlier = self._entries.get(table, []) if append else []
+            self._list(table, earlier + [half for half in halves if half.endswith(flag)])
+        return self.spark.read.schema(rows.schema).parquet(*(f"{self.root}/{half}" for half in halves))
 
     def replace_files(self, name: str, write: Callable[[str], None]) -> str:
         """Replace an output that is not Parquet. `write` fills the new folder, which is returned."""
@@ -98,59 +132,41 @@ class Update(Snapshot):
         self._list(name, [folder])
         return f"{self.root}/{folder}"
 
-    def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
-        """Add rows to a table, which need not exist yet."""
-        self._list(name, self._folders.get(name, []) + self._write(name, rows, partition))
-
     def replace_all(self, tables: dict[str, DataFrame]) -> None:
         """Replace several tables, side by side so that small writes do not idle the cluster."""
-        self._side_by_side(self.replace, tables)
-
-    def append_all(self, tables: dict[str, DataFrame]) -> None:
-        """Add rows to several tables, side by side."""
-        self._side_by_side(self.append, tables)
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(self.replace), name, rows)
+                for name, rows in tables.items()
+            ]
+        for finished in writes:
+            finished.result()
 
     def unlist(self, name: str) -> None:
         """Leave a table out of this version, if it is there. Its files stay."""
-        for entries in self._folders, self._schemas, self._notes:
-            entries.pop(name, None)
+        for listed in self._entries, self._schemas, self._notes:
+            listed.pop(name, None)
 
     def set_note(self, subject: str, value: int | str) -> None:
         """Publish a value with this version. A note on a table lapses when the table changes."""
         self._notes[subject] = value
 
-    def _list(self, name: str, folders: list[str]) -> None:
-        self._folders[name] = folders
+    def _list(self, name: str, entries: list[str]) -> None:
+        self._entries[name] = entries
         self._notes.pop(name, None)
 
-    def _side_by_side(self, write: Callable[[str, DataFrame], None], tables: dict[str, DataFrame]) -> None:
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(write), name, rows)
-                for name, rows in tables.items()
-            ]
-        for finished in writes:
-            finished.result()
-
     def _new_folder(self, name: str) -> str:
         return f"{name}/v{self.version:06d}-{uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame, partition: Column | None, gather: bool = True) -> list[str]:
-        if partition is not None:
-            rows = gathered(rows, partition) if gather else rows
-            return self._write_partitions(name, rows.withColumn(_PARTITION, partition))
-        folder = self._new_folder(name)
-        rows.write.parquet(f"{self.root}/{folder}")
-        self._schemas[name] = rows.schema.jsonValue()
-        return [folder]
+    def _children(self, folder: str) -> list[str]:
+        return _children(FileSystem(self.spark, self.root), self.root, folder)
 
-    def _write_partitions(self, name: str, keyed: DataFrame) -> list[str]:
-        folder = self._new_folder(name)
-        path = f"{self.root}/{folder}"
-        keyed.write.partitionBy(_PARTITION).parquet(path)
-        self._schemas[name] = keyed.drop(_PARTITION).schema.jsonValue()
-        entries = sorted(FileSystem(self.spark, path).names_in(path))
-        return [f"{folder}/{entry}" for entry in entries if entry.startswith(f"{_PARTITION}=")]
+    def _write(self, name: str, rows: DataFrame, rows_per_file: int | None = None) -> list[str]:
+        folder, is_partitioned = self._new_folder(name), PARTITION in rows.columns
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+        (writer.partitionBy(PARTITION) if is_partitioned else writer).parquet(f"{self.root}/{folder}")
+        self._schemas[name] = rows.drop(PARTITION).schema.jsonValue()
+        return self._children(folder) if is_partitioned or rows_per_file else [folder]
 
 
 class Store:
@@ -182,6 +198,27 @@ class Store:
         if not self._files.publish_text(self._listing_path(version), json.dumps(listing)):
             raise ConcurrentUpdateError(f"version {version} of {self.root} already exists")
 
+    def unused_paths(self, versions_kept: int = 1) -> Iterator[str]:
+        """The folders and files that none of the latest versions needs, and that no running job can be writing."""
+        if versions_kept < 1:
+            raise ValueError("the latest version is always kept")
+        latest = self._latest_version()
+        listings = map(self._listing, range(max(latest - versions_kept, 0) + 1, latest + 1))
+        used = {entry for listing in listings for entries in listing["folders"].values() for entry in entries}
+        partly_used = {*map(dirname, used), *map(dirname, map(dirname, used))}
+
+        def unused_in(entry: str) -> Iterator[str]:
+            if entry in partly_used and entry not in used:
+                for child in _children(self._files, self.root, entry):
+                    yield from unused_in(child)
+            elif entry not in used:
+                yield f"{self.root}/{entry}"
+
+        for table in self._files.names_in(self.root) if latest else []:
+            for folder in _children(self._files, self.root, table):
+                if re.fullmatch(_WRITE_FOLDER, folder) and int(re.search(r"/v(\d+)", folder)[1]) <= latest:
+                    yield from unused_in(folder)
+
     def _listing_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:06d}.json"
 
@@ -206,18 +243,21 @@ def open_store(spark: SparkSession, root: str | None = None) -> Store:
     return Store(spark, root or scratch_path(spark, "store"))
 
 
-def gathered(rows: DataFrame, partition: Column) -> DataFrame:
-    """Shuffle each partition's rows into few tasks, and so few files, yet split a very large one."""
-    return rows.withColumn(_PARTITION, partition).hint("rebalance", F.col(_PARTITION)).drop(_PARTITION)
+def arranged(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows across tasks of even size, so that each file covers a narrow range and filters can skip it."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def source_file() -> Column:
+    """In rows read straight from a stored table: the file that holds them, as `Update.exchange` takes it."""
+    return F.regexp_extract("_metadata.file_path", f".*/({_WRITE_FOLDER}/.*)", 1).alias("source_file")
 
 
-def partitions_of(rows: DataFrame, partition: Column) -> set[int]:
-    """The partitions that the rows fall in: one number for each folder they would be written to."""
-    return {row[0] for row in rows.select(partition).distinct().collect()}
+def _children(files: FileSystem, root: str, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in sorted(files.names_in(f"{root}/{folder}")) if name[0] not in "._"]
 
 
-def _partition_of(folder: str) -> int:
-    _, found, value = folder.rpartition(f"/{_PARTITION}=")
-    if not found:
-        raise ValueError(f"{folder} belongs to a table without partitions")
-    return int(value)
+def _partition_of(entry: str) -> int:
+    if not (found := re.search(rf"/{PARTITION}=(-?\d+)", entry)):
+        raise ValueError(f"{entry} belongs to a table without partitions")
+    return int(found[1])

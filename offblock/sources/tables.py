@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from offblock.schemas import TABLE_SCHEMAS, WAREHOUSE_TABLES
-from offblock.sources.store import Store
+from offblock.functions.dates import DEFAULT_CALENDAR, Calendar
+from offblock.schemas import DIM_DATE, TABLE_SCHEMAS, WAREHOUSE_TABLES
+from offblock.sources.store import Snapshot, Store
 
 FILES_PER_BATCH = 10_000
 
@@ -30,6 +32,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
+def read_calendar(spark: SparkSession, data_dir: str) -> Calendar:
+    """The calendar of a warehouse, or the default one for a folder that has no date dimension."""
+    stored = Store(spark, data_dir).snapshot()
+    return calendar_of(stored) if DIM_DATE in stored else DEFAULT_CALENDAR
+
+
+def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, Calendar]:
+    """The flights, the carriers, the airports and the calendar."""
+    return *read_tables(spark, data_dir, "flights", "carriers", "airports"), read_calendar(spark, data_dir)
+
+
+def calendar_of(warehouse: Snapshot) -> Calendar:
+    """The calendar that a stored date dimension covers."""
+    return Calendar(*warehouse.read(DIM_DATE).agg(F.min("date_key"), F.max("date_key")).first())
+
+
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet under the schema of the named input table."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
@@ -48,6 +66,8 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamR
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read an input table as a stream of its present and future files."""
+    if Store(spark, data_dir).snapshot().version:
+        raise ValueError(f"{data_dir} is a store, whose files are replaced; a stream needs a folder that files land in")
     # The batch reader fails if the table is absent, where a pattern would just match nothing.
     schema = read_parquet(spark, f"{data_dir}/{name}.parquet", name).schema
     # The file source takes a folder or a pattern, and only a pattern can also name a single file.

@@ -1,6 +1,7 @@
 """Tables kept current from streams of export files, flights and revisions.
 
 Flights can be loaded months late and must still count, so no watermark could ever release Spark's
-own operator state. The state is the stored table instead: each batch is reduced on its own and
-folded into the partitions that it touches, and executors hold nothing between batches.
+own operator state. The state is a stored table instead, and executors hold nothing between batches.
+Each batch is reduced to totals that can be added up and is appended, so it costs what it brings
+however much is stored. A job's `read_` function adds up the few pieces that a table has.
 """

@@ -1,7 +1,7 @@
 """Episodes of disruption: late or cancelled departures from one origin, close together in time.
 
 At a busy hub an episode may never end, so what is stored are stretches that stop at midnight. A
-late flight then changes only its own day, and reading joins the stretches across midnights.
+late flight adds a stretch of its own, and reading joins the stretches within and then across days.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from offblock.functions.flights import is_disrupted, scheduled_at
 from offblock.operators.totals import KPI_INPUTS, flight_totals, sums
-from offblock.plans.upserts import fold_into
+from offblock.plans.upserts import append_piece
 from offblock.sources.store import Store, Update
 from offblock.streaming.job import StreamJob
 
 STRETCHES = "disruption_stretches"
 GAP_MINUTES = 60
 
+_ORIGIN_DAY = ["origin_airport", "flight_date"]
+
 
 def _join_up(stretches: DataFrame, within: list[str], gap_minutes: int) -> DataFrame:
     """Merge stretches that overlap or follow each other by no more than the gap."""
@@ -37,25 +39,27 @@ def _join_up(stretches: DataFrame, within: list[str], gap_minutes: int) -> DataF
 
 def delay_stretches(gap_minutes: int = GAP_MINUTES) -> StreamJob:
     """A job over flights that keeps each origin's stretches of disruption, day by day."""
-    day = ["origin_airport", "flight_date"]
+
+    def join_up(stretches: DataFrame) -> DataFrame:
+        return _join_up(stretches, _ORIGIN_DAY, gap_minutes)
 
     def prepare(flights: DataFrame) -> DataFrame:
-        return flights.where(is_disrupted()).select(*day, "scheduled_departure_time", *KPI_INPUTS)
+        return flights.where(is_disrupted()).select(*_ORIGIN_DAY, "scheduled_departure_time", *KPI_INPUTS)
 
     def fold(update: Update, disrupted: DataFrame) -> None:
-        moments = flight_totals(disrupted, *day, "scheduled_departure_time").select(
-            *day,
+        moments = flight_totals(disrupted, *_ORIGIN_DAY, "scheduled_departure_time").select(
+            *_ORIGIN_DAY,
             scheduled_at().alias("first_at"),
             scheduled_at().alias("last_at"),
             F.col("total_flights").alias("flights"),
             "cancelled",
             F.zeroifnull("delay_sum").alias("delay_minutes"),
         )
-        fold_into(update, STRETCHES, moments, lambda rows: _join_up(rows, day, gap_minutes), F.year("flight_date"))
+        append_piece(update, STRETCHES, join_up(moments), join_up)
 
     return StreamJob(STRETCHES, fold, prepare)
 
 
 def read_episodes(store: Store, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """The episodes so far, open ones included. An origin has at most one stretch per gap of time."""
-    return _join_up(store.read(STRETCHES), ["origin_airport"], gap_minutes)
+    """The episodes so far, open ones included. Joined by day, an origin has at most one stretch per gap of time."""
+    return _join_up(_join_up(store.read(STRETCHES), _ORIGIN_DAY, gap_minutes), ["origin_airport"], gap_minutes)

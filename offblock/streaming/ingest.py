@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.columns import as_flag
-from offblock.operators.cleaning import convert_rows, failed_to_convert
+from offblock.operators.cleaning import convert_rows, failed_to_convert, ingest_report
 from offblock.operators.totals import sums
-from offblock.plans.ingest import convert_exports, file_statuses, ingest_outputs, warn_of_skipped_files
-from offblock.plans.upserts import fold_into
+from offblock.plans.ingest import convert_exports, file_statuses, store_converted, warn_of_skipped_files
+from offblock.plans.upserts import append_piece
 from offblock.sources.export_files import number_lines
-from offblock.sources.store import Update
+from offblock.sources.store import Store, Update
 from offblock.streaming.job import StreamJob
 
 LANDED_FLIGHTS = "landed_flights"
 LANDED_FILES = "landed_files"
 LANDED_DROPPED_ROWS = "landed_dropped_rows"
-QUALITY_ALERTS = "quality_alerts"
-
-_ALERT_PARTITIONS = 4
+QUALITY_COUNTERS = "quality_counters"
 
 
 def export_ingest(read_manifest: Callable[[], DataFrame], accept_year_first: bool = False) -> StreamJob:
@@ -34,18 +32,15 @@ def export_ingest(read_manifest: Callable[[], DataFrame], accept_year_first: boo
         lines = number_lines(batch, even_out=True)
         landed = file_statuses(lines, read_manifest()).where(F.col("status") != "absent")
         converted, files = convert_exports(lines, landed, accept_year_first)
-        clean, dropped, report = ingest_outputs(converted, files, keep=["file_name"])
-        update.append_all({LANDED_FLIGHTS: clean, LANDED_DROPPED_ROWS: dropped, LANDED_FILES: report})
+        outcomes = store_converted(update, converted, LANDED_FLIGHTS, LANDED_DROPPED_ROWS, ["file_name"], append=True)
+        append_piece(update, LANDED_FILES, ingest_report(outcomes, files), lambda pieces: pieces.hint("rebalance"))
         warn_of_skipped_files(files)
 
     return StreamJob(LANDED_FLIGHTS, fold)
 
 
-def quality_alerts(max_failed_pct: float = 1) -> StreamJob:
-    """A job over raw rows that flags files in which too many dates fail to convert.
-
-    The flag follows a file's running counters, so an early alert can clear.
-    """
+def quality_counters() -> StreamJob:
+    """A job over raw rows that counts each file's rows, failed dates and unusable rows."""
 
     def prepare(raw: DataFrame) -> DataFrame:
         return convert_rows(raw).select(
@@ -55,15 +50,17 @@ def quality_alerts(max_failed_pct: float = 1) -> StreamJob:
             as_flag(~F.col("is_clean")).alias("unusable_rows"),
         )
 
-    def per_file(counters: DataFrame) -> DataFrame:
-        return counters.groupBy("file_name").agg(*sums("raw_rows", "date_parse_failures", "unusable_rows"))
+    def fold(update: Update, counters: DataFrame) -> None:
+        append_piece(update, QUALITY_COUNTERS, _per_file(counters), _per_file)
 
-    def with_alerts(counters: DataFrame) -> DataFrame:
-        too_many = F.col("date_parse_failures") * 100 > F.col("raw_rows") * max_failed_pct
-        return per_file(counters).withColumn("is_alert", as_flag(too_many))
+    return StreamJob(QUALITY_COUNTERS, fold, prepare)
+
+
+def read_quality_alerts(store: Store, max_failed_pct: float = 1) -> DataFrame:
+    """Each file's counters so far, flagged if too many of its dates fail. An early alert can clear."""
+    too_many = F.col("date_parse_failures") * 100 > F.col("raw_rows") * max_failed_pct
+    return _per_file(store.read(QUALITY_COUNTERS)).withColumn("is_alert", as_flag(too_many))
 
-    def fold(update: Update, counters: DataFrame) -> None:
-        partition = F.pmod(F.hash("file_name"), F.lit(_ALERT_PARTITIONS))
-        fold_into(update, QUALITY_ALERTS, per_file(counters), with_alerts, partition)
 
-    return StreamJob(QUALITY_ALERTS, fold, prepare)
+def _per_file(counters: DataFrame) -> DataFrame:
+    return counters.groupBy("file_name").agg(*sums("raw_rows", "date_parse_failures", "unusable_rows"))

@@ -6,56 +6,65 @@ from pyspark.sql import functions as F
 from offblock.functions.clocks import later
 from offblock.functions.flights import departure_hour
 from offblock.operators.totals import KPI_INPUTS, KPI_TOTALS, flight_totals, late_flights, roll_up, with_kpis
-from offblock.plans.upserts import fold_into
-from offblock.sources.store import Update
+from offblock.plans.upserts import append_piece
+from offblock.sources.store import Store, Update
 from offblock.streaming.job import StreamJob
 
-DAILY_KPIS = "daily_carrier_kpis"
-DELAY_WINDOWS = "airport_delay_windows"
+DAILY_TOTALS = "daily_carrier_totals"
+WINDOW_TOTALS = "airport_window_totals"
 
+_CARRIER_DAY = "carrier_code", "flight_date"
+_ORIGIN_WINDOW = "origin_airport", "window_start"
 
-def daily_carrier_kpis(carriers: DataFrame) -> StreamJob:
-    """A job over flights that keeps the standard figures of each known carrier and day."""
-    key = "carrier_code", "flight_date"
 
-    def combine(totals: DataFrame) -> DataFrame:
-        names = carriers.select("carrier_code", "carrier_name")
-        return with_kpis(roll_up(totals, *key).join(names, "carrier_code"))
+def daily_carrier_kpis() -> StreamJob:
+    """A job over flights that keeps the totals of each carrier and day."""
 
     def fold(update: Update, flights: DataFrame) -> None:
-        totals = flight_totals(flights, *key).select(*key, *KPI_TOTALS)
-        fold_into(update, DAILY_KPIS, totals, combine, F.year("flight_date"))
+        totals = flight_totals(flights, *_CARRIER_DAY).select(*_CARRIER_DAY, *KPI_TOTALS)
+        append_piece(update, DAILY_TOTALS, totals, lambda pieces: roll_up(pieces, *_CARRIER_DAY))
 
-    return StreamJob(DAILY_KPIS, fold, lambda flights: flights.select(*key, *KPI_INPUTS))
+    return StreamJob(DAILY_TOTALS, fold, lambda flights: flights.select(*_CARRIER_DAY, *KPI_INPUTS))
+
+
+def read_daily_kpis(store: Store, carriers: DataFrame) -> DataFrame:
+    """The standard figures so far of each known carrier and day. A carrier added later gets all its days."""
+    names = carriers.select("carrier_code", "carrier_name")
+    return with_kpis(roll_up(store.read(DAILY_TOTALS), *_CARRIER_DAY).join(names, "carrier_code"))
 
 
 def airport_delay_windows(hours: int = 3) -> StreamJob:
-    """A job over flights that keeps each origin's figures over `hours`, starting at every hour.
+    """A job over flights that keeps each origin's totals over `hours`, starting at every hour.
 
     Flights are summed per hour first, and only those sums are copied into overlapping windows.
     """
-    key = "origin_airport", "window_start"
 
     def prepare(flights: DataFrame) -> DataFrame:
         return flights.select("origin_airport", "flight_date", departure_hour(), *KPI_INPUTS)
 
-    def combine(totals: DataFrame) -> DataFrame:
-        return roll_up(totals, *key).withColumns(
-            {
-                "flights": F.col("total_flights"),
-                "late": late_flights(),
-                "avg_delay_min": F.try_divide("delay_sum", "delay_count"),
-            }
-        )
-
     def fold(update: Update, flights: DataFrame) -> None:
         hour = F.col("departure_hour")
         windows = (
             flight_totals(flights, "origin_airport", "flight_date", hour)
             .withColumn("start_hour", F.explode(F.sequence(hour - (hours - 1), hour)))
             .withColumn("window_start", later(F.col("flight_date"), "start_hour", "hour"))
-            .select(*key, "total_flights", "cancelled", "on_time", "delay_sum", "delay_count")
+            .select(*_ORIGIN_WINDOW, "total_flights", "cancelled", "on_time", "delay_sum", "delay_count")
         )
-        fold_into(update, DELAY_WINDOWS, windows, combine, F.year("window_start"))
+        append_piece(update, WINDOW_TOTALS, _per_window(windows), _per_window)
+
+    return StreamJob(WINDOW_TOTALS, fold, prepare)
+
+
+def read_delay_windows(store: Store) -> DataFrame:
+    """The flights, cancellations, late departures and average delay so far in each origin's windows."""
+    return _per_window(store.read(WINDOW_TOTALS)).select(
+        *_ORIGIN_WINDOW,
+        F.col("total_flights").alias("flights"),
+        "cancelled",
+        late_flights().alias("late"),
+        F.try_divide("delay_sum", "delay_count").alias("avg_delay_min"),
+    )
+
 
-    return StreamJob(DELAY_WINDOWS, fold, prepare)
+def _per_window(totals: DataFrame) -> DataFrame:
+    return roll_up(totals, *_ORIGIN_WINDOW)

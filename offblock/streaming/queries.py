@@ -21,22 +21,21 @@ def _caught_up(job: StreamJob, table: str, spark: SparkSession, data_dir: str, o
 
 def stream_ingest_quality_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each file's counters, with an alert where more than one percent of its dates fail."""
-    store = _caught_up(ingest.quality_alerts(), "raw_departures", spark, data_dir, output_dir)
-    return store.read(ingest.QUALITY_ALERTS)
+    store = _caught_up(ingest.quality_counters(), "raw_departures", spark, data_dir, output_dir)
+    return ingest.read_quality_alerts(store)
 
 
 def stream_daily_carrier_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each carrier's daily figures, counting flights however late they are loaded."""
-    job = monitors.daily_carrier_kpis(read_table(spark, data_dir, "carriers"))
-    days = _caught_up(job, "flights", spark, data_dir, output_dir).read(monitors.DAILY_KPIS)
+    store = _caught_up(monitors.daily_carrier_kpis(), "flights", spark, data_dir, output_dir)
+    days = monitors.read_daily_kpis(store, read_table(spark, data_dir, "carriers"))
     return days.select("carrier_code", "flight_date", "carrier_name", *STANDARD_KPIS)
 
 
 def stream_airport_delay_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each origin's delays and cancellations over three-hour windows that advance hourly."""
     store = _caught_up(monitors.airport_delay_windows(), "flights", spark, data_dir, output_dir)
-    windows = store.read(monitors.DELAY_WINDOWS)
-    return windows.select("origin_airport", "window_start", "flights", "cancelled", "late", "avg_delay_min")
+    return monitors.read_delay_windows(store)
 
 
 def stream_delay_episodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,4 +52,4 @@ def stream_latest_revisions(spark: SparkSession, data_dir: str, output_dir: str
 def stream_revision_lateness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The revisions made each day, by how long after the flight they came."""
     store = _caught_up(revisions.lateness(), "flight_revisions", spark, data_dir, output_dir)
-    return store.read(revisions.REVISION_LATENESS)
+    return revisions.read_lateness(store)

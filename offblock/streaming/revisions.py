@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from offblock.operators.revisions import is_withdrawal
 from offblock.operators.totals import sums
-from offblock.plans.upserts import append_unseen, fold_into, keep_latest
-from offblock.sources.store import Update
+from offblock.plans.upserts import append_piece, append_unseen, keep_latest
+from offblock.sources.store import Store, Update
 from offblock.streaming.job import StreamJob
 
 LATEST_REVISIONS = "latest_revisions"
@@ -16,6 +16,8 @@ REVISION_LATENESS = "revision_lateness"
 # The most days between flight and revision in each band; anything beyond is `later`.
 LAG_BANDS = {"within_day": 1, "within_week": 7, "within_month": 30}
 
+_DAY_AND_BAND = "revised_date", "lag_band"
+
 
 def latest_state() -> StreamJob:
     """A job over revisions that keeps each flight's latest one, withdrawals included."""
@@ -31,10 +33,6 @@ def _lag_band(days: Column) -> Column:
 
 def lateness() -> StreamJob:
     """A job over revisions that counts each once, by its day and its distance from the flight."""
-    key = "revised_date", "lag_band"
-
-    def combine(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*key).agg(*sums("revisions", "withdrawals"))
 
     def prepare(revisions: DataFrame) -> DataFrame:
         day = F.col("revised_at").cast("date")
@@ -42,9 +40,18 @@ def lateness() -> StreamJob:
         return revisions.select("revision_id", day.alias("revised_date"), band.alias("lag_band"), "is_deleted")
 
     def fold(update: Update, banded: DataFrame) -> None:
-        counts = append_unseen(update, SEEN_REVISIONS, banded, "revision_id").groupBy(*key).agg(
+        counts = append_unseen(update, SEEN_REVISIONS, banded, "revision_id").groupBy(*_DAY_AND_BAND).agg(
             F.count("*").alias("revisions"), F.count_if(is_withdrawal()).alias("withdrawals")
         )
-        fold_into(update, REVISION_LATENESS, counts, combine, F.year("revised_date"))
+        append_piece(update, REVISION_LATENESS, counts, _added_up)
 
     return StreamJob(REVISION_LATENESS, fold, prepare)
+
+
+def read_lateness(store: Store) -> DataFrame:
+    """The revisions and withdrawals so far, by day and band."""
+    return _added_up(store.read(REVISION_LATENESS))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_DAY_AND_BAND).agg(*sums("revisions", "withdrawals"))

@@ -7,6 +7,8 @@ from contextlib import redirect_stdout
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from offblock.sources.store import Store
+
 EVERY_TASK_APART = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -37,3 +39,10 @@ def record_plans(monkeypatch, mode: str = "simple") -> list[str]:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     return plans
+
+
+def rows_written(store: Store, name: str) -> int:
+    """The rows of a table that lie in files which the version before the latest did not have."""
+    now = store.snapshot()
+    new = set(now.read(name).inputFiles()) - set(store.snapshot(now.version - 1).read(name).inputFiles())
+    return store.spark.read.parquet(*new).count() if new else 0

@@ -8,7 +8,7 @@ import pytest
 
 from offblock.catalog import all_queries
 from offblock.cli import main
-from offblock.schemas import FACT
+from offblock.schemas import CLEAN_FLIGHTS, DIM_DATE, FACT
 from offblock.sources.database import embedded_database
 from offblock.streaming.ingest import LANDED_FLIGHTS
 from tests.building import HEADER, arrow_table, flight, withdrawal, write_files
@@ -38,7 +38,7 @@ def exports(tmp_path) -> str:
 
 
 def test_rebuild_report_merge_and_reload(run, exports, store, tmp_path):
-    assert "'published': 2" in run("rebuild", "--exports", exports)
+    assert "'published': 2" in run("rebuild", "--exports", exports, "--starter-dimensions")
     assert re.search(r"American Airlines *\|Major *\|2 *\|1 *\|50.0 *\|20.0 *\|15.0 *\|0.0", run("report"))
     run("report", "--late-minutes", 30)
     assert store.read("headline_kpis").first().on_time_pct == 100
@@ -50,18 +50,40 @@ def test_rebuild_report_merge_and_reload(run, exports, store, tmp_path):
     assert rows_of(store.read(FACT), "flight_id") == [(2,), (3,)]
 
 
+def test_the_starter_dimensions_are_used_only_on_request(run, exports):
+    with pytest.raises(SystemExit, match="--carriers and --airports"):
+        run("rebuild", "--exports", exports)
+
+
+def test_a_file_not_named_after_its_origin_is_reported_and_a_year_first_date_recovered(run, store, tmp_path):
+    texts = {"download.csv": EXPORT, "mia_2024.csv": EXPORT.replace("01/15/2022", "2022-01-15")}
+    report = run("clean", "--exports", write_files(tmp_path / "in", texts))
+    assert re.search(r"download.csv *\|NULL *\|unlisted", report)
+    assert "rows recovered: 1" in run("recover") and "rows recovered: 0" in run("recover")
+    assert rows_of(store.read(CLEAN_FLIGHTS), "flight_number", "origin_airport") == [(1, "MIA"), (2, "MIA")]
+
+
+def test_extend_find_and_unused(run, exports, store):
+    assert "'published': 1" in run("rebuild", "--exports", exports, "--starter-dimensions", "--last-day", "2022-01-15")
+    assert "flights admitted: 1" in run("extend", "--until", "2022-01-31")
+    found = run("find", "--carrier", "AA", "--days", "2022-01-16", "2022-01-20")
+    assert re.findall(r"\|(\d+) *\|AA", found) == ["2"]
+    unused = run("unused").split()
+    assert store.snapshot(2).paths(DIM_DATE)[0] in unused and store.snapshot().paths(DIM_DATE)[0] not in unused
+
+
 def test_clean_export_and_load_with_a_manifest(run, exports, store, tmp_path):
     (tmp_path / "manifest.csv").write_text("file_name,origin_airport\nmia_2024.csv,LEX\n")
     assert "LEX" in run("clean", "--exports", exports, "--manifest", tmp_path / "manifest.csv")
     load_file = re.search("load file: (.*)", run("export"))[1]
-    run("load", "--load-file", load_file)
+    run("load", "--load-file", load_file, "--starter-dimensions")
     assert rows_of(store.read(FACT), "origin_airport", "is_cancelled") == [("LEX", 0), ("LEX", 1)]
     with embedded_database(store.spark) as url:
         assert "rows appended: 2" in run("append", "--url", url)
 
 
 def test_a_new_download_is_reloaded_and_named_queries_see_it(run, exports, store, tmp_path):
-    run("rebuild", "--exports", exports)
+    run("rebuild", "--exports", exports, "--starter-dimensions")
     run("clean", "--exports", write_files(tmp_path / "new", {"atl_2024.csv": EXPORT}))
     run("reload")
     main(["query", "--name", "airport_comparison", "--data", store.root, "--output", str(tmp_path / "out")])
@@ -76,7 +98,7 @@ def test_sql_sees_the_tables_of_any_version(spark, run, store):
     total = "SELECT concat('total ', sum(id)) FROM numbers"
     assert "total 10" in run("sql", "--statement", total)
     assert "total 1 " in run("sql", "--statement", total, "--version", 1)
-    assert run("tables").split() == ["version", "2", "numbers", *store.snapshot().folders("numbers")]
+    assert run("tables").split() == ["version", "2", "numbers", *store.snapshot().paths("numbers")]
 
 
 def test_watch_takes_only_new_files(run, exports, store, tmp_path):

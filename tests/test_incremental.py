@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from offblock.operators.totals import STANDARD_KPIS
-from offblock.plans import incremental, loading, sql
+from offblock.plans import fact, incremental, publishing, sql, upserts
 from offblock.plans.incremental import MergeCounts
-from offblock.schemas import FACT, FLIGHT_COLUMNS
+from offblock.schemas import APPLIED_REVISIONS, CLUSTERED_FACT, FACT, FLIGHT_COLUMNS
 from offblock.sources.tables import read_tables
 from tests.building import correction, flight, flights_frame, frame, withdrawal
 from tests.comparing import assert_matches_sql, rows_of
+from tests.planning import rows_written
+from tests.settings import configured
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2023, month, 5) for month in (1, 2, 3, 4))
 
@@ -21,7 +23,7 @@ def three_months(spark, store):
     """A store with flights 1, 2 and 3 in January, February and March."""
     flights = flights_frame(spark, [flight(flight_date=day) for day in (JANUARY, FEBRUARY, MARCH)])
     with store.update() as update:
-        loading.store_fact(update, flights)
+        fact.store_fact(update, flights)
     return store
 
 
@@ -36,7 +38,7 @@ def reload(store, *flights: dict) -> None:
 
 
 def test_merge_rewrites_only_the_months_it_touches(three_months):
-    store, january = three_months, three_months.snapshot().folders(FACT, [202301])
+    store, january = three_months, three_months.snapshot().paths(FACT, [202301])
     feed = [
         correction(1, 2, day=1, flight_date=APRIL, scheduled_departure_time="21:00:00"),
         withdrawal(2, 3, day=1),
@@ -51,7 +53,7 @@ def test_merge_rewrites_only_the_months_it_touches(three_months):
         (2, 4, 21, 1),
         (9, 4, 8, 3),
     ]
-    assert store.snapshot().folders(FACT, [202301, 202302, 202303]) == january
+    assert store.snapshot().paths(FACT, [202301, 202302, 202303]) == january
     rejected = store.read(incremental.REJECTED_REVISIONS)
     assert rows_of(rejected, "revision_id", "reasons") == [(5, "carrier_code:not_null")]
 
@@ -79,7 +81,7 @@ def test_stopped_merge_can_be_run_again(spark, three_months):
 def test_feed_may_come_in_pieces_out_of_order_and_again(spark, awkward_dir, store):
     flights, revisions = read_tables(spark, awkward_dir, "flights", "flight_revisions")
     with store.update() as update:
-        loading.store_fact(update, flights)
+        fact.store_fact(update, flights)
         incremental.build_summary(update, flights)
     for piece in 2, 0, 1, 0:
         feed = revisions.where(F.col("revision_id") % 3 == piece)
@@ -95,7 +97,7 @@ def test_feed_may_come_in_pieces_out_of_order_and_again(spark, awkward_dir, stor
 def test_reload_keeps_other_flights_and_never_reuses_an_id(three_months):
     store = three_months
     merge(store, withdrawal(1, 3, day=1))
-    january = store.snapshot().folders(FACT, [202301])
+    january = store.snapshot().paths(FACT, [202301])
     download = [
         flight(flight_date=FEBRUARY, carrier_code="X1", flight_number=7),
         flight(flight_date=JANUARY, is_cancelled=2),
@@ -105,5 +107,49 @@ def test_reload_keeps_other_flights_and_never_reuses_an_id(three_months):
     reload(store, *download, flight(flight_date=date(2023, 2, 28), flight_number=8))
     assert rows_of(store.read(FACT), "flight_number") == [(7,), (8,), (100,)]
     assert rows_of(store.read(FACT), "flight_id") == [(1,), (5,), (6,)]
-    assert store.snapshot().folders(FACT, [202301]) == january
+    assert store.snapshot().paths(FACT, [202301]) == january
     assert rows_of(store.read(incremental.REJECTED_DOWNLOAD), "reasons") == [("is_cancelled:zero_or_one",)]
+
+
+@pytest.fixture
+def ten_files(spark, store):
+    """A store with one month of flights, in a file of ten for each of the carriers C0 to C9."""
+    flights = flights_frame(spark, [flight(carrier_code=f"C{n // 10}") for n in range(100)])
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "10"}), store.update() as update:
+        fact.store_fact(update, flights)
+    return store
+
+
+def test_one_withdrawal_rewrites_one_file(ten_files):
+    merge(ten_files, withdrawal(1, 42, day=1))
+    assert (rows_written(ten_files, FACT), ten_files.read(FACT).count()) == (9, 99)
+
+
+def test_one_slice_rewrites_only_its_files(ten_files):
+    reload(ten_files, flight(carrier_code="C3"), flight(carrier_code="C4", origin_airport="QCC"))
+    assert (rows_written(ten_files, FACT), ten_files.read(FACT).count()) == (2, 92)
+
+
+def test_one_revision_rewrites_few_of_those_remembered(ten_files, monkeypatch):
+    monkeypatch.setattr(upserts, "REVISIONS_PER_FILE", 10)
+    merge(ten_files, *(correction(n, n, day=1) for n in range(1, 93)))
+    merge(ten_files, correction(100, 15, day=2))
+    assert (rows_written(ten_files, APPLIED_REVISIONS), ten_files.read(APPLIED_REVISIONS).count()) == (12, 92)
+
+
+def test_one_withdrawal_rewrites_one_month_of_the_summary(spark, store):
+    days = [JANUARY, FEBRUARY, MARCH] * 2
+    flights = flights_frame(spark, [flight(flight_date=day, carrier_code=code) for day in days for code in "QX"])
+    with store.update() as update:
+        incremental.build_summary(update, flights)
+    with store.update() as update:
+        incremental.refresh_summary(update, flights, frame(spark, "flight_revisions", [withdrawal(1, 3, day=1)]))
+    assert rows_written(store, incremental.MONTHLY_SUMMARY) == 2
+    assert rows_of(store.read(incremental.MONTHLY_SUMMARY), "total_flights") == [(1,)] + [(2,)] * 5
+
+
+def test_the_clustered_copy_goes_when_the_flights_change(three_months):
+    with three_months.update() as update:
+        publishing.publish_clustered_fact(update, update.read(FACT))
+    merge(three_months, withdrawal(1, 2, day=1))
+    assert CLUSTERED_FACT not in three_months.snapshot()

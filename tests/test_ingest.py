@@ -11,12 +11,13 @@ from offblock.audits.profiles import clock_ranges
 from offblock.errors import ValidationError
 from offblock.functions.dates import Calendar
 from offblock.operators import sql
-from offblock.plans import ingest, loading, warehouse
+from offblock.plans import ingest, warehouse
 from offblock.reports import standard
-from offblock.schemas import CLEAN_FLIGHTS, DIM_CARRIER, DIM_DATE, FACT
-from offblock.sources.export_files import list_files, number_lines, read_lines
+from offblock.schemas import CLEAN_FLIGHTS, DIM_CARRIER, DIM_DATE, FACT, REJECTED_FLIGHTS
+from offblock.sources.export_files import list_files, number_lines, read_lines, stream_lines
 from offblock.sources.lookups import manifest_from_names
 from offblock.sources.tables import read_table, read_tables
+from offblock.streaming.ingest import LANDED_FILES, export_ingest
 from tests.awkward import MARK
 from tests.building import HEADER, dimension_frames, export_texts, manifest_frame, write_files
 from tests.comparing import assert_matches_sql, rows_of
@@ -94,12 +95,12 @@ def test_rebuild_matches_sql_and_the_shortcut_to_kpis(spark, data_dir, tmp_path,
     lookups = read_tables(spark, data_dir, "export_manifest", "carriers", "airports")
     counts = warehouse.rebuild(spark, folder, *lookups, store.root)
     fact = store.read(FACT)
-    published = f"""SELECT *, {sql.HOUR} AS departure_hour, month(flight_date) AS flight_month
+    published = f"""SELECT *, {sql.HOUR} AS departure_hour, month(flight_date)::INT AS flight_month
         FROM {sql.conformed(CLEAN_ROWS, "wrap")} WHERE {sql.IS_VALID} AND {sql.IN_STAR}"""
     assert_matches_sql(fact.drop("flight_id"), published, data_dir)
     assert rows_of(fact, "flight_id") == [(n,) for n in range(1, counts["published"] + 1)]
 
-    report, outcomes = warehouse.carrier_kpis_from_exports(spark, folder, *lookups)
+    report, outcomes = warehouse.carrier_kpis_from_exports(folder, *lookups)
     assert report.collect() == standard.carrier_comparison(standard.report_totals(fact), lookups[1]).collect()
     assert outcomes == {"used": counts["published"], "dropped": counts["dropped"], "invalid": counts["quarantined"]}
 
@@ -110,6 +111,7 @@ def test_every_file_and_row_is_accounted_for(spark, landing, tmp_path, store, ca
     with store.update() as update:
         ingest.clean_exports(update, landing, manifest)
     assert rows_of(store.read(ingest.INGEST_REPORT)) == [
+        ("extra.csv", None, "unlisted", 0, 0, 0, 0, 0),
         ("gone.csv", "QCC", "absent", 0, 0, 0, 0, 0),
         ("junk.csv", "QBB", "no_header", 0, 0, 0, 0, 0),
         ("qaa_q1.csv", "QAA", "read", 12, 2, 5, 7, 1),
@@ -130,6 +132,33 @@ def test_every_file_and_row_is_accounted_for(spark, landing, tmp_path, store, ca
     ]
 
 
+def test_files_that_cannot_be_opened_stop_no_job_and_are_all_named(spark, landing, tmp_path, store, caplog):
+    strays = {f"stray {number}.csv": "x" for number in range(30)}
+    write_files(tmp_path / "landing", {"qaa 12:30.csv": EXPORT, "qbb 13:30.csv": EXPORT, **strays})
+    manifest = manifest_frame(spark, {"qaa_q1.csv": "QAA", "qbb 13:30.csv": "QBB"})
+    expected = {"qaa_q1.csv": "read", "qbb 13:30.csv": "unreadable_name"}
+    expected |= dict.fromkeys([*strays, "qaa 12:30.csv"], "unlisted")
+
+    assert warehouse.carrier_kpis_from_exports(landing, manifest, *dimension_frames(spark))[1]["used"] == 7
+    assert all(name in caplog.text for name in strays) and "skipped in all: 32" in caplog.text
+    export_ingest(lambda: manifest).catch_up(stream_lines(spark, landing), store)
+    assert dict(rows_of(store.read(LANDED_FILES), "file_name", "status")) == expected
+    # Not an archive at all, on purpose.
+    write_files(tmp_path / "landing", {"broken.gz": "plain text"})
+    assert warehouse.rebuild(spark, landing, manifest, *dimension_frames(spark), store.root)["published"] == 7
+    statuses = dict(rows_of(store.read(ingest.INGEST_REPORT), "file_name", "status"))
+    assert statuses == expected | {"broken.gz": "unlisted"}
+
+
+def test_an_empty_download_has_arrived(spark, tmp_path, store):
+    folder = write_files(tmp_path / "landing", {"a+b é.csv": ""})
+    manifest = manifest_frame(spark, {"a+b é.csv": "QAA"})
+    assert rows_of(manifest_coverage(list_files(spark, folder), manifest)) == [("a+b é.csv", "arrived", "QAA", 0)]
+    with store.update() as update:
+        ingest.clean_exports(update, folder, manifest)
+    assert rows_of(store.read(ingest.INGEST_REPORT), "status") == [("no_header",)]
+
+
 def test_hand_worked_export_from_file_to_reports(spark, landing, store, rebuild):
     assert rows_of(header_locations(read_lines(spark, landing))) == [("qaa_q1.csv", 3, 17, 13)]
     assert rebuild() == {"raw": 12, "dropped": 5, "clean": 7, "quarantined": 0, "published": 7}
@@ -164,7 +193,7 @@ def test_rebuild_quarantines_flights_outside_its_dimensions(tmp_path, store, reb
     counts = rebuild(calendar=Calendar(date(2022, 1, 1), date(2025, 12, 31)))
     assert (counts["published"], counts["quarantined"]) == (6, 3)
     assert dict(store.read(warehouse.ROW_COUNTS).collect()) == counts
-    assert rows_of(store.read(loading.REJECTED_FLIGHTS), "flight_number", "reasons") == [
+    assert rows_of(store.read(REJECTED_FLIGHTS), "flight_number", "reasons") == [
         (1, "fk_flights_carrier,fk_flights_origin"),
         (2, "scheduled_elapsed_minutes:not_null,scheduled_departure_time:valid_clock,fk_flights_origin"),
         (107, "fk_flights_date"),
@@ -179,7 +208,7 @@ def test_stopped_rebuild_keeps_the_old_star_and_resumes_after_cleaning(tmp_path,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse, "key_audit", stop)
+        patch.setattr(warehouse, "ingest_totals", stop)
         rebuild(calendar=Calendar(date(2022, 1, 1), date(2022, 1, 31)))
     assert (store.read(FACT).count(), store.read(DIM_DATE).count()) == (7, 1520)
 

@@ -10,15 +10,16 @@ from offblock.errors import ValidationError
 from offblock.functions.clocks import ClockPolicy
 from offblock.operators import sql
 from offblock.operators.conforming import conform_types
-from offblock.operators.numbering import number_rows
+from offblock.operators.numbering import counts_from_one, number_rows
 from offblock.plans import loading, queries, warehouse
 from offblock.plans.sql import PUBLISHED_FLIGHTS_WITHOUT_IDS
 from offblock.schemas import FACT, STAGING
 from offblock.scratch import pin
 from offblock.sources.database import DatabaseTable, embedded_database
-from offblock.sources.tables import read_table
+from offblock.sources.tables import literal_table, read_table
 from tests.building import dimension_frames, flight, flights_frame, frame, write_files
 from tests.comparing import assert_matches_sql, rows_of
+from tests.planning import record_plans
 
 LINE = "Q1,2023-05-10,100,T1,QAA,QBB,08:00:00,08:00:00,60,60,5,08:10:00,10,0,0,0,0,0,0"
 
@@ -82,6 +83,23 @@ def test_rows_lost_between_load_file_and_star_are_explained(spark, tmp_path, sto
     ]
 
 
+def test_staging_takes_one_write_and_notices_a_line_lost_in_parsing(spark, tmp_path, store, monkeypatch):
+    folder, plans = write_files(tmp_path / "load", {"load.csv": f"{LINE}\nshort\n"}), record_plans(monkeypatch)
+    with store.update() as update:
+        assert loading.load_staging(update, folder) == loading.LoadCounts(1, 1)
+    assert len(plans) == 1
+    parse = loading.parse_load_lines
+    monkeypatch.setattr(loading, "parse_load_lines", lambda lines: parse(lines).where("reasons = ''"))
+    with pytest.raises(ValidationError, match="given 2 rows"), store.update() as update:
+        loading.load_staging(update, folder)
+
+
+@pytest.mark.parametrize("ids", [[], [2, 3, 1], [0, 1, 2], [1, 3, 3, 3, 5], [1, None]])
+def test_ids_are_checked_without_grouping_them(spark, ids):
+    (is_valid,) = literal_table(spark, [(n,) for n in ids], "id long").agg(counts_from_one("id")).first()
+    assert is_valid == (set(ids) == set(range(1, len(ids) + 1)))
+
+
 def test_publishing_twice_leaves_each_valid_row_once(spark, data_dir, store):
     for _ in range(2):
         fact = queries.publish_fact_flights(spark, data_dir, store.root)
@@ -89,6 +107,13 @@ def test_publishing_twice_leaves_each_valid_row_once(spark, data_dir, store):
     assert rows_of(fact, "flight_id") == [(n,) for n in range(1, fact.count() + 1)]
 
 
+def test_published_flights_lie_in_the_order_that_lookups_need(spark, store):
+    codes = [f"{n * 37 % 100:02d}" for n in range(100)]
+    with store.update() as update:
+        loading.publish_fact(update, frame(spark, "staged_flights", [flight(carrier_code=code) for code in codes]))
+    assert [row.carrier_code for row in store.read(FACT).collect()] == sorted(codes)
+
+
 def test_rows_that_go_missing_stop_the_publication(spark, store):
     staged = frame(spark, "staged_flights", [flight(), flight(flight_number=2)])
     with store.update() as update:

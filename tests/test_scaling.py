@@ -10,13 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from offblock.audits.fact import repeated_flights
 from offblock.catalog import all_queries
 from offblock.operators import joins
 from offblock.operators.joins import fits_broadcast, join_lookup
+from offblock.operators.propagation import links, propagate
 from offblock.operators.revisions import revision_history
-from offblock.operators.skew import hot_keys
-from offblock.plans import incremental, loading, publishing, warehouse
-from offblock.rotations.legs import aircraft_legs, turnarounds
+from offblock.operators.skew import hot_keys, split_off_hot
+from offblock.plans import fact, incremental, loading, publishing, warehouse
+from offblock.rotations.legs import AIRCRAFT_DAY, aircraft_legs, turnarounds
 from offblock.scratch import pin
 from offblock.sources.export_files import read_lines
 from offblock.sources.tables import read_table, read_tables, stream_table
@@ -71,7 +73,7 @@ def test_loading_generates_code_that_the_jvm_compiles(spark, awkward_dir, tmp_pa
     folder = write_files(tmp_path / "landing", export_texts(awkward_dir))
     lookups = read_tables(spark, awkward_dir, "export_manifest", "carriers", "airports")
     warehouse.rebuild(spark, folder, *lookups, store.root)
-    warehouse.carrier_kpis_from_exports(spark, folder, *lookups)
+    warehouse.carrier_kpis_from_exports(folder, *lookups)
     with store.update() as update:
         loading.load_staging(update, folder)
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", "".join(plans))
@@ -81,9 +83,9 @@ def test_loading_generates_code_that_the_jvm_compiles(spark, awkward_dir, tmp_pa
 def test_a_merge_does_not_shuffle_the_flights_that_stay(spark, store, monkeypatch):
     plans = record_plans(monkeypatch, "simple")
     with store.update() as update:
-        loading.store_fact(update, flights_frame(spark, [flight(), flight()]))
+        fact.store_fact(update, flights_frame(spark, [flight(), flight()]))
         incremental.merge_revisions(update, frame(spark, "flight_revisions", [withdrawal(1, 2, day=1)]))
-    staying, _ = re.split(r"\n {6}\+- ", plans[-1].partition("Union")[2])
+    staying = re.split(r"\n +\+- ", plans[-1].partition("Union")[2])[0]
     assert "LeftAnti" in staying and "- Exchange" not in staying
 
 
@@ -112,13 +114,40 @@ def test_only_frequent_keys_are_hot(spark):
     assert rows_of(hot_keys(rows, ["key"])) == [(None, pytest.approx(20_000, rel=0.25))]
 
 
-@pytest.mark.parametrize(("copies", "first_shuffled"), [(3, "Project"), (10_000, "SortAggregate")])
-def test_copies_of_a_leg_are_merged_before_the_shuffle_only_if_they_are_many(spark, copies, first_shuffled):
+@pytest.mark.parametrize("copies", [3, 10_000])
+def test_only_hot_keys_are_merged_before_the_shuffle(spark, copies):
     second_leg = flight(origin_airport="QBB", scheduled_departure_time="10:00:00")
-    flights = pin(flights_frame(spark, [flight(), *[second_leg] * copies]))
+    other_aircraft = [leg | {"tail_number": "T2", "flight_number": 2} for leg in (flight(), second_leg)]
+    flights = pin(flights_frame(spark, [*other_aircraft, flight(), *[second_leg] * copies]))
+    ordinary, crowded = split_off_hot(flights, AIRCRAFT_DAY)
+    assert (ordinary.count(), crowded and crowded.count()) == ((6, None) if copies == 3 else (2, 10_001))
     turns = turnarounds(aircraft_legs(flights))
-    assert shuffled_operators(turns)[-1] == first_shuffled
-    assert rows_of(turns, "flight_id", "previous_flight_id") == [(2, 1)]
+    assert shuffled_operators(turns) == (["Project"] if copies == 3 else ["Union", "SortAggregate"])
+    assert rows_of(turns, "flight_id", "previous_flight_id") == [(2, 1), (4, 3)]
+    assert rows_of(repeated_flights(flights), "copies", "versions") == [(copies, 1)]
+
+
+def test_taxi_queues_take_one_scan_of_the_flights(spark, small_dir, monkeypatch):
+    plans = record_plans(monkeypatch, "formatted")
+    plans.append(plan_of(all_queries()["taxi_queue_congestion"](spark, small_dir), "formatted"))
+    assert "".join(plans).count("/flights.parquet]") == 1
+
+
+def test_a_sample_ranks_only_the_rows_at_its_boundary(spark, small_dir):
+    plan = plan_of(all_queries()["sampled_on_time_estimate"](spark, small_dir))
+    sure_winners, close_ones = plan.partition("Union")[2].split("Window [row_number()")
+    assert "- Exchange" not in sure_winners
+    below_the_shuffle = close_ones.partition("- Exchange")[2]
+    assert re.search(r"Join \[.*_bin#.*\], \[.*_boundary#", below_the_shuffle)
+
+
+def test_iterations_keep_their_links_partitioned(spark, monkeypatch):
+    ring = spark.range(1000).selectExpr("id AS node", "(id + 1) % 1000 AS next", "DOUBLE(id) AS value")
+    plans = record_plans(monkeypatch)
+    values = propagate(ring, [links(ring, "node", "next", weight=1.0)], times=2)
+    assert rows_of(values) == [(node, (node - 2) % 1000) for node in range(1000)]
+    assert "hashpartitioning(target" in plans[-1] and "Coalesce" not in plans[-1]
+    assert len(values.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_the_versions_of_one_flight_are_shared_among_tasks(spark, configure):

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offblock.errors import ConcurrentUpdateError
-from offblock.scratch import pin, scratch_scope, shared_folder
-from offblock.sources.store import Store, partitions_of
+from offblock.scratch import pin, pinned_step, scratch_scope, shared_folder
+from offblock.sources.store import PARTITION, SET_ASIDE, Store, source_file
+from tests.planning import plan_of
 
 
 def ids(rows) -> list[int]:
@@ -52,20 +53,39 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert ids(store.read("a")) == [0, 1]
 
 
-def test_only_named_partitions_are_replaced(spark, store):
-    tens = F.floor(F.col("id") / 10)
-    with store.update() as update:
-        update.replace("numbers", spark.range(30), tens)
-    untouched = store.snapshot().folders("numbers", [0])
-    new = spark.range(25, 45, 10)
-    assert partitions_of(new, tens) == {2, 3}
+def test_single_files_are_exchanged_and_what_only_old_versions_need_is_listed(spark, tmp_path):
+    store, in_tens = Store(spark, tmp_path / "a store é"), {PARTITION: F.floor(F.col("id") / 10)}
+    for _ in range(2):
+        with store.update() as update:
+            update.replace("numbers", spark.range(30, numPartitions=6).withColumns(in_tens))
+    untouched = store.snapshot().paths("numbers", [0])
     with store.update() as update:
-        update.replace_partitions("numbers", new, tens, [1, 2, 3])
-    assert ids(store.read("numbers")) == [*range(10), 25, 35]
+        (file,) = update.read("numbers").where("id = 17").select(source_file()).first()
+        stale = [file, *update.entries("numbers", [2])]
+        update.exchange("numbers", stale, spark.range(25, 45, 10).withColumns(in_tens))
+    assert ids(store.read("numbers")) == [*range(15), 25, 35]
     assert store.read("numbers").columns == ["id"]
-    assert store.snapshot().folders("numbers", [0]) == untouched
-    with pytest.raises(ValueError, match="other partitions"), store.update() as update:
-        update.replace_partitions("numbers", new, tens, [2])
+    assert store.snapshot().paths("numbers", [0]) == untouched
+    assert ids(store.snapshot().read("numbers", [1])) == [*range(10, 15)]
+
+    first_write = str(Path(store.snapshot(1).paths("numbers")[0]).parent)
+    assert list(store.unused_paths(versions_kept=2)) == [first_write]
+    assert list(store.unused_paths()) == [first_write, *(f"{store.root}/{entry}" for entry in stale)]
+
+    store.snapshot().create_views()
+    pruned = spark.sql("SELECT id FROM numbers WHERE part IN (1, 3)")
+    assert ids(pruned) == [*range(10, 15), 35] and "PartitionFilters: [part" in plan_of(pruned)
+
+
+@pytest.mark.parametrize("count", [0, 1, 5])
+def test_one_write_fills_two_tables(spark, store, count):
+    odd = F.when(F.col("id") % 2 == 1, F.struct(F.col("id").cast("string").alias("id")))
+    with store.update() as update:
+        written = update.replace_split("even", ["id"], "odd", spark.range(count).withColumn(SET_ASIDE, odd))
+        assert ids(written) == [*range(count)]
+        update.append("odd", spark.sql("SELECT '9' AS id"))
+    assert ids(store.read("even")) == [*range(0, count, 2)]
+    assert ids(store.read("odd")) == [*map(str, range(1, count, 2)), "9"]
 
 
 def test_a_note_on_a_table_lapses_when_the_table_changes(spark, store):
@@ -90,6 +110,13 @@ def test_scratch_lies_in_the_shared_folder_and_is_freed_with_its_scope(spark):
     assert ids(lasting) == [0, 1]
 
 
+def test_a_pinned_step_leaves_only_its_result(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    result = pinned_step(lambda count: pin(pin(spark.range(count))))(3)
+    assert ids(result) == [0, 1, 2] and len(set(shared.iterdir()) - before) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

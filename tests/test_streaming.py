@@ -9,12 +9,14 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from offblock.operators.sql import EXPORT_ROWS, FLIGHT, converted
+from offblock.plans import upserts
 from offblock.sources.export_files import stream_lines
 from offblock.sources.tables import read_table, stream_table
-from offblock.streaming import episodes, ingest, queries, sql
+from offblock.streaming import episodes, ingest, monitors, queries, sql
 from offblock.streaming.job import StreamJob
 from tests.building import arrow_table, export_texts, flight, flights_frame, read_rows, write_files
 from tests.comparing import assert_matches_sql, rows_of
+from tests.planning import rows_written
 
 
 def in_pieces(data_dir: str, table: str, count: int) -> list[list[dict]]:
@@ -52,7 +54,7 @@ def test_shuffled_deliveries_with_restarts_match_sql(spark, awkward_dir, tmp_pat
 
 @pytest.mark.parametrize("stop", ["before publishing", "after publishing"])
 def test_a_batch_interrupted_at_either_end_counts_once(spark, awkward_dir, tmp_path, store, stop):
-    job = ingest.quality_alerts()
+    job = ingest.quality_counters()
 
     def fold_then_stop(update, batch):
         job.fold(update, batch)
@@ -76,7 +78,7 @@ def test_a_batch_interrupted_at_either_end_counts_once(spark, awkward_dir, tmp_p
         stopping[stop].catch_up(stream, store)
     job.catch_up(stream, store)
     assert store.snapshot().version == 3
-    assert_matches_sql(store.read(ingest.QUALITY_ALERTS), sql.STREAM_INGEST_QUALITY_ALERTS, awkward_dir)
+    assert_matches_sql(ingest.read_quality_alerts(store), sql.STREAM_INGEST_QUALITY_ALERTS, awkward_dir)
 
 
 def test_export_files_are_each_taken_once(spark, awkward_dir, tmp_path, store, configure):
@@ -99,7 +101,7 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path, store
     first, second = in_pieces(awkward_dir, "raw_departures", 2)
     deliver(tmp_path, "raw_departures", first)
     stream = stream_table(spark, str(tmp_path), "raw_departures")
-    running = ingest.quality_alerts().start(stream, store, "200 milliseconds")
+    running = ingest.quality_counters().start(stream, store, "200 milliseconds")
     try:
         running.processAllAvailable()
         pq.write_table(arrow_table("raw_departures", second), tmp_path / "arriving")
@@ -107,7 +109,7 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path, store
         running.processAllAvailable()
     finally:
         running.stop()
-    assert_matches_sql(store.read(ingest.QUALITY_ALERTS), sql.STREAM_INGEST_QUALITY_ALERTS, awkward_dir)
+    assert_matches_sql(ingest.read_quality_alerts(store), sql.STREAM_INGEST_QUALITY_ALERTS, awkward_dir)
 
 
 def test_a_checkpoint_that_went_back_is_an_error(spark, store):
@@ -133,3 +135,24 @@ def test_a_late_flight_joins_two_episodes_across_midnight(spark, store):
     between = flight(scheduled_departure_time="23:30:00", departure_delay_minutes=20)
     job.apply(store, flights_frame(spark, [between]), 1)
     assert rows_of(episodes.read_episodes(store), "flights", "cancelled", "delay_minutes") == [(3, 1, 35)]
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [(monitors.daily_carrier_kpis, 1), (monitors.airport_delay_windows, 3), (episodes.delay_stretches, 1)],
+)
+def test_a_batch_of_one_flight_writes_only_that_flights_totals(spark, small_dir, store, job, rows):
+    batches = read_table(spark, small_dir, "flights"), flights_frame(spark, [flight(is_cancelled=1)])
+    for batch_id, flights in enumerate(batches):
+        job().apply(store, job().prepare(flights), batch_id)
+    assert rows_written(store, job().name) == rows
+
+
+def test_pieces_are_merged_like_the_digits_of_a_counter(spark, store, monkeypatch):
+    monkeypatch.setattr(upserts, "PIECES_PER_MERGE", 2)
+    for count in range(1, 8):
+        with store.update() as update:
+            upserts.append_piece(update, "sums", spark.range(1, 2, 1, 1), lambda rows: rows.selectExpr("sum(id) AS id"))
+        assert rows_of(store.read("sums")) == [(digit,) for digit in (1, 2, 4) if count & digit]
+    with pytest.raises(ValueError, match="is a store"):
+        stream_table(spark, store.root, "flights")
