@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.dates import month_start
-from offblock.functions.flights import departure_hour, has_delay
+from offblock.functions.flights import departure_hour, has_delay, is_on_time, is_operated
 from offblock.functions.ratios import rounded_percent, rounded_ratio
 from offblock.operators.dimensions import with_known_codes
+from offblock.operators.reshape import stacked
 from offblock.operators.totals import (
     avg_delay_min,
     avg_taxi_min,
@@ -15,7 +16,9 @@ from offblock.operators.totals import (
     roll_up,
     standard_kpis,
     summed_totals,
+    sums,
 )
+from offblock.scratch import pin
 
 
 def airport_comparison(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -55,6 +58,39 @@ def methodology_comparison(flights: DataFrame) -> DataFrame:
     )
 
 
+def on_time_definitions(flights: DataFrame) -> DataFrame:
+    """The on-time rate of operated flights under three definitions, overall and per carrier with its rank.
+
+    Beside the `standard` one there is `not_late`, a delay of 0 or less, and `non_negative`, a
+    superseded rule that passed every delay of 0 or more. A flight without a delay meets none.
+    `reclassified` and `gap_points` measure each against the standard.
+    """
+    delay = F.col("departure_delay_minutes")
+    definitions = {"standard": is_on_time(), "non_negative": delay >= 0, "not_late": delay <= 0}
+    counts = {"flights": F.count("*")}
+    for name, is_met in definitions.items():
+        counts |= {name: F.count_if(is_met), f"{name}_differs": F.count_if(is_met != is_on_time())}
+    grouped = flights.where(is_operated()).groupBy(F.lit("carrier").alias("scope"), "carrier_code")
+    carriers = pin(grouped.agg(*(count.alias(name) for name, count in counts.items())))
+    network = carriers.agg(F.lit("all").alias("scope"), *sums(*counts)).fillna(0)
+    judged = carriers.unionByName(network, allowMissingColumns=True).select(
+        "*", stacked({"definition": n, "on_time": F.col(n), "reclassified": F.col(f"{n}_differs")} for n in definitions)
+    )
+    rate = rounded_percent("on_time", "flights")
+    rank = F.rank().over(Window.partitionBy("scope", "definition").orderBy(rate.desc()))
+    return judged.select(
+        "scope",
+        "carrier_code",
+        "definition",
+        "flights",
+        "on_time",
+        "reclassified",
+        rate.alias("on_time_pct"),
+        rounded_percent(F.col("on_time") - F.col("standard"), "flights").alias("gap_points"),
+        F.when(F.col("scope") == "carrier", rank).alias("carrier_rank"),
+    )
+
+
 def confounding_check(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """For each carrier at each origin, whether the data can tell the two effects apart."""
     pairs = flights.groupBy("carrier_code", "origin_airport").agg(F.count("*").alias("flights"))

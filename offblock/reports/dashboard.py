@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from offblock.functions.dates import DEFAULT_CALENDAR, Calendar, month_name, month_start, season, weekday_name
 from offblock.functions.flights import departure_hour
 from offblock.functions.text import two_digits
-from offblock.operators.dimensions import with_known_codes
-from offblock.operators.reshape import stacked
+from offblock.operators.dimensions import as_origins, with_known_codes
+from offblock.operators.reshape import stacked, union_all
 from offblock.operators.totals import flight_totals, roll_up, standard_kpis, summed_totals
 from offblock.reports.causes import cause_shares
 from offblock.scratch import pin
@@ -57,9 +57,10 @@ def page_measures(
 ) -> DataFrame:
     """Every figure on the three pages, from one scan, as one row per point and measure.
 
-    A row names its `page` and `visual`, the `carrier_code` it is filtered to (on the carrier page
-    only), the `label` of its bar or point, a `measure` and the `value`. Charts carry the standard
-    figures, and the `cause` charts carry minutes and shares.
+    A row names its `page` and `visual`, the `carrier_code` and `carrier_name` it is filtered to (on
+    the carrier page only), the `label` of its bar or point, a `measure` and the `value`. Charts carry
+    the standard figures, and the `cause` charts carry minutes and shares. Carriers and origins are
+    labelled by name and code, and a year that the calendar does not cover in full as partial.
     """
     cells = flight_totals(
         flights.where(calendar.contains()),
@@ -69,12 +70,12 @@ def page_measures(
         F.weekday("flight_date").alias("weekday"),
         departure_hour(),
     )
-    month = F.month("month_start")
+    year, month = F.year("month_start"), F.month("month_start")
     labels = {
         "total": F.lit("ALL"),
-        "carrier": F.col("carrier_code"),
-        "origin": F.col("origin_airport"),
-        "year": F.year("month_start").cast("string"),
+        "carrier": F.format_string("%s (%s)", "carrier_name", "carrier_code"),
+        "origin": F.format_string("%s (%s)", "airport_name", "origin_airport"),
+        "year": F.concat_ws(" ", year.cast("string"), F.when(calendar.is_partial_year(year) == 1, "(partial)")),
         "month_start": F.col("month_start").cast("string"),
         "season": season(month),
         "month": month_name(month),
@@ -92,7 +93,7 @@ def page_measures(
         for page, visuals in PAGES.items()
         for visual in visuals
     )
-    plotted = with_known_codes(cells, carriers, airports).select("*", points)
+    plotted = cells.join(carriers, "carrier_code").join(as_origins(airports), "origin_airport").select("*", points)
     point = "page", "visual", "carrier_code", "label"
     totals = pin(roll_up(plotted, "page", "visual", F.col("carrier").alias("carrier_code"), "label"))
 
@@ -103,4 +104,6 @@ def page_measures(
         .withColumn("visual", F.lit("cause"))
     )
     figures = totals.select(*point, *standard_kpis())
-    return figures.unpivot(point, None, "measure", "value").unionByName(causes.unpivot(point, None, "measure", "value"))
+    measures = union_all(chart.unpivot(point, None, "measure", "value") for chart in (figures, causes))
+    named = measures.join(carriers, "carrier_code", "left")
+    return named.select("page", "visual", "carrier_code", "carrier_name", "label", "measure", "value")

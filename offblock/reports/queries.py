@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.functions.dates import DEFAULT_CALENDAR
 from offblock.functions.flights import departure_hour, is_operated
 from offblock.operators.dimensions import star_view
 from offblock.operators.totals import flight_totals
 from offblock.reports import causes, comparisons, dashboard, distribution, reliability, standard, trends
-from offblock.sources.tables import read_table, read_tables
+from offblock.sources.tables import read_calendar, read_star, read_table, read_tables
 
 
 def _monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    flights = read_table(spark, data_dir, "flights")
-    used = flights.where(is_operated() & DEFAULT_CALENDAR.contains())
-    return flight_totals(used, standard.month_num())
+    flights, calendar = read_table(spark, data_dir, "flights"), read_calendar(spark, data_dir)
+    return flight_totals(flights.where(is_operated() & calendar.contains()), standard.month_num(calendar))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +50,8 @@ def delay_cause_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best and worst carrier, season, month and hour, and the distance between them."""
     flights, carriers = read_tables(spark, data_dir, "flights", "carriers")
-    return standard.kpi_extremes(standard.report_totals(flights.where(is_operated())), carriers)
+    totals = standard.report_totals(flights.where(is_operated()), read_calendar(spark, data_dir))
+    return standard.kpi_extremes(totals, carriers)
 
 
 def delay_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def delay_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cause_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mix of causes shifts through the day in each season."""
-    return causes.cause_mix_by_hour(read_table(spark, data_dir, "flights"))
+    return causes.cause_mix_by_hour(read_table(spark, data_dir, "flights"), read_calendar(spark, data_dir))
 
 
 def airport_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +80,11 @@ def methodology_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.methodology_comparison(read_table(spark, data_dir, "flights"))
 
 
+def on_time_definition_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the on-time rate and the ranking of carriers depend on what counts as on time."""
+    return comparisons.on_time_definitions(read_table(spark, data_dir, "flights"))
+
+
 def confounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a carrier's effect cannot be told from its airport's."""
     tables = read_tables(spark, data_dir, "flights", "carriers", "airports")
@@ -109,12 +113,12 @@ def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard figures per year, with incomplete years labelled."""
-    return trends.annual_kpis(read_table(spark, data_dir, "flights"))
+    return trends.annual_kpis(read_table(spark, data_dir, "flights"), read_calendar(spark, data_dir))
 
 
 def like_for_like_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incomplete last year compared with the same months of earlier years."""
-    return trends.like_for_like_years(read_table(spark, data_dir, "flights"))
+    return trends.like_for_like_years(read_table(spark, data_dir, "flights"), read_calendar(spark, data_dir))
 
 
 def carrier_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +158,9 @@ def worst_delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with the attributes of its carrier, origin and day."""
-    return star_view(*read_tables(spark, data_dir, "flights", "carriers", "airports"))
+    return star_view(*read_star(spark, data_dir))
 
 
 def dashboard_page_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures on the overview, delay analysis and carrier detail pages, in long form."""
-    return dashboard.page_measures(*read_tables(spark, data_dir, "flights", "carriers", "airports"))
+    return dashboard.page_measures(*read_star(spark, data_dir))

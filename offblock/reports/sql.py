@@ -272,9 +272,9 @@ JOIN {DAYS} AS days ON flight_date = date_key"""
 
 _CHART_LABELS = {
     "total": "'ALL'",
-    "carrier": "carrier_code",
-    "origin": "origin_airport",
-    "year": "year(flight_date)::TEXT",
+    "carrier": "carrier_name || ' (' || carrier_code || ')'",
+    "origin": "airport_name || ' (' || origin_airport || ')'",
+    "year": "replace(year(flight_date)::TEXT, '2026', '2026 (partial)')",
     "month_start": f"{MONTH_START}::TEXT",
     "season": SEASON,
     "month": "monthname(flight_date)",
@@ -289,7 +289,8 @@ _PAGES = [
 _KPI_CHARTS = " UNION ALL ".join(
     f"""SELECT '{page}' AS page, '{visual}' AS visual, {carrier} AS carrier,
         {_CHART_LABELS[visual]} AS label, {KPIS}
-    FROM flights WHERE {IN_STAR} GROUP BY 1, 2, 3, 4"""
+    FROM flights JOIN carriers USING (carrier_code) JOIN airports ON origin_airport = airport_code
+    WHERE {IN_CALENDAR} GROUP BY 1, 2, 3, 4"""
     for page, carrier, visuals in _PAGES
     for visual in visuals.split()
 )
@@ -301,8 +302,26 @@ _CAUSE_CHARTS = " UNION ALL ".join(
 )
 _CAUSE_SHARE = rounded_pct("minutes", "sum(minutes) OVER (PARTITION BY page, carrier)")
 DASHBOARD_PAGE_MEASURES = " UNION ALL ".join(
-    f"""SELECT page, visual, carrier AS carrier_code, label, measure, value
+    f"""SELECT page, visual, carrier AS carrier_code,
+        (SELECT carrier_name FROM carriers c WHERE c.carrier_code = carrier) AS carrier_name, label, measure, value
     FROM ({charts}) UNPIVOT INCLUDE NULLS (
         value FOR measure IN (COLUMNS(* EXCLUDE (page, visual, carrier, label))))"""
     for charts in (_KPI_CHARTS, f"SELECT *, {_CAUSE_SHARE} AS share_pct FROM ({_CAUSE_CHARTS})")
 )
+
+_JUDGED = f"""(
+    SELECT carrier_code, {DELAY} < 15 AS is_standard, unnest(['standard', 'non_negative', 'not_late']) AS definition,
+        unnest([{DELAY} < 15, {DELAY} >= 0, {DELAY} <= 0]) AS is_met
+    FROM {_OPERATED})"""
+ON_TIME_DEFINITION_COMPARISON = f"""
+SELECT *, if(scope = 'carrier', rank() OVER (PARTITION BY scope, definition ORDER BY on_time_pct DESC), NULL)::INT
+    AS carrier_rank
+FROM (
+    SELECT if(grouping(carrier_code) = 1, 'all', 'carrier') AS scope, carrier_code, definition,
+        count(carrier_code) AS flights, {count_if("is_met")} AS on_time,
+        {count_if("is_met <> is_standard")} AS reclassified,
+        {rounded_pct(count_if("is_met"), "count(carrier_code)")} AS on_time_pct,
+        {rounded_pct(f"{count_if('is_met')} - {count_if('is_standard')}", "count(carrier_code)")} AS gap_points
+    FROM (SELECT unnest(['standard', 'non_negative', 'not_late']) AS definition) LEFT JOIN {_JUDGED} USING (definition)
+    GROUP BY definition, ROLLUP (carrier_code))
+WHERE scope = 'all' OR flights > 0"""
