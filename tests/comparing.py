@@ -15,13 +15,17 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a query over the tables in a folder."""
+def _sql_result(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        table = connection.sql(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a query over the tables in a folder."""
+    table = _sql_result(sql, data_dir)
     return table.column_names, _tuples(table)
 
 
@@ -53,6 +57,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    columns, expected = run_sql(sql, data_dir)
-    assert frame.columns == columns
-    assert_same_rows(_tuples(frame.toArrow()), expected)
+    """The frame has the columns of the query, with their types, and its rows in any order."""
+    actual, expected = frame.toArrow(), _sql_result(sql, data_dir)
+    assert actual.column_names == expected.column_names
+    for got, wanted in zip(actual.schema, expected.schema, strict=True):
+        assert got.type == wanted.type, f"{got.name} is {got.type} instead of {wanted.type}"
+    assert_same_rows(_tuples(actual), _tuples(expected))
