@@ -1,3 +1,3 @@
 """Flight punctuality analytics on Spark, from raw departure exports to KPIs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
