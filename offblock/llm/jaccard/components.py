@@ -11,8 +11,8 @@ from offblock.scratch import pin, pinned_step
 def roots(links: DataFrame) -> DataFrame:
     """For distinct links from `low` to `high`, each `node` but the lowest of a component with that `root`.
 
-    Each round ties nodes to ever lower ones without adding links, so that even a long chain needs
-    few rounds. No task gets all the links of a node.
+    Each pass ties nodes to ever lower ones without adding links, so that even a long chain needs
+    few passes. No task gets all the links of a node.
     """
     links = links.select("low", "high")
     while True:

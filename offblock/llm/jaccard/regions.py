@@ -98,8 +98,8 @@ def _placed(members: DataFrame, similarity: Similarity, spanning: bool) -> DataF
     def place(part: pa.RecordBatch, points: Points) -> Columns:
         is_pivot = part["is_pivot"].to_numpy(zero_copy_only=False)
         shared, united = points.overlaps(np.arange(len(part)), np.flatnonzero(is_pivot))
-        cells = voronoi_cells(1 - shared[~is_pivot] / united[~is_pivot], similarity.radius)
-        linked = similarity.links(shared, united)
+        distances, linked = 1 - shared / united, similarity.links(shared, united)
+        cells = voronoi_cells(distances[~is_pivot], distances[is_pivot], similarity.radius)
         best = linked[is_pivot].sum(axis=0).argmax()
         anchored = linked[~is_pivot][:, linked[is_pivot][best]].any(axis=1) & spanning
         anchors = pa.array(np.full(len(cells), part["key"].to_numpy()[is_pivot][best]), mask=~anchored)

@@ -58,13 +58,19 @@ class Points:
         return shared, self.sizes[members, None] + self.sizes[pivots] - shared
 
 
-def voronoi_cells(distances: np.ndarray, radius: float) -> np.ndarray:
-    """Which cells each point goes to, given its distances to the pivots.
+def voronoi_cells(distances: np.ndarray, between_pivots: np.ndarray, radius: float) -> np.ndarray:
+    """Which cells each point goes to, given its distances to the pivots and theirs to each other.
 
-    Its home is the cell of its nearest pivot. By the triangle inequality, it can be within the
-    radius of a point of another cell only if that cell's pivot is at most two radii further away.
-    It is copied to those cells that also come before its own, which is enough for every pair to meet.
+    A pivot near an earlier one gets no cell, since all of it would be boundary. A point's home is
+    the cell of its nearest pivot. By the triangle inequality, it can be within the radius of a point
+    of another cell only if that cell's pivot is at most two radii further away. It is copied to
+    those cells that also come before its own, which is enough for every pair to meet.
     """
+    apart: list[int] = []
+    for pivot, to_others in enumerate(between_pivots):
+        if (to_others[apart] > radius + 1 / 2).all():
+            apart.append(pivot)
+    distances = distances[:, apart]
     in_window = distances <= distances.min(axis=1, keepdims=True) + 2 * radius + _TOLERANCE
     return in_window & (np.arange(distances.shape[1]) <= distances.argmin(axis=1, keepdims=True))
 
@@ -96,8 +102,8 @@ def join_points(points: Points, similarity: Similarity, spanning: bool) -> Itera
             linked[chosen, np.arange(len(chosen))] = False
             rows, columns = np.nonzero(linked)
             yield members[rows], members[chosen[columns]], (shared / united)[linked]
-        rest = np.delete(np.arange(len(members)), chosen)
-        cells = voronoi_cells(1 - shared[rest] / united[rest], similarity.radius)
+        rest, distances = np.delete(np.arange(len(members)), chosen), 1 - shared / united
+        cells = voronoi_cells(distances[rest], distances[chosen], similarity.radius)
         if np.square(cells.sum(axis=0)).sum() < len(rest) ** 2:
             regions += [members[rest[cell]] for cell in cells.T]
         else:
