@@ -7,7 +7,7 @@ that has those blocks permuted to the front.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -34,6 +34,9 @@ CHANCE_FINGERPRINTS = 16
 # For each value of a byte, how it votes on its eight bits.
 _VOTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
 
+# Near pairs within a batch: the rows of one, the rows of the other, and their distances.
+type _Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """For each row, the columns to `keep` and the `fingerprint` of its whole text, as 32 hex digits.
@@ -56,37 +59,61 @@ def near_pairs(fingerprinted: DataFrame, radius: int = RADIUS) -> DataFrame:
 
     Documents with equal fingerprints are not expanded into pairs, and null fingerprints are ignored.
     """
+
+    def report(entries: pa.RecordBatch, found: Iterator[_Found]) -> Iterator[Columns]:
+        return ((_in_hex(entries.take(ones)), _in_hex(entries.take(others)), apart) for ones, others, apart in found)
+
+    return _search(_copies(fingerprinted), radius, report, "fingerprint string, other string, distance int")
+
+
+@pinned_step
+def count_near(fingerprinted: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Add `n_near` to each row: how many other rows have a fingerprint within the radius. Null without one.
+
+    Neighbours are counted where they are found, so a crowd of near copies gives no pairs.
+    """
+
+    def report(entries: pa.RecordBatch, found: Iterator[_Found]) -> Iterator[Columns]:
+        counts, nearby = entries["count"].to_numpy(), np.zeros(len(entries), np.int64)
+        for ones, others, _ in found:
+            nearby[ones] += counts[others]
+            nearby[others] += counts[ones]
+        yield _in_hex(entries.filter(nearby > 0)), nearby[nearby > 0]
+
+    key = F.monotonically_increasing_id().alias("key")
+    rows = pin(fingerprinted.select("fingerprint", F.struct("*").alias("row"), key))
+    copies = _copies(rows)
+    near = copies.union(_search(copies, radius, report, "fingerprint string, count long"))
+    totals = near.groupBy("fingerprint").agg((F.sum("count") - 1).alias("n_near"))
+    return unpacked(spread_join(rows, totals, ["fingerprint"], "left", by="key"), ["n_near"])
+
+
+def _copies(fingerprinted: DataFrame) -> DataFrame:
+    return pin(fingerprinted.select("fingerprint").dropna().groupBy("fingerprint").count())
+
+
+def _search(
+    copies: DataFrame, radius: int, report: Callable[[pa.RecordBatch, Iterator[_Found]], Iterator[Columns]], schema: str
+) -> DataFrame:
+    """Enter each fingerprint in every table, and `report` on batches of entries and the near pairs among them."""
     if not 0 <= radius < BITS // 2:
         raise ValueError(f"the radius must be at least 0 and below {BITS // 2}")
-    values = pin(fingerprinted.select("fingerprint").dropna().distinct().select(*_halves("fingerprint")))
-    masks = _table_masks(values.count(), radius)
+    masks = _table_masks(copies.count(), radius)
     buckets = [
         F.xxhash64(F.lit(table), F.col("high").bitwiseAND(high), F.col("low").bitwiseAND(low))
         for table, (high, low) in enumerate(masks.view(np.int64).tolist())
     ]
-    entries = values.select("high", "low", F.posexplode(F.array(buckets)).alias("table", "bucket"))
+    values = copies.select(*_halves("fingerprint"), "count")
+    entries = values.select("*", F.posexplode(F.array(buckets)).alias("table", "bucket"))
     sized = join_lookup(entries, _crowded_buckets(entries), ["bucket"], "left", spread_by=["high", "low"])
     blocks = F.coalesce("blocks", F.lit(1))
     tiles = tiled(sized, "bucket", F.pmod(F.xxhash64("high", "low"), blocks), blocks).drop("blocks")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "bucket"):
-            yield from _near_in_buckets(batch, masks, radius)
+            yield from report(batch, _near_in_buckets(batch, masks, radius))
 
-    in_order = tiles.repartition("bucket").sortWithinPartitions("bucket")
-    return map_partitions(in_order, search, "fingerprint string, other string, distance int")
-
-
-def count_near(fingerprinted: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Add `n_near` to each row: how many other rows have a fingerprint within the radius. Null without one."""
-    key = F.monotonically_increasing_id().alias("key")
-    rows = pin(fingerprinted.select("fingerprint", F.struct("*").alias("row"), key))
-    copies = rows.groupBy("fingerprint").count()
-    pairs = pin(near_pairs(rows, radius))
-    arcs = pairs.select("fingerprint", "other").union(pairs.select("other", "fingerprint"))
-    nearby = spread_join(arcs, copies, ["fingerprint"], by="other").select("other", "count")
-    totals = copies.union(nearby).groupBy("fingerprint").agg((F.sum("count") - 1).alias("n_near"))
-    return unpacked(spread_join(rows, totals, ["fingerprint"], "left", by="key"), ["n_near"])
+    return map_partitions(tiles.repartition("bucket").sortWithinPartitions("bucket"), search, schema)
 
 
 def _vote(texts: pa.Array, shingle_words: int) -> list[str]:
@@ -120,14 +147,15 @@ def _crowded_buckets(entries: DataFrame) -> DataFrame:
     return entries.groupBy("bucket").agg(blocks).where("blocks > 1")
 
 
-def _near_in_buckets(entries: pa.RecordBatch, masks: np.ndarray, radius: int) -> Iterator[Columns]:
+def _in_hex(entries: pa.RecordBatch) -> list[str]:
+    halves = np.column_stack([entries["high"].to_numpy(), entries["low"].to_numpy()])
+    return [both.tobytes().hex() for both in halves.astype(">i8")]
+
+
+def _near_in_buckets(entries: pa.RecordBatch, masks: np.ndarray, radius: int) -> Iterator[_Found]:
     """Compare each entry with the next one in its bucket, then with the one after that, and so on."""
     buckets, tables, sides = (entries[name].to_numpy() for name in ("bucket", "table", "side"))
     values = np.column_stack([entries["high"].to_numpy(), entries["low"].to_numpy()]).view(np.uint64)
-
-    def in_hex(rows: np.ndarray) -> list[str]:
-        return [f"{high:016x}{low:016x}" for high, low in values[rows].tolist()]
-
     rows, step = np.arange(len(entries)), 0
     while len(rows):
         step += 1
@@ -140,4 +168,4 @@ def _near_in_buckets(entries: pa.RecordBatch, masks: np.ndarray, radius: int) ->
         near = np.flatnonzero(distances <= radius)
         # A pair is reported by the first table in which it meets.
         near = near[(differences[near, None] & masks).any(axis=2).argmin(axis=1) == tables[ones[near]]]
-        yield in_hex(ones[near]), in_hex(ones[near] + step), distances[near]
+        yield ones[near], ones[near] + step, distances[near]
