@@ -73,7 +73,7 @@ def mix_sources(
     No source is taken more than `max_epochs` times. Documents stay whole, so a source misses its
     target by up to half a document; with `cut_last`, the text of its last draw is cut to meet the
     target to the word. By default there is a shard for every `SHARD_WORDS`. The same seed gives the
-    same mix, however the input is partitioned.
+    same mix of documents with unique ids, however they are partitioned.
 
     A null source is a source like any other. Never taken are documents without words, null texts
     included, and sources without a positive weight. Repeated rows are separate documents, and

@@ -25,7 +25,7 @@ def fit_quality(
 ) -> Discriminant:
     """Learn from every document whose `doc_id` has a `label` of 0 or 1. Only texts are looked at.
 
-    Tasks add up moments, so only two small matrices reach the driver. Other labels, null ids and
+    Tasks add up moments, so only two small matrices are collected. Other labels, null ids and
     labels without a document are ignored. A repeated label counts once, and a repeated document
     each time. With labels of one kind or none, all texts get the same score.
     """
