@@ -21,7 +21,16 @@ from xxhash import xxh3_128_digest
 
 from offblock.llm.support.rows import keyed, unpacked
 from offblock.llm.support.tasks import Columns, map_slices
-from offblock.llm.support.words import Words, distinct, owners_of, split_words, text_bytes, windows
+from offblock.llm.support.words import (
+    Words,
+    as_strings,
+    distinct,
+    hash_spans,
+    owners_of,
+    split_words,
+    text_bytes,
+    windows,
+)
 from offblock.operators.joins import salted_join
 from offblock.scratch import pin, pinned_step
 
@@ -100,7 +109,7 @@ def _repeats(rows: DataFrame, units: Units, rank: str) -> DataFrame:
 def _units(texts: pa.Array, units: Units) -> Columns:
     """For each unit of some texts: which text, its start and end there, and the two halves of its digest."""
     data, offsets = text_bytes(texts)
-    words = split_words(texts, lambda spellings: pc.utf8_lower(pc.utf8_normalize(spellings, "NFKC")))
+    words = _normalized_words(texts)
     line_of_word = np.searchsorted(np.flatnonzero(data == ord("\n")), words.starts)
     breaks = np.flatnonzero(np.diff(line_of_word) >= (2 if units.paragraphs else 1)) + 1
     bounds = distinct(np.concatenate([breaks, words.offsets]))
@@ -123,6 +132,17 @@ def _units(texts: pa.Array, units: Units) -> Columns:
     return owners, starts, ends, *np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
 
+def _normalized_words(texts: pa.Array) -> Words:
+    """The words, of which those beyond ASCII are hashed anew in their compatibility form and in lower case."""
+    (data, _), words = text_bytes(texts), split_words(texts)
+    foreign = distinct(np.searchsorted(words.starts, np.flatnonzero(data >= 0xC0), side="right") - 1)
+    if len(foreign):
+        with_gaps = as_strings(data, np.column_stack([words.starts[foreign], words.ends[foreign]]).ravel())
+        normalized, bounds = text_bytes(pc.utf8_lower(pc.utf8_normalize(with_gaps[::2], "NFKC")))
+        words.hashes[foreign] = hash_spans(normalized.tobytes(), bounds[:-1], bounds[1:])
+    return words
+
+
 def _run_starts(words: Words, length: int, passage_words: int) -> np.ndarray:
     """For every passage, the start of that run of `length` within it whose first three words hash lowest."""
     positions = np.arange(len(words.hashes))

@@ -1,12 +1,10 @@
 """The words and word shingles of a slice of texts, as 64-bit hashes."""
 
-from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 
@@ -17,6 +15,13 @@ def byte_class(members: bytes) -> np.ndarray:
 
 WHITE_SPACE = byte_class(b" \t\n\v\f\r")
 
+# The increment and multipliers of the SplitMix64 generator.
+_SEED, _MULTIPLIER, _LAST_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+
+# Spans up to this length are hashed all together, eight bytes at a time.
+_SHORT_BYTES = 32
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of text i are those from `offsets[i]` to `offsets[i + 1]`. Positions count bytes of all texts."""
@@ -49,36 +54,47 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def split_words(
-    texts: pa.Array,
-    normalize: Callable[[pa.Array], pa.Array] = pc.ascii_lower,
-    separators: np.ndarray = WHITE_SPACE,
-) -> Words:
-    """Find the words of the texts. Each distinct spelling is normalised and hashed only once."""
+def looked_up(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """`table[data]` for a table of 256 bytes or flags, without widening the data to indexes."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
+def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
+    """Find the words of the texts. A to Z count as a to z."""
     data, offsets = text_bytes(texts)
-    inside = (~separators).take(data)
+    inside = looked_up(~separators, data)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[offsets] = False
     starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-    words = as_strings(data[inside], offsets_of(ends - starts)).dictionary_encode()
-    spellings = normalize(words.dictionary).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    return Words(hashes[words.indices.to_numpy()], np.searchsorted(starts, offsets), starts, ends)
+    return Words(hash_spans(data.tobytes().lower(), starts, ends), np.searchsorted(starts, offsets), starts, ends)
+
+
+def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start up to its end."""
+    eight_bytes_at = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    lengths = ends - starts
+    hashes = mix(lengths, eight_bytes_at[starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_BYTES, 8):
+        left = lengths[longer] - done
+        following = eight_bytes_at[starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip")
+        hashes[longer] = mix(hashes[longer], following)
+        longer = longer[left > 8]
+    hashes[longer] = [xxh3_64_intdigest(data[a:b]) for a, b in zip(starts[longer], ends[longer], strict=True)]
+    return hashes
 
 
 def mix(*columns: np.ndarray) -> np.ndarray:
     """One well-spread hash for each row of some 64-bit columns. Their order matters."""
-    state = np.zeros(len(columns[0]), np.uint64)
+    state = np.full(len(columns[0]), _SEED, np.uint64)
+    shifted = np.empty_like(state)
     for column in columns:
-        # The increment and multipliers of the SplitMix64 generator.
         state += column.view(np.uint64)
-        state += 0x9E3779B97F4A7C15
-        state ^= state >> 30
-        state *= 0xBF58476D1CE4E5B9
-        state ^= state >> 27
-        state *= 0x94D049BB133111EB
-        state ^= state >> 31
+        state *= _MULTIPLIER
+        state ^= np.right_shift(state, 32, out=shifted)
+    state *= _LAST_MULTIPLIER
+    state ^= np.right_shift(state, 29, out=shifted)
     return state
 
 

@@ -1,13 +1,13 @@
 """The building blocks under the corpus operators."""
 
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from offblock.llm.support.bundles import bundle, unbundle
 from offblock.llm.support.rows import spread_join
@@ -18,6 +18,7 @@ from tests.llm.corpus import words_of
 from tests.planning import EVERY_TASK_APART, largest_share
 
 longs = st.integers(-(2**63), 2**63 - 1)
+PLACES = list(product(range(40), repeat=2))
 
 
 @settings(deadline=None)
@@ -25,7 +26,14 @@ longs = st.integers(-(2**63), 2**63 - 1)
 def test_words_end_at_ascii_white_space_and_with_their_text(texts):
     words = split_words(pa.array(["sliced off", *texts])[1:])
     found = [words.hashes[start:stop].tolist() for start, stop in pairwise(words.offsets)]
-    assert found == [[xxh3_64_intdigest(word.encode()) for word in words_of(text)] for text in texts]
+    assert found == [[split_words(pa.array([word])).hashes[0] for word in words_of(text)] for text in texts]
+
+
+def test_every_byte_of_a_word_and_its_length_change_its_hash():
+    words = {f"{fill * before}{byte}{fill * after}" for fill in "a\0" for byte in "abcé\0" for before, after in PLACES}
+    hashes = split_words(pa.array(sorted(words))).hashes
+    assert len(set(hashes.tolist())) == len(words)
+    assert np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).mean(axis=0) == pytest.approx([0.5] * 64, abs=0.02)
 
 
 @settings(deadline=None)
