@@ -122,7 +122,9 @@ def _count_grams(texts: DataFrame, vocabulary: Broadcast, length: int, tokens: i
         for shard in bundles.by_shard(batches):
             *grams, counts = bundles.unbundle(shard)
             totals = _tally(grams, counts)
-            yield [column[totals[-1] >= least] for column in totals]
+            kept = np.stack(totals).compress(totals[-1] >= least, axis=1)
+            # In order of their contexts, they take a third less space.
+            yield kept[:, np.lexsort(kept[length - 1 : 0 : -1])].copy()
 
     gathered = map_slices(texts, send, bundles.SCHEMA).repartition("shard").sortWithinPartitions("shard")
     return map_partitions(gathered, add_up, ", ".join(f"{name} long" for name in [*word_columns(length), "count"]))
@@ -137,6 +139,7 @@ def _contexts(model: KatzModel, summary: Summary, length: int, boundary: int) ->
         F.sum(discounted_column(count, summary.discounts[length - 1])).alias("seen"),
         F.sum(discounted_column(F.col("shorter_count"), summary.discounts[length - 2])).alias("seen_shorter"),
     )
+    masses = masses.join(shorter.toDF(*context, "occurrences"), context, "left")
     if length == 2:
         masses = masses.withColumn("shorter_total", F.lit(summary.word_total))
     else:
@@ -149,5 +152,4 @@ def _contexts(model: KatzModel, summary: Summary, length: int, boundary: int) ->
     # Where discounting freed nothing, one more occurrence is set aside for the words not seen there.
     total = occurrences + (F.col("seen") >= occurrences).cast("long")
     backoff = (1 - F.col("seen") / total) / (1 - F.col("seen_shorter") / F.col("shorter_total"))
-    counted = masses.join(shorter.toDF(*context, "occurrences"), context, "left")
-    return counted.select(*context, total.alias("total"), backoff.alias("backoff"))
+    return masses.select(*context, total.alias("total"), backoff.alias("backoff"))

@@ -20,6 +20,9 @@ RECORDS_PER_SHARD = 2**20
 # Enough to keep a small cluster busy with a small corpus.
 MIN_SHARDS = 64
 
+# The numbers of bytes in which a value can be stored.
+_SIZES = (1, 2, 3, 4, 8)
+
 
 def shards_for(records: int) -> int:
     """The number of shards at which a task can hold any one of them in memory."""
@@ -49,11 +52,14 @@ def unbundle(rows: Iterable[dict]) -> np.ndarray:
 
 
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Most values are small, so each byte of their lower halves is coded apart, and zero upper halves not at all."""
-    lower, upper = records.astype("<u4"), (records >> 32).astype("<u4")
-    planes = lower.view(np.uint8).reshape(*lower.shape, 4).transpose(0, 2, 1).reshape(-1, lower.shape[1])
+    """Values are grouped by how many bytes they need, and each byte of each group gets a code of its own."""
+    values = records.astype("<u8").ravel()
+    classes = sum((values >= 256**size).view(np.uint8) for size in _SIZES[:-1])
+    parts = [np.array(records.shape, "<u4"), classes]
+    for number, size in enumerate(_SIZES):
+        parts.extend(values.compress(classes == number).view(np.uint8).reshape(-1, 8).T[:size])
     stream, packed = compressor.compressobj(), []
-    for part in np.array(lower.shape, "<u4"), *planes, np.packbits(upper != 0), upper[upper != 0]:
+    for part in parts:
         packed += stream.compress(part.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*packed, stream.flush()])
 
@@ -61,9 +67,13 @@ def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
 def _unpack(packed: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
     data = np.frombuffer(decompressor.decompressobj().decompress(packed), np.uint8)
     columns, count = data[:8].view("<u4").tolist()
-    values = columns * count
-    planes, flags, upper = np.split(data[8:], [4 * values, 4 * values + (values + 7) // 8])
-    lower = np.stack(list(planes.reshape(columns, 4, count).swapaxes(0, 1)), axis=-1).view("<u4")
-    records = lower.ravel().astype(np.uint64)
-    records[np.unpackbits(flags, count=values).view(bool)] |= upper.view("<u4").astype(np.uint64) << 32
-    return records.view(np.int64).reshape(columns, count)
+    classes, data = np.split(data[8:], [columns * count])
+    values = np.empty(len(classes), np.int64)
+    for number, size in enumerate(_SIZES):
+        places = np.flatnonzero(classes == number)
+        planes, data = np.split(data, [size * len(places)])
+        widened = np.zeros((len(places), 8), np.uint8)
+        for byte, plane in enumerate(planes.reshape(size, -1)):
+            widened[:, byte] = plane
+        values[places] = widened.view("<i8").ravel()
+    return values.reshape(columns, count)
