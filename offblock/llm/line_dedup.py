@@ -97,10 +97,10 @@ def _repeats(rows: DataFrame, units: Units, rank: str) -> DataFrame:
     located = StructType.fromDDL("start int, end int, digest_high long, digest_low long")
     found = pin(map_slices(texts, find, StructType([*texts.schema.fields[:-1], *located])))
     digest = located.names[2:]
-    earliest = F.min(F.struct(F.isnull("rank"), "rank", "key", "start", "doc_id")).alias("first")
+    earliest = F.min(F.struct(F.isnull("rank"), "rank", "key", "start", "end", "doc_id")).alias("first")
     repeated = found.groupBy(digest).agg(earliest, F.count("*").alias("times")).where("times > 1")
     # In text that repeats with a short period, a run overlaps its own first occurrence.
-    is_later = (F.col("key") != F.col("first.key")) | (2 * F.col("start") - F.col("end") >= F.col("first.start"))
+    is_later = (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.end"))
     later = salted_join(found, repeated, digest, "inner", ["key", "start"]).where(is_later)
     kept = F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")
     return later.select("key", "doc_id", "start", "end", *kept)

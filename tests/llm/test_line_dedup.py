@@ -16,7 +16,8 @@ from tests.llm.corpus import LONG_TEXT, documents, numbered, prose
 @pytest.mark.parametrize("paragraphs", [False, True])
 def test_units_match_a_walk_through_the_corpus(spark, paragraphs, nothing_fits_in_memory):
     chooser = random.Random(0)
-    lines = ["Été is here", " été  IS\there\r", "ﬁne 漢字 day", "fine 漢字 day", "too short", "", " ", "a b c d"]
+    lines = ["Été is here", " été  IS\there\r", "ﬁne 漢字 day", "fine 漢字 day", "too short", "", " ", "a b c"]
+    lines.append("a     b     c")
     texts = ["\n".join(chooser.choices(lines, k=chooser.randrange(9))) for _ in range(150)]
     unit = r"\S(?:[^\n]*\S)?" + (r"(?:[^\S\n]*\n[^\n]*\S)*" if paragraphs else "")
     first, expected = {}, []
