@@ -32,7 +32,7 @@ def test_carrier_sample_takes_250_rows_or_all(spark, data_dir, store):
 
 def test_sample_csv_holds_the_sample(spark, medium_dir, store):
     sample = export_carrier_sample(spark, medium_dir, store.root)
-    (folder,) = store.snapshot().folders(publishing.SAMPLE_CSV)
+    (folder,) = store.snapshot().paths(publishing.SAMPLE_CSV)
     assert rows_of(read_headed_csv(spark, folder, sample.schema)) == rows_of(sample)
 
 
