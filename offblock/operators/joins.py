@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from offblock.operators.skew import hot_keys
-from offblock.scratch import pin
 
 BROADCAST_BYTES = 128 * 2**20
 ROWS_PER_SALT = 500_000
