@@ -107,6 +107,8 @@ class Update(Snapshot):
         thinned = set(map(dirname, stale))
         for entry in self._entries.get(name, []):
             kept += self._children(entry) if entry in thinned else [entry]
+        if unknown := stale.difference(kept):
+            raise ValueError(f"{name} does not hold {sorted(unknown)}")
         self._list(name, [entry for entry in kept if entry not in stale] + self._write(name, rows, rows_per_file))
 
     def replace_split(

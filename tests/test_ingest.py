@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from offblock.audits.files import header_locations, manifest_coverage
@@ -187,6 +188,23 @@ def test_hand_worked_export_from_file_to_reports(spark, landing, store, rebuild)
     assert rows_of(standard.headline_kpis(totals, decimal_averages=True)) == [(7, 1, 14.29, 18.8, 19.6, 50.0)]
 
 
+def test_cleaning_writes_each_row_once_and_a_rebuild_three_times(spark, rebuild, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def count_flights(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        if "tail_number" in writer._df.columns:
+            written.append(spark.read.schema("tail_number string").parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_flights)
+    counts = rebuild()
+    assert written[0] == counts["raw"] and sum(written[1:]) == 2 * counts["clean"]
+
+
+def test_rows_add_up_when_no_lookup_can_be_broadcast(rebuild, nothing_fits_in_memory):
+    assert rebuild() == {"raw": 12, "dropped": 5, "clean": 7, "quarantined": 0, "published": 7}
+
+
 def test_rebuild_quarantines_flights_outside_its_dimensions(tmp_path, store, rebuild):
     strangers = f"{HEADER}\nZZ,05/05/2023,1,,QBB,10:00,,60\nQ1,05/05/2023,2,,QBB,10:75,,\n"
     write_files(tmp_path / "landing", {"xxx_zz.csv": strangers})

@@ -63,6 +63,8 @@ def test_single_files_are_exchanged_and_what_only_old_versions_need_is_listed(sp
         (file,) = update.read("numbers").where("id = 17").select(source_file()).first()
         stale = [file, *update.entries("numbers", [2])]
         update.exchange("numbers", stale, spark.range(25, 45, 10).withColumns(in_tens))
+        with pytest.raises(ValueError, match="does not hold"):
+            update.exchange("numbers", [file], spark.range(0))
     assert ids(store.read("numbers")) == [*range(15), 25, 35]
     assert store.read("numbers").columns == ["id"]
     assert store.snapshot().paths("numbers", [0]) == untouched
