@@ -3,9 +3,10 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.concurrency import side_by_side
 from offblock.errors import ValidationError
 from offblock.functions.dates import DEFAULT_CALENDAR, Calendar
 from offblock.operators.cleaning import ingest_totals
@@ -92,12 +93,14 @@ def rebuild(
             update.set_note(CLEAN_FLIGHTS, source)
 
     with store.update() as update:
-        publish_dimensions(update, carriers, airports, calendar)
-        check = partial(
-            check_star, carriers=update.read(DIM_CARRIER), airports=update.read(DIM_AIRPORT), calendar=calendar
+        check = partial(check_star, carriers=carriers, airports=airports, calendar=calendar)
+        _, loaded, ingest = side_by_side(
+            spark,
+            lambda: publish_dimensions(update, carriers, airports, calendar),
+            lambda: publish_fact(update, conform_types(update.read(CLEAN_FLIGHTS)), check),
+            lambda: ingest_totals(update.read(INGEST_REPORT)).first(),
         )
-        loaded = publish_fact(update, conform_types(update.read(CLEAN_FLIGHTS)), check)
-        return _reconcile(update, loaded)
+        return _reconcile(update, ingest, loaded)
 
 
 def _fingerprint(folder: str, manifest: DataFrame) -> str:
@@ -107,9 +110,8 @@ def _fingerprint(folder: str, manifest: DataFrame) -> str:
     return f"{count} files in {folder}, digest {digest}"
 
 
-def _reconcile(update: Update, loaded: LoadCounts) -> dict[str, int]:
+def _reconcile(update: Update, ingest: Row, loaded: LoadCounts) -> dict[str, int]:
     """Check that every raw row was dropped, quarantined or published, and store those counts."""
-    ingest = ingest_totals(update.read(INGEST_REPORT)).first()
     loaded.require_total(ingest.raw_rows - ingest.rows_dropped, "warehouse")
     counts = {
         "raw": ingest.raw_rows,

@@ -9,17 +9,17 @@ files are cleared by whoever runs the store. A store takes one writer at a time.
 import json
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from os import PathLike, fspath
 from posixpath import dirname
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offblock.concurrency import side_by_side
 from offblock.errors import ConcurrentUpdateError
 from offblock.filesystem import FileSystem
 from offblock.scratch import scratch_path, scratch_scope
@@ -135,14 +135,8 @@ class Update(Snapshot):
         return f"{self.root}/{folder}"
 
     def replace_all(self, tables: dict[str, DataFrame]) -> None:
-        """Replace several tables, side by side so that small writes do not idle the cluster."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.replace), name, rows)
-                for name, rows in tables.items()
-            ]
-        for finished in writes:
-            finished.result()
+        """Replace several tables at the same time."""
+        side_by_side(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
     def unlist(self, name: str) -> None:
         """Leave a table out of this version, if it is there. Its files stay."""
