@@ -24,6 +24,7 @@ from offblock.scratch import shared_folder
 
 # Array code needs some tens of bytes of memory for each byte of text that it looks at.
 SLICE_BYTES = 2 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 type Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -37,6 +38,9 @@ def map_partitions(
     """`mapInArrow` for a function that yields plain columns, in the order of the schema."""
     spark = rows.sparkSession
     _supply_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        # By default a task holds several copies of 64 MB, all outside the heap that Spark manages.
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = to_arrow_schema(schema, prefers_large_types=large)

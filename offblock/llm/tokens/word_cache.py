@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from offblock.llm.support.words import WHITE_SPACE, as_strings, byte_class, offsets_of, text_bytes
+from offblock.llm.support.words import WHITE_SPACE, as_strings, byte_class, looked_up, offsets_of, text_bytes
 
 # The usual split of byte-level vocabularies. Tokens never reach across two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,10 +43,10 @@ class WordCache:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = WHITE_SPACE.take(data[:-1]) & ~_PERHAPS_SPACE.take(data[1:])
+        is_cut[:-2] = looked_up(WHITE_SPACE, data[:-1]) & looked_up(~_PERHAPS_SPACE, data[1:])
         # What follows the last byte of a text belongs to another.
         is_cut[offsets - 1] = False
-        is_cut[1:-1] |= _LETTER.take(data[:-1]) & _PUNCTUATION.take(data[1:])
+        is_cut[1:-1] |= looked_up(_LETTER, data[:-1]) & looked_up(_PUNCTUATION, data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = as_strings(data, cuts).dictionary_encode()
