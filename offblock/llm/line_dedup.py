@@ -5,21 +5,27 @@ occurrences but the earliest are cut out. Only digests and offsets are grouped,
 
 A passage pasted into the middle of a line changes that line's digest. So runs of words count as
 units too. Where they start depends only on the words around them (winnowing; Schleimer et al.,
-2003), which makes every copy of a long enough passage yield some of the same runs.
+2003), which makes every copy of a long enough passage yield some of the same runs. The passage's
+exact ends are then found by comparing the words around its outermost runs with those around their
+first occurrence.
 """
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise, takewhile
+from operator import eq
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from offblock.llm.support.rows import keyed, unpacked
+from offblock.llm.support.rows import keyed, spread_join, unpacked
 from offblock.llm.support.tasks import Columns, map_slices
 from offblock.llm.support.words import (
     Words,
@@ -31,8 +37,8 @@ from offblock.llm.support.words import (
     text_bytes,
     windows,
 )
-from offblock.operators.joins import salted_join
-from offblock.scratch import pin, pinned_step
+from offblock.operators.joins import broadcast_if_small, salted_join
+from offblock.scratch import pin, pin_split, pinned_step
 
 _LINE_BREAK = re.compile(r"\r?\n")
 
@@ -42,8 +48,8 @@ class Units:
     """What counts as a unit: every line, or with `paragraphs` every paragraph, of `min_words` or more.
 
     Shorter ones, like headings and greetings, recur in honest text. A repeated passage of
-    `passage_words` or more is caught wherever it stands, and removed but for its ragged ends; None
-    turns that off. Case, Unicode compatibility forms and the kind of white space never matter.
+    `passage_words` or more is removed wherever it stands; None turns that off. Case, Unicode
+    compatibility forms and the kind of white space never matter.
     """
 
     paragraphs: bool = False
@@ -58,9 +64,32 @@ class Units:
 LINES = Units()
 
 
+class _Text(NamedTuple):
+    """The normalised words of one text, and the code points at which they start and end."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def around(self, start: int, end: int, passage_words: int) -> tuple[list[int], list[int]]:
+        """The words before and after a unit, nearest first, as far as a passage can reach beyond its runs."""
+        (first, stop), reach = self.starts.searchsorted([start, end]), passage_words - passage_words // 2
+        return self.hashes[:first][::-1][:reach].tolist(), self.hashes[stop:][:reach].tolist()
+
+    def widened(self, unit: dict, passage_words: int | None) -> tuple[int, int]:
+        """The span of a unit, or of the passage around it if its first occurrence lies in the same one."""
+        span = unit["start"], unit["end"]
+        if unit.get("before") is None:
+            return span
+        (first, stop), (before, after) = self.starts.searchsorted(span), self.around(*span, passage_words)
+        first -= sum(takewhile(bool, map(eq, before, unit["before"])))
+        stop += sum(takewhile(bool, map(eq, after, unit["after"])))
+        return (int(self.starts[first]), int(self.ends[stop - 1])) if stop - first >= passage_words else span
+
+
 def repeated_units(docs: DataFrame, units: Units = LINES, rank: str = "doc_id") -> DataFrame:
     """One row per unit to be removed: `doc_id`, `start` and `end`, and `first_id` and `first_start` of the one kept."""
-    return _repeats(keyed(docs), units, rank).drop("key")
+    return _repeats(keyed(docs), units, rank).drop("key", "first_key", "first_end")
 
 
 def remove_repeats(docs: DataFrame, units: Units = LINES, rank: str = "doc_id") -> DataFrame:
@@ -74,12 +103,20 @@ def remove_repeats(docs: DataFrame, units: Units = LINES, rank: str = "doc_id")
     columns named like the new ones are replaced.
     """
     rows = keyed(docs)
-    spans = _repeats(rows, units, rank).groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    repeats = _repeats(rows, units, rank)
+    if units.passage_words:
+        repeats = _with_surroundings(repeats, rows, units.passage_words)
+    spans = repeats.groupBy("key").agg(F.collect_list(F.struct(repeats.drop("key").columns)).alias("spans"))
     rest = F.col("row").withField("text", F.lit(None).cast("string")).alias("row")
     marked = rows.join(spans, "key", "left").select(rest, "text", "spans")
 
+    def cut_one(text: str, words: _Text, found: list[dict] | None) -> tuple:
+        return _cut(text, (words.widened(unit, units.passage_words) for unit in found or []))
+
     def cut(part: pa.RecordBatch) -> Columns:
-        return part["row"], *zip(*map(_cut, part["text"].to_pylist(), part["spans"].to_pylist()), strict=True)
+        texts, found = part["text"], part["spans"]
+        words = _each_text(pc.if_else(found.is_valid(), texts, ""))
+        return part["row"], *zip(*map(cut_one, texts.to_pylist(), words, found.to_pylist()), strict=True)
 
     results = StructType.fromDDL("text string, removed array<struct<start: long, end: long>>, removed_chars long")
     cleaned = map_slices(marked, cut, StructType([marked.schema["row"], *results]))
@@ -102,14 +139,34 @@ def _repeats(rows: DataFrame, units: Units, rank: str) -> DataFrame:
     # In text that repeats with a short period, a run overlaps its own first occurrence.
     is_later = (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.end"))
     later = salted_join(found, repeated, digest, "inner", ["key", "start"]).where(is_later)
-    kept = F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")
-    return later.select("key", "doc_id", "start", "end", *kept)
+    kept = (F.col("first")[name].alias(f"first_{name}") for name in ("key", "start", "end"))
+    return later.select("key", "doc_id", "start", "end", F.col("first.doc_id").alias("first_id"), *kept)
+
+
+@pinned_step
+def _with_surroundings(repeats: DataFrame, rows: DataFrame, passage_words: int) -> DataFrame:
+    """Each repeat's place and, if it ends a stretch of repeats, the words `before` and `after` the one kept."""
+    earlier = Window.partitionBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    covered_from_left = F.max("end").over(earlier.orderBy("start", "end")) > F.col("start")
+    covered_from_right = F.min("start").over(earlier.orderBy(F.desc("end"), F.desc("start"))) < F.col("end")
+    inner, outer = pin_split(repeats, covered_from_left & covered_from_right)
+    wanted = pin(outer.groupBy("first_key").agg(F.collect_set(F.array("first_start", "first_end")).alias("spans")))
+    hosts = rows.select(F.col("key").alias("first_key"), "text").join(broadcast_if_small(wanted), "first_key")
+
+    def describe(part: pa.RecordBatch) -> Columns:
+        texts = zip(part["first_key"].to_pylist(), _each_text(part["text"]), part["spans"].to_pylist(), strict=True)
+        found = ((key, *span, *words.around(*span, passage_words)) for key, words, spans in texts for span in spans)
+        return list(zip(*found, strict=True))
+
+    schema = "first_key long, first_start int, first_end int, before array<long>, after array<long>"
+    surroundings = map_slices(hosts, describe, schema)
+    outer = spread_join(outer, surroundings, surroundings.columns[:3], by="key")
+    return outer.unionByName(inner, allowMissingColumns=True).select("key", "start", "end", "before", "after")
 
 
 def _units(texts: pa.Array, units: Units) -> Columns:
     """For each unit of some texts: which text, its start and end there, and the two halves of its digest."""
-    data, offsets = text_bytes(texts)
-    words = _normalized_words(texts)
+    (data, _), words = text_bytes(texts), _normalized_words(texts)
     line_of_word = np.searchsorted(np.flatnonzero(data == ord("\n")), words.starts)
     breaks = np.flatnonzero(np.diff(line_of_word) >= (2 if units.paragraphs else 1)) + 1
     bounds = distinct(np.concatenate([breaks, words.offsets]))
@@ -122,14 +179,22 @@ def _units(texts: pa.Array, units: Units) -> Columns:
     hashes = memoryview(words.hashes)
     digests = b"".join(xxh3_128_digest(hashes[a:b]) for a, b in zip(firsts.tolist(), stops.tolist(), strict=True))
     owners = np.searchsorted(words.offsets, firsts, side="right") - 1
-    continuation_bytes = np.flatnonzero(data >> 6 == 0b10)
+    starts, ends = _in_code_points(texts, owners, words.starts[firsts], words.ends[stops - 1])
+    return owners, starts, ends, *np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
-    def code_points(positions: np.ndarray) -> np.ndarray:
-        return positions - np.searchsorted(continuation_bytes, positions)
 
-    origins = code_points(offsets[owners])
-    starts, ends = code_points(words.starts[firsts]) - origins, code_points(words.ends[stops - 1]) - origins
-    return owners, starts, ends, *np.frombuffer(digests, np.int64).reshape(-1, 2).T
+def _each_text(texts: pa.Array) -> Iterator[_Text]:
+    words = _normalized_words(texts)
+    starts, ends = _in_code_points(texts, owners_of(words.offsets), words.starts, words.ends)
+    return (_Text(words.hashes[a:b].view(np.int64), starts[a:b], ends[a:b]) for a, b in pairwise(words.offsets))
+
+
+def _in_code_points(texts: pa.Array, owners: np.ndarray, *positions: np.ndarray) -> np.ndarray:
+    """Turn positions among the bytes of all texts into code points of the text that each lies in."""
+    data, offsets = text_bytes(texts)
+    places = np.stack([offsets[owners], *positions])
+    places -= np.searchsorted(np.flatnonzero(data >> 6 == 0b10), places)
+    return places[1:] - places[0]
 
 
 def _normalized_words(texts: pa.Array) -> Words:
@@ -156,10 +221,10 @@ def _run_starts(words: Words, length: int, passage_words: int) -> np.ndarray:
     return chosen[np.diff(chosen, prepend=-1) != 0]
 
 
-def _cut(text: str, spans: list[list[int]] | None) -> tuple[str, list[tuple[int, int]], int]:
+def _cut(text: str, spans: Iterable[tuple[int, int]]) -> tuple[str, list[tuple[int, int]], int]:
     """Merge spans that only white space separates, and cut them out. Whole lines take their break along."""
     merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans or []):
+    for start, end in sorted(spans):
         if merged and not text[merged[-1][1] : start].strip():
             start, end = merged[-1][0], max(end, merged.pop()[1])
         if text[start - 1 : start] in ("", "\n") and (line_break := _LINE_BREAK.match(text, end)):

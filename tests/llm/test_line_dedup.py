@@ -40,17 +40,24 @@ def test_the_best_ranked_occurrence_stays_and_lines_take_their_break_along(spark
     ]
 
 
-def test_every_passage_of_fifty_words_is_caught_in_the_middle_of_a_line(spark):
+def test_every_passage_of_fifty_words_is_cut_whole_from_the_middle_of_a_line(spark):
     hosts = [(prose(("before", n), n % 40), prose(n % 150, 50), prose(("after", n), n % 7)) for n in range(300)]
     stutter = "again " * 100
     cleaned = rows_of(remove_repeats(numbered(spark, [*map(" ".join, hosts), stutter])), "doc_id", "text")
     for (doc_id, text), (before, passage, after) in zip(cleaned, hosts, strict=False):
         assert text.startswith(before) and text.endswith(after)
         left = text[len(before) : len(text) - len(after)].split()
-        assert left == passage.split() if doc_id < 150 else len(left) <= 25
+        assert left == (passage.split() if doc_id < 150 else [])
     assert 25 <= len(cleaned[-1][1].split()) <= 50
 
 
+def test_a_near_copy_keeps_just_the_words_that_it_changed(spark, nothing_fits_in_memory):
+    passages = [prose(("part", n), words).replace("w", "é") for n, words in enumerate((50, 51, 77, 400))]
+    original, copy = " old ".join(passages), " 新 ".join(["first", *passages, "last"]).upper()
+    cleaned = rows_of(remove_repeats(numbered(spark, [original, copy])), "doc_id", "text")
+    assert cleaned == [(0, original), (1, "FIRST 新  新  新  新  新 LAST")]
+
+
 def test_query_returns_texts_less_exactly_the_reported_spans(spark, small_dir):
     originals = {doc["doc_id"]: doc["text"] for doc in read_rows(small_dir, "documents")}
     cleaned = queries.texts_without_repeats(spark, small_dir).collect()
