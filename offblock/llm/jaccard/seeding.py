@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from offblock.llm.jaccard.space import Similarity
 from offblock.llm.support import bundles
 from offblock.llm.support.rows import spread_join
-from offblock.llm.support.tasks import Columns, map_partitions, map_slices
+from offblock.llm.support.tasks import Columns, map_partitions, map_slices, slices
 from offblock.llm.support.words import mix, shingle_sets
 from offblock.scratch import pin, pinned_step
 
@@ -68,14 +68,14 @@ def _shared_shingles(texts: DataFrame, all_shingles: int, width: int) -> DataFra
     """How many `shingles` of each text have a given pivot and number of `holders`, if that is above one."""
     common, shards = _common_shingles(texts, width), bundles.shards_for(all_shingles)
 
-    def send(part: pa.RecordBatch) -> Columns:
+    def send(part: pa.RecordBatch) -> bundles.Records:
         shingles, keys = _postings(part, width)
         names, routes = shingles % _FIRST_COMMON, shingles >> 32
         places = common.value.index.get_indexer(shingles)
         is_common = places >= 0
         names[is_common] = _FIRST_COMMON + places[is_common]
         routes[is_common] = mix(keys[is_common]) >> 1
-        return bundles.bundle(routes % shards, names, keys)
+        return routes % shards, names, keys
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in bundles.by_shard(batches):
@@ -91,5 +91,6 @@ def _shared_shingles(texts: DataFrame, all_shingles: int, width: int) -> DataFra
             counted = held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")])
             yield [column.to_numpy() for column in counted.columns]
 
-    gathered = map_slices(texts, send, bundles.SCHEMA).repartition("shard").sortWithinPartitions("shard")
+    sent = bundles.bundled(texts, lambda batches: map(send, slices(batches)), shards)
+    gathered = sent.repartition("shard").sortWithinPartitions("shard")
     return map_partitions(gathered, count, "key long, holders long, region long, shingles long")

@@ -21,7 +21,7 @@ from offblock.llm.katz.sharding import Sharding
 from offblock.llm.katz.vocabulary import FIRST_HASH, Vocabulary
 from offblock.llm.support import bundles
 from offblock.llm.support.rows import keyed
-from offblock.llm.support.tasks import Columns, map_partitions, map_slices
+from offblock.llm.support.tasks import Columns, map_partitions, map_slices, slices
 from offblock.llm.support.words import mix
 from offblock.operators.joins import salted_join
 from offblock.scratch import pinned_step
@@ -126,16 +126,16 @@ def _word_sums(texts: DataFrame, vocabulary: Broadcast, probability: Callable[[n
 def _backoff_sums(texts: DataFrame, model: KatzModel, summary: Summary, vocabulary: Broadcast) -> DataFrame:
     sharding, names = Sharding(model, summary, vocabulary.value), word_columns(summary.order)
 
-    def send_tokens(part: pa.RecordBatch) -> Columns:
+    def send_tokens(part: pa.RecordBatch) -> bundles.Records:
         words, lengths = vocabulary.value.grams(part["text"], summary.order)
         keys = np.repeat(part["key"].to_numpy(), lengths)
-        return bundles.bundle(sharding.of_tokens(dict(zip(names, words, strict=True)), keys), keys, *words)
+        return sharding.of_tokens(dict(zip(names, words, strict=True)), keys), keys, *words
 
-    def send_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def send_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[bundles.Records]:
         for batch in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
             columns = {name: batch[name].to_numpy() for name in batch.column_names}
             entries, shards = sharding.of_entries(columns)
-            yield bundles.bundle(shards, *(column[entries] for column in columns.values()))
+            yield shards, *(column[entries] for column in columns.values())
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         word_probabilities = discounted(vocabulary.value.counts, summary.discounts[0]) / summary.word_total
@@ -152,11 +152,12 @@ def _backoff_sums(texts: DataFrame, model: KatzModel, summary: Summary, vocabula
         return rows.withColumns({"table": F.lit(table), "length": F.lit(length)})
 
     parts = [
-        labelled(map_partitions(model.read(table, length), send_entries, bundles.SCHEMA), table, length)
+        labelled(bundles.bundled(model.read(table, length), send_entries, len(sharding)), table, length)
         for table in ("contexts", "grams")
         for length in range(2, summary.order + 1)
     ]
-    parts.append(labelled(map_slices(texts, send_tokens, bundles.SCHEMA), _TOKENS, summary.order))
+    sent = bundles.bundled(texts, lambda batches: map(send_tokens, slices(batches)), len(sharding))
+    parts.append(labelled(sent, _TOKENS, summary.order))
     gathered = reduce(DataFrame.union, parts).repartition("shard").sortWithinPartitions("shard", "table", "length")
     return map_partitions(gathered, evaluate, _SUMS_SCHEMA)
 

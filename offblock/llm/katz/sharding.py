@@ -35,17 +35,22 @@ class Sharding:
         _, shards = self._cells({name: heavy[name].to_numpy() for name in word_columns(summary.order)})
         loads = 1 / self._shards + np.bincount(shards, heavy["count"].to_numpy() / tokens, self._shards)
         self._copies = np.round(loads * tasks).astype(np.int64)
+        self._first_copy = offsets_of(self._copies)
+
+    def __len__(self) -> int:
+        """The number of shards, copies included."""
+        return int(self._first_copy[-1])
 
     def of_tokens(self, words: Mapping[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
         """The shard of each token, given its words by column name and the key of its document."""
         _, shards = self._cells(words)
-        return shards + self._shards * (mix(keys).view(np.int64) % self._copies[shards])
+        return self._first_copy[shards] + mix(keys).view(np.int64) % self._copies[shards]
 
     def of_entries(self, words: Mapping[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The number of an entry and a shard, for every shard that needs it."""
         entries, shards = self._cells(words)
         repeated, copies = _each_below(self._copies[shards])
-        return entries[repeated], shards[repeated] + self._shards * copies
+        return entries[repeated], self._first_copy[shards[repeated]] + copies
 
     def _cells(self, words: Mapping[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         entries, sides = np.arange(len(words["w1"])), self._sides.take(words["w1"], mode="clip")

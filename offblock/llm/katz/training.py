@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from offblock.llm.katz import vocabulary as words
 from offblock.llm.katz.model import KatzModel, Summary, discounted, discounted_column, word_columns
 from offblock.llm.support import bundles
-from offblock.llm.support.tasks import Columns, map_partitions, map_slices
+from offblock.llm.support.tasks import Columns, map_partitions, map_slices, slices
 from offblock.llm.support.words import mix
 from offblock.operators.joins import salted_join
 from offblock.scratch import pin, release_shuffle_files, scratch_scope
@@ -113,10 +113,10 @@ def _count_grams(texts: DataFrame, vocabulary: Broadcast, length: int, tokens: i
     """The n-grams that occur `least` times or more. A slice of texts sends each of its own only once."""
     shards = bundles.shards_for(tokens)
 
-    def send(part: pa.RecordBatch) -> Columns:
+    def send(part: pa.RecordBatch) -> bundles.Records:
         *grams, counts = _tally(vocabulary.value.grams(part["text"], length)[0])
         # A hash of its own picks the shard, so that n-grams within one still differ in all 64 bits.
-        return bundles.bundle(mix(grams[0], *grams) % shards, *grams, counts)
+        return mix(grams[0], *grams) % shards, *grams, counts
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in bundles.by_shard(batches):
@@ -126,7 +126,8 @@ def _count_grams(texts: DataFrame, vocabulary: Broadcast, length: int, tokens: i
             # In order of their contexts, they take a third less space.
             yield kept[:, np.lexsort(kept[length - 1 : 0 : -1])].copy()
 
-    gathered = map_slices(texts, send, bundles.SCHEMA).repartition("shard").sortWithinPartitions("shard")
+    sent = bundles.bundled(texts, lambda batches: map(send, slices(batches)), shards)
+    gathered = sent.repartition("shard").sortWithinPartitions("shard")
     return map_partitions(gathered, add_up, ", ".join(f"{name} long" for name in [*word_columns(length), "count"]))
 
 

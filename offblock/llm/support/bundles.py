@@ -2,35 +2,60 @@
 
 As Spark rows, such records would outweigh the corpus several times. Instead, the records of a
 slice of texts that are bound for the same shard travel together, compressed, as one row.
+
+A large corpus has so many shards that a slice has hardly a record for each. Its bundles are then
+bound for ranges of shards, and are opened and packed again, for narrower ranges, on their way.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from offblock.llm.support.tasks import Columns, runs_of
-
-SCHEMA = "shard int, bundle binary"
+from offblock.llm.support.tasks import Columns, map_partitions, runs_of
 
 RECORDS_PER_SHARD = 2**20
 # Enough to keep a small cluster busy with a small corpus.
 MIN_SHARDS = 64
+# Records are parted at most this many ways at a time, which leaves some hundreds in a bundle.
+FAN_OUT = 1024
 
 # The numbers of bytes in which a value can be stored.
 _SIZES = (1, 2, 3, 4, 8)
 
+# The shard of each record, and then the records' columns, all of 64 bits.
+type Records = Sequence[np.ndarray]
+type _Source = Callable[[Iterator[pa.RecordBatch]], Iterable[Records]]
+
 
 def shards_for(records: int) -> int:
     """The number of shards at which a task can hold any one of them in memory."""
     return max(MIN_SHARDS, -(-records // RECORDS_PER_SHARD))
 
 
+def bundled(rows: DataFrame, records_of: _Source, shards: int) -> DataFrame:
+    """The records that a function finds in each partition, as rows of a `shard` and a `bundle` for it.
+
+    Up to `FAN_OUT` shards this shuffles nothing, and it shuffles once for each further factor of that.
+    """
+    widths = _range_widths(shards)
+    packed = _packed(rows, records_of, widths[0])
+    for width, narrower in pairwise(widths):
+        # A range has a lane for each of its shards. A task that is run again may pack its records
+        # differently, so the lane follows from the task and not from the bundle.
+        in_lanes = packed.withColumn("lane", F.spark_partition_id() % width)
+        packed = _packed(in_lanes.repartition("shard", "lane").sortWithinPartitions("shard"), _reopened, narrower)
+    return packed
+
+
 def bundle(shards: np.ndarray, *columns: np.ndarray) -> Columns:
-    """Rows of `SCHEMA` for records of 64-bit columns, each record bound for its shard."""
+    """The shards that some records are bound for, and a bundle for each."""
     shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
     order = np.argsort(shards, kind="stable")
     shards, records = shards[order], np.stack([column.view(np.uint64)[order] for column in columns])
@@ -51,6 +76,36 @@ def unbundle(rows: Iterable[dict]) -> np.ndarray:
     return np.concatenate([_unpack(row["bundle"], decompressor) for row in rows], axis=1)
 
 
+def _range_widths(shards: int) -> list[int]:
+    """For how many shards a bundle is bound on each leg of its way. On the last, that is one."""
+    legs = max(math.ceil(math.log2(shards) / math.log2(FAN_OUT)), 1)
+    ways = math.ceil(shards ** (1 / legs))
+    return [ways**leg for leg in reversed(range(legs))]
+
+
+def _packed(rows: DataFrame, records_of: _Source, width: int) -> DataFrame:
+    """Bundles for ranges of `width` shards. Where that is more than one, each record carries its own shard."""
+
+    def pack(records: Records) -> Columns:
+        return bundle(records[0] // width, *records) if width > 1 else bundle(*records)
+
+    return map_partitions(rows, lambda batches: map(pack, records_of(batches)), "shard int, bundle binary")
+
+
+def _reopened(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+    """The records of each range in turn, about as many at a time as a shard holds."""
+    decompressor = zstandard.ZstdDecompressor()
+    for rows in by_shard(batches):
+        held, count = [], 0
+        for row in rows:
+            if count >= RECORDS_PER_SHARD:
+                yield np.concatenate(held, axis=1)
+                held, count = [], 0
+            held.append(_unpack(row["bundle"], decompressor))
+            count += held[-1].shape[1]
+        yield np.concatenate(held, axis=1)
+
+
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Values are grouped by how many bytes they need, and each byte of each group gets a code of its own."""
     values = records.astype("<u8").ravel()

@@ -12,6 +12,7 @@ from offblock.llm import queries, sql
 from offblock.llm.jaccard import Similarity, mark_near_duplicates, regions, seeding, similarity_join
 from offblock.llm.jaccard.components import roots
 from offblock.llm.jaccard.space import Points, join_points
+from offblock.llm.support import bundles
 from offblock.sources.tables import literal_table
 from tests.comparing import assert_matches_sql, assert_same_rows, in_order, rows_of
 from tests.llm.corpus import edited, numbered, prose, words_of
@@ -70,7 +71,8 @@ def test_query_matches_sql(spark, medium_dir):
     assert_matches_sql(queries.near_duplicate_groups(spark, medium_dir), sql.NEAR_DUPLICATE_GROUPS, medium_dir)
 
 
-def test_groups_are_exact_when_regions_outgrow_a_task(spark, tiny_leaves):
+def test_groups_are_exact_when_regions_outgrow_a_task(spark, tiny_leaves, monkeypatch):
+    monkeypatch.setattr(bundles, "FAN_OUT", 8)
     texts = hard_texts()
     sets = [shingle_set(text, 5) for text in texts]
     groups = least_connected(len(texts), all_links(sets, 80))

@@ -11,6 +11,7 @@ import pytest
 from offblock.llm import queries
 from offblock.llm.katz import KatzModel, score_documents, train_katz, vocabulary
 from offblock.llm.katz.training import good_turing
+from offblock.llm.support import bundles
 from tests.building import read_rows
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, numbered, words_of
@@ -63,10 +64,11 @@ def test_discounts_follow_katz_where_the_counts_allow():
     assert good_turing(Counter({1: 5, 6: 1})) == good_turing(Counter()) == [1] * 7
 
 
-@pytest.mark.parametrize(("order", "keep_singletons", "most_ranked"), [(2, False, 0), (4, True, 20)])
+@pytest.mark.parametrize(("order", "keep_singletons", "most_ranked", "ways"), [(2, False, 0, 4), (4, True, 20, 1024)])
 def test_scores_match_the_plain_recursion_and_add_up_to_one(
-    spark, tmp_path, monkeypatch, order, keep_singletons, most_ranked
+    spark, tmp_path, monkeypatch, order, keep_singletons, most_ranked, ways
 ):
+    monkeypatch.setattr(bundles, "FAN_OUT", ways)
     monkeypatch.setattr(vocabulary, "MOST_RANKED", most_ranked)
     training = zipf_texts(0, 300)
     train_katz(numbered(spark, training), str(tmp_path), order, keep_singletons)

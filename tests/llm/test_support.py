@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from offblock.llm.support.bundles import bundle, unbundle
+from offblock.llm.support.bundles import bundle, bundled, unbundle
 from offblock.llm.support.rows import spread_join
 from offblock.llm.support.tasks import whole_groups
 from offblock.llm.support.words import split_words
@@ -45,6 +45,19 @@ def test_records_reach_their_shard_unchanged_and_in_order(records):
     assert arrived == sorted(records, key=lambda record: record[0])
 
 
+def test_bundles_stay_full_when_a_slice_has_one_record_for_each_shard(spark):
+    shards, per_shard = 2000, 100
+
+    def numbers(batches):
+        for batch in batches:
+            yield from ((part % shards, part) for part in batch["id"].to_numpy().reshape(-1, shards))
+
+    sent = bundled(spark.range(shards * per_shard, numPartitions=2), numbers, shards).toArrow().to_pylist()
+    arrived = sorted((number, row["shard"]) for row in sent for number in unbundle([row])[0].tolist())
+    assert arrived == [(number, number % shards) for number in range(shards * per_shard)]
+    assert len(sent) <= 2 * shards
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(-2, 2)), st.integers(1, 4))
 def test_no_group_is_split_between_batches(groups, batch_rows):
