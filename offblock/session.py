@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # The JVM only interprets methods of more than 8,000 bytes; have Spark generate smaller ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load generates several hundred classes. If only the default 100 are kept, each further load
+    # and each batch of a stream compiles them again, and runs them cold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -40,7 +40,10 @@ def has_readable_name(file_name: Column) -> Column:
 
 def list_names(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` of each file, from the listing that Spark plans with. A scan would miss empty files."""
-    urls = spark.read.format("binaryFile").load(folder).inputFiles()
+    listed = spark.read.format("binaryFile").load(folder)._jdf.inputFiles()
+    # `DataFrame.inputFiles` would call into the JVM several times for each file.
+    joined = spark._jvm.scala.Predef.genericWrapArray(listed).mkString("\n")
+    urls = filter(None, joined.split("\n"))
     return literal_table(spark, [(unquote(url.rpartition("/")[2]),) for url in urls], "file_name string")
 
 
