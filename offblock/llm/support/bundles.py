@@ -28,6 +28,8 @@ FAN_OUT = 1024
 
 # The numbers of bytes in which a value can be stored.
 _SIZES = (1, 2, 3, 4, 8)
+# Bytes of such values shrink by their frequencies, so hardly any time is spent looking for repeats.
+_COMPRESSION = zstandard.ZstdCompressionParameters.from_level(1, hash_log=6, min_match=7)
 
 # The shard of each record, and then the records' columns, all of 64 bits.
 type Records = Sequence[np.ndarray]
@@ -59,7 +61,7 @@ def bundle(shards: np.ndarray, *columns: np.ndarray) -> Columns:
     shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
     order = np.argsort(shards, kind="stable")
     shards, records = shards[order], np.stack([column.view(np.uint64)[order] for column in columns])
-    runs, compressor = list(runs_of(shards)), zstandard.ZstdCompressor(level=1)
+    runs, compressor = list(runs_of(shards)), zstandard.ZstdCompressor(compression_params=_COMPRESSION)
     return [int(shards[start]) for start, _ in runs], [_pack(records[:, a:b], compressor) for a, b in runs]
 
 
@@ -112,10 +114,10 @@ def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     classes = sum((values >= 256**size).view(np.uint8) for size in _SIZES[:-1])
     parts = [np.array(records.shape, "<u4"), classes]
     for number, size in enumerate(_SIZES):
-        parts.extend(values.compress(classes == number).view(np.uint8).reshape(-1, 8).T[:size])
+        parts.extend(values.compress(classes == number).view(np.uint8).reshape(-1, 8).T[:size].copy())
     stream, packed = compressor.compressobj(), []
     for part in parts:
-        packed += stream.compress(part.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        packed += stream.compress(part), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*packed, stream.flush()])
 
 
