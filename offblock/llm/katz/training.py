@@ -22,13 +22,13 @@ from offblock.scratch import pin, release_shuffle_files, scratch_scope
 MOST_DISCOUNTED = 5
 
 
-def train_katz(docs: DataFrame, folder: str, order: int = 3, keep_singletons: bool = False) -> KatzModel:
+def train_katz(docs: DataFrame, folder: str, order: int = 3, keep_singletons: bool = True) -> KatzModel:
     """Count all whole texts, and store a model of n-grams up to `order` in a new folder.
 
     Tokens are the words, A to Z as a to z, and one end per text; a null or empty text is just its
-    end. Repeated rows count each time, and other columns are ignored. As Katz proposed, n-grams of
-    several words that occur once count towards totals and discounts but are left to the backoff,
-    unless `keep_singletons` is set. An empty table gives a model to which every word is unknown.
+    end. Repeated rows count each time, and other columns are ignored. Every n-gram is stored; only
+    if `keep_singletons` is turned off are those of several words that occur once left to the backoff,
+    after counting towards totals and discounts. An empty table gives a model to which every word is unknown.
     """
     if order < 2:
         raise ValueError("backing off takes an order of 2 or more")
@@ -39,7 +39,7 @@ def train_katz(docs: DataFrame, folder: str, order: int = 3, keep_singletons: bo
     for length in range(2, order + 1):
         counted = _count_grams(texts, vocabulary, length, tokens, least=1 if keep_singletons else 2)
         kept = _frequencies(model.write(counted, "grams", length))
-        # Every token ends one n-gram of each length, so those that are missing were the singletons.
+        # Every token ends one n-gram of each length, so any that are missing were singletons.
         discounts.append(good_turing(kept + Counter({1: tokens - _occurrences(kept)})))
         release_shuffle_files(spark)
 

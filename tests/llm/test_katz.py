@@ -25,7 +25,7 @@ def grams_of(text: str | None, order: int) -> list[tuple]:
 
 
 class PlainKatz:
-    def __init__(self, texts: list[str | None], order: int, keep_singletons: bool = False) -> None:
+    def __init__(self, texts: list[str | None], order: int, keep_singletons: bool = True) -> None:
         self.order, self.least, self.after = order, 1 if keep_singletons else 2, defaultdict(Counter)
         counts = [Counter(gram for text in texts for gram in grams_of(text, n)) for n in range(1, order + 1)]
         frequencies = [Counter(own.values()) for own in counts]
@@ -80,6 +80,16 @@ def test_scores_match_the_plain_recursion_and_add_up_to_one(
         assert known + plain.unseen * plain.probability(tuple(context), "unseen") == pytest.approx(1, abs=1e-12)
 
 
+def test_n_grams_seen_once_are_stored_and_discounted(spark, tmp_path):
+    training = zipf_texts(0, 300)
+    model = train_katz(numbered(spark, training), str(tmp_path))
+    for length in (2, 3):
+        counts = Counter(gram for text in training for gram in grams_of(text, length))
+        stored = Counter(row["count"] for row in model.read("grams", length).collect())
+        assert stored[1] > 0 and stored == Counter(counts.values())
+        assert 0 < model.summary().discounts[length - 1][1] < 1
+
+
 def test_query_learns_from_nine_tenths_and_scores_all(spark, small_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in read_rows(small_dir, "documents")}
     held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 10 == 0 for doc_id in texts}
