@@ -47,13 +47,13 @@ _LINE_BREAK = re.compile(r"\r?\n")
 class Units:
     """What counts as a unit: every line, or with `paragraphs` every paragraph, of `min_words` or more.
 
-    Shorter ones, like headings and greetings, recur in honest text. A repeated passage of
+    By default that is every one with a word in it, since boilerplate is short. A repeated passage of
     `passage_words` or more is removed wherever it stands; None turns that off. Case, Unicode
     compatibility forms and the kind of white space never matter.
     """
 
     paragraphs: bool = False
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
 
     def __post_init__(self) -> None:
@@ -89,7 +89,7 @@ class _Text(NamedTuple):
 
 def repeated_units(docs: DataFrame, units: Units = LINES, rank: str = "doc_id") -> DataFrame:
     """One row per unit to be removed: `doc_id`, `start` and `end`, and `first_id` and `first_start` of the one kept."""
-    return _repeats(keyed(docs), units, rank).drop("key", "first_key", "first_end")
+    return _repeats(keyed(docs), units, rank).drop("key", "words", "first_key", "first_end")
 
 
 def remove_repeats(docs: DataFrame, units: Units = LINES, rank: str = "doc_id") -> DataFrame:
@@ -131,25 +131,27 @@ def _repeats(rows: DataFrame, units: Units, rank: str) -> DataFrame:
         owners, *located = _units(part["text"], units)
         return *part.drop_columns("text").take(owners).columns, *located
 
-    located = StructType.fromDDL("start int, end int, digest_high long, digest_low long")
+    located = StructType.fromDDL("start int, end int, words int, digest_high long, digest_low long")
     found = pin(map_slices(texts, find, StructType([*texts.schema.fields[:-1], *located])))
-    digest = located.names[2:]
+    digest = located.names[-2:]
     earliest = F.min(F.struct(F.isnull("rank"), "rank", "key", "start", "end", "doc_id")).alias("first")
     repeated = found.groupBy(digest).agg(earliest, F.count("*").alias("times")).where("times > 1")
     # In text that repeats with a short period, a run overlaps its own first occurrence.
     is_later = (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.end"))
     later = salted_join(found, repeated, digest, "inner", ["key", "start"]).where(is_later)
     kept = (F.col("first")[name].alias(f"first_{name}") for name in ("key", "start", "end"))
-    return later.select("key", "doc_id", "start", "end", F.col("first.doc_id").alias("first_id"), *kept)
+    return later.select("key", "doc_id", "start", "end", "words", F.col("first.doc_id").alias("first_id"), *kept)
 
 
 @pinned_step
 def _with_surroundings(repeats: DataFrame, rows: DataFrame, passage_words: int) -> DataFrame:
     """Each repeat's place and, if it ends a stretch of repeats, the words `before` and `after` the one kept."""
-    earlier = Window.partitionBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    # A line shorter than a run goes as it is. It may first occur anywhere, so it must not hide a passage's last run.
+    is_short = F.col("words") < passage_words // 2
+    earlier = Window.partitionBy("key", is_short).rowsBetween(Window.unboundedPreceding, -1)
     covered_from_left = F.max("end").over(earlier.orderBy("start", "end")) > F.col("start")
     covered_from_right = F.min("start").over(earlier.orderBy(F.desc("end"), F.desc("start"))) < F.col("end")
-    inner, outer = pin_split(repeats, covered_from_left & covered_from_right)
+    inner, outer = pin_split(repeats, is_short | (covered_from_left & covered_from_right))
     wanted = pin(outer.groupBy("first_key").agg(F.collect_set(F.array("first_start", "first_end")).alias("spans")))
     hosts = rows.select(F.col("key").alias("first_key"), "text").join(broadcast_if_small(wanted), "first_key")
 
@@ -165,7 +167,7 @@ def _with_surroundings(repeats: DataFrame, rows: DataFrame, passage_words: int)
 
 
 def _units(texts: pa.Array, units: Units) -> Columns:
-    """For each unit of some texts: which text, its start and end there, and the two halves of its digest."""
+    """For each unit of some texts: which text, its start and end there, its words, and the halves of its digest."""
     (data, _), words = text_bytes(texts), _normalized_words(texts)
     line_of_word = np.searchsorted(np.flatnonzero(data == ord("\n")), words.starts)
     breaks = np.flatnonzero(np.diff(line_of_word) >= (2 if units.paragraphs else 1)) + 1
@@ -180,7 +182,7 @@ def _units(texts: pa.Array, units: Units) -> Columns:
     digests = b"".join(xxh3_128_digest(hashes[a:b]) for a, b in zip(firsts.tolist(), stops.tolist(), strict=True))
     owners = np.searchsorted(words.offsets, firsts, side="right") - 1
     starts, ends = _in_code_points(texts, owners, words.starts[firsts], words.ends[stops - 1])
-    return owners, starts, ends, *np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    return owners, starts, ends, stops - firsts, *np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
 
 def _each_text(texts: pa.Array) -> Iterator[_Text]:

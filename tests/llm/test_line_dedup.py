@@ -40,6 +40,20 @@ def test_the_best_ranked_occurrence_stays_and_lines_take_their_break_along(spark
     ]
 
 
+def test_repeated_lines_go_however_short_they_are(spark):
+    texts = [f"Home\n{prose(n, 30)}\nSign up for our weekly letter" for n in range(3)]
+    cleaned = rows_of(remove_repeats(numbered(spark, texts)), "doc_id", "text")
+    assert cleaned == [(0, texts[0]), (1, f"{prose(1, 30)}\n"), (2, f"{prose(2, 30)}\n")]
+
+
+def test_short_lines_known_from_elsewhere_do_not_hide_the_ends_of_a_passage(spark):
+    lines = [[prose((n, line), words) for line, words in enumerate((2, 12, 40, 12, 2))] for n in range(20)]
+    known = [f"{own[3]}\n{own[1]}" for own in lines]
+    hosts = [f"{host}{n} " + "\n".join(own) + f" {host}{n}" for host in ("old", "new") for n, own in enumerate(lines)]
+    cleaned = rows_of(remove_repeats(numbered(spark, known + hosts)), "doc_id", "text")
+    assert [text.split() for _, text in cleaned[40:]] == [[f"new{n}"] * 2 for n in range(20)]
+
+
 def test_every_passage_of_fifty_words_is_cut_whole_from_the_middle_of_a_line(spark):
     hosts = [(prose(("before", n), n % 40), prose(n % 150, 50), prose(("after", n), n % 7)) for n in range(300)]
     stutter = "again " * 100
@@ -66,7 +80,28 @@ def test_query_returns_texts_less_exactly_the_reported_spans(spark, small_dir):
         for start, end in reversed(row.removed):
             text = text[:start] + text[end:]
         assert text == row.text
-    assert not originals and 0 < sum(row.removed_chars > 0 for row in cleaned) < len(cleaned) / 3
+    assert not originals and sum(row.removed_chars > 0 for row in cleaned) == 88
+
+
+def test_query_cuts_every_repeated_line_and_nothing_new(spark, small_dir):
+    removed = {row.doc_id: row.removed for row in queries.texts_without_repeats(spark, small_dir).collect()}
+    first = {}
+
+    def repeated(doc_id: int, units: list[list[re.Match]]) -> set[int]:
+        places = set()
+        for unit in filter(None, units):
+            here = doc_id, unit[0].start()
+            if first.setdefault(tuple(unicodedata.normalize("NFKC", word[0]).lower() for word in unit), here) != here:
+                places.update(word.start() for word in unit)
+        return places
+
+    for doc_id, text in sorted((doc["doc_id"], doc["text"]) for doc in read_rows(small_dir, "documents")):
+        lines = [list(re.compile(r"\S+", re.ASCII).finditer(text, *line.span())) for line in re.finditer(".+", text)]
+        words = [word for line in lines for word in line]
+        in_lines = repeated(doc_id, lines)
+        in_runs = repeated(doc_id, [words[n : n + 25] for n in range(len(words) - 24)])
+        cut = {word.start() for word in words if any(start <= word.start() < end for start, end in removed[doc_id])}
+        assert in_lines <= cut <= in_lines | in_runs
 
 
 def test_odd_rows(odd_docs):
