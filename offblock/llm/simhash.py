@@ -1,14 +1,15 @@
 """SimHash fingerprints (Charikar, 2002) and the search for near ones (Manku et al., 2007).
 
 Every shingle of a text votes on each of 128 bits, for or against as its hash says, so similar texts
-get fingerprints that differ in few bits. To find those, the bits are cut into more blocks than may
-differ. Two near fingerprints then agree in some whole blocks, and lie side by side in the table
-that has those blocks permuted to the front.
+get fingerprints that differ in few bits. To find those, the bits are cut into blocks, whose limits
+add up to more than may differ. Two near fingerprints then stay below the limit in some block. Each
+block has tables that lead with a selection of its bits, such that one of them avoids any so few
+differences (Pagh, 2016). In that table the two lie side by side.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import combinations, pairwise
+from functools import reduce
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,18 @@ from offblock.scratch import pin, pinned_step
 
 BITS = 128
 SHINGLE_WORDS = 5
-RADIUS = 6
+# Texts that share 80% of their shingles differ in 19 bits, give or take 4, and unrelated ones in 64, give or take 6.
+RADIUS = 27
 
 # A bucket of a table is compared in blocks of about this many fingerprints.
 BLOCK_FINGERPRINTS = 1024
-# Tables are added until about this few fingerprints share a bucket by chance.
+_SAMPLED_PER_BLOCK = 32
+# A further table pays if it saves each fingerprint this many comparisons with ones that it meets by chance.
 CHANCE_FINGERPRINTS = 16
+# The tables of a block are the most selective of so many draws. Any draw finds the same pairs.
+_DRAWS = 64
+# So many tables are on disk at a time.
+TABLES_AT_ONCE = 64
 
 # For each value of a byte, how it votes on its eight bits.
 _VOTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
@@ -99,21 +106,26 @@ def _search(
     if not 0 <= radius < BITS // 2:
         raise ValueError(f"the radius must be at least 0 and below {BITS // 2}")
     masks = _table_masks(copies.count(), radius)
-    buckets = [
-        F.xxhash64(F.lit(table), F.col("high").bitwiseAND(high), F.col("low").bitwiseAND(low))
-        for table, (high, low) in enumerate(masks.view(np.int64).tolist())
-    ]
-    values = copies.select(*_halves("fingerprint"), "count")
-    entries = values.select("*", F.posexplode(F.array(buckets)).alias("table", "bucket"))
-    sized = join_lookup(entries, _crowded_buckets(entries), ["bucket"], "left", spread_by=["high", "low"])
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = tiled(sized, "bucket", F.pmod(F.xxhash64("high", "low"), blocks), blocks).drop("blocks")
+    halves = zip(("high", "low"), masks.view(np.int64).T, strict=True)
+    leading = [F.col(name).bitwiseAND(F.lit(half)[F.col("table")]) for name, half in halves]
+    # Few bytes become many entries, so the size of the files is no guide to the number of tasks.
+    tasks = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = copies.select(*_halves("fingerprint"), "count").repartition(tasks, "high", "low")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "bucket"):
             yield from report(batch, _near_in_buckets(batch, masks, radius))
 
-    return map_partitions(tiles.repartition("bucket").sortWithinPartitions("bucket"), search, schema)
+    @pinned_step
+    def search_tables(rows: DataFrame, tables: Sequence[int]) -> DataFrame:
+        numbered = rows.withColumn("table", F.explode(F.sequence(F.lit(tables[0]), F.lit(tables[-1]))))
+        entries = numbered.withColumn("bucket", F.xxhash64("table", *leading))
+        sized = join_lookup(entries, _crowded_buckets(entries), ["bucket"], "left", spread_by=["high", "low"])
+        blocks = F.coalesce("blocks", F.lit(1))
+        tiles = tiled(sized, "bucket", F.pmod(F.xxhash64("high", "low"), blocks), blocks).drop("blocks")
+        return map_partitions(tiles.repartition("bucket").sortWithinPartitions("bucket"), search, schema)
+
+    return reduce(DataFrame.union, (search_tables(values, some) for some in batched(range(len(masks)), TABLES_AT_ONCE)))
 
 
 def _vote(texts: pa.Array, shingle_words: int) -> list[str]:
@@ -134,17 +146,41 @@ def _halves(fingerprint: Column | str) -> list[Column]:
 
 def _table_masks(count: int, radius: int) -> np.ndarray:
     """The leading bits of each table, as a high and a low half. More fingerprints need more such bits."""
-    wanted = math.log2(max(count / CHANCE_FINGERPRINTS, 2))
-    leading = max(math.ceil(wanted * radius / (BITS - wanted)), 1)
-    edges = [BITS * block // (radius + leading) for block in range(radius + leading + 1)]
-    blocks = [2**stop - 2**start for start, stop in pairwise(edges)]
-    return np.array([divmod(sum(chosen), 2**64) for chosen in combinations(blocks, leading)], np.uint64)
+
+    def cut(blocks: int) -> list[tuple[range, int]]:
+        shares = pairwise((radius + 1) * block // blocks for block in range(blocks + 1))
+        return [(range(BITS * a // (radius + 1), BITS * b // (radius + 1)), b - a) for a, b in shares]
+
+    def cost(bits: range, limit: int) -> float:
+        tables = 2**limit - 1
+        leading = len(bits) * 2 ** (limit - 1) / tables
+        return tables * (CHANCE_FINGERPRINTS + count / 2 ** (leading + 1))
+
+    cheapest = min(map(cut, range(1, radius + 2)), key=lambda blocks: sum(cost(*block) for block in blocks))
+    return np.concatenate([_block_masks(*block) for block in cheapest])
+
+
+def _block_masks(bits: range, limit: int) -> np.ndarray:
+    """Selections of some bits, such that any fewer than `limit` of these all lie outside one selection.
+
+    Bits and tables are labelled with binary vectors of that length, and a table takes the bits that are not
+    orthogonal to it. Fewer than `limit` vectors cannot span the space, so some table is orthogonal to them all.
+    """
+    tables, chooser = np.arange(1, 2**limit), np.random.default_rng(0)
+    labels = (np.resize(chooser.permutation(tables), len(bits)) for _ in range(_DRAWS))
+    draws = (np.bitwise_count(tables[:, None] & drawn) % 2 for drawn in labels)
+    taken = np.zeros((len(tables), BITS), np.uint8)
+    taken[:, bits] = min(draws, key=lambda drawn: np.sum(0.5 ** drawn.sum(axis=1)))
+    return np.packbits(taken, axis=1).view(">u8").astype(np.uint64)
 
 
 @pinned_step
 def _crowded_buckets(entries: DataFrame) -> DataFrame:
-    blocks = F.ceil(F.count("*") / BLOCK_FINGERPRINTS).alias("blocks")
-    return entries.groupBy("bucket").agg(blocks).where("blocks > 1")
+    """Into how many blocks to cut the large buckets. A sample tells, since any number finds the same pairs."""
+    one_in = max(BLOCK_FINGERPRINTS // _SAMPLED_PER_BLOCK, 1)
+    sampled = entries.where(F.pmod(F.xxhash64("low", "high"), F.lit(one_in)) == 0)
+    blocks = F.ceil(F.count("*") * one_in / BLOCK_FINGERPRINTS).alias("blocks")
+    return sampled.groupBy("bucket").agg(blocks).where("blocks > 1")
 
 
 def _in_hex(entries: pa.RecordBatch) -> list[str]:
@@ -155,7 +191,7 @@ def _in_hex(entries: pa.RecordBatch) -> list[str]:
 def _near_in_buckets(entries: pa.RecordBatch, masks: np.ndarray, radius: int) -> Iterator[_Found]:
     """Compare each entry with the next one in its bucket, then with the one after that, and so on."""
     buckets, tables, sides = (entries[name].to_numpy() for name in ("bucket", "table", "side"))
-    values = np.column_stack([entries["high"].to_numpy(), entries["low"].to_numpy()]).view(np.uint64)
+    high, low = (entries[name].to_numpy().view(np.uint64) for name in ("high", "low"))
     rows, step = np.arange(len(entries)), 0
     while len(rows):
         step += 1
@@ -163,9 +199,21 @@ def _near_in_buckets(entries: pa.RecordBatch, masks: np.ndarray, radius: int) ->
         rows = rows[buckets[rows] == buckets[rows + step]]
         # Two entries on the same side of a tile have a tile of their own.
         ones = rows[sides[rows] + sides[rows + step] == 0]
-        differences = values[ones] ^ values[ones + step]
-        distances = np.bitwise_count(differences).sum(axis=1, dtype=np.int32)
+        in_high, in_low = high[ones] ^ high[ones + step], low[ones] ^ low[ones + step]
+        distances = np.bitwise_count(in_high) + np.bitwise_count(in_low)
         near = np.flatnonzero(distances <= radius)
         # A pair is reported by the first table in which it meets.
-        near = near[(differences[near, None] & masks).any(axis=2).argmin(axis=1) == tables[ones[near]]]
-        yield ones[near], ones[near] + step, distances[near]
+        near = near[_first_tables(in_high[near], in_low[near], masks) == tables[ones[near]]]
+        yield ones[near], ones[near] + step, distances[near].astype(np.int32)
+
+
+def _first_tables(in_high: np.ndarray, in_low: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """The first table that avoids each of some differences. Pairs that meet often find theirs early."""
+    firsts, left, start = np.full(len(in_high), -1), np.arange(len(in_high)), 0
+    while len(left) and start < len(masks):
+        high, low = masks[start : 2 * start + 4].T[:, :, None]
+        meets = (in_high[left] & high | in_low[left] & low) == 0
+        found = meets.any(axis=0)
+        firsts[left[found]] = start + meets.argmax(axis=0)[found]
+        left, start = left[~found], start + len(high)
+    return firsts

@@ -15,6 +15,7 @@ from offblock.llm.support.words import mix, shingles, split_words
 from offblock.sources.tables import literal_table
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import edited, numbered, prose
+from tests.llm.test_jaccard import shingle_set
 
 
 def plain_fingerprint(text: str) -> str:
@@ -41,10 +42,11 @@ def test_likeness_falls_as_a_text_is_edited(spark):
     assert 1 == same >= touched > 0.9 > rewritten > 0.65 > unrelated > 0.35
 
 
-@pytest.mark.parametrize(("radius", "chance"), [(0, 16), (6, 16), (3, 2**-40)])
+@pytest.mark.parametrize(("radius", "chance"), [(0, 16), (6, 16), (3, 2**-40), (27, 16)])
 def test_tables_find_every_near_pair_once_even_in_crowded_buckets(spark, monkeypatch, radius, chance):
     monkeypatch.setattr(simhash, "BLOCK_FINGERPRINTS", 20)
     monkeypatch.setattr(simhash, "CHANCE_FINGERPRINTS", chance)
+    monkeypatch.setattr(simhash, "TABLES_AT_ONCE", 10)
     chooser = random.Random(0)
     centres = [0, 2**128 - 1, chooser.getrandbits(128)]
     flips = [sum(1 << bit for bit in chooser.sample(range(128), n % 6)) for n in range(90)]
@@ -56,6 +58,28 @@ def test_tables_find_every_near_pair_once_even_in_crowded_buckets(spark, monkeyp
     assert sorted(found) == [pair for pair in distances if pair[2] <= radius]
 
 
+@pytest.mark.parametrize("count", [10, 10**4, 10**5, 10**7])
+def test_some_table_avoids_any_differences_within_the_radius(count):
+    masks = [high << 64 | low for high, low in simhash._table_masks(count, simhash.RADIUS).tolist()]
+    chooser = random.Random(0)
+    for _ in range(2000):
+        differences = sum(1 << bit for bit in chooser.sample(range(128), simhash.RADIUS))
+        assert not all(mask & differences for mask in masks)
+
+
+def test_edited_copies_that_share_four_fifths_of_their_shingles_are_found(spark):
+    originals = [prose(n, 400) for n in range(100)]
+    texts = [*originals, *(edited(text, 5 + n % 5, n) for n, text in enumerate(originals))]
+    sets = [shingle_set(text, 5) for text in texts]
+    jaccard = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(range(len(texts)), 2)}
+    similar = {pair for pair, share in jaccard.items() if share >= 0.8}
+    printed = fingerprints(numbered(spark, texts))
+    ids = {fingerprint: doc_id for doc_id, fingerprint in printed.collect()}
+    found = {tuple(sorted((ids[one], ids[other]))) for one, other, _ in near_pairs(printed).collect()}
+    assert len(similar) >= 80 and len(found & similar) >= 0.95 * len(similar)
+    assert all(jaccard[pair] > 0.5 for pair in found)
+
+
 def test_copies_count_as_near_without_being_paired(spark):
     values = ["0" * 32] * 3 + ["0" * 31 + "7", "f" * 32, None]
     counted = count_near(literal_table(spark, list(enumerate(values)), "id int, fingerprint string"))
