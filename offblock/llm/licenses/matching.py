@@ -3,9 +3,13 @@
 A term weighs more the fewer licences use it, and most if none does. Taking these frequencies from
 the templates makes names and versions outweigh the wording that all notices share, and keeps the
 verdict on a file from depending on what else is scanned with it.
+
+The passages are lines and runs of lines. A notice can also share its line with other words, so
+wherever a text has a phrase of a template, the words that this template would cover are one too.
 """
 
 import string
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -16,16 +20,18 @@ from pyspark.sql import DataFrame
 
 from offblock.llm.licenses.templates import RESERVED, TEMPLATES
 from offblock.llm.support.tasks import Columns, map_texts, runs_of
-from offblock.llm.support.words import byte_class, distinct, split_words, text_bytes
+from offblock.llm.support.words import Words, byte_class, distinct, owners_of, split_words, text_bytes, windows
 
 MIN_SIMILARITY = 0.7
 
 _SEPARATORS = byte_class((string.punctuation + string.whitespace).encode())
 
-# A line can be part of a notice if terms of the templates make up this share of its squared weight.
+# A line or window can be part of a notice if terms of the templates make up this share of its squared weight.
 _NOTICE_SHARE = 0.4
 # So many other words, such as names and addresses, may stand between two lines of one notice.
 _GAP_WORDS = 20
+# So many words in a row make a phrase.
+_PHRASE_WORDS = 3
 
 
 class Match(NamedTuple):
@@ -52,6 +58,22 @@ class TemplateIndex:
         vectors = np.log1p(counts) * self.idf
         self.vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).T
         self.longest = int(np.diff(words.offsets).max())
+        phrases = windows(words.hashes, _PHRASE_WORDS)
+        owners = owners_of(words.offsets)[: len(phrases)]
+        before, lengths = np.arange(len(phrases)) - words.offsets[owners], np.diff(words.offsets)[owners]
+        placed = pd.DataFrame({"phrase": phrases, "before": before, "length": lengths})
+        self.phrases = placed[before + _PHRASE_WORDS <= lengths].drop_duplicates()
+
+    def windows_in(self, words: Words) -> np.ndarray:
+        """The first and the stop of each span that a template covers when laid over a phrase that a text shares."""
+        phrases = pd.Series(windows(words.hashes, _PHRASE_WORDS), name="phrase").rename_axis("place")
+        shared = phrases[phrases.isin(self.phrases["phrase"])].reset_index().merge(self.phrases)
+        places, before, lengths = shared[["place", "before", "length"]].to_numpy(np.int64).T
+        owners = np.searchsorted(words.offsets, places, side="right") - 1
+        starts, ends = words.offsets[owners], words.offsets[owners + 1]
+        firsts = np.maximum(np.minimum(places - before, ends - lengths), starts)
+        spans = np.column_stack([firsts, np.minimum(firsts + lengths, ends)])
+        return np.unique(spans[places + _PHRASE_WORDS <= ends], axis=0)
 
     def nearest(self, hashes: np.ndarray, terms: np.ndarray, first: int, stop: int) -> Match:
         """Compare some words with all templates, touching only the rows of the terms among them."""
@@ -94,16 +116,23 @@ def _best_matches(texts: pa.Array, index: TemplateIndex, min_similarity: float)
     owners = np.searchsorted(words.offsets, firsts, side="right") - 1
     opens_paragraph = line_of_word[firsts] - line_of_word[firsts - 1] > 1
 
-    results = [(None, None, None)] * len(texts)
+    passages = defaultdict(set)
     for a, b in runs_of(owners):
-        passages = _passages(firsts[a:b].tolist(), stops[a:b].tolist(), opens_paragraph[a:b], 2 * index.longest)
-        matches = (index.nearest(words.hashes, terms, *span) for span in passages)
+        lines = firsts[a:b].tolist(), stops[a:b].tolist()
+        passages[owners[a]].update(_passages(*lines, opens_paragraph[a:b], 2 * index.longest))
+    for first, stop in index.windows_in(words).tolist():
+        if squares[first:stop] @ (terms[first:stop] >= 0) >= _NOTICE_SHARE * squares[first:stop].sum():
+            passages[words.offsets.searchsorted(first, side="right") - 1].add((first, stop))
+
+    results = [(None, None, None)] * len(texts)
+    for owner, spans in passages.items():
+        matches = (index.nearest(words.hashes, terms, *span) for span in sorted(spans))
         # No single term is evidence enough, however telling: "mit" is also a German word.
         likely = [found for found in matches if found.similarity >= min_similarity and found.evidence > index.idf[-1]]
         if likely:
             best = max(likely, key=lambda found: (found.license != RESERVED, found.evidence * found.similarity))
             notice = data[words.starts[best.first] : words.ends[best.stop - 1]].tobytes().decode()
-            results[owners[a]] = best.license, best.similarity, notice
+            results[owner] = best.license, best.similarity, notice
     return list(zip(*results, strict=True))
 
 

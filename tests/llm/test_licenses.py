@@ -40,6 +40,21 @@ def test_notices_in_other_words_and_places_and_their_lookalikes(spark):
     assert rows_of(match_licenses(numbered(spark, list(cases))), "doc_id", "license") == list(enumerate(cases.values()))
 
 
+def test_a_notice_is_found_among_other_words_on_its_line(spark):
+    cases = {
+        "Copyright (c) Quill Tools. Licensed under the MIT License.": "MIT",
+        f"{prose(1, 40)} is released under\nthe ISC license, and {prose(2, 40)}": "ISC",
+        "Quill Tools, Harbour Lane 12. All rights reserved. Printed abroad.": RESERVED,
+        "They met under the MIT dome, where she studied.": None,
+        f"{prose(1, 40)}. Licensed under the Quill Commercial License. {prose(2, 40)}": None,
+        f"{prose(1, 40)} licensed under the": None,
+        f"MIT License {prose(2, 40)}": None,
+    }
+    for name, texts in TEMPLATES.items():
+        cases |= {" ".join([prose(1, 400), *text.split(), prose(2, 400)]): name for text in texts}
+    assert rows_of(match_licenses(numbered(spark, list(cases))), "doc_id", "license") == list(enumerate(cases.values()))
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates, line = {"A": ["use it use it freely"], "B": ["never use it"]}, "Use it freely, freely friend"
 
