@@ -18,7 +18,7 @@ from offblock.functions.flights import departure_hour
 from offblock.operators.joins import fits_broadcast, join_lookup
 from offblock.operators.reshape import union_all
 from offblock.schemas import APPLIED_REVISIONS, CLUSTERED_FACT, FACT, REJECTED_FLIGHTS
-from offblock.sources.store import PARTITION, Snapshot, Update, arranged, source_file
+from offblock.sources.store import PARTITION, Snapshot, Update, arranged, sortable_scans, source_file
 
 # The values at which a new band of the rough order begins.
 BANDS = {"departure_delay_minutes": (60, 180), "destination_airport": ("G", "M", "S")}
@@ -85,7 +85,8 @@ def exchange_flights(update: Update, files: Collection[str], leaving: DataFrame,
         flights = flights.sortWithinPartitions(*_order())
     else:
         flights = laid_out(staying.unionByName(entering, allowMissingColumns=True))
-    update.exchange(FACT, files, flights)
+    with sortable_scans(stored):
+        update.exchange(FACT, files, flights)
     update.unlist(CLUSTERED_FACT)
 
 

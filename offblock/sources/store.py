@@ -30,6 +30,10 @@ PARTITION = "part"
 # In a write that fills two tables, the struct that holds a row of the second and is null otherwise.
 SET_ASIDE = "set_aside"
 
+# About the most rows that a task is given to sort. So many flights take some 350 MB.
+ROWS_PER_SORT = 1_000_000
+
+_SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 _WRITE_FOLDER = r"[^/]+/v\d+-[0-9a-f]{12}"
 
 
@@ -240,8 +244,34 @@ def open_store(spark: SparkSession, root: str | None = None) -> Store:
 
 
 def arranged(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort rows across tasks of even size, so that each file covers a narrow range and filters can skip it."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Sort rows across tasks of even size, so that each file covers a narrow range and filters can skip it.
+
+    The rows are counted first, and get more tasks than the session's shuffles have if they need them.
+    """
+    tasks, usual = _sort_tasks(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.repartitionByRange(tasks, *order) if tasks > usual else rows.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order)
+
+
+@contextmanager
+def sortable_scans(stored: DataFrame) -> Iterator[None]:
+    """Have the writes in the block read some stored rows in enough tasks that each can sort its own.
+
+    Spark sizes a scan's tasks by compressed bytes, and sorted files unpack to some fifty times as many.
+    """
+    spark, tasks = stored.sparkSession, _sort_tasks(stored)
+    previous = spark.conf.get(_SCAN_TASKS_SETTING, None)
+    if tasks <= int(previous or spark.sparkContext.defaultParallelism):
+        yield
+        return
+    spark.conf.set(_SCAN_TASKS_SETTING, tasks)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_SCAN_TASKS_SETTING)
+        else:
+            spark.conf.set(_SCAN_TASKS_SETTING, previous)
 
 
 def source_file() -> Column:
@@ -249,6 +279,10 @@ def source_file() -> Column:
     return F.regexp_extract("_metadata.file_path", f".*/({_WRITE_FOLDER}/.*)", 1).alias("source_file")
 
 
+def _sort_tasks(rows: DataFrame) -> int:
+    return -(-rows.count() // ROWS_PER_SORT)
+
+
 def _children(files: FileSystem, root: str, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in sorted(files.names_in(f"{root}/{folder}")) if name[0] not in "._"]
 

@@ -19,6 +19,7 @@ from offblock.operators.revisions import revision_history
 from offblock.operators.skew import hot_keys, split_off_hot
 from offblock.plans import fact, incremental, loading, publishing, warehouse
 from offblock.rotations.legs import AIRCRAFT_DAY, aircraft_legs, turnarounds
+from offblock.schemas import FACT
 from offblock.scratch import pin
 from offblock.sources.export_files import read_lines
 from offblock.sources.tables import read_table, read_tables, stream_table
@@ -89,6 +90,27 @@ def test_a_merge_does_not_shuffle_the_flights_that_stay(spark, store, monkeypatc
     assert "LeftAnti" in staying and "- Exchange" not in staying
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_a_task_sorts_a_bounded_number_of_flights(spark, store, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("offblock.sources.store.ROWS_PER_SORT", 50, raising=False)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    count = 250 * max(spark.sparkContext.defaultParallelism, 8)
+
+    def most_in_a_task() -> int:
+        # The flights are all of one month, so each task writes one file.
+        return store.read(FACT).groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+
+    with store.update() as update:
+        fact.store_fact(update, pin(flights_frame(spark, [flight()] * count)))
+    assert most_in_a_task() <= 100
+    withdrawals = [withdrawal(n, n, day=1) for n in range(1, count, 25)]
+    with store.update() as update:
+        incremental.merge_revisions(update, frame(spark, "flight_revisions", withdrawals))
+    assert most_in_a_task() <= 100
+    assert rows_of(store.read(FACT), "flight_id") == [(n,) for n in range(1, count + 1) if n % 25 != 1]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_a_lookup_is_measured_in_bytes(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     assert fits_broadcast(spark.range(100)) and fits_broadcast(spark.range(0))
