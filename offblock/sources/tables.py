@@ -15,6 +15,8 @@ from offblock.sources.store import Snapshot, Store
 
 FILES_PER_BATCH = 10_000
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read input tables under their fixed schemas, in the order named.
@@ -54,7 +56,10 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A reader that takes every arriving file once."""
+    """A reader that takes every arriving file once. Unless the session says otherwise, few tasks list the files."""
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
+        # By default each file of a batch is looked up by a task of its own, which costs more than reading a small one.
+        spark.conf.set(_LISTING_TASKS_SETTING, 2 * spark.sparkContext.defaultParallelism)
     return spark.readStream.options(
         maxFilesPerTrigger=files_per_batch,
         # By default, a file dated a week before the newest one would be ignored.

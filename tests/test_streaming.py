@@ -156,3 +156,19 @@ def test_pieces_are_merged_like_the_digits_of_a_counter(spark, store, monkeypatc
         assert rows_of(store.read("sums")) == [(digit,) for digit in (1, 2, 4) if count & digit]
     with pytest.raises(ValueError, match="is a store"):
         stream_table(spark, store.root, "flights")
+
+
+def test_a_batch_of_many_tiny_files_takes_few_tasks(spark, tmp_path, store):
+    count, taken = 100 * spark.sparkContext.defaultParallelism, []
+    folder = write_files(tmp_path / "landing", {f"f{number}.csv": "line\n" for number in range(count)})
+    job = StreamJob("counting", lambda _, batch: taken.append(batch.count()))
+    running = job.start(stream_lines(spark, folder, count), store, "1 second")
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(running.runId)))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert taken == [count]
+    assert 0 < sum(stage.numCompletedTasks for stage in stages) < count / 4
