@@ -5,8 +5,13 @@ get fingerprints that differ in few bits. To find those, the bits are cut into b
 add up to more than may differ. Two near fingerprints then stay below the limit in some block. Each
 block has tables that lead with a selection of its bits, such that one of them avoids any so few
 differences (Pagh, 2016). In that table the two lie side by side.
+
+Tables are hundreds of times the size of the fingerprints. So the fingerprints are cut into parts of
+bounded size, and a task builds the tables of two parts for itself. Only where that would take too
+many parts are the tables' entries shuffled. Either way finds the same pairs.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, pairwise
@@ -17,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.support.rows import spread_join, unpacked
-from offblock.llm.support.tasks import Columns, map_partitions, map_texts, whole_groups
+from offblock.llm.support.tasks import Columns, map_partitions, map_texts, runs_of, whole_groups
 from offblock.llm.support.tiles import tiled
 from offblock.llm.support.words import mix, shingles, split_words
 from offblock.operators.joins import join_lookup
@@ -38,11 +43,18 @@ _DRAWS = 64
 # So many tables are on disk at a time.
 TABLES_AT_ONCE = 64
 
+# A part has about this many fingerprints at most, and is shuffled once for each part that it meets.
+PART_FINGERPRINTS = 2**19
+MOST_PARTS = 32
+# Within a task, small tables are searched together, up to so many entries.
+_ENTRIES_AT_ONCE = 2**16
+
 # For each value of a byte, how it votes on its eight bits.
 _VOTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
 
 # Near pairs within a batch: the rows of one, the rows of the other, and their distances.
 type _Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+type _Report = Callable[[pa.RecordBatch, Iterator[_Found]], Iterator[Columns]]
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -83,8 +95,8 @@ def count_near(fingerprinted: DataFrame, radius: int = RADIUS) -> DataFrame:
     def report(entries: pa.RecordBatch, found: Iterator[_Found]) -> Iterator[Columns]:
         counts, nearby = entries["count"].to_numpy(), np.zeros(len(entries), np.int64)
         for ones, others, _ in found:
-            nearby[ones] += counts[others]
-            nearby[others] += counts[ones]
+            np.add.at(nearby, ones, counts[others])
+            np.add.at(nearby, others, counts[ones])
         yield _in_hex(entries.filter(nearby > 0)), nearby[nearby > 0]
 
     key = F.monotonically_increasing_id().alias("key")
@@ -99,18 +111,65 @@ def _copies(fingerprinted: DataFrame) -> DataFrame:
     return pin(fingerprinted.select("fingerprint").dropna().groupBy("fingerprint").count())
 
 
-def _search(
-    copies: DataFrame, radius: int, report: Callable[[pa.RecordBatch, Iterator[_Found]], Iterator[Columns]], schema: str
-) -> DataFrame:
+def _search(copies: DataFrame, radius: int, report: _Report, schema: str) -> DataFrame:
     """Enter each fingerprint in every table, and `report` on batches of entries and the near pairs among them."""
     if not 0 <= radius < BITS // 2:
         raise ValueError(f"the radius must be at least 0 and below {BITS // 2}")
-    masks = _table_masks(copies.count(), radius)
+    values, count = copies.select(*_halves("fingerprint"), "count"), copies.count()
+    if count > MOST_PARTS * PART_FINGERPRINTS:
+        return _search_shuffled_tables(values, _table_masks(count, radius), radius, report, schema)
+    for_every_core = math.isqrt(2 * copies.sparkSession.sparkContext.defaultParallelism) + 1
+    parts = min(max(-(-count // PART_FINGERPRINTS), for_every_core), MOST_PARTS)
+    return _search_parts(values, parts, _table_masks(2 * count // parts, radius), radius, report, schema)
+
+
+def _search_parts(
+    values: DataFrame, parts: int, masks: np.ndarray, radius: int, report: _Report, schema: str
+) -> DataFrame:
+    """Bring every two parts together in a tile, whose tables exist only in the memory of its task."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in whole_groups(batches, "tile"):
+            for start, stop in runs_of(batch["tile"].to_numpy()):
+                yield from report(batch[start:stop], _near_in_tile(batch[start:stop], masks, radius))
+
+    part, partner = F.pmod(F.xxhash64("high", "low"), F.lit(parts)), F.col("partner")
+    lesser, greater = F.least(part, partner), F.greatest(part, partner)
+    tiles = values.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).select(
+        *values.columns,
+        (greater * (greater + 1) / 2 + lesser).cast("int").alias("tile"),
+        F.signum(part - partner).cast("byte").alias("side"),
+    )
+    gathered = tiles.repartitionById(math.comb(parts + 1, 2), "tile").sortWithinPartitions("tile")
+    return pin(map_partitions(gathered, search, schema))
+
+
+def _near_in_tile(tile: pa.RecordBatch, masks: np.ndarray, radius: int) -> Iterator[_Found]:
+    """Build a tile's tables, a few at a time, and compare the entries that are not alone in their bucket."""
+    tile = tile.select(["high", "low", "side"])
+    high, low = (tile[name].to_numpy().view(np.uint64) for name in ("high", "low"))
+    for tables in map(np.array, batched(range(len(masks)), max(_ENTRIES_AT_ONCE // len(tile), 1))):
+        leading = (high & masks[tables, :1]).ravel(), (low & masks[tables, 1:]).ravel()
+        # The table, a hash of the leading bits and the row share one number, which sorts fastest.
+        hashes = (mix(*leading) >> 40).view(np.int64).reshape(len(tables), -1)
+        ordered = np.sort(np.arange(len(tables))[:, None] << 47 | hashes << 23 | np.arange(len(tile))).ravel()
+        same = np.diff(ordered >> 23) == 0
+        ordered = ordered[np.append(same, False) | np.append(False, same)]
+        rows = ordered & (2**23 - 1)
+        entries = tile.take(rows).append_column("bucket", pa.array(ordered >> 23))
+        entries = entries.append_column("table", pa.array(tables[ordered >> 47]))
+        for ones, others, distances in _near_in_buckets(entries, masks, radius):
+            yield rows[ones], rows[others], distances
+
+
+def _search_shuffled_tables(
+    values: DataFrame, masks: np.ndarray, radius: int, report: _Report, schema: str
+) -> DataFrame:
+    """Shuffle the entries of some tables at a time by their buckets."""
     halves = zip(("high", "low"), masks.view(np.int64).T, strict=True)
     leading = [F.col(name).bitwiseAND(F.lit(half)[F.col("table")]) for name, half in halves]
     # Few bytes become many entries, so the size of the files is no guide to the number of tasks.
-    tasks = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = copies.select(*_halves("fingerprint"), "count").repartition(tasks, "high", "low")
+    values = values.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), "high", "low")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "bucket"):

@@ -16,6 +16,7 @@ from offblock.sources.tables import literal_table
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import edited, numbered, prose
 from tests.llm.test_jaccard import shingle_set
+from tests.planning import record_plans
 
 
 def plain_fingerprint(text: str) -> str:
@@ -58,6 +59,22 @@ def test_tables_find_every_near_pair_once_even_in_crowded_buckets(spark, monkeyp
     assert sorted(found) == [pair for pair in distances if pair[2] <= radius]
 
 
+@pytest.mark.parametrize(("most_parts", "radius"), [(32, 27), (2, 6), (2, 27)])
+def test_tables_are_shuffled_only_when_the_parts_would_be_too_many(spark, monkeypatch, most_parts, radius):
+    monkeypatch.setattr(simhash, "PART_FINGERPRINTS", 40, raising=False)
+    monkeypatch.setattr(simhash, "MOST_PARTS", most_parts, raising=False)
+    monkeypatch.setattr(simhash, "BLOCK_FINGERPRINTS", 20)
+    monkeypatch.setattr(simhash, "TABLES_AT_ONCE", 10)
+    chooser, plans = random.Random(0), record_plans(monkeypatch)
+    flips = [sum(1 << bit for bit in chooser.sample(range(128), n % 18)) for n in range(90)]
+    values = {centre ^ flipped for centre in (0, 2**128 - 1, chooser.getrandbits(128)) for flipped in flips}
+    pairs = near_pairs(literal_table(spark, [(f"{value:032x}",) for value in values], "fingerprint string"), radius)
+    found = [(*sorted((int(one, 16), int(other, 16))), apart) for one, other, apart in pairs.collect()]
+    distances = ((a, b, (a ^ b).bit_count()) for a, b in combinations(sorted(values), 2))
+    assert sorted(found) == [pair for pair in distances if pair[2] <= radius]
+    assert ("hashpartitioning(bucket" in "".join(plans)) == (len(values) > 40 * most_parts)
+
+
 @pytest.mark.parametrize("count", [10, 10**4, 10**5, 10**7])
 def test_some_table_avoids_any_differences_within_the_radius(count):
     masks = [high << 64 | low for high, low in simhash._table_masks(count, simhash.RADIUS).tolist()]
@@ -86,6 +103,14 @@ def test_copies_count_as_near_without_being_paired(spark):
     assert [n_near for _, n_near in rows_of(counted, "id", "n_near")] == [3, 3, 3, 3, 0, None]
 
 
+def test_a_crowd_of_near_copies_is_counted_exactly(spark):
+    chooser = random.Random(0)
+    values = [sum(1 << bit for bit in chooser.sample(range(128), n % 24)) for n in range(400)]
+    counted = count_near(literal_table(spark, [(f"{value:032x}",) for value in values], "fingerprint string"))
+    expected = [(f"{a:032x}", sum((a ^ b).bit_count() <= simhash.RADIUS for b in values) - 1) for a in values]
+    assert rows_of(counted) == in_order(expected)
+
+
 def test_odd_rows(odd_docs):
     counted = count_near(fingerprints(odd_docs, keep=odd_docs.drop("text").columns))
     assert counted.columns == [*odd_docs.drop("text", "fingerprint").columns, "fingerprint", "n_near"]
