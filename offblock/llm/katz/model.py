@@ -61,6 +61,10 @@ class KatzModel:
         rows.write.parquet(self._path(table, order), compression="zstd")
         return self.spark.read.schema(rows.schema).parquet(self._path(table, order))
 
+    def append(self, rows: DataFrame, table: str, order: int) -> None:
+        """Add rows to a table, which need not be there yet."""
+        rows.write.parquet(self._path(table, order), mode="append", compression="zstd")
+
     def _path(self, table: str, order: int | None) -> str:
         return f"{self.folder}/{table}" if order is None else f"{self.folder}/{table}/order={order}"
 

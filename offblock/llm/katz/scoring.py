@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.katz.model import KatzModel, Summary, discounted, discounted_column, word_columns
+from offblock.llm.katz.passes import Pass, passes_for
 from offblock.llm.katz.sharding import Sharding
 from offblock.llm.katz.vocabulary import FIRST_HASH, Vocabulary
 from offblock.llm.support import bundles
@@ -53,7 +54,10 @@ def score_documents(docs: DataFrame, model: KatzModel, smoothing: float = 0.1) -
 
     known_word = discounted_column(F.col("count"), summary.discounts[0]) / summary.word_total
     word_probability = F.coalesce(known_word, F.lit(summary.unseen_probability))
-    scores = _totals(_backoff_sums(texts, model, summary, vocabulary), model, word_probability)
+    passes = passes_for(summary.tokens)
+    sharding = Sharding(model, summary, vocabulary.value, len(passes))
+    sums = (_backoff_sums(texts, model, summary, vocabulary, sharding, current) for current in passes)
+    scores = _totals(reduce(DataFrame.union, sums), model, word_probability)
     base = _totals(_word_sums(texts, vocabulary, smoothed), model, smoothed(F.zeroifnull("count")))
     scored = rows.select("key", "doc_id").join(scores, "key")
     return scored.join(base.select("key", F.col("score").alias("base_score")), "key").drop("key")
@@ -123,12 +127,15 @@ def _word_sums(texts: DataFrame, vocabulary: Broadcast, probability: Callable[[n
 
 
 @pinned_step
-def _backoff_sums(texts: DataFrame, model: KatzModel, summary: Summary, vocabulary: Broadcast) -> DataFrame:
-    sharding, names = Sharding(model, summary, vocabulary.value), word_columns(summary.order)
+def _backoff_sums(
+    texts: DataFrame, model: KatzModel, summary: Summary, vocabulary: Broadcast, sharding: Sharding, current: Pass
+) -> DataFrame:
+    names = word_columns(summary.order)
 
     def send_tokens(part: pa.RecordBatch) -> bundles.Records:
         words, lengths = vocabulary.value.grams(part["text"], summary.order)
-        keys = np.repeat(part["key"].to_numpy(), lengths)
+        taken = np.flatnonzero(current.takes(words[1]))
+        keys, words = np.repeat(part["key"].to_numpy(), lengths)[taken], [column[taken] for column in words]
         return sharding.of_tokens(dict(zip(names, words, strict=True)), keys), keys, *words
 
     def send_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[bundles.Records]:
@@ -148,11 +155,14 @@ def _backoff_sums(texts: DataFrame, model: KatzModel, summary: Summary, vocabula
                 for tokens in map(bundles.unbundle, batched(group, _BUNDLES_AT_ONCE)):
                     yield _sums(tokens[0], *shard.probabilities(tokens[1:]))
 
+    def sent_entries(table: str, length: int) -> DataFrame:
+        return bundles.bundled(current.share_of(model.read(table, length)), send_entries, len(sharding))
+
     def labelled(rows: DataFrame, table: str, length: int) -> DataFrame:
         return rows.withColumns({"table": F.lit(table), "length": F.lit(length)})
 
     parts = [
-        labelled(bundles.bundled(model.read(table, length), send_entries, len(sharding)), table, length)
+        labelled(sent_entries(table, length), table, length)
         for table in ("contexts", "grams")
         for length in range(2, summary.order + 1)
     ]

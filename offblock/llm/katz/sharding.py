@@ -21,12 +21,12 @@ _CELLS_PER_SHARD = 2
 
 
 class Sharding:
-    """The shards of one model. All it holds is a few numbers per shard."""
+    """The shards of one model, sized for any one of its `passes`. All it holds is a few numbers per shard."""
 
-    def __init__(self, model: KatzModel, summary: Summary, vocabulary: Vocabulary) -> None:
+    def __init__(self, model: KatzModel, summary: Summary, vocabulary: Vocabulary, passes: int = 1) -> None:
         entries = sum(model.read("grams", length).count() for length in range(2, summary.order + 1))
-        self._shards, self._axes = shards_for(2 * entries), ["w0", "w2"][: summary.order - 1]
-        tokens = max(summary.tokens, 1)
+        self._shards, self._axes = shards_for(2 * entries // passes), ["w0", "w2"][: summary.order - 1]
+        tokens = max(summary.tokens // passes, 1)
         cells = vocabulary.counts / tokens * self._shards * _CELLS_PER_SHARD
         self._sides = np.append(np.ceil(cells[cells > 1] ** (1 / len(self._axes))), 1).astype(np.int64)
 

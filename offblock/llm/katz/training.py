@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from offblock.llm.katz import vocabulary as words
 from offblock.llm.katz.model import KatzModel, Summary, discounted, discounted_column, word_columns
+from offblock.llm.katz.passes import Pass, passes_for
 from offblock.llm.support import bundles
 from offblock.llm.support.tasks import Columns, map_partitions, map_slices, slices
 from offblock.llm.support.words import mix
@@ -51,9 +52,10 @@ def train_katz(docs: DataFrame, folder: str, order: int = 3, keep_singletons: bo
     summary = Summary(order, tokens, frequencies.total(), word_total, unseen, unseen_probability, discounts)
     boundary = int(vocabulary.value.codes(np.array([words.BOUNDARY]))[0])
     for length in range(2, order + 1):
-        with scratch_scope():
-            model.write(_contexts(model, summary, length, boundary), "contexts", length)
-        release_shuffle_files(spark)
+        for current in passes_for(tokens):
+            with scratch_scope():
+                model.append(_contexts(model, summary, length, boundary, current), "contexts", length)
+            release_shuffle_files(spark)
     model.publish(summary)
     return model
 
@@ -131,21 +133,22 @@ def _count_grams(texts: DataFrame, vocabulary: Broadcast, length: int, tokens: i
     return map_partitions(gathered, add_up, ", ".join(f"{name} long" for name in [*word_columns(length), "count"]))
 
 
-def _contexts(model: KatzModel, summary: Summary, length: int, boundary: int) -> DataFrame:
-    """The `total` and `backoff` weight of the context of every stored n-gram of a length."""
+def _contexts(model: KatzModel, summary: Summary, length: int, boundary: int, current: Pass) -> DataFrame:
+    """The `total` and `backoff` weight of the context of every stored n-gram of a length that a pass takes."""
     columns, count = word_columns(length), F.col("count")
     suffix, context = columns[:-1], columns[1:]
     shorter = model.read("grams", length - 1).withColumnRenamed("count", "shorter_count")
-    masses = salted_join(model.read("grams", length), shorter, suffix, "inner", columns[-1:]).groupBy(context).agg(
+    grams = current.share_of(model.read("grams", length))
+    masses = salted_join(grams, current.share_of(shorter), suffix, "inner", columns[-1:]).groupBy(context).agg(
         F.sum(discounted_column(count, summary.discounts[length - 1])).alias("seen"),
         F.sum(discounted_column(F.col("shorter_count"), summary.discounts[length - 2])).alias("seen_shorter"),
     )
-    masses = masses.join(shorter.toDF(*context, "occurrences"), context, "left")
+    masses = masses.join(current.share_of(shorter.toDF(*context, "occurrences")), context, "left")
     if length == 2:
         masses = masses.withColumn("shorter_total", F.lit(summary.word_total))
     else:
         totals = model.read("contexts", length - 1).select(*context[:-1], F.col("total").alias("shorter_total"))
-        masses = salted_join(pin(masses), totals, context[:-1], "inner", context[-1:])
+        masses = salted_join(pin(masses), current.share_of(totals), context[:-1], "inner", context[-1:])
 
     # A context is followed by something as often as it occurs, and the start as often as a text ends.
     texts = model.read("grams", 1).where(F.col("w0") == boundary).agg(F.sum(count)).scalar()

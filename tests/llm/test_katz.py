@@ -9,7 +9,7 @@ from functools import cache
 import pytest
 
 from offblock.llm import queries
-from offblock.llm.katz import KatzModel, score_documents, train_katz, vocabulary
+from offblock.llm.katz import KatzModel, passes, score_documents, train_katz, vocabulary
 from offblock.llm.katz.training import good_turing
 from offblock.llm.support import bundles
 from tests.building import read_rows
@@ -80,6 +80,19 @@ def test_scores_match_the_plain_recursion_and_add_up_to_one(
         assert known + plain.unseen * plain.probability(tuple(context), "unseen") == pytest.approx(1, abs=1e-12)
 
 
+def test_a_model_is_weighted_and_applied_a_part_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(passes, "TOKENS_PER_PASS", 100)
+    monkeypatch.setattr(passes, "MOST_PASSES", 3)
+    training = zipf_texts(0, 300)
+    model = train_katz(numbered(spark, training), str(tmp_path))
+    in_files = model.read("contexts", 3).selectExpr("_metadata.file_path", "w1 % 3").distinct().collect()
+    assert len(in_files) == len(dict(in_files)) and set(dict(in_files).values()) == {0, 1, 2}
+    plain, texts = PlainKatz(training, order=3), [*training[:50], *zipf_texts(1, 100), "never seen"]
+    scored = score_documents(numbered(spark, texts), model).select("doc_id", "n_tokens", "score")
+    expected = [(doc_id, len(words_of(text)) + 1, plain.score(text)) for doc_id, text in enumerate(texts)]
+    assert_same_rows(scored.collect(), expected)
+
+
 def test_n_grams_seen_once_are_stored_and_discounted(spark, tmp_path):
     training = zipf_texts(0, 300)
     model = train_katz(numbered(spark, training), str(tmp_path))
