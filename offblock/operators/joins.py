@@ -44,6 +44,7 @@ def join_lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    least_tasks: int = 0,
 ) -> DataFrame:
     """Join rows to a stored or pinned lookup, on keys of which one may hold most of the rows.
 
@@ -53,20 +54,25 @@ def join_lookup(
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), list(on), how)
     else:
-        joined = salted_join(rows, lookup, list(on), how, spread_by)
+        joined = salted_join(rows, lookup, list(on), how, spread_by, least_tasks)
     own = rows.columns
     return joined.select(*own, *(column for column in joined.columns if column not in own))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spread_by: Sequence[str], least_tasks: int = 0
+) -> DataFrame:
     """A shuffle join that gives hot keys salts in proportion to their rows.
 
     Only the lookup rows of those keys are repeated. A row's salt is a hash of its `spread_by`
-    columns, which a retried task computes alike.
+    columns, which a retried task computes alike. The join takes `least_tasks` if the session's shuffles have fewer.
     """
     needed = F.ceil(F.col("estimated_rows") / ROWS_PER_SALT)
     hottest = F.broadcast(hot_keys(rows, on).where(needed > 1).select(*on, needed.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hottest, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     repeated = lookup.join(hottest, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    salted, repeated = salted.drop("_salts"), repeated.drop("_salts")
+    if least_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        salted, repeated = (side.repartition(least_tasks, *on, "_salt") for side in (salted, repeated))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -18,7 +18,7 @@ from offblock.functions.flights import departure_hour
 from offblock.operators.joins import fits_broadcast, join_lookup
 from offblock.operators.reshape import union_all
 from offblock.schemas import APPLIED_REVISIONS, CLUSTERED_FACT, FACT, REJECTED_FLIGHTS
-from offblock.sources.store import PARTITION, Snapshot, Update, arranged, sortable_scans, source_file
+from offblock.sources.store import PARTITION, Snapshot, Update, arranged, sort_tasks, sortable_scans, source_file
 
 # The values at which a new band of the rough order begins.
 BANDS = {"departure_delay_minutes": (60, 180), "destination_airport": ("G", "M", "S")}
@@ -70,7 +70,7 @@ def next_flight_id(warehouse: Snapshot) -> int:
 
 def locate(stored: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """The stored flights that match pinned keys, with the keys' other columns and their `source_file`."""
-    return join_lookup(stored.select("*", month_start(), source_file()), keys, on, spread_by=["flight_id"])
+    return _join_keys(stored.select("*", month_start(), source_file()), keys, on, "inner")
 
 
 def exchange_flights(update: Update, files: Collection[str], leaving: DataFrame, entering: DataFrame) -> None:
@@ -78,8 +78,8 @@ def exchange_flights(update: Update, files: Collection[str], leaving: DataFrame,
 
     If the keys can be broadcast, the flights that stay go from file to file without a shuffle.
     """
-    stored = update.read_entries(FACT, files).select("*", month_start())
-    staying = join_lookup(stored, leaving, leaving.columns, "left_anti", spread_by=["flight_id"]).drop("month_start")
+    stored = update.read_entries(FACT, files)
+    staying = _join_keys(stored.select("*", month_start()), leaving, leaving.columns, "left_anti").drop("month_start")
     if fits_broadcast(leaving):
         flights = staying.withColumn(PARTITION, year_month()).unionByName(laid_out(entering), allowMissingColumns=True)
         flights = flights.sortWithinPartitions(*_order())
@@ -95,6 +95,12 @@ def add_flights(update: Update, flights: DataFrame) -> None:
     exchange_flights(update, [], flights.select("flight_id").limit(0), flights)
 
 
+def _join_keys(stored: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Unless the keys are broadcast the join sorts the stored flights, so it takes its tasks from their number."""
+    tasks = 0 if fits_broadcast(keys) else sort_tasks(stored)
+    return join_lookup(stored, keys, on, how, spread_by=["flight_id"], least_tasks=tasks)
+
+
 def _order() -> list[Column | str]:
     bands = (sum(as_flag(F.col(column) >= start) for start in starts) for column, starts in BANDS.items())
     return [PARTITION, *bands, "carrier_code", "destination_airport", "origin_airport", "flight_id"]

@@ -7,6 +7,7 @@ files are cleared by whoever runs the store. A store takes one writer at a time.
 """
 
 import json
+import math
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -33,7 +34,10 @@ SET_ASIDE = "set_aside"
 # About the most rows that a task is given to sort. So many flights take some 350 MB.
 ROWS_PER_SORT = 1_000_000
 
-_SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+_SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+# As many small files as a task takes under Spark's defaults.
+_FILES_PER_SCAN = 32
 _WRITE_FOLDER = r"[^/]+/v\d+-[0-9a-f]{12}"
 
 
@@ -246,32 +250,49 @@ def open_store(spark: SparkSession, root: str | None = None) -> Store:
 def arranged(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort rows across tasks of even size, so that each file covers a narrow range and filters can skip it.
 
-    The rows are counted first, and get more tasks than the session's shuffles have if they need them.
+    The rows are counted first. Many rows get a fixed number of tasks, more than the session's shuffles
+    have if they need them: left to itself, Spark merges tasks by compressed bytes, whatever their rows.
     """
-    tasks, usual = _sort_tasks(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = rows.repartitionByRange(tasks, *order) if tasks > usual else rows.repartitionByRange(*order)
+    spark = rows.sparkSession
+    tasks, usual = sort_tasks(rows), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    are_many = tasks > min(usual, spark.sparkContext.defaultParallelism)
+    ranges = rows.repartitionByRange(max(tasks, usual), *order) if are_many else rows.repartitionByRange(*order)
     return ranges.sortWithinPartitions(*order)
 
 
 @contextmanager
 def sortable_scans(stored: DataFrame) -> Iterator[None]:
-    """Have the writes in the block read some stored rows in enough tasks that each can sort its own.
+    """Have the writes in the block read some stored rows in tasks so small that each can sort its own.
 
     Spark sizes a scan's tasks by compressed bytes, and sorted files unpack to some fifty times as many.
+    A task gets the bytes of half a sort at the rate of the densest file, which leaves it room for a
+    broadcast table. Only a single row group, which some task has sorted before, can be more.
     """
-    spark, tasks = stored.sparkSession, _sort_tasks(stored)
-    previous = spark.conf.get(_SCAN_TASKS_SETTING, None)
-    if tasks <= int(previous or spark.sparkContext.defaultParallelism):
+    spark = stored.sparkSession
+    files = stored.select("_metadata.file_path", "_metadata.file_size").groupBy("file_path", "file_size").count()
+    rows, row_bytes = files.agg(F.sum("count"), F.min(F.col("file_size") / F.col("count"))).first()
+    if (rows or 0) <= ROWS_PER_SORT // 2:
         yield
         return
-    spark.conf.set(_SCAN_TASKS_SETTING, tasks)
+    session = spark._jsparkSession.sessionState().conf()
+    task_bytes = min(math.ceil(row_bytes * ROWS_PER_SORT / 2), session.filesMaxPartitionBytes())
+    open_cost = min(task_bytes // _FILES_PER_SCAN, session.filesOpenCostInBytes())
+    previous = {setting: spark.conf.get(setting, None) for setting in (_SCAN_BYTES_SETTING, _OPEN_COST_SETTING)}
+    spark.conf.set(_SCAN_BYTES_SETTING, task_bytes)
+    spark.conf.set(_OPEN_COST_SETTING, open_cost)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(_SCAN_TASKS_SETTING)
-        else:
-            spark.conf.set(_SCAN_TASKS_SETTING, previous)
+        for setting, value in previous.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
+
+
+def sort_tasks(rows: DataFrame) -> int:
+    """Count the rows, and say how many tasks it takes to sort them."""
+    return -(-rows.count() // ROWS_PER_SORT)
 
 
 def source_file() -> Column:
@@ -279,10 +300,6 @@ def source_file() -> Column:
     return F.regexp_extract("_metadata.file_path", f".*/({_WRITE_FOLDER}/.*)", 1).alias("source_file")
 
 
-def _sort_tasks(rows: DataFrame) -> int:
-    return -(-rows.count() // ROWS_PER_SORT)
-
-
 def _children(files: FileSystem, root: str, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in sorted(files.names_in(f"{root}/{folder}")) if name[0] not in "._"]
 

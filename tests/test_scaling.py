@@ -22,6 +22,7 @@ from offblock.rotations.legs import AIRCRAFT_DAY, aircraft_legs, turnarounds
 from offblock.schemas import FACT
 from offblock.scratch import pin
 from offblock.sources.export_files import read_lines
+from offblock.sources.store import arranged, sortable_scans
 from offblock.sources.tables import read_table, read_tables, stream_table
 from offblock.streaming import monitors
 from tests.building import export_texts, flight, flights_frame, frame, withdrawal, write_files
@@ -111,6 +112,32 @@ def test_a_task_sorts_a_bounded_number_of_flights(spark, store, monkeypatch, bro
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
 
 
+def test_dense_files_are_not_crowded_into_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("offblock.sources.store.ROWS_PER_SORT", 1000)
+    spark.range(4000, numPartitions=4).write.parquet(str(tmp_path), mode="append")
+    spark.range(100, numPartitions=1).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path), mode="append")
+    stored, settings = spark.read.parquet(str(tmp_path)), spark.conf.getAll
+    with sortable_scans(stored):
+        assert round(largest_share(stored) * 4100) == 1000
+    assert spark.conf.getAll == settings
+
+
+def test_rows_that_compress_well_are_not_merged_into_one_sort(spark, monkeypatch, configure):
+    monkeypatch.setattr("offblock.sources.store.ROWS_PER_SORT", 100)
+    tasks = spark.sparkContext.defaultParallelism + 1
+    configure({"spark.sql.shuffle.partitions": str(2 * tasks)})
+    assert largest_share(arranged(spark.range(100 * tasks), F.desc("id"))) <= 1 / tasks
+
+
+def test_keys_too_many_to_broadcast_meet_a_bounded_number_of_flights(spark, store, monkeypatch, nothing_fits_in_memory):
+    with store.update() as update:
+        fact.store_fact(update, pin(flights_frame(spark, [flight()] * 2000)))
+    monkeypatch.setattr("offblock.sources.store.ROWS_PER_SORT", 100)
+    found = fact.locate(store.read(FACT), spark.range(1, 2001).toDF("flight_id"), ["flight_id"]).select("flight_id")
+    assert rows_of(found) == [(n,) for n in range(1, 2001)]
+    assert largest_share(found) < 0.1
+
+
 def test_a_lookup_is_measured_in_bytes(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     assert fits_broadcast(spark.range(100)) and fits_broadcast(spark.range(0))
