@@ -15,16 +15,30 @@ the word predicted, `w1` the one before it, and so on.
     contexts/order=k   w1 ... w(k-1), total, backoff
     frequent           word, count
     summary.json       written last
+
+From two words on, a table has a folder per pass, and its n-grams lie in bundles of one shard each,
+which can be shuffled without being opened. `KatzModel.read` gives them as rows.
 """
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.filesystem import FileSystem
+from offblock.llm.katz.passes import PASS, Pass
+from offblock.llm.support import bundles
+from offblock.llm.support.tasks import map_partitions
+
+# A stored bundle comes with how many of its n-grams have each count.
+BUNDLES_SCHEMA = f"shard int, bundle binary, frequencies map<long, long>, {PASS} int"
+GRAMS_PER_BUNDLE = 2**14
+_BUNDLES_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -38,6 +52,8 @@ class Summary:
     unseen_words: int
     unseen_probability: float
     discounts: list[list[float]]
+    passes: int
+    shards_per_pass: int
 
 
 @dataclass(frozen=True)
@@ -54,16 +70,26 @@ class KatzModel:
         FileSystem(self.spark, self.folder).publish_text(f"{self.folder}/summary.json", json.dumps(asdict(summary)))
 
     def read(self, table: str, order: int | None = None) -> DataFrame:
-        return self.spark.read.parquet(self._path(table, order))
+        stored = self.stored(table, order)
+        return gram_rows(stored, order) if "bundle" in stored.columns else stored
+
+    def stored(self, table: str, order: int | None = None, current: Pass | None = None) -> DataFrame:
+        """A table as it lies in its files. Given a pass, the files of other passes are not read."""
+        if order in (None, 1):
+            return self.spark.read.parquet(self._path(table, order))
+        schema = BUNDLES_SCHEMA if table == "grams" else f"{contexts_schema(order)}, {PASS} int"
+        rows = self.spark.read.schema(schema).parquet(self._path(table, order))
+        return (rows.where(F.col(PASS) == current.number) if current else rows).drop(PASS)
 
     def write(self, rows: DataFrame, table: str, order: int | None = None) -> DataFrame:
         """Store a table that is not there yet, and continue from it."""
-        rows.write.parquet(self._path(table, order), compression="zstd")
+        writer = rows.write.partitionBy(PASS) if PASS in rows.columns else rows.write
+        writer.parquet(self._path(table, order), compression="zstd")
         return self.spark.read.schema(rows.schema).parquet(self._path(table, order))
 
-    def append(self, rows: DataFrame, table: str, order: int) -> None:
-        """Add rows to a table, which need not be there yet."""
-        rows.write.parquet(self._path(table, order), mode="append", compression="zstd")
+    def append(self, rows: DataFrame, table: str, order: int, current: Pass) -> None:
+        """Add the rows of a pass to a table, which need not be there yet."""
+        rows.write.parquet(f"{self._path(table, order)}/{PASS}={current.number}", compression="zstd")
 
     def _path(self, table: str, order: int | None) -> str:
         return f"{self.folder}/{table}" if order is None else f"{self.folder}/{table}/order={order}"
@@ -73,6 +99,21 @@ def word_columns(order: int) -> list[str]:
     return [f"w{back}" for back in range(order)]
 
 
+def contexts_schema(order: int) -> str:
+    return ", ".join([*(f"{name} long" for name in word_columns(order)[1:]), "total long", "backoff double"])
+
+
+def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The words and counts in stored bundles, a bounded number at a time."""
+    return map(bundles.unbundle, batched((row for batch in batches for row in batch.to_pylist()), _BUNDLES_AT_ONCE))
+
+
+def gram_rows(stored: DataFrame, order: int) -> DataFrame:
+    """A row for each n-gram in some stored bundles."""
+    schema = ", ".join(f"{name} long" for name in [*word_columns(order), "count"])
+    return map_partitions(stored.select("bundle"), opened, schema)
+
+
 def discounted(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
     return counts * np.take(discounts, counts, mode="clip")
 

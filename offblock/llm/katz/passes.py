@@ -7,14 +7,15 @@ same `w1`. That word therefore chooses the pass, and any number of passes gives
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 # The shuffles of so few tokens are not worth dividing.
 TOKENS_PER_PASS = 2**22
 # With so many passes, the files of one are smaller than the model itself.
 MOST_PASSES = 8
 
+# The column by which the entries of a model are stored in one folder per pass.
+PASS = "pass"
+
 
 @dataclass(frozen=True)
 class Pass:
@@ -23,13 +24,9 @@ class Pass:
     number: int
     count: int
 
-    def takes[T: (np.ndarray, Column)](self, w1: T) -> T:
+    def takes(self, w1: np.ndarray) -> np.ndarray:
         return w1 % self.count == self.number
 
-    def share_of(self, entries: DataFrame) -> DataFrame:
-        """The entries that the pass needs. Of single words, that is all."""
-        return entries.where(self.takes(F.col("w1"))) if "w1" in entries.columns else entries
-
 
 def passes_for(tokens: int) -> list[Pass]:
     """The passes over a model that was trained on so many tokens."""

@@ -6,34 +6,29 @@ to the single word. Only if that word is too rare to have a rank does it take a
 
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.katz.model import KatzModel, Summary, discounted, discounted_column, word_columns
-from offblock.llm.katz.passes import Pass, passes_for
+from offblock.llm.katz.coding import coded, decoded, grams_at
+from offblock.llm.katz.lookup import SETTLED, gathered, meeting, sent_entries, single_words, visits
+from offblock.llm.katz.model import KatzModel, Summary, discounted_column, word_columns
+from offblock.llm.katz.passes import Pass
 from offblock.llm.katz.sharding import Sharding
-from offblock.llm.katz.vocabulary import FIRST_HASH, Vocabulary
+from offblock.llm.katz.vocabulary import Vocabulary
 from offblock.llm.support import bundles
 from offblock.llm.support.rows import keyed
-from offblock.llm.support.tasks import Columns, map_partitions, map_slices, slices
+from offblock.llm.support.tasks import Columns, map_partitions
 from offblock.llm.support.words import mix
 from offblock.operators.joins import salted_join
-from offblock.scratch import pinned_step
+from offblock.scratch import pin, pinned_step
 
 # Per document, the log probability of its settled tokens, and of those that wait for each rare `w0`.
 _SUMS_SCHEMA = "key long, w0 long, tokens long, score double"
-_SETTLED = 0
-
-# Sorts after the names of the model's tables.
-_TOKENS = "tokens"
-_BUNDLES_AT_ONCE = _BATCHES_AT_ONCE = 32
 
 
 @pinned_step
@@ -46,138 +41,90 @@ def score_documents(docs: DataFrame, model: KatzModel, smoothing: float = 0.1) -
     stays empty, and further columns are ignored.
     """
     rows, summary = keyed(docs), model.summary()
-    texts = rows.select("key", "text")
     vocabulary = model.spark.sparkContext.broadcast(Vocabulary(model.read("frequent")))
+    texts = pin(coded(rows.select("key", "text"), vocabulary))
 
     def smoothed[T: (np.ndarray, Column)](count: T) -> T:
         return (count + smoothing) / (summary.tokens + smoothing * (summary.distinct_tokens + 1))
 
     known_word = discounted_column(F.col("count"), summary.discounts[0]) / summary.word_total
     word_probability = F.coalesce(known_word, F.lit(summary.unseen_probability))
-    passes = passes_for(summary.tokens)
-    sharding = Sharding(model, summary, vocabulary.value, len(passes))
-    sums = (_backoff_sums(texts, model, summary, vocabulary, sharding, current) for current in passes)
+    passes = [Pass(number, summary.passes) for number in range(summary.passes)]
+    sharding = Sharding(summary.order, summary.tokens, vocabulary.value, summary.passes, summary.shards_per_pass)
+    sharding.copy_busy_shards(model)
+    key_shards = bundles.shards_for((texts.agg(F.sum("tokens")).first()[0] or 0) // summary.passes)
+    sums = (_backoff_sums(texts, model, summary, vocabulary, sharding, key_shards, current) for current in passes)
     scores = _totals(reduce(DataFrame.union, sums), model, word_probability)
     base = _totals(_word_sums(texts, vocabulary, smoothed), model, smoothed(F.zeroifnull("count")))
     scored = rows.select("key", "doc_id").join(scores, "key")
     return scored.join(base.select("key", F.col("score").alias("base_score")), "key").drop("key")
 
 
-class _Shard:
-    """The entries of the model that the tokens of one shard can need."""
-
-    def __init__(self, summary: Summary, word_probabilities: np.ndarray) -> None:
-        self._discounts, self._word_probabilities = summary.discounts, word_probabilities
-        self._tables: dict[tuple[str, int], tuple[pd.Index, np.ndarray]] = {}
-
-    def load(self, table: str, length: int, columns: np.ndarray) -> None:
-        n_words = length if table == "grams" else length - 1
-        names = pd.Index(mix(*columns[:n_words]))
-        # Should two entries ever share a hash, the first stands for both.
-        first = slice(None) if names.is_unique else ~names.duplicated()
-        self._tables[table, length] = names[first], columns[n_words:, first].copy()
-
-    def probabilities(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each `words[0]` after `words[1:]`, and the rare word, if any, whose own is left out."""
-        length = len(words)
-        if length == 1:
-            return _single_words(words[0], self._word_probabilities)
-        result, waiting = np.ones(words.shape[1]), np.full(words.shape[1], _SETTLED)
-        in_context, (totals, backoffs) = self._find("contexts", length, words[1:], n_values=2)
-        result[in_context] = backoffs.view(np.float64)
-        seen, (counts,) = self._find("grams", length, words[:, in_context], n_values=1)
-        result[in_context[seen]] = discounted(counts, self._discounts[length - 1]) / totals[seen]
-        unseen = np.delete(np.arange(len(result)), in_context[seen])
-        shorter, waiting[unseen] = self.probabilities(words[:-1, unseen])
-        result[unseen] *= shorter
-        return result, waiting
-
-    def _find(self, table: str, length: int, words: np.ndarray, n_values: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which of some word sequences a table has, and its values for them."""
-        if (table, length) not in self._tables:
-            return np.empty(0, np.int64), np.empty((n_values, 0), np.int64)
-        names, values = self._tables[table, length]
-        places = names.get_indexer(mix(*words))
-        found = np.flatnonzero(places >= 0)
-        return found, values[:, places[found]]
-
-
-def _single_words(codes: np.ndarray, probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probabilities of ranked words. Any other has 1 for now, and waits."""
-    is_ranked = codes < FIRST_HASH
-    result = np.ones(len(codes))
-    result[is_ranked] = probabilities[codes[is_ranked]]
-    return result, np.where(is_ranked, _SETTLED, codes)
+def _sums(keys: np.ndarray, probabilities: np.ndarray, waiting: np.ndarray) -> Columns:
+    return _merged(keys, waiting, np.ones_like(keys), np.log10(probabilities))
 
 
-def _sums(keys: np.ndarray, probabilities: np.ndarray, waiting: np.ndarray) -> Columns:
-    tokens = pa.table({"key": keys, "w0": waiting, "score": np.log10(probabilities)})
-    sums = tokens.group_by(["key", "w0"], use_threads=False).aggregate([([], "count_all"), ("score", "sum")])
+def _merged(keys: np.ndarray, waiting: np.ndarray, tokens: np.ndarray, scores: np.ndarray) -> Columns:
+    parts = pa.table({"key": keys, "w0": waiting, "tokens": tokens, "score": scores})
+    sums = parts.group_by(["key", "w0"], use_threads=False).aggregate([("tokens", "sum"), ("score", "sum")])
     return [column.to_numpy() for column in sums.columns]
 
 
 @pinned_step
 def _word_sums(texts: DataFrame, vocabulary: Broadcast, probability: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    def add_up(part: pa.RecordBatch) -> Columns:
-        (codes,), lengths = vocabulary.value.grams(part["text"], 1)
-        keys = np.repeat(part["key"].to_numpy(), lengths)
-        return _sums(keys, *_single_words(codes, probability(vocabulary.value.counts)))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        probabilities = probability(vocabulary.value.counts)
+        return (_sums(keys, *single_words(codes, probabilities)) for keys, codes in decoded(batches))
 
-    return map_slices(texts, add_up, _SUMS_SCHEMA)
+    return map_partitions(texts, add_up, _SUMS_SCHEMA)
 
 
 @pinned_step
 def _backoff_sums(
-    texts: DataFrame, model: KatzModel, summary: Summary, vocabulary: Broadcast, sharding: Sharding, current: Pass
+    texts: DataFrame,
+    model: KatzModel,
+    summary: Summary,
+    vocabulary: Broadcast,
+    sharding: Sharding,
+    key_shards: int,
+    current: Pass,
 ) -> DataFrame:
     names = word_columns(summary.order)
 
-    def send_tokens(part: pa.RecordBatch) -> bundles.Records:
-        words, lengths = vocabulary.value.grams(part["text"], summary.order)
-        taken = np.flatnonzero(current.takes(words[1]))
-        keys, words = np.repeat(part["key"].to_numpy(), lengths)[taken], [column[taken] for column in words]
-        return sharding.of_tokens(dict(zip(names, words, strict=True)), keys), keys, *words
-
-    def send_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[bundles.Records]:
-        for batch in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
-            columns = {name: batch[name].to_numpy() for name in batch.column_names}
-            entries, shards = sharding.of_entries(columns)
-            yield shards, *(column[entries] for column in columns.values())
-
-    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        word_probabilities = discounted(vocabulary.value.counts, summary.discounts[0]) / summary.word_total
-        for rows in bundles.by_shard(batches):
-            shard = _Shard(summary, word_probabilities)
-            for (table, length), group in groupby(rows, itemgetter("table", "length")):
-                if table != _TOKENS:
-                    shard.load(table, length, bundles.unbundle(group))
-                    continue
-                for tokens in map(bundles.unbundle, batched(group, _BUNDLES_AT_ONCE)):
-                    yield _sums(tokens[0], *shard.probabilities(tokens[1:]))
-
-    def sent_entries(table: str, length: int) -> DataFrame:
-        return bundles.bundled(current.share_of(model.read(table, length)), send_entries, len(sharding))
-
-    def labelled(rows: DataFrame, table: str, length: int) -> DataFrame:
-        return rows.withColumns({"table": F.lit(table), "length": F.lit(length)})
-
-    parts = [
-        labelled(sent_entries(table, length), table, length)
+    def taken(keys: np.ndarray, codes: np.ndarray) -> list[np.ndarray]:
+        places = np.flatnonzero(np.roll(current.takes(codes), 1))
+        return [keys[places], *grams_at(codes, places, summary.order)]
+
+    def send_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[bundles.Records]:
+        for parts in batched((taken(*part) for part in decoded(batches)), 2 * current.count):
+            keys, *words = np.concatenate(parts, axis=1)
+            yield sharding.of_tokens(dict(zip(names, words, strict=True)), keys), keys, *words
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[bundles.Records]:
+        for shard, tokens in visits(batches, summary, vocabulary.value):
+            sums = _sums(tokens[0], *shard.probabilities(tokens[1:]))
+            yield mix(sums[0]) % key_shards, *sums
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for *counted, scores in map(bundles.unbundle, bundles.by_shard(batches)):
+            yield _merged(*counted, scores.view(np.float64))
+
+    entries = [
+        sent_entries(model, table, length, sharding, current)
         for table in ("contexts", "grams")
         for length in range(2, summary.order + 1)
     ]
-    sent = bundles.bundled(texts, lambda batches: map(send_tokens, slices(batches)), len(sharding))
-    parts.append(labelled(sent, _TOKENS, summary.order))
-    gathered = reduce(DataFrame.union, parts).repartition("shard").sortWithinPartitions("shard", "table", "length")
-    return map_partitions(gathered, evaluate, _SUMS_SCHEMA)
+    sent = bundles.bundled(texts, send_tokens, len(sharding))
+    # A document has a sum in nearly as many shards as it has words, so these too travel in bundles.
+    return map_partitions(gathered(bundles.bundled(meeting(entries, sent), evaluate, key_shards)), add_up, _SUMS_SCHEMA)
 
 
 @pinned_step
 def _totals(sums: DataFrame, model: KatzModel, probability: Column) -> DataFrame:
     """Add up each document's sums, giving a waiting word the `probability` of its `count`, which may be null."""
     tokens = F.col("tokens")
-    settled = sums.where(F.col("w0") == _SETTLED).select("key", tokens, tokens.alias("known"), "score")
-    counted = salted_join(sums.where(F.col("w0") != _SETTLED), model.read("grams", 1), ["w0"], "left", ["key"])
+    settled = sums.where(F.col("w0") == SETTLED).select("key", tokens, tokens.alias("known"), "score")
+    counted = salted_join(sums.where(F.col("w0") != SETTLED), model.read("grams", 1), ["w0"], "left", ["key"])
     known = F.when(F.col("count").isNull(), 0).otherwise(tokens)
     completed = counted.select("key", tokens, known, F.col("score") + tokens * F.log10(probability))
     totals = F.sum(tokens).alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("score").alias("score")

@@ -6,14 +6,15 @@ the row. An entry that lacks one of these goes to a whole row or column. Finally
 few n-grams make too busy is copied, and documents are divided among its copies.
 """
 
+import json
 from collections.abc import Mapping
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.katz.model import KatzModel, Summary, word_columns
+from offblock.llm.katz.model import KatzModel, gram_rows, word_columns
 from offblock.llm.katz.vocabulary import Vocabulary
-from offblock.llm.support.bundles import shards_for
 from offblock.llm.support.words import mix, offsets_of, owners_of
 
 # Cells of at most half a shard's load even out when they are dealt at random.
@@ -23,17 +24,22 @@ _CELLS_PER_SHARD = 2
 class Sharding:
     """The shards of one model, sized for any one of its `passes`. All it holds is a few numbers per shard."""
 
-    def __init__(self, model: KatzModel, summary: Summary, vocabulary: Vocabulary, passes: int = 1) -> None:
-        entries = sum(model.read("grams", length).count() for length in range(2, summary.order + 1))
-        self._shards, self._axes = shards_for(2 * entries // passes), ["w0", "w2"][: summary.order - 1]
-        tokens = max(summary.tokens // passes, 1)
-        cells = vocabulary.counts / tokens * self._shards * _CELLS_PER_SHARD
+    def __init__(self, order: int, tokens: int, vocabulary: Vocabulary, passes: int, shards: int) -> None:
+        self._order, self._tokens = order, max(tokens // passes, 1)
+        self._shards, self._axes = shards, ["w0", "w2"][: order - 1]
+        cells = vocabulary.counts / self._tokens * shards * _CELLS_PER_SHARD
         self._sides = np.append(np.ceil(cells[cells > 1] ** (1 / len(self._axes))), 1).astype(np.int64)
+        self._copies = np.ones(shards, np.int64)
+        self._first_copy = offsets_of(self._copies)
 
+    def copy_busy_shards(self, model: KatzModel) -> None:
+        """Give each shard copies in proportion to the tokens that it can expect."""
         tasks = max(self._shards, int(model.spark.conf.get("spark.sql.shuffle.partitions")))
-        heavy = model.read("grams", summary.order).where(F.col("count") > tokens / tasks).toArrow()
-        _, shards = self._cells({name: heavy[name].to_numpy() for name in word_columns(summary.order)})
-        loads = 1 / self._shards + np.bincount(shards, heavy["count"].to_numpy() / tokens, self._shards)
+        least = self._tokens / tasks
+        holding = model.stored("grams", self._order).where(F.array_max(F.map_keys("frequencies")) > least)
+        heavy = gram_rows(holding, self._order).where(F.col("count") > least).toArrow()
+        shards = self.home({name: heavy[name].to_numpy() for name in word_columns(self._order)})
+        loads = 1 / self._shards + np.bincount(shards, heavy["count"].to_numpy() / self._tokens, self._shards)
         self._copies = np.round(loads * tasks).astype(np.int64)
         self._first_copy = offsets_of(self._copies)
 
@@ -41,6 +47,20 @@ class Sharding:
         """The number of shards, copies included."""
         return int(self._first_copy[-1])
 
+    def home(self, words: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The one shard in which each entry is added up. A hash stands in for a word that it lacks."""
+        lacking = {axis: mix(*words.values()).view(np.int64) for axis in self._axes if axis not in words}
+        return self._cells({**words, **lacking})[1]
+
+    def needs_only_at_home(self, length: int) -> bool:
+        """Whether n-grams of a length have all the words that choose a cell."""
+        return length > len(self._axes)
+
+    def to_copies(self, stored: DataFrame) -> DataFrame:
+        """Each bundle for every copy of its shard."""
+        first, shard = F.from_json(F.lit(json.dumps(self._first_copy.tolist())), "array<int>"), F.col("shard")
+        return stored.select(F.explode(F.sequence(first[shard], first[shard + 1] - 1)).alias("shard"), "bundle")
+
     def of_tokens(self, words: Mapping[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
         """The shard of each token, given its words by column name and the key of its document."""
         _, shards = self._cells(words)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -11,18 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.katz import vocabulary as words
-from offblock.llm.katz.model import KatzModel, Summary, discounted, discounted_column, word_columns
-from offblock.llm.katz.passes import Pass, passes_for
+from offblock.llm.katz.lookup import SETTLED, gathered, meeting, sent_entries, single_words, visits
+from offblock.llm.katz.model import (
+    BUNDLES_SCHEMA,
+    GRAMS_PER_BUNDLE,
+    KatzModel,
+    Summary,
+    contexts_schema,
+    discounted,
+    discounted_column,
+    opened,
+    word_columns,
+)
+from offblock.llm.katz.passes import PASS, Pass, passes_for
+from offblock.llm.katz.sharding import Sharding
 from offblock.llm.support import bundles
 from offblock.llm.support.tasks import Columns, map_partitions, map_slices, slices
 from offblock.llm.support.words import mix
 from offblock.operators.joins import salted_join
-from offblock.scratch import pin, release_shuffle_files, scratch_scope
+from offblock.scratch import pin, release_shuffle_files, scratch_path, scratch_scope
 
 # Counts above this are reliable as they are.
 MOST_DISCOUNTED = 5
 
+_SLICES_AT_ONCE = 4
+_BUNDLES_AT_ONCE = 512
 
+
+@scratch_scope()
 def train_katz(docs: DataFrame, folder: str, order: int = 3, keep_singletons: bool = True) -> KatzModel:
     """Count all whole texts, and store a model of n-grams up to `order` in a new folder.
 
@@ -37,11 +54,15 @@ def train_katz(docs: DataFrame, folder: str, order: int = 3, keep_singletons: bo
     model, texts = KatzModel(spark, folder), docs.select(F.coalesce("text", F.lit("")).alias("text"))
     vocabulary, frequencies = _count_words(texts, model)
     tokens, discounts = _occurrences(frequencies), [good_turing(frequencies)]
+    passes, least = passes_for(tokens), 1 if keep_singletons else 2
+    sharding = Sharding(order, tokens, vocabulary.value, len(passes), bundles.shards_for(3 * tokens // len(passes)))
+    counted = model if keep_singletons else KatzModel(spark, scratch_path(spark, "counted"))
     for length in range(2, order + 1):
-        counted = _count_grams(texts, vocabulary, length, tokens, least=1 if keep_singletons else 2)
-        kept = _frequencies(model.write(counted, "grams", length))
-        # Every token ends one n-gram of each length, so any that are missing were singletons.
-        discounts.append(good_turing(kept + Counter({1: tokens - _occurrences(kept)})))
+        grams = counted.write(_count_grams(texts, vocabulary, length, sharding, len(passes)), "grams", length)
+        by_count = grams.select(F.explode("frequencies")).groupBy("key").agg(F.sum("value"))
+        discounts.append(good_turing(Counter(dict(by_count.collect()))))
+        if not keep_singletons:
+            model.write(map_partitions(grams, _without_singletons, BUNDLES_SCHEMA), "grams", length)
         release_shuffle_files(spark)
 
     known = sum(float(discounted(np.int64(count), discounts[0])) * many for count, many in frequencies.items())
@@ -49,12 +70,14 @@ def train_katz(docs: DataFrame, folder: str, order: int = 3, keep_singletons: bo
     # How many words the corpus has missed, as Chao (1984) estimates it from the rarest that it has.
     unseen = 1 + frequencies[1] * (frequencies[1] - 1) // (2 * frequencies[2] + 2)
     unseen_probability = (1 - known / word_total) / unseen
-    summary = Summary(order, tokens, frequencies.total(), word_total, unseen, unseen_probability, discounts)
-    boundary = int(vocabulary.value.codes(np.array([words.BOUNDARY]))[0])
-    for length in range(2, order + 1):
-        for current in passes_for(tokens):
-            with scratch_scope():
-                model.append(_contexts(model, summary, length, boundary, current), "contexts", length)
+    figures = tokens, frequencies.total(), word_total, unseen, unseen_probability
+    summary = Summary(order, *figures, discounts, len(passes), len(sharding))
+    with scratch_scope():
+        model.write(_word_contexts(model, counted, summary, vocabulary, least), "contexts", 2)
+    for length in range(3, order + 1):
+        for current in passes:
+            contexts = _contexts(model, counted, summary, vocabulary, least, sharding, length, current)
+            model.append(contexts, "contexts", length, current)
             release_shuffle_files(spark)
     model.publish(summary)
     return model
@@ -85,12 +108,18 @@ def _occurrences(frequencies: Counter[int]) -> int:
     return sum(count * many for count, many in frequencies.items())
 
 
-def _tally(columns: Sequence[np.ndarray], counts: np.ndarray | None = None) -> list[np.ndarray]:
-    """The distinct rows of some columns, with a last column of how often each occurs."""
+def _sum_by(columns: Sequence[np.ndarray], *values: np.ndarray | None) -> list[np.ndarray]:
+    """The distinct rows of some columns, and their sums of each of the values. None counts the rows."""
     codes, distinct = pd.factorize(mix(*columns))
     examples = np.empty(len(distinct), np.int64)
     examples[codes] = np.arange(len(codes))
-    return [*(column[examples] for column in columns), np.bincount(codes, counts).astype(np.int64)]
+    return [*(column[examples] for column in columns), *(np.bincount(codes, value) for value in values)]
+
+
+def _tally(columns: Sequence[np.ndarray], counts: np.ndarray | None = None) -> list[np.ndarray]:
+    """The distinct rows of some columns, with a last column of how often each occurs."""
+    *distinct, totals = _sum_by(columns, counts)
+    return [*distinct, totals.astype(np.int64)]
 
 
 def _count_words(texts: DataFrame, model: KatzModel) -> tuple[Broadcast, Counter[int]]:
@@ -111,49 +140,102 @@ def _count_words(texts: DataFrame, model: KatzModel) -> tuple[Broadcast, Counter
     return vocabulary, frequencies
 
 
-def _count_grams(texts: DataFrame, vocabulary: Broadcast, length: int, tokens: int, least: int) -> DataFrame:
-    """The n-grams that occur `least` times or more. A slice of texts sends each of its own only once."""
-    shards = bundles.shards_for(tokens)
+def _count_grams(texts: DataFrame, vocabulary: Broadcast, length: int, sharding: Sharding, passes: int) -> DataFrame:
+    """All n-grams with their counts, as they are stored. A slice of texts sends each of its own only once."""
+    names, shards = word_columns(length), len(sharding)
 
-    def send(part: pa.RecordBatch) -> bundles.Records:
+    def of_slice(part: pa.RecordBatch) -> bundles.Records:
         *grams, counts = _tally(vocabulary.value.grams(part["text"], length)[0])
-        # A hash of its own picks the shard, so that n-grams within one still differ in all 64 bits.
-        return mix(grams[0], *grams) % shards, *grams, counts
+        return grams[1] % passes * shards + sharding.home(dict(zip(names, grams, strict=True))), *grams, counts
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[bundles.Records]:
+        for parts in batched(slices(batches), _SLICES_AT_ONCE):
+            yield list(map(np.concatenate, zip(*map(of_slice, parts), strict=True)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for shard in bundles.by_shard(batches):
-            *grams, counts = bundles.unbundle(shard)
-            totals = _tally(grams, counts)
-            kept = np.stack(totals).compress(totals[-1] >= least, axis=1)
-            # In order of their contexts, they take a third less space.
-            yield kept[:, np.lexsort(kept[length - 1 : 0 : -1])].copy()
-
-    sent = bundles.bundled(texts, lambda batches: map(send, slices(batches)), shards)
-    gathered = sent.repartition("shard").sortWithinPartitions("shard")
-    return map_partitions(gathered, add_up, ", ".join(f"{name} long" for name in [*word_columns(length), "count"]))
-
-
-def _contexts(model: KatzModel, summary: Summary, length: int, boundary: int, current: Pass) -> DataFrame:
-    """The `total` and `backoff` weight of the context of every stored n-gram of a length that a pass takes."""
-    columns, count = word_columns(length), F.col("count")
-    suffix, context = columns[:-1], columns[1:]
-    shorter = model.read("grams", length - 1).withColumnRenamed("count", "shorter_count")
-    grams = current.share_of(model.read("grams", length))
-    masses = salted_join(grams, current.share_of(shorter), suffix, "inner", columns[-1:]).groupBy(context).agg(
-        F.sum(discounted_column(count, summary.discounts[length - 1])).alias("seen"),
-        F.sum(discounted_column(F.col("shorter_count"), summary.discounts[length - 2])).alias("seen_shorter"),
-    )
-    masses = masses.join(current.share_of(shorter.toDF(*context, "occurrences")), context, "left")
-    if length == 2:
-        masses = masses.withColumn("shorter_total", F.lit(summary.word_total))
-    else:
-        totals = model.read("contexts", length - 1).select(*context[:-1], F.col("total").alias("shorter_total"))
-        masses = salted_join(pin(masses), current.share_of(totals), context[:-1], "inner", context[-1:])
-
-    # A context is followed by something as often as it occurs, and the start as often as a text ends.
-    texts = model.read("grams", 1).where(F.col("w0") == boundary).agg(F.sum(count)).scalar()
-    occurrences = F.when(F.col("w1") == boundary, texts).otherwise(F.col("occurrences"))
+        for rows in bundles.by_shard(batches):
+            totals = np.empty((length + 1, 0), np.int64)
+            for some in batched(rows, _BUNDLES_AT_ONCE):
+                *grams, counts = np.concatenate([totals, bundles.unbundle(some)], axis=1)
+                totals = np.stack(_tally(grams, counts))
+            # In order of the preceding word, they take a third less space.
+            yield _for_storing(totals.take(np.argsort(totals[1]), axis=1), *divmod(some[0]["shard"], shards))
+
+    return map_partitions(gathered(bundles.bundled(texts, send, passes * shards)), add_up, BUNDLES_SCHEMA)
+
+
+def _for_storing(grams: np.ndarray, number: int, shard: int) -> Columns:
+    """The stored rows for the n-grams and counts of one shard, in the pass of that number."""
+    _, packed = bundles.bundle(np.arange(grams.shape[1]) // GRAMS_PER_BUNDLE, *grams)
+    counts = (grams[-1, start : start + GRAMS_PER_BUNDLE] for start in range(0, grams.shape[1], GRAMS_PER_BUNDLE))
+    frequencies = [list(zip(*np.unique(own, return_counts=True), strict=True)) for own in counts]
+    return [shard] * len(packed), packed, frequencies, [number] * len(packed)
+
+
+def _without_singletons(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        grams = bundles.unbundle([row])
+        yield _for_storing(grams.compress(grams[-1] > 1, axis=1), row[PASS], row["shard"])
+
+
+def _word_contexts(
+    model: KatzModel, counted: KatzModel, summary: Summary, vocabulary: Broadcast, least: int
+) -> DataFrame:
+    """The `total` and `backoff` weight of every word that some word follows `least` times or more."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        word_probabilities = discounted(vocabulary.value.counts, summary.discounts[0]) / summary.word_total
+        for w0, w1, counts in opened(batches):
+            kept, (shorter, waiting) = counts >= least, single_words(w0, word_probabilities)
+            seen = discounted(counts, summary.discounts[1])
+            yield _sum_by([np.where(kept, waiting, SETTLED), w1], counts, kept * seen, kept * shorter)
+
+    schema = "w0 long, w1 long, occurrences double, seen double, shorter double"
+    sums = pin(map_partitions(counted.stored("grams", 2).select("bundle"), add_up, schema))
+    rare = salted_join(sums.where(F.col("w0") != SETTLED), model.read("grams", 1), ["w0"], "inner", ["w1"])
+    rare = rare.withColumn("shorter", discounted_column(F.col("count"), summary.discounts[0]) / summary.word_total)
+    occurrences, seen, shorter = F.sum("occurrences").cast("long"), F.sum("seen"), F.sum("shorter")
     # Where discounting freed nothing, one more occurrence is set aside for the words not seen there.
-    total = occurrences + (F.col("seen") >= occurrences).cast("long")
-    backoff = (1 - F.col("seen") / total) / (1 - F.col("seen_shorter") / F.col("shorter_total"))
-    return masses.select(*context, total.alias("total"), backoff.alias("backoff"))
+    total = occurrences + (seen >= occurrences).cast("long")
+    backoff = F.when(seen > 0, (1 - seen / total) / (1 - shorter))
+    by_word = sums.where(F.col("w0") == SETTLED).unionByName(rare.drop("count")).groupBy("w1")
+    weights = by_word.agg(total.alias("total"), backoff.alias("backoff")).where(F.isnotnull("backoff"))
+    return weights.withColumn(PASS, (F.col("w1") % summary.passes).cast("int"))
+
+
+def _contexts(
+    model: KatzModel,
+    counted: KatzModel,
+    summary: Summary,
+    vocabulary: Broadcast,
+    least: int,
+    sharding: Sharding,
+    length: int,
+    current: Pass,
+) -> DataFrame:
+    """As `_word_contexts`, for the n-grams of three words or more that a pass takes.
+
+    Each finds the probability of its suffix in its own shard. A context can lie in several, so its sums are shuffled.
+    """
+    names = word_columns(length)[1:]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[bundles.Records]:
+        for shard, grams in visits(batches, summary, vocabulary.value):
+            counts, (shorter, _) = grams[-1], shard.probabilities(grams[:-2])
+            kept, seen = counts >= least, discounted(counts, summary.discounts[length - 1])
+            *context, occurrences, seen, shorter = _sum_by(grams[1:-1], counts, kept * seen, kept * shorter)
+            shards = sharding.home(dict(zip(names, context, strict=True)))
+            yield shards, *context, occurrences.astype(np.int64), seen, shorter
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for sums in map(bundles.unbundle, bundles.by_shard(batches)):
+            *context, occurrences, seen, shorter = _sum_by(sums[:-3], sums[-3], *sums[-2:].view(np.float64))
+            total = occurrences.astype(np.int64) + (seen >= occurrences)
+            yield [column[seen > 0] for column in (*context, total, (1 - seen / total) / (1 - shorter))]
+
+    suffixes = [
+        sent_entries(model, "contexts", length - 1, sharding, current),
+        sent_entries(counted, "grams", length - 1, sharding, current),
+    ]
+    met = meeting(suffixes, counted.stored("grams", length, current).select("shard", "bundle"))
+    return map_partitions(gathered(bundles.bundled(met, add_up, len(sharding))), weigh, contexts_schema(length))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -15,6 +16,7 @@ from offblock.llm.support import bundles
 from tests.building import read_rows
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, numbered, words_of
+from tests.planning import record_plans
 
 START, END = object(), object()
 
@@ -93,6 +95,21 @@ def test_a_model_is_weighted_and_applied_a_part_at_a_time(spark, tmp_path, monke
     assert_same_rows(scored.collect(), expected)
 
 
+def test_a_pass_reads_only_its_own_part_of_the_model_and_no_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(passes, "TOKENS_PER_PASS", 100)
+    monkeypatch.setattr(passes, "MOST_PASSES", 2)
+    texts = [*zipf_texts(0, 100), "again and " * 500, None]
+    numbered(spark, texts).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    model = train_katz(docs, str(tmp_path / "model"))
+    monkeypatch.undo()
+    plans = record_plans(monkeypatch, "formatted")
+    scored = score_documents(docs, model).select("doc_id", "score")
+    assert_same_rows(scored.collect(), enumerate(map(PlainKatz(texts, order=3).score, texts)))
+    assert len(re.findall(r"ReadSchema: .*text:string", "".join(plans))) == 1
+    assert Counter(re.findall(r"PartitionFilters: .*pass#\d+ = (\d)", "".join(plans))) == {"0": 4, "1": 4}
+
+
 def test_n_grams_seen_once_are_stored_and_discounted(spark, tmp_path):
     training = zipf_texts(0, 300)
     model = train_katz(numbered(spark, training), str(tmp_path))
