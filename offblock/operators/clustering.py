@@ -40,8 +40,21 @@ def with_z_order(rows: DataFrame, columns: Sequence[str], name: str) -> DataFram
     ranked = rows.withColumns(dict.fromkeys(ranks.values(), F.lit(0)))
     for bit in reversed(range(RANK_BITS)):
         ranked = ranked.withColumns({rank: advanced(column, 2**bit) for column, rank in ranks.items()})
+    return ranked.withColumn(name, _interleaved(list(ranks.values()))).drop(*ranks.values())
 
-    stride = len(columns)
-    spread = F.lit([sum((rank >> bit & 1) << bit * stride for bit in range(RANK_BITS)) for rank in range(_RANGES)])
-    key = sum(F.shiftleft(F.get(spread, rank), offset) for offset, rank in enumerate(ranks.values()))
-    return ranked.withColumn(name, key).drop(*ranks.values())
+
+def _interleaved(ranks: Sequence[str]) -> Column:
+    """The top bits of the ranks, which name a cell, and then their finer bits.
+
+    The column whose bits come last is cut half as finely by the ends of files, so the columns take
+    turns from cell to cell. No single column's top bit decides whose turn it is.
+    """
+    stride, finer = len(ranks), RANK_BITS - 1
+    cell = sum(F.shiftleft(F.shiftright(rank, finer), offset) for offset, rank in enumerate(ranks))
+    spread = F.lit([sum((rank >> bit & 1) << bit * stride for bit in range(finer)) for rank in range(_RANGES)])
+    turns = [number + number // stride for number in range(2**stride)]
+    within = sum(
+        F.get(spread, rank) * F.get(F.lit([2 ** ((offset + turn) % stride) for turn in turns]), cell)
+        for offset, rank in enumerate(ranks)
+    )
+    return F.shiftleft(cell, finer * stride) + within

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from offblock.audits.fact import repeated_flights
 from offblock.catalog import all_queries
 from offblock.operators import joins
+from offblock.operators.clustering import with_z_order
 from offblock.operators.joins import fits_broadcast, join_lookup
 from offblock.operators.propagation import links, propagate
 from offblock.operators.revisions import revision_history
@@ -226,3 +227,13 @@ def test_a_lookup_on_any_clustered_column_skips_most_rows(spark, medium_dir, sto
         ranges = ((len(file), file[column].dropna()) for file in files)
         read = sum(rows for rows, values in ranges if len(values) and values.min() <= looked_up[column] <= values.max())
         assert read < 0.5 * sum(map(len, files)), column
+
+
+def test_no_clustered_column_is_cut_more_coarsely_than_the_others(spark):
+    digits = {column: F.shiftright("id", 4 * place) % 16 for place, column in enumerate("abcd")}
+    grid = spark.range(16**4, numPartitions=4).withColumns(digits)
+    ordered = with_z_order(grid, list(digits), "key").toArrow().to_pandas().sort_values(["key", "id"])
+    files = ordered.reset_index().groupby(lambda position: position // 512)
+    for column in digits:
+        lowest, highest = files[column].min(), files[column].max()
+        assert max(((lowest <= value) & (value <= highest)).mean() for value in range(16)) < 0.5, column
